@@ -7,20 +7,13 @@ import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
 
-from leadloom import schemas
 from leadloom.crm import pages as crm
 from leadloom.crm.listings import report_coverage
-from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 
 WATCHED_PROPERTIES = ["email", crm.LINK_PROPERTY, "jobtitle", "lead_stage"]
 
-STAGE_HISTORY = schemas.record(
-    ("vid", LongType()), ("valid_from", DateType()), ("valid_to", DateType()), "lead_stage", ("observations", LongType())
-)
-
 
 def snapshot_dates(pages: DataFrame) -> list[datetime.date]:
     """The days on which the pages were fetched, oldest first."""
@@ -90,35 +83,3 @@ def stage_history(pages: DataFrame) -> DataFrame:
         "lead_stage",
         (F.coalesce(F.lead("number").over(in_time), "past_end") - F.col("number")).alias("observations"),
     )
-
-
-def stage_win_probability(pages: DataFrame, steps: int = 12) -> DataFrame:
-    """For each sales stage, the chances of being won and of being lost after `steps` more snapshots.
-
-    The observed moves between snapshots form a Markov chain in which 'won' and 'lost' are final. Stages are
-    free text, so the chain stays a table, and each step is a join that pulls the chances back by one move.
-    """
-    next_stage = F.lead("lead_stage").over(Window.partitionBy("vid").orderBy("snapshot_date"))
-    observed = stage_observations(pages).withColumn("next_stage", next_stage)
-    counts = pin(observed.groupBy("lead_stage", "next_stage").agg(F.count("next_stage").alias("count")))
-    stages = counts.groupBy("lead_stage").agg(F.sum("count").alias("moves"))
-
-    stage = F.col("lead_stage")
-    is_final = stage.isin(crm.WON, crm.LOST) | (F.col("moves") == 0)
-    leaving = spread_join(counts.where(F.col("count") > 0), stages.where(~is_final), ["lead_stage"], "inner")
-    chain = pin(
-        leaving.select(stage, "moves", "next_stage", (F.col("count") / F.col("moves")).alias("share")).union(
-            stages.where(is_final).select(stage, "moves", stage, F.lit(1.0))
-        )
-    )
-
-    outcomes = {"win_probability": crm.WON, "loss_probability": crm.LOST}
-    chances = stages.withColumns({name: (stage == final).cast("double") for name, final in outcomes.items()})
-    for _ in range(steps):
-        ahead = chances.select(stage.alias("next_stage"), *outcomes)
-        chances = pin(
-            spread_join(chain, ahead, ["next_stage"], "inner")
-            .groupBy("lead_stage", "moves")
-            .agg(*(F.sum(F.col("share") * F.col(name)).alias(name) for name in outcomes))
-        )
-    return chances

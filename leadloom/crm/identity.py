@@ -7,7 +7,7 @@ from leadloom.crm.pages import LINK_PROPERTY, current_contacts
 from leadloom.functions.text import strip
 from leadloom.operators.components import connected_components
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
+from leadloom.scratch import pin_and_count
 
 
 def identity_clusters(pages: DataFrame, placeholder_above: int = 10) -> DataFrame:
@@ -16,7 +16,7 @@ def identity_clusters(pages: DataFrame, placeholder_above: int = 10) -> DataFram
     A value that more than `placeholder_above` contacts hold, such as none@example.com, identifies nobody.
     Each contact gets its cluster's lowest id as `cluster_vid`, and the `cluster_size`.
     """
-    contacts = pin(
+    contacts, count = pin_and_count(
         current_contacts(pages, [LINK_PROPERTY, "email"]).select(
             "vid", strip(LINK_PROPERTY).alias("link"), F.lower(strip("email")).alias("email")
         )
@@ -29,5 +29,5 @@ def identity_clusters(pages: DataFrame, placeholder_above: int = 10) -> DataFram
     members = connected_components(edges).toDF("vid", "cluster_vid")
     sizes = members.groupBy("cluster_vid").agg((F.count("*") + 1).alias("cluster_size"))
     labelled = contacts.join(members, "vid", "left").select("vid", F.coalesce("cluster_vid", "vid").alias("cluster_vid"))
-    sized = spread_join(labelled, sizes, ["cluster_vid"]).fillna(1, ["cluster_size"])
+    sized = spread_join(labelled, sizes, ["cluster_vid"], at_most=count).fillna(1, ["cluster_size"])
     return sized.select("vid", "cluster_vid", "cluster_size")

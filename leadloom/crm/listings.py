@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.chains import walk_chains
 from leadloom.operators.dedupe import keep_first
-from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
 
 log = logging.getLogger(__name__)
 
@@ -88,28 +86,14 @@ def report_coverage(parsed: DataFrame) -> Coverage:
 def walk_page_chains(parsed: DataFrame) -> DataFrame:
     """The pages of each listing in cursor order. The last says why the walk ends: 'done', 'gap' or 'loop'."""
     readable = parsed.where("readable").select(
-        "listing_id", "request_offset", "page_id", "next_offset", _entry_count().alias("entries")
-    )
-    pages = pin(keep_first(readable, ["listing_id", "request_offset"], ["page_id"]))
-    targets = pages.select("listing_id", F.col("request_offset").alias("next_offset"), F.col("page_id").alias("next"))
-    linked = pin(spread_join(pages, targets, ["listing_id", "next_offset"]))
-
-    nodes = linked.select(
         F.col("listing_id").alias("chain"),
         F.col("page_id").alias("node"),
-        "next",
-        F.col("request_offset").isNull().alias("is_start"),
-        F.col("entries").alias("weight"),
-    )
-    walked = walk_chains(nodes).withColumnRenamed("node", "page_id").join(linked, "page_id")
-    reason = F.when(F.col("next_offset").isNull(), "done").when(F.col("next").isNull(), "gap").otherwise("loop")
-    return walked.select(
-        "listing_id",
-        F.col("step").cast("int"),
-        "page_id",
-        F.col("weight_so_far").alias("entries_so_far"),
-        F.when(F.col("is_last"), reason).alias("ending"),
+        F.col("request_offset").alias("address"),
+        F.col("next_offset").alias("next_address"),
+        _entry_count().alias("weight"),
     )
+    walked = walk_chains(keep_first(readable, ["chain", "address"], ["node"]))
+    return walked.toDF("listing_id", "step", "page_id", "entries_so_far", "ending")
 
 
 def _entry_count() -> Column:

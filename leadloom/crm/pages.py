@@ -5,6 +5,8 @@ a readable page's `contacts`. A list is fetched again and again; each fetch is a
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,37 +37,49 @@ def latest_snapshot(pages: DataFrame, list_id: str = LEAD_LIST) -> DataFrame:
     return listed.where(F.col("snapshot_date") == F.lit(last_date))
 
 
-def property_value(entry: Column, name: str) -> Column:
-    """A property as text: the `value` of its cell, or the cell itself if that is a bare scalar."""
-    cell = documents.member_path("$.properties", name)
-    return F.coalesce(documents.scalar_text_at(entry, f"{cell}.value"), documents.scalar_text_at(entry, cell))
+def cell_value(cell: Column) -> Column:
+    """What a property's cell holds: its `value` member if it has one, else the cell itself."""
+    return F.coalesce(F.try_variant_get(cell, "$.value", "variant"), cell)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add `readable`, `contacts` (variants; null if there is no list) and the promised `next_offset`."""
-    body = F.when(F.col("status") == 200, documents.quote_fractions(F.col("body")))
+def parse_pages(pages: DataFrame, entry_type: str = "struct<>") -> DataFrame:
+    """Add `readable`, the promised `next_offset`, and `contacts`: the entries as `entry_type`, or null."""
+    body = F.when(F.col("status") == 200, F.col("body"))
     parsed = use_all_cores(pages, "page_id").withColumn("_page", documents.parse_object(body))
     page = F.col("_page")
     readable = documents.is_whole(page)
-    promises = readable & documents.is_true_at(page, documents.member_path(ROOT, "has-more"))
+    promises = readable & documents.is_true_at(page, f"{ROOT}['has-more']")
     return parsed.withColumns(
         {
             "readable": readable,
-            "contacts": F.when(readable, F.try_variant_get(page, f"{ROOT}.contacts", "array<variant>")),
-            "next_offset": F.when(promises, documents.integer_at(page, documents.member_path(ROOT, "vid-offset"))),
+            "contacts": F.when(readable, F.try_variant_get(page, f"{ROOT}.contacts", f"array<{entry_type}>")),
+            "next_offset": F.when(promises, documents.integer_at(page, f"{ROOT}['vid-offset']")),
         }
     ).drop("_page")
 
 
-def decode_pages(pages: DataFrame, properties: Sequence[str] = ()) -> DataFrame:
-    """Parsed pages with `contacts` cut down to `vid` and the named properties. Only unreadable ones keep `body`."""
+def decode_pages(pages: DataFrame, properties: Sequence[str]) -> DataFrame:
+    """Parsed pages whose `contacts` hold `vid` and the named properties as text. Only unreadable ones keep `body`."""
+    members = ", ".join("`{}`: variant".format(name.replace("`", "``")) for name in properties)
+    entry_type = f"struct<vid: variant, properties: struct<{members}>>"
 
-    def flatten(entry: Column) -> Column:
-        values = [property_value(entry, name).alias(name) for name in properties]
-        return F.struct(documents.integer_at(entry, "$.vid").alias("vid"), *values)
+    def values(entry: Column) -> list[Column]:
+        return [cell_value(entry["properties"][name]) for name in properties]
+
+    def has_fraction(entry: Column) -> Column:
+        return reduce(or_, map(documents.is_fraction, values(entry)), F.lit(False))
 
-    return parse_pages(pages).withColumns(
-        {"contacts": F.transform("contacts", flatten), "body": F.when(~F.col("readable"), F.col("body"))}
+    def flatten(entry: Column) -> Column:
+        texts = [documents.scalar_text(value).alias(name) for name, value in zip(properties, values(entry))]
+        return F.struct(documents.integer_at(entry["vid"], "$").alias("vid"), *texts)
+
+    # A number must read as it is written, so the rare page with a fraction among the values is parsed again.
+    verbatim = F.try_parse_json(documents.quote_fractions(F.col("body")))
+    contacts = F.when(
+        F.exists("contacts", has_fraction), F.try_variant_get(verbatim, "$.contacts", f"array<{entry_type}>")
+    ).otherwise(F.col("contacts"))
+    return parse_pages(pages, entry_type).withColumns(
+        {"contacts": F.transform(contacts, flatten), "body": F.when(~F.col("readable"), F.col("body"))}
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.crm.pages import entries, parse_pages
+from leadloom.crm.pages import cell_value, entries, parse_pages
 from leadloom.functions import documents
 from leadloom.scratch import pin
 
@@ -30,7 +30,7 @@ ENTRY_COLUMNS = ["page_id", "entry_no", "vid"]
 WIDEST_TABLE = 5_000
 
 # A noncharacter. It marks numbers that travel as strings so that they keep their spelling.
-_NUMBER_TAG = "﷐"
+_NUMBER_TAG = "\ufdd0"
 
 
 def flatten_contacts(pages: DataFrame, properties: Sequence[str] = FLAT_PROPERTIES) -> DataFrame:
@@ -46,7 +46,7 @@ def property_maps(pages: DataFrame) -> DataFrame:
     """
     spelled = F.from_json(documents.quote_fractions(F.col("body"), _NUMBER_TAG), "contacts array<string>")
     both = F.arrays_zip(F.col("contacts").alias("typed"), spelled["contacts"].alias("text"))
-    placed = parse_pages(pages).select("page_id", F.posexplode(both).alias("index", "entry"))
+    placed = parse_pages(pages, "variant").select("page_id", F.posexplode(both).alias("index", "entry"))
     cells = placed.select(
         "page_id",
         (F.col("index") + 1).alias("entry_no"),
@@ -86,7 +86,7 @@ def widen_properties(pages: DataFrame) -> DataFrame:
 
 
 def _unwrap(cell: Column, cell_text: Column) -> Column:
-    value = F.try_variant_get(cell, "$.value", "variant")
-    text = F.when(value.isNull(), cell_text).otherwise(F.from_json(cell_text, "value string")["value"])
+    is_bare = F.try_variant_get(cell, "$.value", "variant").isNull()
+    text = F.when(is_bare, cell_text).otherwise(F.from_json(cell_text, "value string")["value"])
     nested_json = F.regexp_replace(text, f'"{_NUMBER_TAG}([^"]*)"', "$1")
-    return F.coalesce(documents.scalar_text_at(F.coalesce(value, cell), "$"), nested_json)
+    return F.coalesce(documents.scalar_text(cell_value(cell)), nested_json)

@@ -4,18 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
-from leadloom import schemas
 from leadloom.crm import pages as crm
 from leadloom.enrichment.organizations import FACTS, extract_organizations, known_organizations
 from leadloom.functions.text import email_domain, normal_domain
 from leadloom.operators.joins import spread_join
 
 FUNDING_PROPERTIES = ["total_funding", "latest_funding_stage", "latest_funding_date"]
-FUNDING_UPDATES = schemas.record(
-    ("vid", LongType()), "domain", ("total_funding", DoubleType()), "latest_funding_stage", "latest_funding_date"
-)
 
 
 def with_organization(rows: DataFrame, profiles: DataFrame, facts: Sequence[str] = FACTS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _END_MARKER = "end-of-document"
 ROOT = "$[0]"
 
-_FRACTION_AHEAD = r"[:,\[]\s*+-?\d++[.eE]"
+_ANY_FRACTION = r"[0-9][.eE][-+0-9]++[\s,\]}eE]"
 _UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
 _FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 
@@ -37,13 +37,7 @@ def is_whole(document: Column) -> Column:
 def quote_fractions(text: Column, tag: str = "") -> Column:
     """Turn numbers such as 12.50 or 1e3 into strings led by `tag`, since parsing would respell them."""
     quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"{tag}$2"')
-    return F.when(text.rlike(_FRACTION_AHEAD), quoted).otherwise(text)
-
-
-def member_path(path: str, name: str) -> str:
-    """The path of an object's member, whose name may hold dots, spaces or one kind of quote."""
-    quote = "'" if '"' in name else '"'
-    return f"{path}[{quote}{name}{quote}]"
+    return F.when(text.rlike(_ANY_FRACTION), quoted).otherwise(text)
 
 
 def _type_at(document: Column, path: str) -> Column:
@@ -76,8 +70,12 @@ def is_object_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "struct<>").isNotNull()
 
 
-def scalar_text_at(document: Column, path: str) -> Column:
-    """The string, number or boolean at `path` as text; null for anything else."""
-    text = F.try_variant_get(document, path, "string")
-    looks_nested = F.substring(text, 1, 1).isin("{", "[")
-    return F.when(~looks_nested | (_type_at(document, path) == "STRING"), text)
+def scalar_text(value: Column) -> Column:
+    """A string, number or boolean as text; null for anything else."""
+    is_nested = F.schema_of_variant(value).contains("<")
+    return F.when(~is_nested, F.try_variant_get(value, "$", "string"))
+
+
+def is_fraction(value: Column) -> Column:
+    """Whether a value is a number that parsing may have respelled: a DECIMAL or a DOUBLE."""
+    return F.schema_of_variant(value).startswith("D")

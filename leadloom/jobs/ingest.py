@@ -91,13 +91,13 @@ def ingest(
 
 def ingest_csv(
     spark: SparkSession,
-    exports_path: str,
+    exports_path: str | list[str],
     sheet_path: str,
     warehouse_path: str,
     options: IngestOptions = IngestOptions(),
     sheet_line_end: str | None = None,
 ) -> dict[str, int]:
-    """Ingest a folder of CSV exports. Rejected files are listed in the warehouse's `quarantine` table."""
+    """Ingest a folder or list of CSV exports. Rejected files are listed in the warehouse's `quarantine` table."""
     landed = exports.read_exports(spark, exports_path)
     post_links = read_post_sheet(spark, sheet_path, line_end=sheet_line_end)
     quarantine = quarantine_table(spark, warehouse_path)

@@ -6,6 +6,8 @@ A lost executor still makes Spark send its share again: delivery is at least onc
 the receiving side drop the repeats.
 """
 
+import datetime
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
@@ -13,7 +15,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType, TimestampNTZType
 
 from leadloom import schemas
 from leadloom.sources.tables import Table
@@ -26,7 +28,13 @@ NO_ANSWER = "no answer"
 
 REQUESTS = schemas.record("request_key", "profile_link", "payload")
 RECEIPTS = schemas.record(
-    "request_key", "profile_link", ("status", IntegerType()), ("ok", BooleanType()), "error", "cause"
+    "request_key",
+    "profile_link",
+    ("sent_at", TimestampNTZType()),
+    ("status", IntegerType()),
+    "response",
+    ("ok", BooleanType()),
+    "error",
 )
 
 REQUESTS_PER_WAVE = 1_000_000
@@ -36,35 +44,29 @@ MOST_WAVES = 32
 def send_requests(requests: DataFrame, sender: Sender) -> DataFrame:
     """One receipt per request. Every action on the result sends again, so prefer `Outbox.deliver`.
 
-    Only status 201 is `ok`. If the sender raises, the status is null, `cause` names the exception, and the
+    Only status 201 is `ok`. If the sender raises, the status is null, `response` names the exception, and the
     remaining requests are still sent.
     """
+    answer_type = pa.struct({"sent_at": pa.timestamp("us"), "status": pa.int32(), "response": pa.string()})
 
-    def attempt(request: Mapping[str, Any]) -> tuple[int | None, str | None]:
+    def attempt(request: Mapping[str, Any]) -> tuple[datetime.datetime, int | None, str | None]:
+        sent_at = datetime.datetime.now(datetime.UTC)
         try:
-            return sender(request)
+            return sent_at, *sender(request)
         except Exception as failure:
-            return None, repr(failure)
+            return sent_at, None, repr(failure)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [attempt(request) for request in batch.to_pylist()]
-            yield (
-                batch.select(["request_key", "profile_link"])
-                .append_column("status", pa.array([status for status, _ in answers], pa.int32()))
-                .append_column("text", pa.array([text for _, text in answers], pa.string()))
-            )
-
-    answered = requests.mapInArrow(send, "request_key string, profile_link string, status int, text string")
-    ok, unanswered = F.col("status").eqNullSafe(CREATED), F.col("status").isNull()
-    return answered.select(
-        "request_key",
-        "profile_link",
-        "status",
-        ok.alias("ok"),
-        F.when(unanswered, NO_ANSWER).when(~ok, F.coalesce("text", F.lit(""))).alias("error"),
-        F.when(unanswered, F.col("text")).alias("cause"),
+            answers = pa.array([attempt(request) for request in batch.to_pylist()], answer_type)
+            yield batch.select(["request_key", "profile_link"]).append_column("answer", answers)
+
+    answered = requests.mapInArrow(
+        send, "request_key string, profile_link string, answer struct<sent_at timestamp_ntz, status int, response string>"
     )
+    ok = F.col("status").eqNullSafe(CREATED)
+    error = F.when(F.col("status").isNull(), NO_ANSWER).when(~ok, F.coalesce("response", F.lit("")))
+    return answered.select("request_key", "profile_link", "answer.*").withColumns({"ok": ok, "error": error})
 
 
 class Outbox:
@@ -112,3 +114,8 @@ class Outbox:
     def outcomes(self) -> DataFrame:
         """Each sent request beside its receipt. Reading this sends nothing."""
         return self.requests.read().join(self.receipts.read().drop("profile_link"), "request_key")
+
+    def record_in(self, delivery_log: Table) -> None:
+        """Add the receipts of a finished run, once, to the log of all attempts that later syncs consult."""
+        attempts = self.receipts.read().withColumn("attempt_id", F.xxhash64("request_key", "sent_at"))
+        delivery_log.append_once(attempts, hashlib.sha256(self.receipts.path.encode()).hexdigest()[:16])

@@ -13,7 +13,7 @@ from leadloom.models import cross_fitting as fitting
 from leadloom.operators.dedupe import keep_first
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
-from leadloom.session import side_by_side
+from leadloom.session import together
 
 TITLE_BUCKETS = 1024
 
@@ -34,11 +34,11 @@ def lead_win_model(pages: DataFrame, reactions: DataFrame, model_path: str) -> f
         return fitting.report("lead scores", _shape(fitting.without_estimate(examples)), {"area_under_roc": None})
 
     estimator, known = fitting.logistic(penalty=0.003), F.col("label").isNotNull()
-    tasks = [
+    scored, _ = together(
+        pages.sparkSession,
         lambda: fitting.cross_fit(examples, "vid", estimator),
         lambda: estimator.copy().fit(examples.where(known)).save(model_path),
-    ]
-    scored, _ = side_by_side(pages.sparkSession, lambda task: task(), tasks)
+    )
     area = BinaryClassificationEvaluator(rawPredictionCol="estimate").evaluate(scored.where(known))
     return fitting.report("lead scores", _shape(scored), {"area_under_roc": area})
 

@@ -12,10 +12,12 @@ from leadloom.models.cross_fitting import Predictions, report
 from leadloom.operators import ordered
 from leadloom.operators.dedupe import top_per_key
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
+from leadloom.scratch import pin, pin_and_count
 
-# The confidences of a post's rules sum to under 1, so a post has fewer than 1/MIN_CONFIDENCE rules.
-MIN_CONFIDENCE = 0.02
+# Confidences are whole millionths, so that their sums, and with them ties, do not depend on row order.
+CERTAIN = 1_000_000
+# The confidences of a post's rules sum to less than certainty, so this leaves it fewer than 50 rules.
+MIN_CONFIDENCE = CERTAIN // 50
 # Counted as extra moves from every post, so that a rule seen once or twice is not taken as certain.
 PRIOR_MOVES = 10
 
@@ -23,54 +25,51 @@ PRIOR_MOVES = 10
 def recommend_with_holdout(reactions: DataFrame, count: int = 5) -> Predictions:
     """Suggest posts after hiding the last touch of everyone who has three, and report how often it is found."""
     placed = pin(touches(reactions, place=F.min("row_seq")))
-    hidden = pin(
-        placed.groupBy("profile_link")
-        .agg(F.max_by("post_url", "place").alias("post_url"), F.count("*").alias("touches"))
-        .where(F.col("touches") >= 3)
-    )
-    suggestions = pin(recommend(placed.join(hidden, TOUCH, "left_anti"), count))
-    found = F.col("suggestion_no").isNotNull()
-    quality = hidden.join(suggestions, TOUCH, "left").agg(
-        F.count("*").alias("hidden_touches"), F.avg(found.cast("double")).alias("hit_share")
-    )
+    people = placed.groupBy("profile_link").agg(F.max("place").alias("place"), F.count("*").alias("touches"))
+    last_places = pin(people.where(F.col("touches") >= 3).select("place"))
+    suggestions = pin(recommend(placed.join(last_places, "place", "left_anti"), count))
+
+    hidden = placed.join(last_places, "place", "left_semi").join(suggestions, TOUCH, "left")
+    found = F.col("suggestion_no").isNotNull().cast("double")
+    quality = hidden.agg(F.count("*").alias("hidden_touches"), F.avg(found).alias("hit_share"))
     return report("post suggestions", suggestions, quality.first().asDict())
 
 
 def recommend(placed: DataFrame, count: int = 5) -> DataFrame:
     """Up to `count` untouched posts per person, best first, from touches that are ordered by `place`."""
-    history = ordered.in_ranges(placed, ["profile_link"], ["place"])
-    by_rule = (
-        spread_join(history.select(TOUCH), _rules(history), ["post_url"], "inner")
-        .select("profile_link", F.col("next_post").alias("post_url"), F.col("confidence").alias("score"))
+    posts, post_count = pin_and_count(_by_popularity(placed))
+    numbered = spread_join(placed, posts, ["post_url"]).select("profile_link", "post", "place")
+    history = ordered.in_ranges(numbered, ["profile_link"], ["place"])
+
+    by_rule = spread_join(history, _rules(history), ["post"], "inner").select(
+        "profile_link", F.col("next_post").alias("post"), "confidence"
     )
-    own = history.select(*TOUCH, F.lit(True).alias("touched"))
+    # Among the n + `count` most popular posts, a person with n touches has left at least `count` untouched.
+    depths = history.groupBy("profile_link").agg(F.least(F.count("*") + count, F.lit(post_count)).alias("depth"))
+    popular = depths.select("profile_link", F.explode(F.sequence(F.lit(1), "depth")).alias("post"))
+    own = history.select("profile_link", "post", F.lit(True).alias("touched"))
     candidates = (
-        by_rule.unionByName(_popular_candidates(history, count), allowMissingColumns=True)
+        by_rule.unionByName(popular, allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
-        .groupBy(TOUCH)
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.count("touched").alias("touched"))
+        .groupBy("profile_link", "post")
+        .agg(F.sum("confidence").alias("score"), F.count("touched").alias("touched"))
         .where(F.col("touched") == 0)
     )
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "post_url"]
-    best = top_per_key(candidates, ["profile_link"], order, count, "suggestion_no")
-    return best.select("profile_link", "suggestion_no", "post_url")
+    best = pin(top_per_key(candidates, ["profile_link"], [F.desc_nulls_last("score"), "post"], count, "suggestion_no"))
+    return spread_join(best, posts, ["post"]).select("profile_link", "suggestion_no", "post_url")
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    moves = ordered.with_running(history, ["profile_link"], ["place"], next_post=ordered.following(F.col("post_url")))
-    counts = pin(moves.where(F.col("next_post").isNotNull()).groupBy("post_url", "next_post").count())
-    totals = counts.groupBy("post_url").agg(F.sum("count").alias("moves"))
-    # Decimals add up to the same sum in any order, so that ties break the same way on every run.
-    confidence = (F.col("count") / (F.col("moves") + PRIOR_MOVES)).cast("decimal(8, 7)").alias("confidence")
-    rules = spread_join(counts, totals, ["post_url"], "inner").select("post_url", "next_post", confidence)
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+def _by_popularity(placed: DataFrame) -> DataFrame:
+    """Number the posts from 1, the most touched first. From here on that number, `post`, is their id."""
+    order = ["unpopularity", "post_url"]
+    posts = ordered.in_ranges(placed.groupBy("post_url").agg((-F.count("*")).alias("unpopularity")), [], order)
+    return ordered.with_running(posts, [], order, post=ordered.total(F.lit(1))).select("post", "post_url")
 
 
-def _popular_candidates(history: DataFrame, count: int) -> DataFrame:
-    """For a person with n touches, the n + `count` most popular posts: `count` of them must be untouched."""
-    order = ["unpopularity", "post_url"]
-    posts = ordered.in_ranges(history.groupBy("post_url").agg((-F.count("*")).alias("unpopularity")), [], order)
-    ranked = ordered.with_running(posts, [], order, rank=ordered.total(F.lit(1))).select("rank", "post_url")
-    people = history.groupBy("profile_link").agg((F.count("*") + count).alias("depth"))
-    wanted = people.select("profile_link", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-    return spread_join(wanted, ranked, ["rank"], "inner")
+def _rules(history: DataFrame) -> DataFrame:
+    moves = ordered.with_running(history, ["profile_link"], ["place"], next_post=ordered.following(F.col("post")))
+    counts, pairs = pin_and_count(moves.where(F.col("next_post").isNotNull()).groupBy("post", "next_post").count())
+    totals = counts.groupBy("post").agg(F.sum("count").alias("moves"))
+    confidence = F.floor(CERTAIN * (F.col("count") / (F.col("moves") + PRIOR_MOVES))).alias("confidence")
+    rules = spread_join(counts, totals, ["post"], at_most=pairs).select("post", "next_post", confidence)
+    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)

@@ -3,36 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.network.graph import PERSON, TouchGraph
+from leadloom.network.graph import PERSON, touch_graph
 from leadloom.scratch import pin, pin_and_count
 
+ITERATIONS_PER_PIN = 5
 
-def influence_rank(graph: TouchGraph, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+
+def influence_rank(reactions: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The PageRank `score` of every person and post (Page et al., 1999). Scores sum to 1."""
-    even_share = 1 / max(graph.node_count, 1)
-    scores = graph.nodes.select("id", "edges", F.lit(even_share).alias("score"))
-    with graph.messaging() as send:
-        for _ in range(iterations):
-            received = send(scores.withColumn("score", F.col("score") / F.col("edges")))
-            score = (1 - damping) * even_share + damping * F.sum("score")
-            scores = pin(received.groupBy("id", "edges").agg(score.alias("score")))
+    with touch_graph(reactions) as graph:
+        even_share = 1 / max(graph.node_count, 1)
+        scores = graph.nodes.select("id", "edges", F.lit(even_share).alias("score"))
+        per_edge = F.col("score") / F.col("edges")
+        updated = [F.count("*").alias("edges"), ((1 - damping) * even_share + damping * F.sum("score")).alias("score")]
+        for left in reversed(range(iterations)):
+            scores = graph.send(scores.withColumn("score", per_edge)).groupBy("id").agg(*updated)
+            if left % ITERATIONS_PER_PIN == 0:
+                scores = pin(scores)
     return graph.nodes.join(scores.drop("edges"), "id").select("kind", "node", "edges", "score")
 
 
-def core_audience(graph: TouchGraph, posts_per_person: int = 3, people_per_post: int = 10) -> DataFrame:
+def core_audience(reactions: DataFrame, posts_per_person: int = 3, people_per_post: int = 10) -> DataFrame:
     """The largest part of the network in which every person and every post keeps that many neighbours.
 
     Nodes that fall short are peeled off, and only they send a message, until no node falls short.
     """
     needed = F.when(F.col("kind") == PERSON, posts_per_person).otherwise(people_per_post)
-    members = graph.nodes.select("id", "edges", needed.alias("needed"), F.col("edges").alias("core_touches"))
     falls_short = F.col("core_touches") < F.col("needed")
-    with graph.messaging() as send:
+    remaining = F.col("core_touches") - F.coalesce("count", F.lit(0))
+    with touch_graph(reactions) as graph:
+        members = graph.nodes.select("id", "edges", needed.alias("needed"), F.col("edges").alias("core_touches"))
         leaving = graph.node_count
         while leaving:
-            losses = send(members.where(falls_short).select("id", "edges")).groupBy("id").count()
+            losses = graph.send(members.where(falls_short).select("id", "edges")).groupBy("id").count()
             staying = members.where(~falls_short).join(losses, "id", "left")
-            remaining = F.col("core_touches") - F.coalesce("count", F.lit(0))
             members, leaving = pin_and_count(staying.withColumn("core_touches", remaining).drop("count"), falls_short)
     core = graph.nodes.join(members.select("id", "core_touches"), "id")
     return core.select("kind", "node", "core_touches", F.col("edges").alias("all_touches"))

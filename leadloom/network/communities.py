@@ -9,48 +9,51 @@ and Murata, 2010).
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.network.graph import PERSON, POST, TouchGraph
+from leadloom.network.graph import POST, TouchGraph, touch_graph
 from leadloom.operators.dedupe import keep_first
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
+from leadloom.scratch import pin, pin_and_measure
 
 log = logging.getLogger(__name__)
 
 
-class _Split(NamedTuple):
-    people: DataFrame
-    posts: DataFrame
-    post_ties: DataFrame
+class _Choices(NamedTuple):
+    options: DataFrame
+    """The `ties` of each node into each neighbouring `community`."""
+    chosen: DataFrame
+    """The best of each node's options."""
     modularity: float
 
 
-def audience_communities(graph: TouchGraph, least_gain: float = 0.02) -> DataFrame:
+def audience_communities(reactions: DataFrame, least_gain: float = 0.03) -> DataFrame:
     """One row per person and post with its `community`, named after the community's most popular post.
 
     `touches_inside` of the node's `touches` stay within the community. Merging goes on while it raises the
-    modularity, which cannot exceed 1, by at least `least_gain`.
+    modularity, which cannot exceed 1, by more than `least_gain`.
     """
-    alone = graph.nodes.where(F.col("kind") == POST).select("id", "edges", F.col("id").alias("community"))
-    best = _settle(graph, alone)
-    while True:
-        merged = _settle(graph, _merge(graph, best))
-        gain = merged.modularity - best.modularity
-        best = merged if gain > 0 else best
-        if gain <= 0 or gain < least_gain:
-            break
-    log.info("Found communities with a modularity of %.3f", best.modularity)
-
-    members = pin(graph.nodes.join(best.people.unionByName(best.posts).drop("edges"), "id"))
     is_post = F.col("kind") == POST
+    with touch_graph(reactions) as graph:
+        posts = graph.nodes.where(is_post).select("id", "edges", F.xxhash64("node").alias("community"))
+        people, gain = _choose(graph, posts), 1.0
+        while gain > least_gain:
+            merged_posts = _merge(graph, posts, people)
+            merged_people = _choose(graph, merged_posts)
+            gain = merged_people.modularity - people.modularity
+            if gain > 0:
+                posts, people = merged_posts, merged_people
+        settled_posts = _choose(graph, people.chosen)
+    log.info("Found communities with a modularity of %.3f", settled_posts.modularity)
+
+    members = pin(graph.nodes.join(people.chosen.unionByName(settled_posts.chosen).drop("edges"), "id"))
     communities = members.groupBy("community").agg(
         F.min(F.struct(~is_post, -F.col("edges"), "node"))["node"].alias("name"),
         F.count_if(~is_post).alias("community_people"),
         F.count_if(is_post).alias("community_posts"),
     )
-    return spread_join(members, communities, ["community"], "inner").select(
+    return _look_up(graph, members, communities, "community").select(
         "kind",
         "node",
         F.col("name").alias("community"),
@@ -61,46 +64,41 @@ def audience_communities(graph: TouchGraph, least_gain: float = 0.02) -> DataFra
     )
 
 
-def _settle(graph: TouchGraph, posts: DataFrame) -> _Split:
-    """People choose among the communities of their posts, then posts among those of their people."""
-    people = _choose(graph, _ties(graph, PERSON, POST, posts), posts)
-    post_ties = _ties(graph, POST, PERSON, people)
-    posts = _choose(graph, post_ties, people)
-    (surplus,) = posts.agg(F.sum("surplus")).first()
-    return _Split(people, posts, post_ties, surplus / graph.edge_count if surplus else 0.0)
+def _choose(graph: TouchGraph, side: DataFrame) -> _Choices:
+    """Let the neighbours of one side's nodes, people or posts, choose among those nodes' communities."""
+    offers = _look_up(graph, side.select("id", "edges", "community"), _volumes(side), "community")
+    options = pin(graph.send(offers).groupBy("id", "edges", "community", "volume").agg(F.count("*").alias("ties")))
+    best = keep_first(options.withColumn("surplus", _surplus(graph)), ["id"], [F.desc("surplus"), "community"])
+    chosen, (surplus,) = pin_and_measure(best, F.sum("surplus"))
+    return _Choices(options, chosen, surplus / graph.edge_count if surplus else 0.0)
 
 
-def _ties(graph: TouchGraph, side: str, other_side: str, others: DataFrame) -> DataFrame:
-    """The number of edges from each node of one side into each community of the other."""
-    labelled = spread_join(graph.edges, others.select(F.col("id").alias(other_side), "community"), [other_side], "inner")
-    node = [F.col(side).alias("id"), F.col(f"{side}_edges").alias("edges")]
-    return pin(labelled.groupBy(*node, "community").agg(F.count("*").alias("ties")))
+def _merge(graph: TouchGraph, posts: DataFrame, people: _Choices) -> DataFrame:
+    """Move each community's posts, as one, to the other community whose people favour them most.
 
+    Only moves to a lower label are made, so that two communities do not simply swap.
+    """
+    outward = people.options.select("id", F.col("community").alias("mover"), F.col("volume").alias("edges"), "ties")
+    links = (
+        _look_up(graph, outward, people.chosen.select("id", "community"), "id")
+        .where(F.col("mover") != F.col("community"))
+        .groupBy("mover", "edges", "community")
+        .agg(F.sum("ties").alias("ties"))
+    )
+    weighed = _look_up(graph, links, _volumes(people.chosen), "community").withColumn("surplus", _surplus(graph))
+    best = keep_first(weighed.where(F.col("surplus") > 0), ["mover"], [F.desc("surplus"), "community"])
+    moved = _look_up(graph, posts, best.select("mover", "community").toDF("community", "target"), "community")
+    return pin(moved.select("id", "edges", F.least("community", "target").alias("community")))
 
-def _choose(graph: TouchGraph, ties: DataFrame, others: DataFrame) -> DataFrame:
-    weighed = spread_join(ties, _volumes(others, "volume"), ["community"], "inner")
-    surplus = F.col("ties") - F.col("edges") * (F.col("volume") / graph.edge_count)
-    chosen = keep_first(weighed.withColumn("surplus", surplus), ["id"], [F.desc("surplus"), "community"])
-    return pin(chosen.drop("volume"))
 
+def _surplus(graph: TouchGraph) -> Column:
+    """`ties` less those that `edges` edges, placed at random, would have into a community of this `volume`."""
+    return F.col("ties") - F.col("edges") * (F.col("volume") / graph.edge_count)
 
-def _volumes(members: DataFrame, name: str) -> DataFrame:
-    return members.groupBy("community").agg(F.sum("edges").cast("double").alias(name))
 
+def _volumes(side: DataFrame) -> DataFrame:
+    return side.groupBy("community").agg(F.sum("edges").alias("volume"))
 
-def _merge(graph: TouchGraph, split: _Split) -> DataFrame:
-    """The posts after each community has moved to its best partner, if that partner has the lower id."""
-    homes = split.posts.select("id", F.col("community").alias("partner"))
-    across = spread_join(split.post_ties, homes, ["id"], "inner").where(F.col("community") != F.col("partner"))
-    both_ways = across.select(F.stack(F.lit(2), "community", "partner", "partner", "community"), "ties")
-    links = both_ways.toDF("community", "partner", "ties").groupBy("community", "partner").agg(F.sum("ties").alias("ties"))
 
-    volumes = _volumes(split.people, "people").join(_volumes(split.posts, "posts"), "community", "full").fillna(0)
-    links, volumes = pin(links), pin(volumes)
-    links = spread_join(links, volumes, ["community"], "inner")
-    links = spread_join(links, volumes.toDF("partner", "partner_people", "partner_posts"), ["partner"], "inner")
-    by_chance = (F.col("people") * F.col("partner_posts") + F.col("partner_people") * F.col("posts")) / graph.edge_count
-    worthwhile = links.withColumn("gain", F.col("ties") - by_chance).where(F.col("gain") > 0)
-    moves = keep_first(worthwhile, ["community"], [F.desc("gain"), "partner"]).select("community", "partner")
-    moved = spread_join(split.posts, moves, ["community"])
-    return pin(moved.select("id", "edges", F.least("community", "partner").alias("community")))
+def _look_up(graph: TouchGraph, rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    return spread_join(rows, facts, [key], at_most=graph.edge_count)

@@ -3,36 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.network.graph import PERSON, TouchGraph
+from leadloom.network.graph import PERSON, touch_graph
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin_and_count
 
 
-def distance_to_customers(graph: TouchGraph, customer_links: DataFrame) -> DataFrame:
+def distance_to_customers(reactions: DataFrame, customer_links: DataFrame) -> DataFrame:
     """Each person's cheapest path from a customer, and that customer; null if no path exists.
 
     A step between two people costs the audience size of the post that they share, so a niche post is a close
     tie. This is Bellman-Ford from all customers at once. Paths run through the posts, so people are never
-    paired, and only those whose path has just improved send it on.
+    paired, and only those whose path has just improved send it on. Ties go to the lowest customer address.
     """
-    people = graph.nodes.where(F.col("kind") == PERSON).select("id", "edges", F.col("node").alias("profile_link"))
-    customers = people.join(customer_links, "profile_link", "left_semi")
-    reached, improved = pin_and_count(
-        customers.select("id", "edges", _path(F.lit(0), F.col("id")), F.lit(True).alias("improved"))
-    )
-    with graph.messaging() as send:
+    via_post = _path(F.col("path.distance") + F.col("edges"), F.col("path.source"))
+    best = F.least("path", "offer")
+    compared = [
+        F.coalesce("edges", "offer_edges").alias("edges"),
+        best.alias("path"),
+        (~best.eqNullSafe(F.col("path"))).alias("improved"),
+    ]
+    with touch_graph(reactions, sorted_ids=True) as graph:
+        people = graph.nodes.where(F.col("kind") == PERSON).select("id", "edges", F.col("node").alias("profile_link"))
+        customers = people.join(customer_links, "profile_link", "left_semi")
+        reached, improved = pin_and_count(
+            customers.select("id", "edges", _path(F.lit(0), F.col("id")), F.lit(True).alias("improved"))
+        )
         while improved:
-            posts = _cheapest(send(reached.where("improved").drop("improved")))
-            through = posts.select("id", "edges", _path(F.col("path.distance") + F.col("edges"), F.col("path.source")))
-            offers = _cheapest(send(through)).withColumnRenamed("path", "offer")
-            best = F.least("path", "offer")
-            compared = reached.join(offers, ["id", "edges"], "full").select(
-                "id", "edges", best.alias("path"), (~best.eqNullSafe(F.col("path"))).alias("improved")
-            )
-            reached, improved = pin_and_count(compared, F.col("improved"))
+            posts = _cheapest(graph.send(reached.where("improved").drop("improved")))
+            offers = _cheapest(graph.send(posts.select("id", "edges", via_post))).toDF("id", "offer_edges", "offer")
+            merged = reached.join(offers, "id", "full").select("id", *compared)
+            reached, improved = pin_and_count(merged, F.col("improved"))
 
     sources = people.select(F.col("id").alias("source"), F.col("profile_link").alias("nearest_customer"))
-    paths = spread_join(reached.select("id", "path.*"), sources, ["source"], "inner")
+    paths = spread_join(reached.select("id", "path.*"), sources, ["source"], at_most=graph.node_count)
     return people.join(paths, "id", "left").select("profile_link", "distance", "nearest_customer")
 
 
@@ -41,4 +44,4 @@ def _path(distance: Column, source: Column) -> Column:
 
 
 def _cheapest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("id", "edges").agg(F.min("path").alias("path"))
+    return paths.groupBy("id").agg(F.max("edges").alias("edges"), F.min("path").alias("path"))

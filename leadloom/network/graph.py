@@ -1,75 +1,72 @@
 """The reaction network as a graph: one undirected edge per person and post they reacted to."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.leads.reactions import touches
-from leadloom.operators.joins import rows_per_slice, spread_join
-from leadloom.scratch import pin, pin_and_count
+from leadloom.operators.joins import spread_join
+from leadloom.operators.skew import rows_per_slice
+from leadloom.scratch import pin_and_count, pin_and_measure
 
 PERSON, POST = "person", "post"
 
 
 @dataclass(frozen=True)
 class TouchGraph:
-    """Nodes and edges under integer ids, so that iterations do not shuffle addresses."""
+    """The network under integer ids, so that iterations do not shuffle addresses."""
 
     nodes: DataFrame
-    """`id`, `kind`, `node` (the address) and the number of `edges`. Ids sort as the addresses do."""
-    edges: DataFrame
-    """The ids `person` and `post`, with `person_edges` and `post_edges`."""
+    """`id`, `kind`, `node` (the address) and the number of `edges`."""
+    routes: DataFrame
+    """Each edge in both directions, partitioned by the sender. A popular sender's edges lie in several slices."""
     node_count: int
     edge_count: int
 
-    @contextmanager
-    def messaging(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """Yield `send`, which copies each row of (`id`, `edges`, ...) to all neighbours of that node.
+    def send(self, rows: DataFrame) -> DataFrame:
+        """Copy each row of (`id`, `edges`, ...) to all neighbours of that node, as their `id` and `edges`.
 
-        In the copies, `id` and `edges` are the neighbour's. The edges are partitioned and sorted once, so a
-        call shuffles only its argument. A popular node's edges lie in several slices, and each gets the row.
+        Only `rows` are shuffled. The routes stay where they are.
         """
-        slices = F.ceil(F.col("edges") / rows_per_slice(self.edges)).cast("int")
-        directions = [
-            F.struct(
-                F.col(sender).alias("id"),
-                F.col(f"{sender}_edges").alias("edges"),
-                F.col(receiver).alias("to"),
-                F.col(f"{receiver}_edges").alias("to_edges"),
-            )
-            for sender, receiver in ((PERSON, POST), (POST, PERSON))
-        ]
-        routes = (
-            self.edges.select(F.inline(F.array(*directions)))
-            .select("id", F.pmod(F.hash("to"), slices).alias("slice"), "to", "to_edges")
-            .repartition("id", "slice")
-            .sortWithinPartitions("id", "slice")
-            .persist()
-        )
+        keys, copies = ["id"], rows
+        if "slice" in self.routes.columns:
+            keys.append("slice")
+            copies = rows.withColumn("slice", F.explode(F.sequence(F.lit(0), _slices(rows) - 1)))
+        delivered = self.routes.join(copies.hint("merge"), keys)
+        return delivered.withColumns({"id": F.col("to"), "edges": F.col("to_edges")}).select(rows.columns)
 
-        def send(rows: DataFrame) -> DataFrame:
-            copies = rows.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-            delivered = routes.join(copies, ["id", "slice"]).withColumns({"id": F.col("to"), "edges": F.col("to_edges")})
-            return delivered.select(rows.columns)
 
-        try:
-            routes.count()
-            yield send
-        finally:
-            routes.unpersist()
+@contextmanager
+def touch_graph(reactions: DataFrame, *, sorted_ids: bool = False) -> Iterator[TouchGraph]:
+    """The graph of an export, cached while the block runs. With `sorted_ids`, ids sort as the addresses do.
 
-
-def touch_graph(reactions: DataFrame) -> TouchGraph:
-    """Build and pin the graph of an export."""
+    The cache is computed from pinned tables, so a lost executor's share can be rebuilt with the same ids.
+    """
     pairs, edge_count = pin_and_count(touches(reactions).toDF(PERSON, POST))
     degrees = pairs.unpivot([], [PERSON, POST], "kind", "node").groupBy("kind", "node").agg(F.count("*").alias("edges"))
-    nodes, node_count = pin_and_count(degrees.orderBy("node").withColumn("id", F.monotonically_increasing_id()))
+    numbered = (degrees.orderBy("node") if sorted_ids else degrees).withColumn("id", F.monotonically_increasing_id())
+    nodes, (node_count, most_edges) = pin_and_measure(numbered, F.count("*"), F.coalesce(F.max("edges"), F.lit(0)))
+
     for kind in (POST, PERSON):
-        ids = nodes.where(F.col("kind") == kind).select(
-            F.col("node").alias(kind), "id", F.col("edges").alias(f"{kind}_edges")
-        )
-        pairs = spread_join(pairs, ids, [kind], "inner").drop(kind).withColumnRenamed("id", kind)
-    return TouchGraph(nodes, pin(pairs), node_count, edge_count)
+        ids = nodes.where(F.col("kind") == kind).select("node", "id", "edges").toDF(kind, f"{kind}_id", f"{kind}_edges")
+        pairs = spread_join(pairs, ids, [kind], at_most=most_edges).drop(kind)
+    both_ways = [f"{kind}_{fact}" for kind in (PERSON, POST, POST, PERSON) for fact in ("id", "edges")]
+    routes = pairs.select(F.stack(F.lit(2), *both_ways)).toDF("id", "edges", "to", "to_edges")
+    keys = ["id"]
+    if most_edges > rows_per_slice(routes):
+        keys.append("slice")
+        routes = routes.withColumn("slice", F.pmod(F.hash("to"), _slices(routes)))
+    routes = routes.drop("edges").repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        routes.write.format("noop").mode("append").save()
+        yield TouchGraph(nodes, routes, node_count, edge_count)
+    finally:
+        routes.unpersist()
+
+
+def _slices(rows: DataFrame) -> Column:
+    return F.ceil(F.col("edges") / rows_per_slice(rows)).cast("int")

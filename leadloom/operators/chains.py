@@ -1,29 +1,78 @@
-"""Following linked lists of any length by pointer doubling (Wyllie, 1979)."""
+"""Following linked lists of any length.
 
-from pyspark.sql import DataFrame
+A short chain is gathered into one row and followed there. Long ones are followed by pointer doubling
+(Wyllie, 1979), which takes log2(n) joins for n nodes and never gathers a chain in one task.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin, pin_and_count
 
+SHORT_CHAIN = 256
 
-def walk_chains(nodes: DataFrame) -> DataFrame:
-    """Walk each chain from its start until it ends or would visit a node again.
 
-    `nodes` has `chain`, a unique `node`, its `next` node or null, `is_start` (once per chain at most) and a
-    `weight`. The result has the reached nodes with `step` from 1, `weight_so_far` and `is_last`.
+def walk_chains(nodes: DataFrame, short_chain: int = SHORT_CHAIN) -> DataFrame:
+    """Walk each chain from its start until it ends or would visit a node again.
 
-    Each pass doubles both the known part of every walk and the length of a jump, so a chain of n nodes takes
-    log2(n) passes, and none of them gathers a chain in one task. Finished chains drop out as they go.
+    `nodes` has `chain`, a unique `node`, an `address` that is unique in the chain and null at its start, the
+    `next_address` or null, and a `weight`. The result has `chain`, `step` from 1, `node`, `weight_so_far`
+    and, on a walk's last node, the `ending`: 'done', 'gap' or 'loop'.
     """
-    walked = nodes.where("is_start").select(
-        "chain", "node", F.lit(1).cast("bigint").alias("step"), F.lit(0).cast("bigint").alias("weight_before")
+    nodes = pin(nodes)
+    long_chains, long_count = pin_and_count(nodes.groupBy("chain").count().where(F.col("count") > short_chain))
+    if not long_count:
+        return _walk_in_rows(nodes)
+    short, long = (spread_join(nodes, long_chains, ["chain"], how) for how in ("left_anti", "left_semi"))
+    return _walk_in_rows(short).unionByName(_walk_by_doubling(long))
+
+
+def _ending(has_next: Column) -> Column:
+    return F.when(F.col("next_address").isNull(), "done").when(has_next, "loop").otherwise("gap")
+
+
+def _walk_in_rows(nodes: DataFrame) -> DataFrame:
+    member, address = F.struct("node", "next_address", "weight"), F.col("address")
+    chains = nodes.groupBy("chain").agg(
+        F.collect_list(F.when(address.isNull(), member)).alias("start"),
+        F.map_from_entries(F.collect_list(F.when(address.isNotNull(), F.struct(address, member)))).alias("at"),
+    )
+    at = F.col("at")
+
+    def advance(path: Column, _: Column) -> Column:
+        ahead = at[F.try_element_at(path, F.lit(-1))["next_address"]]
+        return F.when(~F.array_contains(path["node"], ahead["node"]), F.array_append(path, ahead)).otherwise(path)
+
+    path = F.col("path")
+    steps = chains.withColumn("path", F.aggregate(F.map_keys(at), "start", advance)).select(
+        "chain",
+        F.size(path).alias("steps"),
+        at[F.try_element_at(path, F.lit(-1))["next_address"]].isNotNull().alias("loops"),
+        F.posexplode_outer(path).alias("index", "member"),
+    )
+    steps = steps.where(F.col("index").isNotNull()).select("*", (F.col("index") + 1).alias("step"), "member.*")
+    return steps.select(
+        "chain",
+        "step",
+        "node",
+        F.sum("weight").over(Window.partitionBy("chain").orderBy("step")).alias("weight_so_far"),
+        F.when(F.col("step") == F.col("steps"), _ending(F.col("loops"))).alias("ending"),
+    )
+
+
+def _walk_by_doubling(nodes: DataFrame) -> DataFrame:
+    """Each pass doubles both the known part of every walk and the length of a jump. Finished chains drop out."""
+    targets = nodes.select("chain", F.col("address").alias("next_address"), F.col("node").alias("next"))
+    nodes = pin(spread_join(nodes, targets, ["chain", "next_address"]))
+    walked = nodes.where(F.col("address").isNull()).select(
+        "chain", "node", F.lit(1).alias("step"), F.lit(0).cast("bigint").alias("weight_before")
     )
     jumps = nodes.where(F.col("next").isNotNull()).select("chain", "node", "next", "weight")
     length = 1
     while True:
         landings = walked.join(jumps.drop("chain"), "node").groupBy("chain", F.col("next").alias("node"))
-        # A jump into a loop can land on a node more than once; the earliest landing is the visit.
+        # Jumps into a loop can land on a node more than once; the earliest landing is the visit.
         arrivals = landings.agg(
             (F.min("step") + length).alias("step"),
             F.min_by(F.col("weight_before") + F.col("weight"), "step").alias("weight_before"),
@@ -38,13 +87,14 @@ def walk_chains(nodes: DataFrame) -> DataFrame:
 
     ends = walked.groupBy("chain").agg(F.max_by("node", "step").alias("node"), F.lit(True).alias("is_last"))
     return (
-        walked.join(nodes.select("node", "weight"), "node")
+        walked.join(nodes.drop("chain"), "node")
         .join(ends.drop("chain"), "node", "left")
         .select(
-            "node",
+            "chain",
             "step",
+            "node",
             (F.col("weight_before") + F.col("weight")).alias("weight_so_far"),
-            F.col("is_last").isNotNull().alias("is_last"),
+            F.when(F.col("is_last"), _ending(F.col("next").isNotNull())).alias("ending"),
         )
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
+from leadloom.scratch import pin_and_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,32 +15,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is never gathered in one task.
     """
     ends = edges.columns
-    ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = pin(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _forms_stars(edges):
-        edges = pin(_gather_lower_neighbours(pin(_pass_on_higher_neighbours(edges))))
+    high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
+    directed = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    # Neither step adds an edge.
+    edges, edge_count = pin_and_count(directed.where(high != low).distinct())
+    moved = edge_count
+    while moved:
+        # Every node hands its higher neighbours to its lowest neighbour.
+        onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+        edges, handed_on = pin_and_count(spread_join(edges, onward, ["low"], at_most=edge_count), lowest.isNotNull())
+        edges = edges.select(high, F.coalesce(lowest, low).alias("low")).distinct()
+
+        # Every node hands its lower neighbours to the lowest of them.
+        seen = spread_join(edges, _lowest_neighbours(edges), ["high"], at_most=edge_count)
+        edges, gathered = pin_and_count(seen, low != lowest)
+        edges = edges.select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
+        moved = handed_on + gathered
     return edges.toDF("node", "component")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
-
-
-def _pass_on_higher_neighbours(edges: DataFrame) -> DataFrame:
-    """Every node hands its higher neighbours to its lowest neighbour."""
-    onward = spread_join(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
-    return onward.select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _gather_lower_neighbours(edges: DataFrame) -> DataFrame:
-    """Every node ties itself and its lower neighbours to the lowest of them."""
-    seen = spread_join(edges, _lowest_neighbours(edges), ["high"], "inner")
-    high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return seen.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.unpivot([], ["high", "low"], "end", "node")
-    counts = ends.groupBy("node").agg(F.count_if(F.col("end") == "high").alias("lower"), F.count("*").alias("all"))
-    return counts.where((F.col("lower") > 0) & (F.col("all") > 1)).isEmpty()

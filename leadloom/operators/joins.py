@@ -12,37 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.sizing import is_small
-
-ROWS_PER_SLICE_SETTING = "spark.leadloom.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
-
-# Only the largest keys are salted. Any other holds under a thousandth of the rows and joins as usual.
-SALTED_KEYS = 1_000
-
-
-def rows_per_slice(rows: DataFrame) -> int:
-    """How many rows of one key a task should get."""
-    return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+from leadloom.operators.skew import rows_per_slice, slice_counts
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", *, many: bool = False
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    many: bool = False,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """The result of `rows.join(other, keys, how)`, for an inner, left, semi or anti join.
 
     If `other` is small, Spark broadcasts it and skew is harmless. Otherwise the rows of each hot key are
     dealt into slices, and that key's partners are copied to every slice. Pass `many=True` (inner and left
     joins) if keys repeat in `other` too: its hot keys are then sliced in the same way.
+
+    Finding hot keys takes a pass over the key columns. A caller who knows that no key has more than
+    `at_most` rows may save it.
     """
     keys = list(keys)
-    if is_small(other) or (not many and is_small(rows)):
+    if at_most <= rows_per_slice(rows) or is_small(other) or (not many and is_small(rows)):
         return rows.join(other, keys, how)
 
-    other_slices = _slice_counts(other, keys) if many else None
+    other_slices = slice_counts(other, keys) if many else None
     if other_slices is None:
-        return _salted_join(rows, other, keys, how, _slice_counts(rows, keys))
+        return _salted_join(rows, other, keys, how, slice_counts(rows, keys))
 
-    own_slices = _slice_counts(rows, keys)
+    own_slices = slice_counts(rows, keys)
     copies, dealt = _copied(rows, other_slices, "_other_salt"), _dealt(other, other_slices, "_other_salt")
     matched = _salted_join(copies, dealt, [*keys, "_other_salt"], "inner", own_slices).drop("_other_salt")
     if how == "inner":
@@ -62,20 +61,6 @@ def only_new(rows: DataFrame, stored: DataFrame, key: str, keyless_in: DataFrame
     return fresh.where(F.col(key).isNotNull() | ~keyless_in.where(F.col(key).isNull()).exists())
 
 
-def _slice_counts(rows: DataFrame, keys: list[str]) -> Column | None:
-    """The number of slices for a row's key, or None if no key is hot."""
-    limit = rows_per_slice(rows)
-    fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("key")).count()
-    hot = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(SALTED_KEYS)
-    if not hot:
-        return None
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = {key: min(most, math.ceil(count / limit)) for key, count in hot}
-    by_key = F.map_from_arrays(F.lit(list(slices)).cast("array<bigint>"), F.lit(list(slices.values())))
-    return F.when(fingerprint.isin(list(slices)), by_key[fingerprint]).otherwise(1)
-
-
 def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str, slices: Column | None) -> DataFrame:
     if slices is None:
         return rows.join(other, keys, how)

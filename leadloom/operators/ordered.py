@@ -1,8 +1,8 @@
 """Window functions over sequences too long for one task.
 
-A plain window sorts all rows of a key in one task. Here the ordered rows are first cut into ranges of
-similar size, so a long sequence spans many of them. Each range is then windowed on its own and corrected by
-one carried value that sums up the key's other ranges.
+A plain window sorts all rows of a key in one task. Here the ordered rows of hot keys are first cut into ranges
+of similar size. Each range is then windowed on its own and corrected by one carried value that sums up the
+key's other ranges. Keys of ordinary size go through a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadloom.scratch import pin
+from leadloom.operators.skew import rows_per_slice, slice_counts
+from leadloom.scratch import pin, pin_and_count
 
 RANGE = "_range"
+UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -65,31 +67,38 @@ def following(value: Column) -> Running:
 
 
 def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the column `RANGE`. It is pinned, because Spark picks other boundaries on every evaluation."""
-    return pin(rows.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+    """Pin `rows` and, if any key is hot, add the column `RANGE`."""
+    rows, count = pin_and_count(rows)
+    slices = slice_counts(rows, keys) if count > rows_per_slice(rows) else None
+    if slices is None:
+        return rows
+    # The ranges are pinned too, because Spark picks other boundaries on every evaluation.
+    cut = pin(rows.where(slices > 1).repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+    return rows.where(slices == 1).withColumn(RANGE, F.lit(UNCUT)).unionByName(cut)
 
 
 def with_running(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
-    """Add the named running values to rows that have a `RANGE` which grows along `order`.
+    """Add the named running values to rows whose `RANGE`, if they have one, grows along `order`.
 
     `keys` must not be null, and `order` must be unique within a key. No keys means one sequence of all rows.
     """
+    if RANGE not in ranged.columns:
+        rows = Window.partitionBy(*keys).orderBy(*order)
+        return ranged.withColumns({name: value.finish(F.lit(None), rows) for name, value in values.items()})
+
     position = F.struct(*order)
-    summaries = ranged.groupBy(*keys, RANGE).agg(
-        *(value.summarize(position).alias(name) for name, value in values.items())
+    summaries = (
+        ranged.where(F.col(RANGE) != UNCUT)
+        .groupBy(*keys, RANGE)
+        .agg(*(value.summarize(position).alias(name) for name, value in values.items()))
     )
-    whole_key = Window.partitionBy(*keys)
-    ranges = whole_key.orderBy(RANGE)
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
     carried = summaries.select(
-        *keys,
-        RANGE,
-        F.count("*").over(whole_key).alias("_ranges"),
-        *(value.carry(F.col(name), ranges).alias(f"_carried_{name}") for name, value in values.items()),
+        *keys, RANGE, *(value.carry(F.col(name), ranges).alias(f"_carried_{name}") for name, value in values.items())
     )
-    # Only a range's first and last key can reach beyond it, so this holds two rows per range at most.
-    crossing = F.broadcast(carried.where(F.col("_ranges") > 1))
     rows = Window.partitionBy(*keys, RANGE).orderBy(*order)
-    return ranged.join(crossing, [*keys, RANGE], "left").select(
+    # The broadcast has at most one row per range plus one per hot key.
+    return ranged.join(F.broadcast(carried), [*keys, RANGE], "left").select(
         *ranged.columns,
         *(value.finish(F.col(f"_carried_{name}"), rows).alias(name) for name, value in values.items()),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.crm import history, identity, listings, matching, properties
+from leadloom.crm import history, identity, listings, matching, outlook, properties
 from leadloom.crm.pages import latest_snapshot, parse_pages
 from leadloom.plans.rehearsal import publish
 from leadloom.sources.datasets import load, load_all
@@ -45,7 +45,7 @@ def crm_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chances that a lead in each sales stage is won or lost within twelve snapshots."""
-    return history.stage_win_probability(load(spark, data_dir, "crm_pages"))
+    return outlook.stage_win_probability(load(spark, data_dir, "crm_pages"))
 
 
 def crm_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

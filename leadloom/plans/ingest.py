@@ -11,6 +11,7 @@ from leadloom.jobs.ingest import IngestOptions, ingest, ingest_csv, ingest_parqu
 from leadloom.leads import entities
 from leadloom.plans.rehearsal import PlannedStop, copy_of_warehouse, stop_here
 from leadloom.scratch import new_folder
+from leadloom.session import together
 from leadloom.sources.datasets import load, load_all
 from leadloom.sources.exports import land_exports, read_exports
 from leadloom.sources.post_sheet import land_post_sheet, read_post_sheet
@@ -22,9 +23,12 @@ REHEARSAL = IngestOptions(batch_id="rehearsal")
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an ingest of the landed CSV exports appends to the warehouse."""
     exports_path, sheet_path = new_folder(spark, "exports"), new_folder(spark, "post-sheet")
-    land_exports(load(spark, data_dir, "export_files"), exports_path)
-    land_post_sheet(load(spark, data_dir, "post_links"), sheet_path)
-    warehouse = copy_of_warehouse(spark, data_dir)
+    warehouse, *_ = together(
+        spark,
+        lambda: copy_of_warehouse(spark, data_dir),
+        lambda: land_exports(load(spark, data_dir, "export_files"), exports_path),
+        lambda: land_post_sheet(load(spark, data_dir, "post_links"), sheet_path),
+    )
     ingest_csv(spark, exports_path, sheet_path, warehouse.path, REHEARSAL, sheet_line_end="\n")
     return loaded_rows(warehouse).drop("batch_id")
 

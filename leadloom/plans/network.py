@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.crm.pages import won_links
 from leadloom.network import centrality, communities, distance, overlap
-from leadloom.network.graph import touch_graph
 from leadloom.sources.datasets import load, load_all
 
 
 def engagement_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each person and post is."""
-    return centrality.influence_rank(touch_graph(load(spark, data_dir, "engagements")))
+    return centrality.influence_rank(load(spark, data_dir, "engagements"))
 
 
 def core_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loyal core: people who keep reacting to posts that many other loyal people react to."""
-    return centrality.core_audience(touch_graph(load(spark, data_dir, "engagements")))
+    return centrality.core_audience(load(spark, data_dir, "engagements"))
 
 
 def distance_to_won_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's closest customer through shared posts."""
     reactions, pages = load_all(spark, data_dir, "engagements", "crm_pages")
-    return distance.distance_to_customers(touch_graph(reactions), won_links(pages))
+    return distance.distance_to_customers(reactions, won_links(pages))
 
 
 def audience_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community of each person and post."""
-    return communities.audience_communities(touch_graph(load(spark, data_dir, "engagements")))
+    return communities.audience_communities(load(spark, data_dir, "engagements"))
 
 
 def post_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from leadloom.operators.dedupe import keep_first
 from leadloom.plans.rehearsal import PlannedStop, copy_of_warehouse, land_lead_list, publish, stop_here
 from leadloom.reports import deliveries
 from leadloom.scratch import new_folder, pin
-from leadloom.session import side_by_side
+from leadloom.session import side_by_side, together
 from leadloom.sources.answers import read_crm_pages
 from leadloom.sources.datasets import load, load_all
+from leadloom.sources.warehouse import Warehouse
 
 # A rehearsal creates nothing in a real CRM, so gaps in the listing are reported but do not stop it.
 REHEARSAL = job.SyncOptions(allow_partial=True)
@@ -30,16 +31,14 @@ def preview_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM record and the receipt of each stored contact that a sync sends."""
-    warehouse = copy_of_warehouse(spark, data_dir, "contacts", "posts")
-    pages, outbox = _pages_and_outbox(spark, data_dir)
+    warehouse, pages, outbox = _setting(spark, data_dir, "contacts", "posts")
     job.sync(warehouse, pages, outbox, senders.validating_crm(), REHEARSAL)
     return _sent_records(outbox)
 
 
 def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to each unlisted contact in a sync that heeds the delivery log, stops halfway and resumes."""
-    warehouse = copy_of_warehouse(spark, data_dir, "contacts", "posts")
-    pages, outbox = _pages_and_outbox(spark, data_dir)
+    warehouse, pages, outbox = _setting(spark, data_dir, "contacts", "posts")
     run = (warehouse, pages, outbox, senders.accepting_crm(), job.SyncOptions(allow_partial=True, waves=2))
     delivery_log = load(spark, data_dir, "delivery_log")
     with suppress(PlannedStop):
@@ -55,8 +54,7 @@ def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_then_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads that a full run sends, and whether its ingest has only just stored them."""
     reactions, post_links, stored = load_all(spark, data_dir, "engagements", "post_links", "stored_contacts")
-    warehouse = copy_of_warehouse(spark, data_dir)
-    pages, outbox = _pages_and_outbox(spark, data_dir)
+    warehouse, pages, outbox = _setting(spark, data_dir)
     job.ingest_then_sync(reactions, post_links, warehouse, pages, outbox, senders.validating_crm(), sync_options=REHEARSAL)
 
     known = stored.select("profile_link", F.lit(False).alias("newly_stored")).distinct()
@@ -123,8 +121,12 @@ def lead_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_latency(*load_all(spark, data_dir, "engagements", "delivery_log"))
 
 
-def _pages_and_outbox(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Outbox]:
-    return read_crm_pages(spark, land_lead_list(spark, data_dir)), Outbox(spark, new_folder(spark, "outbox"))
+def _setting(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Warehouse, DataFrame, Outbox]:
+    """A copy of the warehouse, the landed pages of the lead list, and an empty outbox."""
+    warehouse, pages_path = together(
+        spark, lambda: copy_of_warehouse(spark, data_dir, *tables), lambda: land_lead_list(spark, data_dir)
+    )
+    return warehouse, read_crm_pages(spark, pages_path), Outbox(spark, new_folder(spark, "outbox"))
 
 
 def _sent_records(outbox: Outbox) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Pin `rows` and, in the same pass, count those that meet `condition` (by default all)."""
+def pin_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """Pin `rows` and compute the aggregates in the same pass."""
     seen = Observation()
-    counted = F.count_if(F.lit(True) if condition is None else condition)
-    pinned = pin(rows.observe(seen, counted.alias("rows")))
-    return pinned, seen.get["rows"]
+    names = [f"measure_{index}" for index in range(len(aggregates))]
+    pinned = pin(rows.observe(seen, *(aggregate.alias(name) for aggregate, name in zip(aggregates, names))))
+    measured = seen.get
+    return pinned, [measured[name] for name in names]
+
+
+def pin_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Pin `rows` and count those that meet `condition`, by default all."""
+    pinned, (count,) = pin_and_measure(rows, F.count("*") if condition is None else F.count_if(condition))
+    return pinned, count

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,3 +33,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """`side_by_side` for tasks of different kinds."""
+    return side_by_side(spark, lambda task: task(), tasks)

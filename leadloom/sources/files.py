@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can read."""
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,8 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rsplit("/", 1)[-1]
+
+
+def without_patterns(path: str) -> str:
+    """A path escaped so that Spark's readers take brackets, braces and stars in it literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -23,6 +23,10 @@ class Warehouse:
         """The table `contacts`, `companies` or `posts`."""
         return Table(self.spark, f"{self.path}/{name}", SCHEMAS[name])
 
+    def delivery_log(self) -> Table:
+        """The attempts of all recorded syncs."""
+        return Table(self.spark, f"{self.path}/delivery_log", schemas.DELIVERY_LOG)
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()

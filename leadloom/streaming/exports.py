@@ -10,16 +10,17 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZTyp
 
 from leadloom import schemas
 from leadloom.functions.times import days
-from leadloom.jobs.ingest import IngestOptions, load_table, loaded_rows
+from leadloom.jobs.ingest import IngestOptions, ingest_csv, load_table, loaded_rows
 from leadloom.scratch import pin
 from leadloom.session import side_by_side
+from leadloom.sources import files
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import KEYS, Warehouse
 from leadloom.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_EXPORT_LABEL = "export-"
+_EXPORT_LABEL, _FILES_LABEL = "export-", "files-"
 
 
 class ScheduledIngest(StreamJob):
@@ -64,6 +65,43 @@ class ScheduledIngest(StreamJob):
         return rows.withColumn("batch_id", day).withColumnRenamed("batch_id", "export_date")
 
 
+class CsvIngest(StreamJob):
+    """Ingests the CSV exports that have landed since the last run. Each file is read once, and the sheet anew."""
+
+    INPUT = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
+    FILES_PER_BATCH = 10_000
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        sheet_path: str,
+        warehouse: Warehouse,
+        options: IngestOptions = IngestOptions(),
+    ):
+        super().__init__(spark, inbox, folder)
+        self.sheet_path = sheet_path
+        self.warehouse = warehouse
+        self.options = options
+
+    def stream(self) -> DataFrame:
+        """The names of new files. Their content is left to the batch reader, which can split large ones."""
+        return self.spark.readStream.load(
+            self.inbox, "binaryFile", self.INPUT, recursiveFileLookup=True, maxFilesPerTrigger=self.FILES_PER_BATCH
+        ).select("path")
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        paths = [files.without_patterns(path) for (path,) in batch.collect()]
+        if paths:
+            options = replace(self.options, batch_id=f"{_FILES_LABEL}{label}")
+            ingest_csv(self.spark, paths, self.sheet_path, self.warehouse.path, options)
+
+    def read(self) -> DataFrame:
+        """Every row that a batch of files has added to the warehouse, led by `batch_id` and `target`."""
+        return loaded_rows(self.warehouse).where(F.col("batch_id").startswith(_FILES_LABEL))
+
+
 class LateReactions(StreamJob):
     """Routes each reaction to the table `on_time` or, if its day's report is closed, to `late`.
 
