@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, DateType, LongType, StructField, StructType, TimestampNTZType, TimestampType
 
 from leadloom import schemas
 from leadloom.functions.times import days
@@ -68,7 +68,9 @@ class ScheduledIngest(StreamJob):
 class CsvIngest(StreamJob):
     """Ingests the CSV exports that have landed since the last run. Each file is read once, and the sheet anew."""
 
-    INPUT = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
+    INPUT = schemas.record(
+        "path", ("modificationTime", TimestampType()), ("length", LongType()), ("content", BinaryType())
+    )
     FILES_PER_BATCH = 10_000
 
     def __init__(
