@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from leadloom import schemas
 from leadloom.functions.text import strip
 from leadloom.leads.reactions import TOUCH, having
-from leadloom.operators.joins import spread_join
+from leadloom.operators.groups import with_group_facts
+from leadloom.operators.hashing import aggregate_by
 from leadloom.operators.sizing import use_all_cores
 from leadloom.scratch import pin
 from leadloom.sources import exports
@@ -17,9 +18,8 @@ def validate_export_files(export_files: DataFrame) -> DataFrame:
     contents = use_all_cores(export_files.select(F.col("file_id").alias("file"), "content"), "file")
     verdicts = exports.judge(exports.split_contents(contents)).withColumnRenamed("file", "file_id")
 
-    digests = pin(export_files.select("file_id", F.sha2("content", 256).alias("digest")))
-    originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
-    copies = spread_join(digests, originals, ["digest"], "inner").select(
+    digests = export_files.select("file_id", F.sha2("content", 256).alias("digest"))
+    copies = with_group_facts(digests, ["digest"], original=F.min("file_id")).select(
         "file_id", F.nullif("original", "file_id").alias("duplicate_of")
     )
     return verdicts.join(copies, "file_id")
@@ -53,7 +53,7 @@ def novelty(reactions: DataFrame) -> DataFrame:
         F.count("*").alias("total_rows"), F.count_if(keyless).alias("keyless_rows")
     )
     # A reaction's set of export dates is bounded by the calendar, however often it was scraped.
-    seen = having(reactions, *TOUCH).groupBy(TOUCH).agg(F.collect_set("export_date").alias("dates"))
+    seen = aggregate_by(having(reactions, *TOUCH), TOUCH, F.collect_set("export_date").alias("dates"))
     seen = pin(seen.withColumn("export_date", F.array_min("dates")))
 
     repeats = seen.select(F.col("export_date").alias("first"), F.explode("dates").alias("export_date"))

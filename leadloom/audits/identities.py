@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import canonical_link
 from leadloom.leads import entities
 from leadloom.leads.reactions import having, names_a_company
-from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
+from leadloom.operators.groups import with_group_facts
 
 
 def slug_collisions(reactions: DataFrame, companies: DataFrame) -> DataFrame:
@@ -15,9 +14,9 @@ def slug_collisions(reactions: DataFrame, companies: DataFrame) -> DataFrame:
     page = ["company_id", "company_url"]
     incoming = entities.build_companies(reactions).select(*page, F.lit(False).alias("is_stored"))
     stored = companies.select(*page, F.lit(True).alias("is_stored"))
-    pages = pin(incoming.unionByName(stored).groupBy(page).agg(F.bool_or("is_stored").alias("is_stored")))
-    slugs = pages.groupBy("company_id").agg(F.count("*").alias("pages"), F.bool_or("is_stored").alias("claimed"))
-    colliding = spread_join(pages, slugs.where(F.col("pages") > 1), ["company_id"], "inner")
+    pages = incoming.unionByName(stored).groupBy(page).agg(F.bool_or("is_stored").alias("is_stored"))
+    by_slug = with_group_facts(pages, ["company_id"], pages=F.count("*"), claimed=F.bool_or("is_stored"))
+    colliding = by_slug.where(F.col("pages") > 1)
     return colliding.select(*page, "pages", "is_stored", (F.col("claimed") & ~F.col("is_stored")).alias("shut_out"))
 
 
@@ -37,10 +36,12 @@ def link_variants(reactions: DataFrame, contacts: DataFrame) -> DataFrame:
     """Profile links that spell one address in several ways, each with the most used spelling."""
     links = having(reactions.select("profile_link").union(contacts.select("profile_link")), "profile_link")
     counted = links.groupBy("profile_link").agg(F.count("*").alias("uses"))
-    spellings = pin(counted.withColumn("canonical", canonical_link("profile_link"))).where(F.col("canonical") != "")
-    addresses = spellings.groupBy("canonical").agg(
-        F.count("*").alias("spellings"),
-        F.min(F.struct(-F.col("uses"), "profile_link"))["profile_link"].alias("preferred_link"),
+    spellings = with_group_facts(
+        counted.withColumn("canonical", canonical_link("profile_link")),
+        ["canonical"],
+        spellings=F.count("*"),
+        preferred_link=F.min_by("profile_link", F.struct(-F.col("uses"), "profile_link")),
     )
-    variants = spread_join(spellings, addresses.where(F.col("spellings") > 1), ["canonical"], "inner")
+    # As one condition on both columns, this is not pushed below the count, where it would run for every row.
+    variants = spellings.where(F.when(F.col("spellings") > 1, F.col("canonical")) != "")
     return variants.select("profile_link", "canonical", "uses", "spellings", "preferred_link")

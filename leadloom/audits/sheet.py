@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.leads.reactions import having
-from leadloom.operators.joins import spread_join
+from leadloom.operators.groups import with_group_facts
 
 
 def audit_post_sheet(post_links: DataFrame, reactions: DataFrame) -> DataFrame:
@@ -14,15 +14,14 @@ def audit_post_sheet(post_links: DataFrame, reactions: DataFrame) -> DataFrame:
     'blank_id', or a 'shared_id' that another link has too.
     """
     versions = post_links.where(F.col("link") != "").groupBy("link", "post", "id").count()
-    ids = versions.where(F.col("id") != "").groupBy("id").agg((F.min("link") != F.max("link")).alias("shared"))
     listed = (
-        spread_join(versions, ids, ["id"])
+        with_group_facts(versions, ["id"], lowest_link=F.min("link"), highest_link=F.max("link"))
         .groupBy("link")
         .agg(
             F.sum("count").alias("sheet_rows"),
             F.count("*").alias("versions"),
             F.bool_or(F.col("id") == "").alias("blank"),
-            F.bool_or("shared").alias("shared"),
+            F.bool_or((F.col("id") != "") & (F.col("lowest_link") != F.col("highest_link"))).alias("shared"),
         )
     )
     reacted = (

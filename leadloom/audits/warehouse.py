@@ -39,19 +39,23 @@ def reconcile_with_crm(
     contacts: DataFrame, delivery_log: DataFrame, pages: DataFrame, list_id: str = crm.LEAD_LIST
 ) -> DataFrame:
     """Per profile link, what the warehouse, the delivery log and a CRM list say, and the resulting `verdict`."""
-    link = F.col("profile_link")
-    stored = contacts.groupBy(link).agg(F.count("*").alias("stored_rows"))
-    created = (
-        delivery_log.where(F.col("status") == CREATED)
-        .groupBy(link)
-        .agg(F.count_distinct("attempt_id").alias("times_created"))
+    entries = crm.entries(crm.latest_snapshot(pages, list_id), [crm.LINK_PROPERTY])
+    created = delivery_log.where(F.col("status") == CREATED)
+    # One row per link, source and identifier within that source. Stored rows have no identifier and all count.
+    mentions = (
+        entries.select(strip(crm.LINK_PROPERTY), F.lit("crm"), "vid")
+        .union(created.select("profile_link", F.lit("log"), "attempt_id"))
+        .union(contacts.select("profile_link", F.lit("warehouse"), F.lit(None)))
+        .toDF("profile_link", "source", "identifier")
+        .where(F.col("profile_link") != "")
+        .groupBy("profile_link", "source", "identifier")
+        .count()
     )
-    listed = (
-        crm.entries(crm.latest_snapshot(pages, list_id), [crm.LINK_PROPERTY])
-        .select(strip(crm.LINK_PROPERTY).alias("profile_link"), "vid")
-        .distinct()
-        .groupBy(link)
-        .agg(F.count("*").alias("crm_records"))
+    source = F.col("source")
+    links = mentions.groupBy("profile_link").agg(
+        F.sum(F.when(source == "warehouse", F.col("count")).otherwise(0)).alias("stored_rows"),
+        F.count_if(source == "log").alias("times_created"),
+        F.count_if(source == "crm").alias("crm_records"),
     )
     verdict = (
         F.when(F.greatest("crm_records", "times_created") > 1, "duplicated")
@@ -60,5 +64,4 @@ def reconcile_with_crm(
         .when(F.col("times_created") == 1, "created_not_listed")
         .otherwise("pending")
     )
-    links = stored.join(created, "profile_link", "full").join(listed, "profile_link", "full")
-    return links.where(link != "").fillna(0).withColumn("verdict", verdict)
+    return links.withColumn("verdict", verdict)

@@ -31,7 +31,7 @@ def snapshot_changes(pages: DataFrame, list_id: str = crm.LEAD_LIST) -> DataFram
     report_coverage(decoded)
 
     # Each observation is the "after" of its own snapshot and the "before" of the next one.
-    observed = crm.last_entries(crm.entries_of(decoded), "snapshot_date").select(
+    observed = crm.last_entries(crm.entries_of(decoded, WATCHED_PROPERTIES), "snapshot_date").select(
         "vid",
         F.array_position(calendar, F.col("snapshot_date")).cast("int").alias("number"),
         F.struct(*WATCHED_PROPERTIES).alias("state"),

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from leadloom.crm.pages import LINK_PROPERTY, current_contacts
 from leadloom.functions.text import strip
 from leadloom.operators.components import connected_components
-from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin_and_count
+from leadloom.operators.groups import with_group_facts
+from leadloom.scratch import pin
 
 
 def identity_clusters(pages: DataFrame, placeholder_above: int = 10) -> DataFrame:
@@ -16,18 +16,16 @@ def identity_clusters(pages: DataFrame, placeholder_above: int = 10) -> DataFram
     A value that more than `placeholder_above` contacts hold, such as none@example.com, identifies nobody.
     Each contact gets its cluster's lowest id as `cluster_vid`, and the `cluster_size`.
     """
-    contacts, count = pin_and_count(
+    contacts = pin(
         current_contacts(pages, [LINK_PROPERTY, "email"]).select(
             "vid", strip(LINK_PROPERTY).alias("link"), F.lower(strip("email")).alias("email")
         )
     )
     held = contacts.unpivot("vid", ["link", "email"], "kind", "value").where(F.col("value") != "")
-    holders = held.groupBy("kind", "value").agg(F.count("*").alias("holders"), F.min("vid").alias("first_holder"))
-    shared = holders.where(F.col("holders").between(2, placeholder_above))
-    edges = spread_join(held, shared, ["kind", "value"], "inner").select("vid", "first_holder")
+    counted = with_group_facts(held, ["kind", "value"], holders=F.count("*"), first_holder=F.min("vid"))
+    edges = counted.where(F.col("holders") <= placeholder_above).select("vid", "first_holder")
 
-    members = connected_components(edges).toDF("vid", "cluster_vid")
-    sizes = members.groupBy("cluster_vid").agg((F.count("*") + 1).alias("cluster_size"))
-    labelled = contacts.join(members, "vid", "left").select("vid", F.coalesce("cluster_vid", "vid").alias("cluster_vid"))
-    sized = spread_join(labelled, sizes, ["cluster_vid"], at_most=count).fillna(1, ["cluster_size"])
+    members = contacts.join(connected_components(edges).toDF("vid", "cluster_vid"), "vid", "left")
+    labelled = members.select("vid", F.coalesce("cluster_vid", "vid").alias("cluster_vid"))
+    sized = with_group_facts(labelled, ["cluster_vid"], cluster_size=F.count("*"))
     return sized.select("vid", "cluster_vid", "cluster_size")

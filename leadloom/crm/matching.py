@@ -14,6 +14,7 @@ from leadloom.crm import pages as crm
 from leadloom.functions.text import blank_to_null, canonical_link, employer, fold_accents, role, strip, words
 from leadloom.leads.reactions import having, person_rows
 from leadloom.operators.dedupe import keep_first
+from leadloom.operators.hashing import aggregate_by
 from leadloom.operators.joins import spread_join
 from leadloom.operators.spelling import within_one_edit
 from leadloom.scratch import pin
@@ -68,7 +69,7 @@ def match_people(contacts: DataFrame, reactions: DataFrame) -> DataFrame:
             *_facts(F.col("name"), F.col("occupation"), employer("occupation")),
         )
     )
-    held = _keyed(people).groupBy("matched_on", "key").agg(*_holders("person", "person"))
+    held = aggregate_by(_keyed(people), ["matched_on", "key"], *_holders("person", "person"))
 
     workplaces = F.explode(F.array_distinct(F.array(employer("jobtitle"), "company")))
     described = contacts.withColumn("workplace", workplaces).select(
@@ -119,7 +120,7 @@ def _with_misspellings(described: DataFrame, people: DataFrame) -> DataFrame:
     """Each row at `distance` 0, and again at 1 under every person's name that is one typing error away."""
     names = people.select(F.col("name").alias("spelling"))
     near = within_one_edit(described.select("name").dropna(), names.dropna(), SHORTEST_MISSPELLED_NAME)
-    respelled = spread_join(described, near.where(F.col("distance") == 1), ["name"], "inner")
+    respelled = spread_join(described, pin(near.where(F.col("distance") == 1)), ["name"], "inner")
     return described.withColumn("distance", F.lit(0)).unionByName(
         respelled.drop("name").withColumnRenamed("spelling", "name")
     )

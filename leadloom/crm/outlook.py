@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadloom.crm.history import stage_observations
 from leadloom.crm.pages import LOST, WON
+from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin, pin_and_count
 
@@ -25,13 +26,12 @@ def stage_win_probability(pages: DataFrame, steps: int = 12, small_matrix: int =
     next_stage = F.lead(stage).over(Window.partitionBy("vid").orderBy("snapshot_date"))
     observed = stage_observations(pages).withColumn("next_stage", next_stage)
     counts, cells = pin_and_count(observed.groupBy(stage, "next_stage").agg(F.count("next_stage").alias("count")))
-    stages = counts.groupBy(stage).agg(F.sum("count").alias("moves"))
+    counts = with_group_facts(counts, ["lead_stage"], moves=F.sum("count"))
 
     is_final = stage.isin(WON, LOST) | (F.col("moves") == 0)
-    leaving = spread_join(counts.where(F.col("count") > 0), stages, ["lead_stage"], at_most=cells).where(~is_final)
-    chain = leaving.select(stage, "moves", "next_stage", (F.col("count") / F.col("moves")).alias("share")).union(
-        stages.where(is_final).select(stage, "moves", stage, F.lit(1.0))
-    )
+    leaving = counts.where(~is_final & (F.col("count") > 0)).withColumn("share", F.col("count") / F.col("moves"))
+    staying = counts.where(is_final).select(stage, "moves", stage.alias("next_stage"), F.lit(1.0).alias("share"))
+    chain = leaving.drop("count").unionByName(staying.distinct())
     return _step_in_memory(chain, steps) if cells <= small_matrix else _step_by_joins(pin(chain), steps)
 
 

@@ -4,15 +4,12 @@ A page is *readable* if its status is 200 and its whole body is a JSON object. A
 a readable page's `contacts`. A list is fetched again and again; each fetch is a *snapshot*.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions import documents
-from leadloom.functions.documents import ROOT
 from leadloom.functions.text import strip
 from leadloom.operators.dedupe import keep_first
 from leadloom.operators.sizing import use_all_cores
@@ -37,63 +34,62 @@ def latest_snapshot(pages: DataFrame, list_id: str = LEAD_LIST) -> DataFrame:
     return listed.where(F.col("snapshot_date") == F.lit(last_date))
 
 
-def cell_value(cell: Column) -> Column:
-    """What a property's cell holds: its `value` member if it has one, else the cell itself."""
-    return F.coalesce(F.try_variant_get(cell, "$.value", "variant"), cell)
-
-
 def parse_pages(pages: DataFrame, entry_type: str = "struct<>") -> DataFrame:
     """Add `readable`, the promised `next_offset`, and `contacts`: the entries as `entry_type`, or null."""
     body = F.when(F.col("status") == 200, F.col("body"))
     parsed = use_all_cores(pages, "page_id").withColumn("_page", documents.parse_object(body))
     page = F.col("_page")
     readable = documents.is_whole(page)
-    promises = readable & documents.is_true_at(page, f"{ROOT}['has-more']")
+    promises = readable & documents.is_true(documents.member(page, "has-more"))
     return parsed.withColumns(
         {
             "readable": readable,
-            "contacts": F.when(readable, F.try_variant_get(page, f"{ROOT}.contacts", f"array<{entry_type}>")),
-            "next_offset": F.when(promises, documents.integer_at(page, f"{ROOT}['vid-offset']")),
+            "contacts": F.when(readable, documents.member(page, "contacts", as_type=f"array<{entry_type}>")),
+            "next_offset": F.when(promises, documents.as_integer(documents.member(page, "vid-offset"))),
         }
     ).drop("_page")
 
 
 def decode_pages(pages: DataFrame, properties: Sequence[str]) -> DataFrame:
-    """Parsed pages whose `contacts` hold `vid` and the named properties as text. Only unreadable ones keep `body`."""
+    """Parsed pages whose `contacts` hold `vid` and `properties`, a map of the named ones as text.
+
+    A property that is neither a string, a number nor a boolean is null. Only unreadable pages keep their `body`.
+    """
     members = ", ".join("`{}`: variant".format(name.replace("`", "``")) for name in properties)
-    entry_type = f"struct<vid: variant, properties: struct<{members}>>"
 
-    def values(entry: Column) -> list[Column]:
-        return [cell_value(entry["properties"][name]) for name in properties]
+    def texts(cells: Column) -> Column:
+        values = F.transform(F.array(*(cells[name] for name in properties)), _cell_value)
+        return F.map_from_arrays(F.lit(list(properties)), F.transform(values, documents.scalar_text))
 
-    def has_fraction(entry: Column) -> Column:
-        return reduce(or_, map(documents.is_fraction, values(entry)), F.lit(False))
+    return _decode(pages, f"struct<{members}>", texts)
 
-    def flatten(entry: Column) -> Column:
-        texts = [documents.scalar_text(value).alias(name) for name, value in zip(properties, values(entry))]
-        return F.struct(documents.integer_at(entry["vid"], "$").alias("vid"), *texts)
 
-    # A number must read as it is written, so the rare page with a fraction among the values is parsed again.
-    verbatim = F.try_parse_json(documents.quote_fractions(F.col("body")))
-    contacts = F.when(
-        F.exists("contacts", has_fraction), F.try_variant_get(verbatim, "$.contacts", f"array<{entry_type}>")
-    ).otherwise(F.col("contacts"))
-    return parse_pages(pages, entry_type).withColumns(
-        {"contacts": F.transform(contacts, flatten), "body": F.when(~F.col("readable"), F.col("body"))}
-    )
+def decode_pages_fully(pages: DataFrame) -> DataFrame:
+    """As `decode_pages`, with every property that an entry has. Lists and objects become compact JSON."""
 
+    def texts(cells: Column) -> Column:
+        values = F.transform_values(cells, lambda _, cell: _cell_value(cell))
+        return F.transform_values(values, lambda _, value: documents.any_text(value))
 
-def entries_of(decoded: DataFrame) -> DataFrame:
-    """One row per entry of decoded pages: `snapshot_date`, `page_id`, `entry_no` from 1, `vid`, properties."""
+    return _decode(pages, "map<string, variant>", texts)
+
+
+def entries_of(decoded: DataFrame, properties: Sequence[str] | None = None) -> DataFrame:
+    """One row per entry of decoded pages: `snapshot_date`, `page_id`, `entry_no` from 1 and `vid`.
+
+    One column per named property follows or, without names, the map `properties`.
+    """
     # The plain explode would add a filter on the list's size, which decodes every page a second time.
     placed = decoded.select("snapshot_date", "page_id", F.posexplode_outer("contacts").alias("index", "entry"))
+    held = F.col("entry.properties")
+    values = [held] if properties is None else [held[name].alias(name) for name in properties]
     entry_no = (F.col("index") + 1).alias("entry_no")
-    return placed.where(F.col("index").isNotNull()).select("snapshot_date", "page_id", entry_no, "entry.*")
+    return placed.where(F.col("index").isNotNull()).select("snapshot_date", "page_id", entry_no, "entry.vid", *values)
 
 
 def entries(pages: DataFrame, properties: Sequence[str]) -> DataFrame:
     """One row per entry of the readable pages, repeats included."""
-    return entries_of(decode_pages(pages, properties))
+    return entries_of(decode_pages(pages, properties), properties)
 
 
 def last_entries(rows: DataFrame, *per: str) -> DataFrame:
@@ -122,3 +118,38 @@ def won_links(pages: DataFrame) -> DataFrame:
     """The distinct `profile_link` values of current contacts that became customers."""
     contacts = current_contacts(pages, [LINK_PROPERTY, "lead_stage"])
     return links_of(contacts.where((F.col("lead_stage") == WON) & F.col(LINK_PROPERTY).isNotNull())).distinct()
+
+
+def _cell_value(cell: Column) -> Column:
+    """What a property's cell holds: its `value` member if it has one, else the cell itself."""
+    return F.coalesce(F.try_variant_get(cell, "$.value", "variant"), cell)
+
+
+def _decode(pages: DataFrame, cells_type: str, texts: Callable[[Column], Column]) -> DataFrame:
+    """Read each entry's `properties` as `cells_type`, and let `texts` turn them into a map of texts."""
+
+    def decoded(entry: Column) -> Column:
+        return F.struct(documents.as_integer(entry["vid"]).alias("vid"), texts(entry["properties"]).alias("properties"))
+
+    def is_respelled(entry: Column) -> Column:
+        return F.array_contains(F.map_values(entry["properties"]), documents.RESPELLED)
+
+    contacts = F.col("contacts")
+    parsed = parse_pages(pages, f"struct<vid: variant, properties: {cells_type}>")
+    # A value must read as it was written, so the rare page on which one was respelled is read again, as text.
+    written = F.from_json(documents.protect_fractions(F.col("body")), "contacts array<string>")["contacts"]
+    exact = F.when(F.exists(contacts, is_respelled), F.zip_with(contacts, written, _as_written)).otherwise(contacts)
+    return parsed.withColumn("contacts", F.transform(contacts, decoded)).withColumns(
+        {"contacts": exact, "body": F.when(~F.col("readable"), F.col("body"))}
+    )
+
+
+def _as_written(entry: Column, entry_text: Column) -> Column:
+    """A decoded entry whose respelled values are taken from its JSON text."""
+    cells = F.from_json(entry_text, "properties map<string, string>")["properties"]
+
+    def restored(name: Column, value: Column) -> Column:
+        written = F.coalesce(F.from_json(cells[name], "value string")["value"], cells[name])
+        return F.when(value == documents.RESPELLED, documents.restore_fractions(written)).otherwise(value)
+
+    return entry.withField("properties", F.transform_values(entry["properties"], restored))

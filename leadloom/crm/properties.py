@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.crm.pages import cell_value, entries, parse_pages
-from leadloom.functions import documents
+from leadloom.crm.pages import decode_pages_fully, entries, entries_of
 from leadloom.scratch import pin
 
 # The properties of the standard flat contact table.
@@ -29,9 +28,6 @@ FLAT_PROPERTIES = [
 ENTRY_COLUMNS = ["page_id", "entry_no", "vid"]
 WIDEST_TABLE = 5_000
 
-# A noncharacter. It marks numbers that travel as strings so that they keep their spelling.
-_NUMBER_TAG = "\ufdd0"
-
 
 def flatten_contacts(pages: DataFrame, properties: Sequence[str] = FLAT_PROPERTIES) -> DataFrame:
     """One row per entry, with one text column per named property."""
@@ -39,23 +35,8 @@ def flatten_contacts(pages: DataFrame, properties: Sequence[str] = FLAT_PROPERTI
 
 
 def property_maps(pages: DataFrame) -> DataFrame:
-    """One row per entry, with all its `properties` as a map of unwrapped texts.
-
-    A cell with a `value` member is replaced by that member. Lists and objects become compact JSON. That text
-    comes from a second, untyped reading of the page, because a variant forgets the order of members.
-    """
-    spelled = F.from_json(documents.quote_fractions(F.col("body"), _NUMBER_TAG), "contacts array<string>")
-    both = F.arrays_zip(F.col("contacts").alias("typed"), spelled["contacts"].alias("text"))
-    placed = parse_pages(pages, "variant").select("page_id", F.posexplode(both).alias("index", "entry"))
-    cells = placed.select(
-        "page_id",
-        (F.col("index") + 1).alias("entry_no"),
-        documents.integer_at(F.col("entry.typed"), "$.vid").alias("vid"),
-        F.try_variant_get("entry.typed", "$.properties", "map<string, variant>").alias("typed"),
-        F.from_json("entry.text", "properties map<string, string>")["properties"].alias("texts"),
-    )
-    unwrapped = F.transform_values("typed", lambda name, cell: _unwrap(cell, F.col("texts")[name]))
-    return cells.select(*ENTRY_COLUMNS, F.when(F.col("texts").isNotNull(), unwrapped).alias("properties"))
+    """One row per entry, with all its `properties` as a map of unwrapped texts."""
+    return entries_of(decode_pages_fully(pages)).drop("snapshot_date")
 
 
 def unwrap_properties(pages: DataFrame) -> DataFrame:
@@ -83,10 +64,3 @@ def widen_properties(pages: DataFrame) -> DataFrame:
         taken.add(column.lower())
         columns.append(F.col("properties")[F.lit(name)].alias(column))
     return contacts.select(*ENTRY_COLUMNS, *columns)
-
-
-def _unwrap(cell: Column, cell_text: Column) -> Column:
-    is_bare = F.try_variant_get(cell, "$.value", "variant").isNull()
-    text = F.when(is_bare, cell_text).otherwise(F.from_json(cell_text, "value string")["value"])
-    nested_json = F.regexp_replace(text, f'"{_NUMBER_TAG}([^"]*)"', "$1")
-    return F.coalesce(documents.scalar_text(cell_value(cell)), nested_json)

@@ -13,10 +13,15 @@ from leadloom.scratch import pin
 
 def link_contacts_to_employers(contacts: DataFrame, companies: DataFrame) -> DataFrame:
     """For each stored headline, the `employer` that it names and the stored company with that slug."""
-    headlines = having(contacts, "profile_link").select("profile_link", "occupation").distinct()
-    named = headlines.withColumn("employer", employer("occupation")).withColumn("slug", slug("employer"))
+    headlines = having(contacts, "profile_link").select("profile_link", "occupation")
+    workplace = {"employer": employer("occupation"), "slug": slug(employer("occupation"))}
     pages = companies.groupBy("company_id").agg(F.count_distinct("company_url").alias("company_pages"))
-    linked = spread_join(named, pages.withColumn("slug", F.col("company_id")), ["slug"])
+    linked = spread_join(
+        headlines.distinct().withColumns(workplace),
+        pages.withColumn("slug", F.col("company_id")),
+        ["slug"],
+        drawn_from=headlines.withColumns(workplace),
+    )
     return linked.fillna(0, ["company_pages"]).select(*headlines.columns, "employer", "company_id", "company_pages")
 
 

@@ -9,6 +9,7 @@ from leadloom.crm import pages as crm
 from leadloom.enrichment.organizations import FACTS, extract_organizations, known_organizations
 from leadloom.functions.text import email_domain, normal_domain
 from leadloom.operators.joins import spread_join
+from leadloom.scratch import pin
 
 FUNDING_PROPERTIES = ["total_funding", "latest_funding_stage", "latest_funding_date"]
 
@@ -41,7 +42,7 @@ def domains_to_fetch(pages: DataFrame, profiles: DataFrame, list_id: str = crm.L
 def funding_updates(pages: DataFrame, profiles: DataFrame) -> DataFrame:
     """The contacts whose funding properties lag behind the directory. A null means "leave as it is"."""
     amount = F.col("total_funding")
-    contacts = (
+    contacts = pin(
         crm.current_contacts(pages, ["email", *FUNDING_PROPERTIES])
         .withColumn("total_funding", F.when(amount.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), amount).cast("double"))
         .select("vid", email_domain("email").alias("domain"), F.struct(*FUNDING_PROPERTIES).alias("held"))

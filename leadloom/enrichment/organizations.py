@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions import documents
-from leadloom.functions.documents import number_at, string_at
+from leadloom.functions.documents import as_number, as_string
+from leadloom.operators.sizing import use_all_cores
 
 # Each column, with the member of `organization` that fills it and the reader for its JSON type.
 FIELDS = {
-    "company_name": ("name", string_at),
-    "crunchbase_url": ("crunchbase_url", string_at),
-    "total_funding": ("total_funding", number_at),
-    "latest_funding_stage": ("latest_funding_stage", string_at),
-    "annual_revenue": ("annual_revenue", number_at),
-    "latest_funding_date": ("latest_funding_round_date", string_at),
-    "state": ("state", string_at),
-    "industry": ("industry", string_at),
-    "employees": ("estimated_num_employees", number_at),
+    "company_name": ("name", as_string),
+    "crunchbase_url": ("crunchbase_url", as_string),
+    "total_funding": ("total_funding", as_number),
+    "latest_funding_stage": ("latest_funding_stage", as_string),
+    "annual_revenue": ("annual_revenue", as_number),
+    "latest_funding_date": ("latest_funding_round_date", as_string),
+    "state": ("state", as_string),
+    "industry": ("industry", as_string),
+    "employees": ("estimated_num_employees", as_number),
 }
 
 # The facts that enrich a contact.
@@ -27,17 +28,17 @@ FACTS = [name for name in FIELDS if name not in ("industry", "employees")]
 
 def extract_organizations(profiles: DataFrame, facts: Sequence[str] = FACTS) -> DataFrame:
     """One row per answer: `domain`, its `outcome` ('found', 'none' or 'invalid') and the named facts."""
-    parsed = profiles.select("domain", documents.parse_object(F.col("body")).alias("answer"))
-    answer, path = F.col("answer"), f"{documents.ROOT}.organization"
+    parsed = use_all_cores(profiles, "domain").select("domain", documents.parse_object(F.col("body")).alias("answer"))
+    answer = F.col("answer")
     outcome = (
         F.when(~documents.is_whole(answer), "invalid")
-        .when(documents.is_object_at(answer, path), "found")
+        .when(documents.member(answer, "organization", as_type="struct<>").isNotNull(), "found")
         .otherwise("none")
     )
-    values = []
+    found, values = F.col("outcome") == "found", []
     for name in facts:
         member, read = FIELDS[name]
-        values.append(F.when(F.col("outcome") == "found", read(answer, f"{path}.{member}")).alias(name))
+        values.append(F.when(found, read(documents.member(answer, "organization", member))).alias(name))
     return parsed.withColumn("outcome", outcome).select("domain", "outcome", *values)
 
 

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 # Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
 # first element of a list, and it is whole only if the second element is this marker.
 _END_MARKER = "end-of-document"
-ROOT = "$[0]"
 
-_ANY_FRACTION = r"[0-9][.eE][-+0-9]++[\s,\]}eE]"
+# Two noncharacters. The first stands for a value whose spelling a variant does not keep: 12.50 becomes 12.5,
+# and the members of an object are sorted. The second marks a number that travels as a string for that reason.
+RESPELLED = "﷐"
+_NUMBER_TAG = "﷑"
+
+_EXACT_SCALARS = ["STRING", "BIGINT", "BOOLEAN", "VOID"]
 _UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
-_FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+_FRACTION = r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
 
 def parse_object(text: Column) -> Column:
-    """Parse a JSON object, to be read at paths below `ROOT` once `is_whole` confirms it.
+    """Parse a JSON object, to be read with `member` once `is_whole` confirms it.
 
     This is a one-row generator and must be selected on its own. That keeps the optimizer from copying the
     parse into every later filter.
@@ -34,48 +38,49 @@ def is_whole(document: Column) -> Column:
     return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARKER)
 
 
-def quote_fractions(text: Column, tag: str = "") -> Column:
-    """Turn numbers such as 12.50 or 1e3 into strings led by `tag`, since parsing would respell them."""
-    quoted = F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"{tag}$2"')
-    return F.when(text.rlike(_ANY_FRACTION), quoted).otherwise(text)
+def member(document: Column, *names: str, as_type: str = "variant") -> Column:
+    """The value that the member `names`, outermost first, lead to; null if a level is missing."""
+    return F.try_variant_get(document, "$[0]" + "".join(f"['{name}']" for name in names), as_type)
 
 
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+def as_string(value: Column) -> Column:
+    """A JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def string_at(document: Column, path: str) -> Column:
-    """The JSON string at `path`, else null."""
-    return F.when(_type_at(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+def as_integer(value: Column) -> Column:
+    """A 64-bit JSON integer, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def integer_at(document: Column, path: str) -> Column:
-    """The 64-bit JSON integer at `path`, else null."""
-    return F.when(_type_at(document, path) == "BIGINT", F.try_variant_get(document, path, "bigint"))
+def as_number(value: Column) -> Column:
+    """A JSON number as a double, else null."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def number_at(document: Column, path: str) -> Column:
-    """The JSON number at `path` as a double, else null."""
-    is_number = ~_type_at(document, path).isin("STRING", "BOOLEAN")
-    return F.when(is_number, F.try_variant_get(document, path, "double"))
+def is_true(value: Column) -> Column:
+    """Whether this is the JSON value true. Never null."""
+    return F.to_json(value).eqNullSafe("true")
 
 
-def is_true_at(document: Column, path: str) -> Column:
-    """Whether `path` holds the JSON value true. Never null."""
-    return F.to_json(F.try_variant_get(document, path, "variant")).eqNullSafe("true")
+def scalar_text(value: Column) -> Column:
+    """A string, integer or boolean as text, `RESPELLED` for any other number, and null for anything else."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin(_EXACT_SCALARS), value.try_cast("string")).when(kind.rlike("^(DECIMAL|DOUBLE)"), RESPELLED)
 
 
-def is_object_at(document: Column, path: str) -> Column:
-    """Whether `path` holds a JSON object, even an empty one. Never null."""
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+def any_text(value: Column) -> Column:
+    """As `scalar_text`, but a list or an object gives its compact JSON or, if that may have changed, `RESPELLED`."""
+    kind = F.schema_of_variant(value)
+    is_exact = kind.isin(_EXACT_SCALARS) | ~kind.rlike(",|DECIMAL|DOUBLE|VARIANT")
+    return F.when(is_exact, value.try_cast("string")).otherwise(RESPELLED)
 
 
-def scalar_text(value: Column) -> Column:
-    """A string, number or boolean as text; null for anything else."""
-    is_nested = F.schema_of_variant(value).contains("<")
-    return F.when(~is_nested, F.try_variant_get(value, "$", "string"))
+def protect_fractions(text: Column) -> Column:
+    """Turn the numbers of valid JSON that parsing would respell, such as 12.50 or 1e3, into tagged strings."""
+    return F.regexp_replace(text, _UP_TO_FRACTION + _FRACTION, f'$1"{_NUMBER_TAG}$2"')
 
 
-def is_fraction(value: Column) -> Column:
-    """Whether a value is a number that parsing may have respelled: a DECIMAL or a DOUBLE."""
-    return F.schema_of_variant(value).startswith("D")
+def restore_fractions(text: Column) -> Column:
+    """Undo `protect_fractions` in a piece of JSON, or in a string that was decoded from it."""
+    return F.regexp_replace(text, f'"{_NUMBER_TAG}([^"]*)"|^{_NUMBER_TAG}', "$1")

@@ -86,4 +86,5 @@ def follower_count(display: Column | str) -> Column:
 
 def fold_accents(text: Column) -> Column:
     """Lower-case text with each accented Latin letter replaced by its base letter."""
-    return F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    folded = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(folded)

@@ -54,7 +54,8 @@ def enrich(
     pages = read_crm_pages(spark, pages_path, input_format)
     snapshot = pin(crm.decode_pages(crm.latest_snapshot(pages, list_id), ["email"]))
     coverage = report_coverage(snapshot)
-    enriched = enrich_entries(crm.entries_of(snapshot), read_org_profiles(spark, profiles_path, input_format))
+    profiles = read_org_profiles(spark, profiles_path, input_format)
+    enriched = enrich_entries(crm.entries_of(snapshot, ["email"]), profiles)
     output = Table(spark, output_path, enriched.schema, CSV)
     written = output.overwrite(enriched)
     log.info("Wrote %d enriched contacts to %s", written, *output.current_paths())
@@ -71,22 +72,22 @@ def upsert_enriched_contacts(
     """
     table = KeyedTable(pages.sparkSession, table_path, ENRICHED_CONTACTS, ["vid"])
     organizations = pin(known_organizations(profiles, STORED_FACTS))
-    listed = crm.of_list(pages, list_id)
     (merged_until,) = table.read().agg(F.max("last_snapshot")).first()
-    for day in snapshot_dates(listed):
-        if merged_until is None or day >= merged_until:
-            merged = _merge_snapshot(table.read(), listed.where(F.col("snapshot_date") == day))
-            table.upsert(spread_join(merged, organizations, ["domain"]))
+    due = crm.of_list(pages, list_id)
+    if merged_until is not None:
+        due = due.where(F.col("snapshot_date") >= merged_until)
+    entries = crm.last_entries(crm.entries(due, ["email"]), "snapshot_date")
+    seen = pin(entries.select("vid", "snapshot_date", email_domain("email").alias("seen_domain")))
+    for day in snapshot_dates(seen):
+        merged = pin(_merge_snapshot(table.read(), seen.where(F.col("snapshot_date") == day)))
+        table.upsert(spread_join(merged, organizations, ["domain"]))
     return table
 
 
-def _merge_snapshot(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
-    seen = crm.current_contacts(snapshot, ["email"]).join(stored, "vid", "left")
-    return pin(
-        seen.select(
-            "vid",
-            F.least("first_snapshot", "snapshot_date").alias("first_snapshot"),
-            F.col("snapshot_date").alias("last_snapshot"),
-            F.coalesce(email_domain("email"), "domain").alias("domain"),
-        )
+def _merge_snapshot(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    return seen.join(stored, "vid", "left").select(
+        "vid",
+        F.least("first_snapshot", "snapshot_date").alias("first_snapshot"),
+        F.col("snapshot_date").alias("last_snapshot"),
+        F.coalesce("seen_domain", "domain").alias("domain"),
     )

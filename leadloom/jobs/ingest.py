@@ -48,15 +48,17 @@ def new_rows(
         # A batch keeps one row per address but is compared by slug, which many addresses may share.
         return spread_join(entities.build_companies(reactions), stored.select(key).distinct(), [key], "left_anti")
 
-    keyless_in = None
-    if options.null_key_once:
-        keyless_in = stored
-    elif options.batch_id:
-        keyless_in = table.read_label(options.batch_id)
     if target == "posts":
-        return only_new(entities.build_posts(reactions, post_links, options.platform), stored, key, keyless_in)
-    unseen = only_new(entities.contact_rows(reactions, options.strict), stored, key, keyless_in)
-    return entities.as_contacts(unseen, post_links, options.platform)
+        rows = only_new(entities.build_posts(reactions, post_links, options.platform), stored, key)
+    else:
+        rows = entities.build_contacts(
+            reactions, post_links, strict=options.strict, platform=options.platform, unless_in=stored
+        )
+    if options.null_key_once:
+        return _one_null_key(rows, stored, key)
+    if options.batch_id in table.labels():
+        return _one_null_key(rows, table.read_label(options.batch_id), key)
+    return rows
 
 
 def load_table(
@@ -135,3 +137,8 @@ def loaded_rows(warehouse: Warehouse) -> DataFrame:
 def quarantine_table(spark: SparkSession, warehouse_path: str) -> Table:
     """The export files that ingests into a warehouse have rejected."""
     return Table(spark, f"{warehouse_path}/quarantine", exports.QUARANTINE)
+
+
+def _one_null_key(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Leave out the row without a key if the `earlier` rows have one."""
+    return rows.where(F.col(key).isNotNull() | ~earlier.where(F.col(key).isNull()).exists())

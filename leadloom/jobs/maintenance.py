@@ -10,6 +10,7 @@ from leadloom import schemas
 from leadloom.leads import entities
 from leadloom.leads.reactions import having, newest, person_rows
 from leadloom.operators.dedupe import keep_first, nulls_last
+from leadloom.operators.hashing import aggregate_by
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 from leadloom.sources.tables import Table
@@ -43,8 +44,10 @@ def merged_contacts(contacts: DataFrame, reactions: DataFrame, post_links: DataF
     stored = keep_first(having(contacts, "profile_link"), ["profile_link"], order)
 
     first = F.min(F.struct("row_seq", "source_user_id", "company_url", "reaction_type", "post_url")).alias("first")
-    people = person_rows(reactions).groupBy("profile_link").agg(first, *(newest(name).alias(name) for name in REFRESHED))
-    scraped = entities.as_contacts(people.select("profile_link", "first.*", *REFRESHED), post_links)
+    latest = [newest(name).alias(name) for name in REFRESHED]
+    people = aggregate_by(person_rows(reactions), ["profile_link"], first, *latest)
+    posted = entities.with_post(people.select("profile_link", "first.*", *REFRESHED), post_links, drawn_from=reactions)
+    scraped = entities.as_contacts(posted)
 
     both = stored.select("profile_link", F.struct(*REFRESHED, *kept).alias("old")).join(
         scraped.select("profile_link", F.struct(*REFRESHED, *kept).alias("new")), "profile_link", "full"
@@ -68,13 +71,10 @@ def compacted_contacts(contacts: DataFrame) -> DataFrame:
     gaps = sum(F.col(name).isNull().cast("int") for name in columns)
     # A null sorts first inside a struct, so each value is led by a flag that puts it last.
     preference = F.struct(gaps, *(part for name in columns for part in (F.col(name).isNull(), F.col(name))))
-    linked = (
-        having(contacts, "profile_link")
-        .groupBy("profile_link")
-        .agg(F.min(preference).alias("best"), F.count("*").alias("merged_rows"))
-        .select(*(F.col("best")[name].alias(name) for name in columns), "merged_rows")
-    )
-    unlinked = contacts.where(F.col("profile_link").isNull()).groupBy(columns).agg(F.count("*").alias("merged_rows"))
+    merged_rows = F.count("*").alias("merged_rows")
+    best = aggregate_by(having(contacts, "profile_link"), ["profile_link"], F.min(preference).alias("row"), merged_rows)
+    linked = best.select(*(F.col("row")[name].alias(name) for name in columns), "merged_rows")
+    unlinked = contacts.where(F.col("profile_link").isNull()).groupBy(columns).agg(merged_rows)
     return linked.unionByName(unlinked)
 
 

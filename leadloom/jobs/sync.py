@@ -5,13 +5,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadloom.crm import pages as crm
 from leadloom.crm.listings import Coverage, IncompleteListingError, report_coverage
 from leadloom.jobs.ingest import IngestOptions, ingest
 from leadloom.leads import payloads
-from leadloom.leads.delivery import CREATED, Outbox, Sender
+from leadloom.leads.delivery import Outbox, Sender
 from leadloom.leads.selection import new_leads
 from leadloom.scratch import pin
 from leadloom.sources.warehouse import Warehouse
@@ -36,8 +35,6 @@ class SyncReport:
     """What a sync found and did."""
 
     coverage: Coverage
-    candidates: DataFrame
-    """The leads that the list lacks, each with its `earlier_attempts` and the `action` 'send' or 'skip'."""
     leads_sent: int
 
 
@@ -61,12 +58,13 @@ def sync(
     if not (coverage.complete or options.allow_partial):
         raise IncompleteListingError(f"List {options.list_id} was not fetched completely: {coverage}")
 
-    leads = new_leads(warehouse.read("contacts"), warehouse.read("posts"), crm.links_of(crm.entries_of(snapshot)))
-    candidates = _with_action(leads, delivery_log)
-    outbox.fill(payloads.create_requests(candidates.where(F.col("action") == "send"), options.properties))
+    if not outbox.is_filled():
+        listed = crm.links_of(crm.entries_of(snapshot, [crm.LINK_PROPERTY]))
+        leads = new_leads(warehouse.read("contacts"), warehouse.read("posts"), listed)
+        outbox.fill(payloads.create_requests(leads, options.properties), delivery_log)
     sent = outbox.deliver(sender, connections=options.connections, waves=options.waves, on_wave=on_wave)
     log.info("Sent %d leads; their receipts are in %s", sent, outbox.receipts.path)
-    return SyncReport(coverage, candidates, sent)
+    return SyncReport(coverage, sent)
 
 
 def ingest_then_sync(
@@ -82,13 +80,3 @@ def ingest_then_sync(
     """The full scheduled run. The sync starts only after all three appends, and reads the written tables."""
     loaded = ingest(reactions, post_links, warehouse, ingest_options)
     return loaded, sync(warehouse, pages, outbox, sender, sync_options)
-
-
-def _with_action(leads: DataFrame, delivery_log: DataFrame | None) -> DataFrame:
-    if delivery_log is None:
-        return leads.withColumns({"earlier_attempts": F.lit(0).cast("bigint"), "action": F.lit("send")})
-    earlier = delivery_log.groupBy("profile_link").agg(
-        F.count_distinct("attempt_id").alias("earlier_attempts"),
-        F.when(F.bool_or(F.col("status") == CREATED), "skip").alias("action"),
-    )
-    return leads.join(earlier, "profile_link", "left").fillna({"earlier_attempts": 0, "action": "send"})

@@ -15,7 +15,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType, TimestampNTZType
 
 from leadloom import schemas
 from leadloom.sources.tables import Table
@@ -27,6 +27,7 @@ CREATED = 201
 NO_ANSWER = "no answer"
 
 REQUESTS = schemas.record("request_key", "profile_link", "payload")
+DECISION = schemas.record(("earlier_attempts", LongType()), "action")
 RECEIPTS = schemas.record(
     "request_key",
     "profile_link",
@@ -61,9 +62,8 @@ def send_requests(requests: DataFrame, sender: Sender) -> DataFrame:
             answers = pa.array([attempt(request) for request in batch.to_pylist()], answer_type)
             yield batch.select(["request_key", "profile_link"]).append_column("answer", answers)
 
-    answered = requests.mapInArrow(
-        send, "request_key string, profile_link string, answer struct<sent_at timestamp_ntz, status int, response string>"
-    )
+    answer = "struct<sent_at timestamp_ntz, status int, response string>"
+    answered = requests.mapInArrow(send, f"request_key string, profile_link string, answer {answer}")
     ok = F.col("status").eqNullSafe(CREATED)
     error = F.when(F.col("status").isNull(), NO_ANSWER).when(~ok, F.coalesce("response", F.lit("")))
     return answered.select("request_key", "profile_link", "answer.*").withColumns({"ok": ok, "error": error})
@@ -74,16 +74,24 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = REQUESTS):
         """`schema` may add columns to `REQUESTS`; the sender sees them all."""
-        self.requests = Table(spark, f"{folder}/requests", schema)
+        self.requests = Table(spark, f"{folder}/requests", StructType([*schema, *DECISION]))
         self.receipts = Table(spark, f"{folder}/receipts", RECEIPTS)
 
-    def fill(self, requests: DataFrame) -> None:
-        """Write the run's requests, unless an earlier start of this run has done so."""
-        self.requests.append_once(requests, "requests")
+    def is_filled(self) -> bool:
+        """Whether an earlier start of this run has written its requests."""
+        return self.requests.version() > 0
+
+    def fill(self, requests: DataFrame, delivery_log: DataFrame | None = None) -> None:
+        """Write the run's requests, once, each with its `earlier_attempts` in `delivery_log` and an `action`.
+
+        The action is 'skip' if one of those attempts created the contact, and otherwise 'send'.
+        """
+        self.requests.append_once(_with_action(requests, delivery_log), "requests")
 
     def pending(self) -> DataFrame:
-        """The requests that have no receipt."""
-        return self.requests.read().join(self.receipts.read().select("request_key"), "request_key", "left_anti")
+        """The requests to send that have no receipt."""
+        due = self.requests.read().where(F.col("action") == "send")
+        return due.join(self.receipts.read().select("request_key"), "request_key", "left_anti")
 
     def deliver(
         self,
@@ -119,3 +127,13 @@ class Outbox:
         """Add the receipts of a finished run, once, to the log of all attempts that later syncs consult."""
         attempts = self.receipts.read().withColumn("attempt_id", F.xxhash64("request_key", "sent_at"))
         delivery_log.append_once(attempts, hashlib.sha256(self.receipts.path.encode()).hexdigest()[:16])
+
+
+def _with_action(requests: DataFrame, delivery_log: DataFrame | None) -> DataFrame:
+    if delivery_log is None:
+        return requests.withColumns({"earlier_attempts": F.lit(0), "action": F.lit("send")})
+    earlier = delivery_log.groupBy("profile_link").agg(
+        F.count_distinct("attempt_id").alias("earlier_attempts"),
+        F.when(F.bool_or(F.col("status") == CREATED), "skip").alias("action"),
+    )
+    return requests.join(earlier, "profile_link", "left").fillna({"earlier_attempts": 0, "action": "send"})

@@ -26,9 +26,9 @@ def first_listings(post_links: DataFrame) -> DataFrame:
     return keep_first(sheet_posts(post_links), ["post_url"], ["link_seq"]).select("post_url", "post_id", "post_name")
 
 
-def with_post(rows: DataFrame, post_links: DataFrame) -> DataFrame:
+def with_post(rows: DataFrame, post_links: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Add `post_id` and `post_name` to rows that have a `post_url`; they are null for an unlisted post."""
-    return spread_join(rows, first_listings(post_links), ["post_url"])
+    return spread_join(rows, first_listings(post_links), ["post_url"], drawn_from=drawn_from)
 
 
 def attach_posts(reactions: DataFrame, post_links: DataFrame, platform: str = PLATFORM) -> DataFrame:
@@ -43,32 +43,38 @@ def company_rows(reactions: DataFrame) -> DataFrame:
     return keep_first(complete, ["company_url"], ["row_seq"])
 
 
-def contact_rows(reactions: DataFrame, strict: bool = False) -> DataFrame:
-    """Per profile link the first reaction, unless that reaction stands for a company.
+def contact_rows(reactions: DataFrame, strict: bool = False, unless_in: DataFrame | None = None) -> DataFrame:
+    """Per profile link that the table `unless_in` lacks, the first reaction, unless it stands for a company.
 
     By default it does so only if it is one of the `company_rows`, so a page whose first reaction lacks a
     company column passes for a person. With `strict`, any company name or address rules it out.
     """
     if strict:
-        return keep_first(reactions, ["profile_link"], ["row_seq"]).where(~names_a_company())
+        return keep_first(reactions, ["profile_link"], ["row_seq"], unless_in).where(~names_a_company())
     # A marked copy of each company row sorts just ahead of its original, which saves a join on `row_seq`.
     marked = company_rows(reactions).withColumn("_is_person", F.lit(False))
     rivals = reactions.withColumn("_is_person", F.lit(True)).unionByName(marked)
-    return keep_first(rivals, ["profile_link"], ["row_seq", "_is_person"]).where("_is_person").drop("_is_person")
+    firsts = keep_first(rivals, ["profile_link"], ["row_seq", "_is_person"], unless_in)
+    return firsts.where("_is_person").drop("_is_person")
 
 
-def as_contacts(rows: DataFrame, post_links: DataFrame, platform: str = PLATFORM) -> DataFrame:
-    """Shape chosen reactions as rows of the contact table, followed by their `row_seq`."""
-    posted = with_post(rows.drop("company_name", "followers_count"), post_links)
+def as_contacts(posted: DataFrame, platform: str = PLATFORM) -> DataFrame:
+    """Shape chosen reactions that have their `post_id` as rows of the contact table, followed by `row_seq`."""
     labelled = posted.withColumns({"platform": F.lit(platform), "company_id": F.lit(None).cast("string")})
     return labelled.select(*schemas.CONTACTS.names, "row_seq")
 
 
 def build_contacts(
-    reactions: DataFrame, post_links: DataFrame, *, strict: bool = False, platform: str = PLATFORM
+    reactions: DataFrame,
+    post_links: DataFrame,
+    *,
+    strict: bool = False,
+    platform: str = PLATFORM,
+    unless_in: DataFrame | None = None,
 ) -> DataFrame:
-    """The people who reacted, each credited to the post of their first reaction."""
-    return as_contacts(contact_rows(reactions, strict), post_links, platform)
+    """The people of `contact_rows`, each credited to the post of their first reaction."""
+    chosen = contact_rows(reactions, strict, unless_in).drop("company_name", "followers_count")
+    return as_contacts(with_post(chosen, post_links, drawn_from=reactions), platform)
 
 
 def build_companies(reactions: DataFrame) -> DataFrame:
@@ -79,5 +85,5 @@ def build_companies(reactions: DataFrame) -> DataFrame:
 
 def build_posts(reactions: DataFrame, post_links: DataFrame, platform: str = PLATFORM) -> DataFrame:
     """The posts that drew a reaction, whether or not the sheet lists them."""
-    posts = with_post(reactions.select("post_url").distinct(), post_links)
+    posts = reactions.select("post_url").distinct().join(first_listings(post_links), "post_url", "left")
     return posts.withColumn("platform", F.lit(platform)).select(schemas.POSTS.names)

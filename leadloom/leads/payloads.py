@@ -44,7 +44,7 @@ def payload(leads: DataFrame, properties: Mapping[str, Source] = PROPERTIES) ->
 
 def payload_members(text: Column | str) -> Column:
     """The properties of an encoded payload, as a map."""
-    return F.variant_get(F.parse_json(text), "$.properties", "map<string, string>")
+    return F.from_json(text, "map<string, map<string, string>>")["properties"]
 
 
 def request_key(profile_link: Column) -> Column:

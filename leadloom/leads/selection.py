@@ -6,31 +6,34 @@ from pyspark.sql import functions as F
 from leadloom import schemas
 from leadloom.functions.text import first_name, last_name
 from leadloom.leads import entities
+from leadloom.leads.reactions import TOUCH, having
 from leadloom.operators.dedupe import keep_first, nulls_last
-from leadloom.operators.joins import only_new, spread_join
+from leadloom.operators.groups import with_group_facts
+from leadloom.operators.joins import spread_join
 
 
-def with_post_name(contacts: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add `post_name`. Reposts share an id; the lowest of their names is taken, so no contact multiplies."""
-    names = posts.groupBy("post_id").agg(F.min("post_name").alias("post_name"))
-    return spread_join(contacts, names, ["post_id"]).select(*contacts.columns, "post_name")
-
-
-def one_per_link(contacts: DataFrame) -> DataFrame:
+def one_per_link(contacts: DataFrame, unless_in: DataFrame | None = None) -> DataFrame:
     """Of the stored rows of a profile link, the lowest by post id and then the other columns, so reruns agree."""
     others = [name for name in schemas.CONTACTS.names if name not in ("profile_link", "post_id")]
-    return keep_first(contacts, ["profile_link"], nulls_last("post_id", *others))
+    return keep_first(contacts, ["profile_link"], nulls_last("post_id", *others), unless_in)
 
 
 def new_leads(contacts: DataFrame, posts: DataFrame, listed_links: DataFrame) -> DataFrame:
-    """One lead, with its post's name, per stored profile link that is not among `listed_links`."""
-    return with_post_name(only_new(one_per_link(contacts), listed_links, "profile_link"), posts)
+    """One lead, with its `post_name`, per stored profile link that is not among `listed_links`."""
+    leads = spread_join(one_per_link(contacts, listed_links), _post_names(posts), ["post_id"], drawn_from=contacts)
+    return leads.select(*contacts.columns, "post_name")
 
 
 def preview_new_leads(reactions: DataFrame, post_links: DataFrame, listed_links: DataFrame) -> DataFrame:
-    """What an ingest into an empty warehouse and a sync would send, worked out without writing anything."""
-    unlisted = only_new(entities.contact_rows(reactions), listed_links, "profile_link")
-    leads = with_post_name(entities.as_contacts(unlisted, post_links), entities.build_posts(reactions, post_links))
+    """What an ingest into an empty warehouse and a sync would send, worked out without touching either."""
+    posts = having(entities.build_posts(reactions, post_links), "post_id")
+    named = with_group_facts(posts, ["post_id"], lowest_name=F.min("post_name"))
+    leads = spread_join(
+        entities.contact_rows(reactions, unless_in=listed_links).select(*TOUCH, "name", "occupation", "reaction_type"),
+        named.select("post_url", "post_id", F.col("lowest_name").alias("post_name")),
+        ["post_url"],
+        drawn_from=reactions,
+    )
     return leads.select(
         "profile_link",
         first_name("name").alias("firstname"),
@@ -40,3 +43,8 @@ def preview_new_leads(reactions: DataFrame, post_links: DataFrame, listed_links:
         "post_id",
         "post_name",
     )
+
+
+def _post_names(posts: DataFrame) -> DataFrame:
+    """Reposts share an id. The lowest of their names is taken, so that no contact multiplies."""
+    return posts.groupBy("post_id").agg(F.min("post_name").alias("post_name"))

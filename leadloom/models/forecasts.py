@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.times import DAY_SECONDS, days, seconds_between
 from leadloom.leads.reactions import having, touches
 from leadloom.models import cross_fitting as fitting
-from leadloom.operators.joins import spread_join
+from leadloom.operators.groups import with_group_facts
 from leadloom.scratch import pin
 
 
@@ -57,14 +57,13 @@ def return_probabilities(reactions: DataFrame, horizon_days: int = 14) -> fittin
 
 def reach_forecast(reactions: DataFrame) -> fitting.Predictions:
     """From the pace of a post's first 24 hours, the number of people that it will draw in its first week."""
-    timed = pin(touches(having(reactions, "scraped_at"), time=F.min("scraped_at")).drop("profile_link"))
-    starts = timed.groupBy("post_url").agg(F.min("time").alias("start"))
+    timed = touches(having(reactions, "scraped_at"), time=F.min("scraped_at")).drop("profile_link")
     elapsed = seconds_between(F.col("start"), F.col("time"))
     hours = [1, 3, 6, 12, 18]
     week_is_over = F.col("start") + days(7) <= reactions.agg(F.max("scraped_at")).scalar()
     day, week = F.col("people_day_1"), F.col("people_week_1")
     posts = (
-        spread_join(timed, starts, ["post_url"], "inner")
+        with_group_facts(timed, ["post_url"], start=F.min("time"))
         .groupBy("post_url", "start")
         .agg(
             F.count_if(elapsed < DAY_SECONDS).alias("people_day_1"),

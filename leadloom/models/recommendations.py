@@ -11,6 +11,7 @@ from leadloom.leads.reactions import TOUCH, touches
 from leadloom.models.cross_fitting import Predictions, report
 from leadloom.operators import ordered
 from leadloom.operators.dedupe import top_per_key
+from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin, pin_and_count
 
@@ -20,16 +21,18 @@ CERTAIN = 1_000_000
 MIN_CONFIDENCE = CERTAIN // 50
 # Counted as extra moves from every post, so that a rule seen once or twice is not taken as certain.
 PRIOR_MOVES = 10
+# A person's popular candidates are listed in runs of this length, so that no row grows with their activity.
+RUN_LENGTH = 10_000
 
 
 def recommend_with_holdout(reactions: DataFrame, count: int = 5) -> Predictions:
     """Suggest posts after hiding the last touch of everyone who has three, and report how often it is found."""
-    placed = pin(touches(reactions, place=F.min("row_seq")))
-    people = placed.groupBy("profile_link").agg(F.max("place").alias("place"), F.count("*").alias("touches"))
-    last_places = pin(people.where(F.col("touches") >= 3).select("place"))
-    suggestions = pin(recommend(placed.join(last_places, "place", "left_anti"), count))
+    placed = touches(reactions, place=F.min("row_seq"))
+    placed = pin(with_group_facts(placed, ["profile_link"], last_place=F.max("place"), touches=F.count("*")))
+    is_hidden = (F.col("touches") >= 3) & (F.col("place") == F.col("last_place"))
+    suggestions = pin(recommend(placed.where(~is_hidden), count))
 
-    hidden = placed.join(last_places, "place", "left_semi").join(suggestions, TOUCH, "left")
+    hidden = placed.where(is_hidden).join(suggestions, TOUCH, "left")
     found = F.col("suggestion_no").isNotNull().cast("double")
     quality = hidden.agg(F.count("*").alias("hidden_touches"), F.avg(found).alias("hit_share"))
     return report("post suggestions", suggestions, quality.first().asDict())
@@ -39,14 +42,16 @@ def recommend(placed: DataFrame, count: int = 5) -> DataFrame:
     """Up to `count` untouched posts per person, best first, from touches that are ordered by `place`."""
     posts, post_count = pin_and_count(_by_popularity(placed))
     numbered = spread_join(placed, posts, ["post_url"]).select("profile_link", "post", "place")
-    history = ordered.in_ranges(numbered, ["profile_link"], ["place"])
+    history = pin(numbered)
 
     by_rule = spread_join(history, _rules(history), ["post"], "inner").select(
         "profile_link", F.col("next_post").alias("post"), "confidence"
     )
     # Among the n + `count` most popular posts, a person with n touches has left at least `count` untouched.
     depths = history.groupBy("profile_link").agg(F.least(F.count("*") + count, F.lit(post_count)).alias("depth"))
-    popular = depths.select("profile_link", F.explode(F.sequence(F.lit(1), "depth")).alias("post"))
+    runs = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(RUN_LENGTH))))
+    run = F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, "depth"))
+    popular = runs.select("profile_link", F.explode(run).alias("post"))
     own = history.select("profile_link", "post", F.lit(True).alias("touched"))
     candidates = (
         by_rule.unionByName(popular, allowMissingColumns=True)
@@ -67,9 +72,10 @@ def _by_popularity(placed: DataFrame) -> DataFrame:
 
 
 def _rules(history: DataFrame) -> DataFrame:
-    moves = ordered.with_running(history, ["profile_link"], ["place"], next_post=ordered.following(F.col("post")))
-    counts, pairs = pin_and_count(moves.where(F.col("next_post").isNotNull()).groupBy("post", "next_post").count())
-    totals = counts.groupBy("post").agg(F.sum("count").alias("moves"))
+    person, order = ["profile_link"], ["place"]
+    ranged = ordered.in_ranges(history, person, order)
+    moves = ordered.with_running(ranged, person, order, next_post=ordered.following(F.col("post")))
+    counts = moves.where(F.col("next_post").isNotNull()).groupBy("post", "next_post").count()
     confidence = F.floor(CERTAIN * (F.col("count") / (F.col("moves") + PRIOR_MOVES))).alias("confidence")
-    rules = spread_join(counts, totals, ["post"], at_most=pairs).select("post", "next_post", confidence)
+    rules = with_group_facts(counts, ["post"], moves=F.sum("count")).select("post", "next_post", confidence)
     return rules.where(F.col("confidence") >= MIN_CONFIDENCE)

@@ -53,7 +53,7 @@ def audience_communities(reactions: DataFrame, least_gain: float = 0.03) -> Data
         F.count_if(~is_post).alias("community_people"),
         F.count_if(is_post).alias("community_posts"),
     )
-    return _look_up(graph, members, communities, "community").select(
+    return spread_join(members, communities, ["community"]).select(
         "kind",
         "node",
         F.col("name").alias("community"),
@@ -66,7 +66,7 @@ def audience_communities(reactions: DataFrame, least_gain: float = 0.03) -> Data
 
 def _choose(graph: TouchGraph, side: DataFrame) -> _Choices:
     """Let the neighbours of one side's nodes, people or posts, choose among those nodes' communities."""
-    offers = _look_up(graph, side.select("id", "edges", "community"), _volumes(side), "community")
+    offers = spread_join(side.select("id", "edges", "community"), _volumes(side), ["community"])
     options = pin(graph.send(offers).groupBy("id", "edges", "community", "volume").agg(F.count("*").alias("ties")))
     best = keep_first(options.withColumn("surplus", _surplus(graph)), ["id"], [F.desc("surplus"), "community"])
     chosen, (surplus,) = pin_and_measure(best, F.sum("surplus"))
@@ -80,14 +80,15 @@ def _merge(graph: TouchGraph, posts: DataFrame, people: _Choices) -> DataFrame:
     """
     outward = people.options.select("id", F.col("community").alias("mover"), F.col("volume").alias("edges"), "ties")
     links = (
-        _look_up(graph, outward, people.chosen.select("id", "community"), "id")
+        spread_join(outward, people.chosen.select("id", "community"), ["id"])
         .where(F.col("mover") != F.col("community"))
         .groupBy("mover", "edges", "community")
         .agg(F.sum("ties").alias("ties"))
     )
-    weighed = _look_up(graph, links, _volumes(people.chosen), "community").withColumn("surplus", _surplus(graph))
+    sized = spread_join(links, _volumes(people.chosen), ["community"], drawn_from=people.chosen)
+    weighed = sized.withColumn("surplus", _surplus(graph))
     best = keep_first(weighed.where(F.col("surplus") > 0), ["mover"], [F.desc("surplus"), "community"])
-    moved = _look_up(graph, posts, best.select("mover", "community").toDF("community", "target"), "community")
+    moved = spread_join(posts, best.select("mover", "community").toDF("community", "target"), ["community"])
     return pin(moved.select("id", "edges", F.least("community", "target").alias("community")))
 
 
@@ -98,7 +99,3 @@ def _surplus(graph: TouchGraph) -> Column:
 
 def _volumes(side: DataFrame) -> DataFrame:
     return side.groupBy("community").agg(F.sum("edges").alias("volume"))
-
-
-def _look_up(graph: TouchGraph, rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    return spread_join(rows, facts, [key], at_most=graph.edge_count)

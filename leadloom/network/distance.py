@@ -35,7 +35,7 @@ def distance_to_customers(reactions: DataFrame, customer_links: DataFrame) -> Da
             reached, improved = pin_and_count(merged, F.col("improved"))
 
     sources = people.select(F.col("id").alias("source"), F.col("profile_link").alias("nearest_customer"))
-    paths = spread_join(reached.select("id", "path.*"), sources, ["source"], at_most=graph.node_count)
+    paths = spread_join(reached.select("id", "path.*"), sources, ["source"])
     return people.join(paths, "id", "left").select("profile_link", "distance", "nearest_customer")
 
 

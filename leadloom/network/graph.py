@@ -50,11 +50,12 @@ def touch_graph(reactions: DataFrame, *, sorted_ids: bool = False) -> Iterator[T
     numbered = (degrees.orderBy("node") if sorted_ids else degrees).withColumn("id", F.monotonically_increasing_id())
     nodes, (node_count, most_edges) = pin_and_measure(numbered, F.count("*"), F.coalesce(F.max("edges"), F.lit(0)))
 
+    edges = pairs
     for kind in (POST, PERSON):
         ids = nodes.where(F.col("kind") == kind).select("node", "id", "edges").toDF(kind, f"{kind}_id", f"{kind}_edges")
-        pairs = spread_join(pairs, ids, [kind], at_most=most_edges).drop(kind)
+        edges = spread_join(edges, ids, [kind], drawn_from=pairs).drop(kind)
     both_ways = [f"{kind}_{fact}" for kind in (PERSON, POST, POST, PERSON) for fact in ("id", "edges")]
-    routes = pairs.select(F.stack(F.lit(2), *both_ways)).toDF("id", "edges", "to", "to_edges")
+    routes = edges.select(F.stack(F.lit(2), *both_ways)).toDF("id", "edges", "to", "to_edges")
     keys = ["id"]
     if most_edges > rows_per_slice(routes):
         keys.append("slice")

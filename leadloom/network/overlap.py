@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.leads.reactions import touches
+from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.operators.similar_sets import similar_sets
 from leadloom.scratch import pin
@@ -32,10 +33,10 @@ def lookalike_leads(
 
     No pair is missed. Hashing the sets would be no cheaper, since a viral post would fill one bucket.
     """
-    touched = pin(touches(reactions))
-    active = touched.groupBy("profile_link").count().where(F.col("count") >= min_touches)
-    sides = active.join(customer_links.withColumn("side", F.lit(True)), "profile_link", "left").fillna(False)
-    members = spread_join(touched, sides.drop("count"), ["profile_link"], "inner")
+    touched = with_group_facts(touches(reactions), ["profile_link"], touches=F.count("*"))
+    active = touched.where(F.col("touches") >= min_touches).drop("touches")
+    customers = pin(customer_links).withColumn("side", F.lit(True))
+    members = spread_join(active, customers, ["profile_link"], drawn_from=reactions).fillna(False)
     pairs = similar_sets(members.withColumnsRenamed({"profile_link": "owner", "post_url": "item"}), min_jaccard)
     return pairs.select(
         _either(F.col("small_side"), "small", "large").alias("customer_link"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin_and_count
 
@@ -17,22 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     directed = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    # Neither step adds an edge.
-    edges, edge_count = pin_and_count(directed.where(high != low).distinct())
-    moved = edge_count
+    edges, moved = pin_and_count(directed.where(high != low).distinct())
     while moved:
         # Every node hands its higher neighbours to its lowest neighbour.
-        onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-        edges, handed_on = pin_and_count(spread_join(edges, onward, ["low"], at_most=edge_count), lowest.isNotNull())
+        onward = edges.groupBy(high).agg(F.min(low)).toDF("low", "lowest")
+        edges, handed_on = pin_and_count(spread_join(edges, onward, ["low"]), lowest.isNotNull())
         edges = edges.select(high, F.coalesce(lowest, low).alias("low")).distinct()
 
         # Every node hands its lower neighbours to the lowest of them.
-        seen = spread_join(edges, _lowest_neighbours(edges), ["high"], at_most=edge_count)
-        edges, gathered = pin_and_count(seen, low != lowest)
+        edges, gathered = pin_and_count(with_group_facts(edges, ["high"], lowest=F.min(low)), low != lowest)
         edges = edges.select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
         moved = handed_on + gathered
     return edges.toDF("node", "component")
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))

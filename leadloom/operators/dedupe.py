@@ -10,20 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.operators.hashing import KEY_HASH, with_key_hash
+
 Order = Sequence[Column | str]
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, place: str = "place") -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `place`."""
-    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(place) <= count)
+    return _leading_rows(rows, keys, order, count, place).drop(KEY_HASH)
+
 
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Order, unless_in: DataFrame | None = None) -> DataFrame:
+    """The first row of each key. Null keys form one group.
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """The first row of each key. Null keys form one group."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    Keys that the table `unless_in` holds are left out; a null key never is. That anti-join reuses the shuffle
+    and the sort of the ranking.
+    """
+    firsts = _leading_rows(rows, keys, order, 1, "_place")
+    if unless_in is not None:
+        known = with_key_hash(unless_in.select(*keys), keys).distinct()
+        firsts = firsts.join(known, [KEY_HASH, *keys], "left_anti")
+    return firsts.select(rows.columns)
 
 
 def nulls_last(*names: str) -> list[Column]:
     """Ascending order by the named columns, with missing values at the end."""
     return [F.asc_nulls_last(name) for name in names]
+
+
+def _leading_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int, place: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(KEY_HASH, *keys).orderBy(*order))
+    return with_key_hash(rows, keys).withColumn(place, rank).where(F.col(place) <= count)

@@ -5,14 +5,14 @@ it relies on the partitioning. A join with a freshly aggregated table, the usual
 `spread_join` therefore salts hot keys itself.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.hashing import join_on
 from leadloom.operators.sizing import is_small
-from leadloom.operators.skew import rows_per_slice, slice_counts
+from leadloom.operators.skew import SLICES, HotKeys, find_hot_keys
 
 
 def spread_join(
@@ -22,7 +22,7 @@ def spread_join(
     how: str = "left",
     *,
     many: bool = False,
-    at_most: float = math.inf,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """The result of `rows.join(other, keys, how)`, for an inner, left, semi or anti join.
 
@@ -30,48 +30,42 @@ def spread_join(
     dealt into slices, and that key's partners are copied to every slice. Pass `many=True` (inner and left
     joins) if keys repeat in `other` too: its hot keys are then sliced in the same way.
 
-    Finding hot keys takes a pass over the key columns. A caller who knows that no key has more than
-    `at_most` rows may save it.
+    Finding hot keys takes a pass over the key columns. If `rows` are costly to compute, pin them, or name
+    the table that they were `drawn_from`, which is then scanned in their place.
     """
     keys = list(keys)
-    if at_most <= rows_per_slice(rows) or is_small(other) or (not many and is_small(rows)):
+    if is_small(other):
         return rows.join(other, keys, how)
 
-    other_slices = slice_counts(other, keys) if many else None
-    if other_slices is None:
-        return _salted_join(rows, other, keys, how, slice_counts(rows, keys))
+    own_hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
+    other_hot = find_hot_keys(other, keys) if many else None
+    if other_hot is None:
+        return _salted_join(rows, other, keys, how, own_hot)
 
-    own_slices = slice_counts(rows, keys)
-    copies, dealt = _copied(rows, other_slices, "_other_salt"), _dealt(other, other_slices, "_other_salt")
-    matched = _salted_join(copies, dealt, [*keys, "_other_salt"], "inner", own_slices).drop("_other_salt")
+    copies, dealt = _copied(rows, other_hot, "_other_salt"), _dealt(other, other_hot, "_other_salt")
+    matched = _salted_join(copies, dealt, [*keys, "_other_salt"], "inner", own_hot).drop("_other_salt")
     if how == "inner":
         return matched
-    unmatched = _salted_join(rows, other.select(keys).distinct(), keys, "left_anti", own_slices)
+    unmatched = _salted_join(rows, other.select(keys).distinct(), keys, "left_anti", own_hot)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def only_new(rows: DataFrame, stored: DataFrame, key: str, keyless_in: DataFrame | None = None) -> DataFrame:
-    """The `rows`, unique by `key`, whose key `stored` lacks.
-
-    A null key equals nothing, so such a row is new every time, unless `keyless_in` holds a null key too.
-    """
-    fresh = rows.join(stored.select(key).distinct(), key, "left_anti").select(rows.columns)
-    if keyless_in is None:
-        return fresh
-    return fresh.where(F.col(key).isNotNull() | ~keyless_in.where(F.col(key).isNull()).exists())
+def only_new(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The `rows`, unique by `key`, whose key `stored` lacks. A null key equals nothing, so it is always new."""
+    return rows.join(stored.select(key).distinct(), key, "left_anti").select(rows.columns)
 
 
-def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str, slices: Column | None) -> DataFrame:
-    if slices is None:
-        return rows.join(other, keys, how)
-    return _dealt(rows, slices, "_salt").join(_copied(other, slices, "_salt"), [*keys, "_salt"], how).drop("_salt")
+def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str, hot: HotKeys | None) -> DataFrame:
+    if hot is None:
+        return join_on(rows, other, keys, how)
+    return join_on(_dealt(rows, hot, "_salt"), _copied(other, hot, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _dealt(rows: DataFrame, slices: Column, salt: str) -> DataFrame:
-    # Not a random number: a retried task must deal its rows as before. The partition parts exact copies.
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)
-    return rows.withColumn(salt, F.when(slices > 1, dealt).otherwise(0))
+def _dealt(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
+    # Not a random number: a retried task must deal its rows as before. The partition id parts exact copies.
+    slice_number = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), SLICES)
+    return hot.with_slices(rows).withColumn(salt, F.when(F.col(SLICES) > 1, slice_number).otherwise(0)).drop(SLICES)
 
 
-def _copied(rows: DataFrame, slices: Column, salt: str) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1)))
+def _copied(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
+    return hot.with_slices(rows).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))).drop(SLICES)

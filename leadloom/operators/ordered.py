@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadloom.operators.skew import rows_per_slice, slice_counts
+from leadloom.operators.hashing import per_key
+from leadloom.operators.skew import find_hot_keys, may_have_hot_keys, rows_per_slice
 from leadloom.scratch import pin, pin_and_count
 
 RANGE = "_range"
@@ -67,14 +68,24 @@ def following(value: Column) -> Running:
 
 
 def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Pin `rows` and, if any key is hot, add the column `RANGE`."""
+    """Prepare `rows` for `with_running`: if any key is hot, add the column `RANGE`."""
+    if not may_have_hot_keys(rows):
+        return rows
     rows, count = pin_and_count(rows)
-    slices = slice_counts(rows, keys) if count > rows_per_slice(rows) else None
-    if slices is None:
+    if count <= rows_per_slice(rows):
+        return rows
+
+    def cut(sequences: DataFrame) -> DataFrame:
+        # The ranges are pinned too, because Spark picks other boundaries on every evaluation.
+        return pin(sequences.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
+
+    if not keys:
+        return cut(rows)
+    hot = find_hot_keys(rows, keys)
+    if hot is None:
         return rows
-    # The ranges are pinned too, because Spark picks other boundaries on every evaluation.
-    cut = pin(rows.where(slices > 1).repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
-    return rows.where(slices == 1).withColumn(RANGE, F.lit(UNCUT)).unionByName(cut)
+    ordinary, crowded = hot.split(rows)
+    return ordinary.withColumn(RANGE, F.lit(UNCUT)).unionByName(cut(crowded))
 
 
 def with_running(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
@@ -83,8 +94,9 @@ def with_running(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], *
     `keys` must not be null, and `order` must be unique within a key. No keys means one sequence of all rows.
     """
     if RANGE not in ranged.columns:
-        rows = Window.partitionBy(*keys).orderBy(*order)
-        return ranged.withColumns({name: value.finish(F.lit(None), rows) for name, value in values.items()})
+        # Partitioned by the bare key, the rows need no second shuffle for later steps on that key.
+        grouped, rows = ranged.repartition(*keys) if keys else ranged, per_key(keys).orderBy(*order)
+        return grouped.withColumns({name: value.finish(F.lit(None), rows) for name, value in values.items()})
 
     position = F.struct(*order)
     summaries = (
@@ -96,7 +108,7 @@ def with_running(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], *
     carried = summaries.select(
         *keys, RANGE, *(value.carry(F.col(name), ranges).alias(f"_carried_{name}") for name, value in values.items())
     )
-    rows = Window.partitionBy(*keys, RANGE).orderBy(*order)
+    rows = per_key([*keys, RANGE]).orderBy(*order)
     # The broadcast has at most one row per range plus one per hot key.
     return ranged.join(F.broadcast(carried), [*keys, RANGE], "left").select(
         *ranged.columns,

@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 
@@ -41,7 +42,8 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1)
     small_size, large_size, shared = F.col("small_size"), F.col("large_size"), F.col("shared")
     small_ends_first = F.col("small_end") <= F.col("large_end")
     side = F.col("side")
-    met = spread_join(head("small", side), head("large", ~side if sided else side), ["item", "side"], "inner", many=True)
+    heads = head("small", side), head("large", ~side if sided else side)
+    met = spread_join(*heads, ["item", "side"], "inner", many=True)
     candidates = pin(
         met.where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
         .where(suffices(small_size, small_size, large_size))
@@ -86,9 +88,7 @@ def _place_items(members: DataFrame, in_head: dict[str, Column]) -> DataFrame:
     Equally common items share a place. That keeps the window small: n rows allow only about sqrt(2n)
     different frequencies, however large a set is.
     """
-    members = pin(members)
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    rated = pin(spread_join(members, frequencies, ["item"], "inner"))
+    rated = pin(with_group_facts(members, ["item"], frequency=F.count("*")))
 
     owner = Window.partitionBy("owner")
     places = (

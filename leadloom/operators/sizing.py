@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-# Spark does not split a scan into pieces smaller than this, however costly its rows are.
+# Spark does not split a scan into pieces smaller than the first size, however costly its rows are.
+# Under the second, one task has parsed everything before a shuffle would have spread it.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SMALLEST_SPREAD_BYTES = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,9 +19,9 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
-def use_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a scan that is too small to fill the cluster, ahead of costly parsing. Large ones are untouched."""
+def use_all_cores(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
+    """Spread a scan that would leave half the cores idle, ahead of costly parsing. Large ones are untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * SMALLEST_SPLIT_BYTES:
+    if not SMALLEST_SPREAD_BYTES <= estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES / 2:
         return rows
-    return rows.repartition(cores, unique_key)
+    return rows.repartition(cores, unique_key) if unique_key else rows.repartition(cores)

@@ -1,16 +1,49 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task.
+
+What is found here only decides which task gets a row. The operators that use it process every row and give
+the same result whether or not a key counts as hot.
+"""
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.operators.hashing import KEY_HASH, with_key_hash
+from leadloom.operators.sizing import estimated_bytes
+from leadloom.scratch import pin_and_count
+
 ROWS_PER_SLICE_SETTING = "spark.leadloom.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
+SLICES = "_slices"
+
+# This bounds the broadcast of hot keys. Any further key holds under 0.001% of the rows and goes the ordinary way.
+MOST_HOT_KEYS = 100_000
+# The size of a key that just fills a slice is estimated from this many rows, so to about 10%.
+PROBES_PER_SLICE = 100
+# Even compressed, a row with a key takes about this much room.
+LEAST_ROW_BYTES = 10
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of the columns `keys`."""
 
-# Only the largest keys are sliced. Any other holds under a thousandth of the rows and is processed as usual.
-SLICED_KEYS = 1_000
+    keys: Sequence[str]
+    slices: DataFrame
+    """`KEY_HASH` and `SLICES`, at most `MOST_HOT_KEYS` rows. Two keys that share a hash are treated alike."""
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICES`, the number of tasks that should share the row's key."""
+        return self._look_up(rows, "left").fillna(1, [SLICES])
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        return self._look_up(rows, "left_anti"), self._look_up(rows, "left_semi")
+
+    def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
+        return with_key_hash(rows, self.keys).join(F.broadcast(self.slices), KEY_HASH, how).drop(KEY_HASH)
 
 
 def rows_per_slice(rows: DataFrame) -> int:
@@ -18,18 +51,21 @@ def rows_per_slice(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def slice_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """An expression for the number of slices that a row's key needs, or None if no key needs several.
+def may_have_hot_keys(rows: DataFrame) -> bool:
+    """Whether `rows` are large enough to fill more than one slice. This runs no job."""
+    return estimated_bytes(rows) > LEAST_ROW_BYTES * rows_per_slice(rows)
+
 
-    This runs a job, which counts the rows by a hash of their key. Two keys that share a hash are sliced alike.
-    """
-    limit = rows_per_slice(rows)
-    fingerprint = F.xxhash64(F.lit(0), *keys)
-    sizes = rows.groupBy(fingerprint.alias("key")).count()
-    hot = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(SLICED_KEYS)
-    if not hot:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that fill more than one slice, or None if there are none. This scans the key columns."""
+    if not may_have_hot_keys(rows):
         return None
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = {key: min(most, math.ceil(count / limit)) for key, count in hot}
-    by_key = F.map_from_arrays(F.lit(list(slices)).cast("array<bigint>"), F.lit(list(slices.values())))
-    return F.when(fingerprint.isin(list(slices)), by_key[fingerprint]).otherwise(1)
+    slice_rows = rows_per_slice(rows)
+    probes = min(PROBES_PER_SLICE, slice_rows)
+    sizes = with_key_hash(rows.select(*keys).sample(probes / slice_rows, seed=1), keys).groupBy(KEY_HASH).count()
+    largest = sizes.where(F.col("count") > probes).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
+    # A few slices per shuffle partition even out the load. More would only multiply the copies of a partner.
+    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.col("count") / probes), F.lit(most_slices)).cast("int")
+    slices, found = pin_and_count(largest.select(KEY_HASH, needed.alias(SLICES)))
+    return HotKeys(keys, slices) if found else None

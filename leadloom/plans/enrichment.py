@@ -6,13 +6,17 @@ from leadloom.enrichment import companies, contacts, organizations
 from leadloom.jobs import enrich as job
 from leadloom.plans.rehearsal import land_as_json, land_lead_list, publish
 from leadloom.scratch import new_folder
+from leadloom.session import together
 from leadloom.sources.datasets import load, load_all
 
 
 def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact on the lead list with its organization's facts, as read back from the job's CSV output."""
-    pages_path = land_lead_list(spark, data_dir)
-    profiles_path = land_as_json(load(spark, data_dir, "org_profiles"), "org-profiles")
+    pages_path, profiles_path = together(
+        spark,
+        lambda: land_lead_list(spark, data_dir),
+        lambda: land_as_json(load(spark, data_dir, "org_profiles"), "org-profiles"),
+    )
     return job.enrich(spark, pages_path, profiles_path, new_folder(spark, "enriched")).output.read()
 
 

@@ -1,6 +1,7 @@
 """Choosing leads, delivering them, and looking back on deliveries."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from leadloom.leads import payloads, selection, senders
 from leadloom.leads.delivery import CREATED, Outbox
 from leadloom.leads.reactions import having
 from leadloom.operators.dedupe import keep_first
+from leadloom.operators.sizing import use_all_cores
 from leadloom.plans.rehearsal import PlannedStop, copy_of_warehouse, land_lead_list, publish, stop_here
 from leadloom.reports import deliveries
 from leadloom.scratch import new_folder, pin
 from leadloom.session import side_by_side, together
 from leadloom.sources.answers import read_crm_pages
-from leadloom.sources.datasets import load, load_all
-from leadloom.sources.warehouse import Warehouse
+from leadloom.sources.datasets import load, load_all, stored_tables
 
 # A rehearsal creates nothing in a real CRM, so gaps in the listing are reported but do not stop it.
 REHEARSAL = job.SyncOptions(allow_partial=True)
@@ -31,31 +32,33 @@ def preview_new_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM record and the receipt of each stored contact that a sync sends."""
-    warehouse, pages, outbox = _setting(spark, data_dir, "contacts", "posts")
-    job.sync(warehouse, pages, outbox, senders.validating_crm(), REHEARSAL)
+    pages, outbox = _landed_pages(spark, data_dir), Outbox(spark, new_folder(spark, "outbox"))
+    job.sync(stored_tables(spark, data_dir), pages, outbox, senders.validating_crm(), REHEARSAL)
     return _sent_records(outbox)
 
 
 def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happens to each unlisted contact in a sync that heeds the delivery log, stops halfway and resumes."""
-    warehouse, pages, outbox = _setting(spark, data_dir, "contacts", "posts")
-    run = (warehouse, pages, outbox, senders.accepting_crm(), job.SyncOptions(allow_partial=True, waves=2))
+    pages, outbox = _landed_pages(spark, data_dir), Outbox(spark, new_folder(spark, "outbox"))
+    run = (stored_tables(spark, data_dir), pages, outbox, senders.accepting_crm(), replace(REHEARSAL, waves=2))
     delivery_log = load(spark, data_dir, "delivery_log")
     with suppress(PlannedStop):
         job.sync(*run, delivery_log=delivery_log, on_wave=stop_here)
-    report = job.sync(*run, delivery_log=delivery_log)
+    job.sync(*run, delivery_log=delivery_log)
 
     receipts = outbox.receipts.read().groupBy("request_key").agg(F.count("*").alias("new_receipts"))
-    keyed = report.candidates.withColumn("request_key", payloads.request_key(F.col("profile_link")))
-    counted = keyed.join(receipts, "request_key", "left").fillna(0, ["new_receipts"])
+    counted = outbox.requests.read().join(receipts, "request_key", "left").fillna(0, ["new_receipts"])
     return counted.select("profile_link", "earlier_attempts", "action", "new_receipts")
 
 
 def ingest_then_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leads that a full run sends, and whether its ingest has only just stored them."""
     reactions, post_links, stored = load_all(spark, data_dir, "engagements", "post_links", "stored_contacts")
-    warehouse, pages, outbox = _setting(spark, data_dir)
-    job.ingest_then_sync(reactions, post_links, warehouse, pages, outbox, senders.validating_crm(), sync_options=REHEARSAL)
+    warehouse, pages = together(
+        spark, lambda: copy_of_warehouse(spark, data_dir), lambda: _landed_pages(spark, data_dir)
+    )
+    outbox, sender = Outbox(spark, new_folder(spark, "outbox")), senders.validating_crm()
+    job.ingest_then_sync(reactions, post_links, warehouse, pages, outbox, sender, sync_options=REHEARSAL)
 
     known = stored.select("profile_link", F.lit(False).alias("newly_stored")).distinct()
     sent = _sent_records(outbox).join(known, F.col("hs_linkedin_url").eqNullSafe(F.col("profile_link")), "left")
@@ -65,7 +68,7 @@ def ingest_then_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_crm_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored contact as a create request, beside what a receiver would decode from it."""
-    contacts = load(spark, data_dir, "stored_contacts")
+    contacts = use_all_cores(load(spark, data_dir, "stored_contacts"))
     encoded = contacts.select(payloads.payload(contacts).alias("payload"))
     members = F.col("members")
     shown = ["hs_linkedin_url", "firstname", "lastname", "jobtitle", "post_name", "company_id"]
@@ -121,14 +124,11 @@ def lead_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_latency(*load_all(spark, data_dir, "engagements", "delivery_log"))
 
 
-def _setting(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Warehouse, DataFrame, Outbox]:
-    """A copy of the warehouse, the landed pages of the lead list, and an empty outbox."""
-    warehouse, pages_path = together(
-        spark, lambda: copy_of_warehouse(spark, data_dir, *tables), lambda: land_lead_list(spark, data_dir)
-    )
-    return warehouse, read_crm_pages(spark, pages_path), Outbox(spark, new_folder(spark, "outbox"))
+def _landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_crm_pages(spark, land_lead_list(spark, data_dir))
 
 
 def _sent_records(outbox: Outbox) -> DataFrame:
     decoded = outbox.outcomes().withColumn("members", payloads.payload_members("payload"))
-    return decoded.select(*(F.col("members")[name].alias(name) for name in payloads.PROPERTIES), "status", "ok", "error")
+    record = [F.col("members")[name].alias(name) for name in payloads.PROPERTIES]
+    return decoded.select(*record, "status", "ok", "error")

@@ -45,7 +45,7 @@ def account_engagement(pages: DataFrame, reactions: DataFrame, profiles: DataFra
     members = having(contacts, "profile_link").select("domain", "profile_link").distinct()
     reacted = having(reactions, *TOUCH).select(TOUCH).distinct()
     activity = (
-        spread_join(reacted, members, ["profile_link"], "inner", many=True)
+        spread_join(reacted, members, ["profile_link"], "inner", many=True, drawn_from=reactions)
         .groupBy("domain")
         .agg(
             F.count("*").alias("reactions"),

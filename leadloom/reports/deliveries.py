@@ -7,6 +7,7 @@ from leadloom.functions.times import seconds_between, week_start
 from leadloom.leads.delivery import CREATED
 from leadloom.leads.reactions import TOUCH, having, person_rows
 from leadloom.operators import ordered
+from leadloom.operators.hashing import aggregate_by
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 
@@ -47,15 +48,12 @@ def daily_outcomes(delivery_log: DataFrame) -> DataFrame:
 
 def retry_queue(delivery_log: DataFrame) -> DataFrame:
     """The leads that were never accepted. The last answer decides the `action`: 'retry' or 'review'."""
-    leads = (
-        having(delivery_log, "profile_link")
-        .distinct()
-        .groupBy("profile_link")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(F.col("status") == CREATED).alias("accepted"),
-            F.max(F.struct("sent_at", "attempt_id", "status", "response")).alias("last"),
-        )
+    leads = aggregate_by(
+        having(delivery_log, "profile_link").distinct(),
+        ["profile_link"],
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("status") == CREATED).alias("accepted"),
+        F.max(F.struct("sent_at", "attempt_id", "status", "response")).alias("last"),
     )
     return leads.where(F.col("accepted") == 0).select(
         "profile_link",
@@ -98,9 +96,8 @@ def last_touch_before_delivery(delivery_log: DataFrame, reactions: DataFrame) ->
     relevant = pin(spread_join(timed, attempts.select("profile_link").distinct(), ["profile_link"], "left_semi"))
 
     def events(rows: DataFrame, time: str, kind: int, number: str, *details: Column) -> DataFrame:
-        return rows.select(
-            "profile_link", F.col(time).alias("time"), F.lit(kind).alias("kind"), F.col(number).alias("number"), *details
-        )
+        position = [F.col(time).alias("time"), F.lit(kind).alias("kind"), F.col(number).alias("number")]
+        return rows.select("profile_link", *position, *details)
 
     # At equal times the kinds sort in this order, so that an attempt sees the reactions of its own instant.
     reacted, reached_post, accepted = range(3)

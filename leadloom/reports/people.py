@@ -8,6 +8,7 @@ from leadloom.functions.times import week_start
 from leadloom.leads.reactions import having, person_rows, touches
 from leadloom.operators import ordered
 from leadloom.operators.dedupe import keep_first
+from leadloom.operators.hashing import aggregate_by
 
 # What the platform shows in place of a headline.
 NO_OCCUPATION = ["", "--"]
@@ -17,7 +18,7 @@ def cohort_retention(reactions: DataFrame) -> DataFrame:
     """Of the people first seen in a week, the share that touches another post in each later week."""
     timed = touches(having(reactions, "scraped_at"), week=week_start(F.min("scraped_at")))
     # The calendar bounds a person's set of weeks, and the rows of a cohort in the window below.
-    weeks = timed.groupBy("profile_link").agg(F.collect_set("week").alias("weeks"))
+    weeks = aggregate_by(timed, ["profile_link"], F.collect_set("week").alias("weeks"))
     active = (
         weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
@@ -32,7 +33,8 @@ def occupation_history(reactions: DataFrame) -> DataFrame:
     occupation = F.col("occupation")
     stated = (
         having(person_rows(reactions), "scraped_at")
-        .select("profile_link", F.col("scraped_at").alias("valid_from"), strip(occupation).alias("occupation"), "row_seq")
+        .withColumns({"valid_from": F.col("scraped_at"), "occupation": strip(occupation)})
+        .select("profile_link", "valid_from", occupation, "row_seq")
         .where(~occupation.isin(NO_OCCUPATION))
     )
     person, order = ["profile_link"], ["valid_from"]

@@ -10,25 +10,25 @@ from leadloom.functions.text import strip
 from leadloom.leads import entities
 from leadloom.leads.reactions import TOUCH, having, person_rows, touches
 from leadloom.operators.dedupe import keep_first, top_per_key
-from leadloom.operators.joins import only_new, spread_join
+from leadloom.operators.groups import with_group_facts
+from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 
 
 def attribution(reactions: DataFrame, post_links: DataFrame) -> DataFrame:
     """Credit each post for the people it drew: by their first touch, by their last, and in equal shares."""
-    placed = pin(touches(reactions, place=F.min("row_seq")))
-    journeys = placed.groupBy("profile_link").agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("touches")
+    journeys = with_group_facts(
+        touches(reactions, place=F.min("row_seq")),
+        ["profile_link"],
+        first=F.min("place"),
+        last=F.max("place"),
+        touches=F.count("*"),
     )
-    credits = (
-        spread_join(placed, journeys, ["profile_link"], "inner")
-        .groupBy("post_url")
-        .agg(
-            F.count("*").alias("people"),
-            F.count_if(F.col("place") == F.col("first")).alias("first_touch"),
-            F.count_if(F.col("place") == F.col("last")).alias("last_touch"),
-            F.sum(1 / F.col("touches")).alias("shared_credit"),
-        )
+    credits = journeys.groupBy("post_url").agg(
+        F.count("*").alias("people"),
+        F.count_if(F.col("place") == F.col("first")).alias("first_touch"),
+        F.count_if(F.col("place") == F.col("last")).alias("last_touch"),
+        F.sum(1 / F.col("touches")).alias("shared_credit"),
     )
     named = credits.join(entities.first_listings(post_links), "post_url", "left")
     return named.select("post_url", "post_name", "people", "first_touch", "last_touch", "shared_credit")
@@ -40,7 +40,8 @@ def reaction_mix(reactions: DataFrame) -> DataFrame:
     `summed_over` adds 4, 2 and 1 for the dimensions, in that order, that a row does not distinguish.
     """
     dimensions = ["source_user_id", "reaction_type", "degree"]
-    first = keep_first(having(reactions, *TOUCH), TOUCH, ["row_seq"]).withColumn("reaction_type", F.upper("reaction_type"))
+    first = keep_first(having(reactions, *TOUCH), TOUCH, ["row_seq"])
+    first = first.withColumn("reaction_type", F.upper("reaction_type"))
     # A cube with two distinct counts would copy each reaction 24 times. Profiles and posts are tallied first.
     tallies = first.unpivot(dimensions, TOUCH, "kind", "value").groupBy("kind", "value", *dimensions).count()
     subtotals = [["kind", "value", *kept] for size in range(4) for kept in combinations(dimensions, size)]
@@ -82,9 +83,9 @@ def lead_funnel(reactions: DataFrame, contacts: DataFrame, pages: DataFrame) ->
 
 def top_leads(reactions: DataFrame, listed_links: DataFrame, per_post: int = 10) -> DataFrame:
     """Each post's most engaged people who are not among `listed_links`: most posts first, then most recent."""
-    seen = pin(touches(reactions, seen_at=F.max("scraped_at")))
-    people = seen.groupBy("profile_link").agg(F.count("*").alias("posts_touched"), F.max("seen_at").alias("last_seen"))
-    leads = spread_join(seen.select(TOUCH), only_new(people, listed_links, "profile_link"), ["profile_link"], "inner")
+    seen = touches(reactions, seen_at=F.max("scraped_at"))
+    people = with_group_facts(seen, ["profile_link"], posts_touched=F.count("*"), last_seen=F.max("seen_at"))
+    leads = spread_join(people, pin(listed_links.distinct()), ["profile_link"], "left_anti", drawn_from=reactions)
     order = [F.desc("posts_touched"), F.desc_nulls_last("last_seen"), "profile_link"]
     best = top_per_key(leads, ["post_url"], order, per_post)
     return best.select("post_url", "place", "profile_link", "posts_touched", "last_seen")

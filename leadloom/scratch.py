@@ -11,9 +11,9 @@ from leadloom.operators.sizing import estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A checkpoint inherits the size estimate of its plan, and joins multiply estimates. In a loop the number
-# soon has so many digits that planning stalls. Past this point a written table restores the true size.
-RUNAWAY_ESTIMATE = 2**256
+# A checkpoint is quicker to start than a Parquet write. Beyond this size Parquet pays: it is smaller, later
+# steps read only the columns that they need, and the optimizer learns the true size instead of guessing it.
+LARGEST_CHECKPOINT_BYTES = 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them cut loose from their lineage."""
     spark = rows.sparkSession
-    if estimated_bytes(rows) < RUNAWAY_ESTIMATE:
+    if estimated_bytes(rows) <= LARGEST_CHECKPOINT_BYTES:
         shared_folder(spark)
         return rows.checkpoint()
     folder = new_folder(spark, "pinned")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.times import seconds_between
 from leadloom.leads.reactions import TOUCH, having
 from leadloom.operators.dedupe import keep_first
-from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
+from leadloom.operators.groups import with_group_facts
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -58,12 +57,11 @@ def rolling_reach(reactions: DataFrame) -> DataFrame:
 def reaction_delay_quantiles(reactions: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per scraping account, how long after a post's first reaction the others came. Ranks err by 1/`accuracy`."""
     first = keep_first(having(reactions, *TOUCH, "scraped_at"), TOUCH, ["scraped_at", "row_seq"])
-    first = pin(first.select("post_url", "source_user_id", "scraped_at"))
-    starts = first.groupBy("post_url").agg(F.min("scraped_at").alias("start"))
+    first = first.select("post_url", "source_user_id", "scraped_at")
     delay = seconds_between(F.col("start"), F.col("scraped_at"))
     percents = [50, 90, 99]
     accounts = (
-        spread_join(first, starts, ["post_url"], "inner")
+        with_group_facts(first, ["post_url"], start=F.min("scraped_at"))
         .groupBy("source_user_id")
         .agg(
             F.count("*").alias("reactions"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom import schemas
+from leadloom.sources.warehouse import Warehouse
 
 TABLES = {
     "engagements": schemas.ENGAGEMENTS,
@@ -25,3 +26,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, in the order named."""
     return [load(spark, data_dir, name) for name in names]
+
+
+def stored_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The stored tables of a data folder as a warehouse, for jobs that only read it."""
+    return Warehouse(spark, data_dir, "stored_{table}.parquet")

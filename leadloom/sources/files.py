@@ -1,14 +1,10 @@
-"""Folders on any file system that Spark can read."""
+"""Folders on any file system that Spark can read. PySpark has no API for this, so these call Hadoop's."""
 
 import re
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,18 +25,32 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into another folder of the same file system."""
+    make_folder(spark, folder)
+    (file_system, source), (_, target) = _locate(spark, path), _locate(spark, f"{folder}/{base_name(path)}")
+    if not file_system.rename(source, target):
+        raise OSError(f"Could not move {path} into {folder}")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted paths in a folder, without hidden ones. A missing folder has none; other errors are raised."""
     file_system, location = _locate(spark, folder)
     try:
-        paths = [status.getPath().toString() for status in file_system.listStatus(location)]
+        statuses = file_system.listStatus(location)
     except Py4JJavaError as error:
         if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
             return []
         raise
+    paths = _texts(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
     return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
 
 
+def scanned_by(scan: DataFrame) -> list[str]:
+    """The files behind a scan, empty ones too, spelled as its column `_metadata.file_path` spells them."""
+    return [uri.replace(":///", ":/", 1) for uri in _texts(scan.sparkSession, scan._jdf.inputFiles())]
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rsplit("/", 1)[-1]
@@ -49,3 +59,18 @@ def base_name(path: str) -> str:
 def without_patterns(path: str) -> str:
     """A path escaped so that Spark's readers take brackets, braces and stars in it literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, name)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a Java array as text, fetched in one call instead of two for each."""
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

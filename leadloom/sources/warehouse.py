@@ -18,10 +18,12 @@ class Warehouse:
 
     spark: SparkSession
     path: str
+    naming: str = "{table}"
+    """Where a table lies within the folder."""
 
     def table(self, name: str) -> Table:
         """The table `contacts`, `companies` or `posts`."""
-        return Table(self.spark, f"{self.path}/{name}", SCHEMAS[name])
+        return Table(self.spark, f"{self.path}/{self.naming.format(table=name)}", SCHEMAS[name])
 
     def delivery_log(self) -> Table:
         """The attempts of all recorded syncs."""

@@ -33,7 +33,7 @@ class CrmMirror(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         decoded = pin(crm.decode_pages(batch, WATCHED_PROPERTIES))
         self.quarantine.append_once(decoded.where(~F.col("readable")), label)
-        self.contacts.upsert_once(crm.last_entries(crm.entries_of(decoded)), label)
+        self.contacts.upsert_once(crm.last_entries(crm.entries_of(decoded, WATCHED_PROPERTIES)), label)
 
     def read(self) -> DataFrame:
         return self.contacts.read()

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from leadloom.operators.hashing import aggregate_by
+
 
 def landed_files(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that land anywhere below `inbox`, as a stream."""
@@ -24,12 +26,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], carrying: Sequence[st
     `dropDuplicates` would shuffle every copy of a key to one task. An aggregation merges the copies first.
     Within a stream `current_timestamp` is the batch's logged time, so a key is new if it has seen only one.
     """
-    batch_time = F.col("_batch_time")
-    facts = [(F.min(batch_time) == F.max(batch_time)).alias("_is_new")]
-    if carrying:
-        facts.append(F.min(F.struct(*carrying)).alias("_first"))
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*facts)
-    return seen.where("_is_new").select(*keys, *(F.col("_first")[name].alias(name) for name in carrying))
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    if not carrying:
+        return stamped.groupBy(*keys).agg(is_new).where("_is_new").select(*keys)
+    seen = aggregate_by(stamped, keys, is_new, F.min(F.struct(*carrying)).alias("_first"))
+    return seen.where("_is_new").select(*keys, "_first.*")
 
 
 class StreamJob(ABC):

@@ -1,6 +1,6 @@
 """Jobs that follow people as their reactions arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
 
@@ -8,7 +8,9 @@ from leadloom import schemas
 from leadloom.functions.times import days
 from leadloom.leads.entities import with_post
 from leadloom.leads.reactions import TOUCH, having, person_rows
+from leadloom.operators import ordered
 from leadloom.operators.dedupe import keep_first, top_per_key
+from leadloom.operators.hashing import aggregate_by
 from leadloom.operators.joins import only_new, spread_join
 from leadloom.scratch import pin
 from leadloom.sources.tables import KeyedTable, Table
@@ -68,9 +70,11 @@ class WarmLeadAlerts(StreamJob):
         posts = pin(top_per_key(keep_first(both, TOUCH, order), ["profile_link"], order, wanted))
 
         is_new, place = F.col("known_place").isNull(), F.col("place")
-        people = posts.groupBy("profile_link").agg(
+        people = aggregate_by(
+            posts,
+            ["profile_link"],
             F.max(F.when(is_new & (place == wanted), F.struct("row_seq", "export_date", "name"))).alias("occasion"),
-            *(F.max(F.when(place == number, F.col("post_url"))).alias(name) for number, name in enumerate(self._POSTS, 1)),
+            *(F.max(F.when(place == nth, F.col("post_url"))).alias(name) for nth, name in enumerate(self._POSTS, 1)),
         )
         alerts = people.where(F.col("occasion").isNotNull()).select("profile_link", "occasion.*", *self._POSTS)
         # The state is written last: until then a repeated batch still finds its alerts.
@@ -104,33 +108,20 @@ class EngagementBursts(StreamJob):
         self._sightings.append_once(having(person_rows(batch), *columns).select(columns).distinct(), label)
         people = self._sightings.read_label(label).select("profile_link").distinct()
         affected = spread_join(self._sightings.read(), people, ["profile_link"], "left_semi")
-        self.bursts.upsert_once(bursts(pin(affected.distinct())), label)
+        self.bursts.upsert_once(bursts(affected.distinct()), label)
 
     def read(self) -> DataFrame:
         return self.bursts.read()
 
 
 def bursts(sightings: DataFrame) -> DataFrame:
-    """Group distinct sightings into bursts: a gap of more than 24 hours starts a person's next one.
-
-    No such gap fits into a calendar day. So the window runs over a person's days, which the calendar bounds,
-    and not over their sightings.
-    """
-    dated = sightings.withColumn("day", F.col("scraped_at").cast("date"))
-    active = dated.groupBy("profile_link", "day").agg(
-        F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last")
-    )
-    calendar = Window.partitionBy("profile_link").orderBy("day")
-    goes_on = F.coalesce(F.col("first") <= F.lag("last").over(calendar) + days(1), F.lit(False))
-    starts = active.select(
-        "profile_link", "day", F.max(F.when(~goes_on, F.col("first"))).over(calendar).alias("started_at")
-    )
+    """Group distinct sightings into bursts: a gap of more than 24 hours starts a person's next one."""
+    person, order, time = ["profile_link"], ["scraped_at", "post_url"], F.col("scraped_at")
+    ranged = ordered.in_ranges(sightings, person, order)
+    compared = ordered.with_running(ranged, person, order, before=ordered.previous(time))
+    start = F.when(F.col("before").isNull() | (time > F.col("before") + days(1)), time)
     return (
-        spread_join(dated, starts, ["profile_link", "day"], "inner")
+        ordered.with_running(compared, person, order, started_at=ordered.latest(start))
         .groupBy("profile_link", "started_at")
-        .agg(
-            F.max("scraped_at").alias("ended_at"),
-            F.count("*").alias("sightings"),
-            F.count_distinct("post_url").alias("posts"),
-        )
+        .agg(F.max(time).alias("ended_at"), F.count("*").alias("sightings"), F.count_distinct("post_url").alias("posts"))
     )

@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.scratch import new_folder
 from leadloom.session import side_by_side
+from leadloom.sources import files
 from leadloom.streaming.job import StreamJob
 
 WAVES = 3
@@ -13,7 +15,7 @@ WAVES = 3
 
 def in_waves(rows: DataFrame, by: str, waves: int = WAVES) -> list[DataFrame]:
     """Cut a table into consecutive parts of similar size along a non-null column. Equal values stay together."""
-    (bounds,) = rows.agg(F.percentile_approx(by, [wave / waves for wave in range(1, waves)])).first()
+    (bounds,) = rows.agg(F.percentile_approx(by, [wave / waves for wave in range(1, waves)], 100)).first()
     parts = []
     for bound in bounds or []:
         parts.append(rows.where(F.col(by) <= F.lit(bound)))
@@ -24,10 +26,17 @@ def in_waves(rows: DataFrame, by: str, waves: int = WAVES) -> list[DataFrame]:
 def replay(job: StreamJob, arrivals: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
     """Land the waves of each inbox in turn and return the job's result.
 
-    The job stops after each wave and starts again from its checkpoint, as it would under a scheduler.
+    The waves are written ahead, and each is moved into its inbox whole when its turn comes, so the inboxes
+    must be on the file system of the scratch folder. The job stops after each wave and starts again from its
+    checkpoint, as it would under a scheduler.
     """
-    for number in range(max(map(len, arrivals.values()))):
-        due = [(waves[number], f"{inbox}/wave-{number}") for inbox, waves in arrivals.items() if number < len(waves)]
-        side_by_side(job.spark, lambda wave: wave[0].write.parquet(wave[1]), due)
+    spark = job.spark
+    waves = {(turn, inbox): rows for inbox, parts in arrivals.items() for turn, rows in enumerate(parts)}
+    folders = {wave: new_folder(spark, "wave") for wave in waves}
+    side_by_side(spark, lambda wave: waves[wave].write.parquet(folders[wave]), waves)
+    for turn in range(max(map(len, arrivals.values()))):
+        for inbox in arrivals:
+            if (turn, inbox) in folders:
+                files.move_into(spark, folders[turn, inbox], inbox)
         job.catch_up()
     return job.read()

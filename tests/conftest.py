@@ -7,13 +7,19 @@ import pytest
 from leadloom.session import get_session
 from tests.support import LARGE_DATA_PLANS, settings
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.ui.showConsoleProgress": "false",
+    # The tests run thousands of tiny queries, for which the JVM's optimizing compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = get_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -78,6 +78,12 @@ def test_a_rerun_adds_no_keyed_row(export, sheet, warehouse, options, keyless_ro
     assert ingest(export, sheet, warehouse, options) == {"contacts": keyless_rows, "companies": 0, "posts": keyless_rows}
 
 
+def test_the_first_null_key_is_stored_even_if_it_counts_once(spark, export, sheet, warehouse):
+    warehouse.table("contacts").append(frame(spark, schemas.CONTACTS, [{"profile_link": "in/ada"}]))
+    ingest(export, sheet, warehouse, IngestOptions(null_key_once=True))
+    assert values_of(warehouse.read("contacts").where("profile_link IS NULL"), "name") == ["Di  Vale"]
+
+
 def test_a_stored_slug_shuts_out_another_page(spark, export, sheet, warehouse):
     warehouse.table("companies").append(frame(spark, schemas.COMPANIES, [("acmeinc", "Acme Inc", "co/old", "1")]))
     ingest(export, sheet, warehouse)

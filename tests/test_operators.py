@@ -11,8 +11,11 @@ from leadloom.operators import ordered
 from leadloom.operators.chains import walk_chains
 from leadloom.operators.components import connected_components
 from leadloom.operators.dedupe import keep_first, nulls_last
+from leadloom.operators.groups import with_group_facts
+from leadloom.operators.hashing import join_on
 from leadloom.operators.joins import only_new, spread_join
 from leadloom.operators.similar_sets import similar_sets
+from leadloom.operators.skew import ROWS_PER_SLICE_SETTING, SLICES, find_hot_keys
 from leadloom.operators.spelling import within_one_edit
 from tests.support import frame, in_order, rows_of, settings, values_of
 
@@ -53,12 +56,40 @@ def test_spread_join_shares_one_key_among_tasks(spark, hot_side):
         assert largest_task_share(spread_join(left, right, ["key"], "inner", many=True)) < 0.35
 
 
-def test_only_new_treats_a_null_key_as_told(spark):
+def test_spread_join_is_exact_when_the_hot_keys_come_from_another_table(spark):
+    source = frame(spark, "key string, x int", [(key, x) for key in "aaab" for x in range(8)] + [("c", 99)] * 50)
+    rows, other = source.where("x < 99"), frame(spark, "key string, y int", [("a", 1), ("c", 2)])
+    assert rows_of(spread_join(rows, other, ["key"], drawn_from=source)) == rows_of(rows.join(other, "key", "left"))
+
+
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="id"):
+        join_on(spark.range(3), frame(spark, "id int", [(1,)]), ["id"], "inner")
+
+
+def test_a_key_with_a_third_of_the_rows_is_found_among_many_small_ones(spark):
+    rows = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5_000).alias("key"))
+    with settings(spark, {ROWS_PER_SLICE_SETTING: "4000"}):
+        sliced = find_hot_keys(rows, ["key"]).with_slices(rows.distinct()).where(F.col(SLICES) > 1)
+        assert rows_of(sliced) == [(-1, pytest.approx(8, abs=1))]
+        assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
+
+
+def test_group_facts_equal_a_window_but_leave_a_hot_group_spread(spark):
+    key = F.when(F.col("id") % 10 > 0, "hot").otherwise((F.col("id") % 1000).cast("string"))
+    rows = spark.range(0, 4000, numPartitions=8).select(key.alias("key"), "id")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        result = with_group_facts(rows, ["key"], size=F.count("*"), first=F.min("id"))
+        assert largest_task_share(result) < 0.2
+    windowed = rows.selectExpr("*", "count(*) OVER (PARTITION BY key)", "min(id) OVER (PARTITION BY key)")
+    assert result.columns == ["key", "id", "size", "first"] and rows_of(result) == rows_of(windowed)
+
+
+def test_a_null_key_is_always_new(spark):
     rows = frame(spark, "key string", [("a",), ("A",), ("",), (None,)])
     stored = frame(spark, "key string", [("a",), ("a",), (None,)])
     assert values_of(only_new(rows, stored, "key"), "key") == ["", "A", None]
-    assert values_of(only_new(rows, stored, "key", keyless_in=stored), "key") == ["", "A"]
-    assert values_of(only_new(rows, stored, "key", keyless_in=stored.dropna()), "key") == ["", "A", None]
+    assert values_of(keep_first(rows.union(rows), ["key"], ["key"], unless_in=stored), "key") == ["", "A", None]
 
 
 @pytest.mark.parametrize("partitions", [1, 5])

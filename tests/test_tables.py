@@ -102,4 +102,4 @@ def test_size_estimates_stay_bounded_in_a_loop_of_self_joins(spark):
     rows = spark.range(10)
     for _ in range(8):
         rows, count = scratch.pin_and_count(rows.join(rows, "id"))
-        assert count == 10 and estimated_bytes(rows) < scratch.RUNAWAY_ESTIMATE
+        assert count == 10 and estimated_bytes(rows) <= scratch.LARGEST_CHECKPOINT_BYTES
