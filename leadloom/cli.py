@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.crm.listings import IncompleteListingError
 from leadloom.crm.pages import LEAD_LIST
+from leadloom.jobs import maintenance
 from leadloom.jobs.enrich import enrich
 from leadloom.jobs.ingest import IngestOptions, ingest_csv, ingest_parquet
+from leadloom.jobs.lookup import http_directory, look_up_organizations
 from leadloom.jobs.sync import SyncOptions, sync
 from leadloom.leads import senders
 from leadloom.leads.delivery import Outbox, Sender
@@ -19,6 +21,7 @@ from leadloom.plans.catalog import named_queries
 from leadloom.schemas import MissingColumnsError
 from leadloom.session import get_session
 from leadloom.sources.answers import read_crm_pages
+from leadloom.sources.post_sheet import read_post_sheet
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.exports import CsvIngest
 
@@ -71,17 +74,42 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sender(options: argparse.Namespace) -> Sender:
     if options.dry_run:
         return senders.validating_crm()
-    if not options.token_variable:
-        return senders.http_sender(options.crm_url)
-    if options.token_variable not in os.environ:
-        raise SystemExit(f"The environment variable {options.token_variable} is not set")
-    return senders.http_sender(options.crm_url, {"Authorization": f"Bearer {os.environ[options.token_variable]}"})
+    headers = {"Authorization": f"Bearer {_secret(options.token_variable)}"} if options.token_variable else None
+    return senders.http_sender(options.crm_url, headers)
+
+
+def _secret(variable: str) -> str:
+    if variable not in os.environ:
+        raise SystemExit(f"The environment variable {variable} is not set")
+    return os.environ[variable]
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    headers = {"X-Api-Key": _secret(options.key_variable)} if options.key_variable else None
+    look_up_organizations(
+        spark,
+        options.pages,
+        options.organizations,
+        http_directory(options.directory_url, headers),
+        list_id=options.list_id,
+        file_format=options.answers_format,
+        connections=options.connections,
+    )
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
     enrich(spark, options.pages, options.organizations, options.output, options.list_id, options.answers_format)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    maintenance.compact_contacts(Warehouse(spark, options.warehouse).table("contacts"))
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    posts = Warehouse(spark, options.warehouse).table("posts")
+    maintenance.backfill_post_ids(posts, read_post_sheet(spark, options.sheet))
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(Warehouse(spark, options.warehouse).sql(options.statement), options.output)
 
@@ -104,9 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     stored = group()
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
 
+    sheet = group()
+    sheet.add_argument("--sheet", required=True, help="the post sheet as headerless CSV: link, name, id")
+
     loading = group()
     loading.add_argument("--exports", required=True, help="folder of CSV exports")
-    loading.add_argument("--sheet", required=True, help="the post sheet as headerless CSV: link, name, id")
     mode = loading.add_mutually_exclusive_group()
     mode.add_argument("--parquet", action="store_true", help="the export and the sheet are Parquet tables")
     mode.add_argument("--progress", help="folder that remembers the files read, so that only new ones are")
@@ -128,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     sending.add_argument("--connections", type=int, help="most requests in flight at once")
     sending.add_argument("--allow-partial", action="store_true", help="send even if the listing has gaps")
 
+    answered = group()
+    answered.add_argument("--organizations", required=True, help="folder of landed directory answers")
+
     shown = group()
     shown.add_argument("--output", help="new Parquet folder for the result; by default its first rows are shown")
 
@@ -140,12 +173,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(steps=steps)
         return added
 
-    command("ingest", "store the new contacts, companies and posts of exports", [_ingest], stored, loading)
+    command("ingest", "store the new contacts, companies and posts of exports", [_ingest], stored, sheet, loading)
     command("sync", "send the contacts that a CRM list lacks", [_sync], stored, listed, sending)
-    command("run", "ingest, then sync", [_ingest, _sync], stored, loading, listed, sending)
-    enriching = command("enrich", "write the organization facts of a CRM list as CSV", [_enrich], listed)
-    enriching.add_argument("--organizations", required=True, help="folder of landed directory answers")
+    command("run", "ingest, then sync", [_ingest, _sync], stored, sheet, loading, listed, sending)
+    asking = command("lookup", "fetch the directory answers that a CRM list still lacks", [_lookup], listed, answered)
+    asking.add_argument("--directory-url", required=True, help="endpoint to ask, with {domain} in place of the domain")
+    asking.add_argument("--key-variable", help="environment variable that holds the directory's API key")
+    asking.add_argument("--connections", type=int, help="most requests in flight at once")
+    enriching = command("enrich", "write the organization facts of a CRM list as CSV", [_enrich], listed, answered)
     enriching.add_argument("--output", required=True, help="folder of the CSV table")
+    command("compact", "rewrite the stored contacts without their duplicates", [_compact], stored)
+    command("backfill", "give stored posts the ids that the sheet has gained since", [_backfill], stored, sheet)
     command("sql", "run SQL over contacts, companies and posts", [_sql], stored, shown).add_argument("statement")
     querying = command("query", "run a named query on a data folder", [_query], shown)
     querying.add_argument("name", choices=named_queries(), metavar="NAME")

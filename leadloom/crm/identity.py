@@ -1,31 +1,57 @@
 """Which CRM records describe the same person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.crm.pages import LINK_PROPERTY, current_contacts
-from leadloom.functions.text import strip
+from leadloom.crm.pages import ENTRY_ORDER, LINK_PROPERTY, LOST, WON, current_contacts
+from leadloom.functions.text import blank_to_null, strip
 from leadloom.operators.components import connected_components
 from leadloom.operators.groups import with_group_facts
 from leadloom.scratch import pin
 
+# A value that more contacts than this hold, such as none@example.com, identifies nobody.
+PLACEHOLDER_ABOVE = 10
 
-def identity_clusters(pages: DataFrame, placeholder_above: int = 10) -> DataFrame:
+MERGED_PROPERTIES = ["firstname", "lastname", "jobtitle", "email", LINK_PROPERTY]
+# The sales stages from the least to the most settled.
+STAGES = ["new", "contacted", "replied", "meeting", LOST, WON]
+
+
+def identity_clusters(pages: DataFrame, placeholder_above: int = PLACEHOLDER_ABOVE) -> DataFrame:
     """Group current contacts through any chain of shared profile links and email addresses.
 
-    A value that more than `placeholder_above` contacts hold, such as none@example.com, identifies nobody.
     Each contact gets its cluster's lowest id as `cluster_vid`, and the `cluster_size`.
     """
-    contacts = pin(
-        current_contacts(pages, [LINK_PROPERTY, "email"]).select(
-            "vid", strip(LINK_PROPERTY).alias("link"), F.lower(strip("email")).alias("email")
-        )
+    labelled = _with_cluster(current_contacts(pages, [LINK_PROPERTY, "email"]), placeholder_above)
+    return with_group_facts(labelled.select("vid", "cluster_vid"), ["cluster_vid"], cluster_size=F.count("*"))
+
+
+def merged_records(pages: DataFrame, placeholder_above: int = PLACEHOLDER_ABOVE) -> DataFrame:
+    """For each cluster of several records, the one record that should remain under its `cluster_vid`.
+
+    Each property takes the newest value that is not blank. The stage is the most settled one, so that a
+    customer is not approached again through a duplicate.
+    """
+    members = _with_cluster(current_contacts(pages, [*MERGED_PROPERTIES, "lead_stage"]), placeholder_above)
+
+    def newest(name: str) -> Column:
+        value = blank_to_null(strip(name))
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*ENTRY_ORDER))).alias(name)
+
+    progress = F.nullifzero(F.array_position(F.lit(STAGES), F.col("lead_stage")))
+    people = members.groupBy("cluster_vid").agg(
+        F.count("*").alias("records"),
+        *map(newest, MERGED_PROPERTIES),
+        F.max_by("lead_stage", progress).alias("lead_stage"),
     )
-    held = contacts.unpivot("vid", ["link", "email"], "kind", "value").where(F.col("value") != "")
+    return people.where(F.col("records") > 1)
+
+
+def _with_cluster(contacts: DataFrame, placeholder_above: int) -> DataFrame:
+    contacts = pin(contacts)
+    identifiers = contacts.select("vid", strip(LINK_PROPERTY).alias("link"), F.lower(strip("email")).alias("email"))
+    held = identifiers.unpivot("vid", ["link", "email"], "kind", "value").where(F.col("value") != "")
     counted = with_group_facts(held, ["kind", "value"], holders=F.count("*"), first_holder=F.min("vid"))
     edges = counted.where(F.col("holders") <= placeholder_above).select("vid", "first_holder")
-
-    members = contacts.join(connected_components(edges).toDF("vid", "cluster_vid"), "vid", "left")
-    labelled = members.select("vid", F.coalesce("cluster_vid", "vid").alias("cluster_vid"))
-    sized = with_group_facts(labelled, ["cluster_vid"], cluster_size=F.count("*"))
-    return sized.select("vid", "cluster_vid", "cluster_size")
+    labelled = contacts.join(connected_components(edges).toDF("vid", "cluster_vid"), "vid", "left")
+    return labelled.withColumn("cluster_vid", F.coalesce("cluster_vid", "vid"))

@@ -40,32 +40,24 @@ def check_listings(parsed: DataFrame) -> DataFrame:
 
     A listing expects a first page, and every offset that one of its readable pages promises.
     """
-    marks = F.array(
-        F.struct(F.lit("landed").alias("mark"), F.col("request_offset").alias("offset")),
-        F.struct(F.lit("expected").alias("mark"), F.lit(None).cast("bigint").alias("offset")),
-        F.struct(F.lit("expected").alias("mark"), F.col("next_offset").alias("offset")),
-    )
-    landed = F.col("mark") == "landed"
-    offsets = (
-        parsed.withColumn("entries", _entry_count())
-        .select("listing_id", "readable", "entries", F.inline(marks))
-        .groupBy("listing_id", "offset")
-        .agg(
-            F.count_if(landed).alias("landed"),
-            F.count_if(landed & F.col("readable")).alias("read"),
-            F.sum(F.when(landed, F.col("entries"))).alias("entries"),
-            F.bool_or(~landed).alias("expected"),
-        )
-    )
-    listings = offsets.groupBy("listing_id").agg(
+    listings = _requests(parsed).groupBy("listing_id").agg(
         F.sum("landed").alias("landed_pages"),
         F.sum("read").alias("readable_pages"),
         F.sum("entries").alias("entries"),
-        F.count_if(F.col("expected") & (F.col("read") == 0)).alias("missing_pages"),
+        F.count_if("missing").alias("missing_pages"),
     )
     return listings.withColumn("complete", F.col("missing_pages") == 0)
 
 
+def pages_to_refetch(parsed: DataFrame) -> DataFrame:
+    """The requests that would close the gaps of `check_listings`, with how often and how they last failed.
+
+    A page that is fetched again may promise a further one, so repeat this until it returns nothing.
+    """
+    missing = _requests(parsed).where("missing").select("listing_id", "offset", "landed", "last_status")
+    return missing.withColumnsRenamed({"offset": "request_offset", "landed": "failed_attempts"})
+
+
 def report_coverage(parsed: DataFrame) -> Coverage:
     """Sum up `check_listings`, and log a warning if anything is missing."""
     totals = check_listings(parsed).agg(
@@ -96,5 +88,28 @@ def walk_page_chains(parsed: DataFrame) -> DataFrame:
     return walked.toDF("listing_id", "step", "page_id", "entries_so_far", "ending")
 
 
+def _requests(parsed: DataFrame) -> DataFrame:
+    """One row per listing and `offset` that landed or is expected. It is `missing` if expected but never read."""
+    marks = F.array(
+        F.struct(F.lit("landed").alias("mark"), F.col("request_offset").alias("offset")),
+        F.struct(F.lit("expected").alias("mark"), F.lit(None).cast("bigint").alias("offset")),
+        F.struct(F.lit("expected").alias("mark"), F.col("next_offset").alias("offset")),
+    )
+    landed = F.col("mark") == "landed"
+    read = F.count_if(landed & F.col("readable"))
+    return (
+        parsed.withColumn("entries", _entry_count())
+        .select("listing_id", "page_id", "status", "readable", "entries", F.inline(marks))
+        .groupBy("listing_id", "offset")
+        .agg(
+            F.count_if(landed).alias("landed"),
+            read.alias("read"),
+            F.sum(F.when(landed, F.col("entries"))).alias("entries"),
+            F.max_by("status", F.when(landed, F.col("page_id"))).alias("last_status"),
+            (F.bool_or(~landed) & (read == 0)).alias("missing"),
+        )
+    )
+
+
 def _entry_count() -> Column:
     return F.coalesce(F.array_size("contacts"), F.lit(0)).cast("bigint")

@@ -3,6 +3,8 @@
 Each job overwrites one table and returns the new rows with a column that says what happened to them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 from leadloom.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 REFRESHED = ["name", "occupation", "degree"]
 
 
@@ -97,5 +101,6 @@ def repaired_posts(posts: DataFrame, post_links: DataFrame) -> DataFrame:
 
 def _replace(table: Table, rows: DataFrame) -> DataFrame:
     rows = pin(rows)
-    table.overwrite(rows)
+    written = table.overwrite(rows)
+    log.info("Replaced %s by %d rows", table.path, written)
     return rows

@@ -37,8 +37,8 @@ def report(subject: str, rows: DataFrame, quality: dict[str, float | None]) -> P
 
 
 def logistic(penalty: float) -> Estimator:
-    """Ridge logistic regression. Features keep their scale, so rare indicators are shrunk the most."""
-    return LogisticRegression(family="binomial", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
+    """Ridge logistic regression. On standardized features it settles within a dozen passes over the rows."""
+    return LogisticRegression(family="binomial", regParam=penalty, maxIter=12, tol=1e-4)
 
 
 def linear(penalty: float) -> Estimator:

@@ -33,7 +33,7 @@ def lead_win_model(pages: DataFrame, reactions: DataFrame, model_path: str) -> f
     if not fitting.can_learn(examples, classes=True):
         return fitting.report("lead scores", _shape(fitting.without_estimate(examples)), {"area_under_roc": None})
 
-    estimator, known = fitting.logistic(penalty=0.003), F.col("label").isNotNull()
+    estimator, known = fitting.logistic(penalty=0.03), F.col("label").isNotNull()
     scored, _ = together(
         pages.sparkSession,
         lambda: fitting.cross_fit(examples, "vid", estimator),

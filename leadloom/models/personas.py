@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.text import role, strip, words
 from leadloom.leads.reactions import newest, person_rows
 from leadloom.operators.dedupe import top_per_key
+from leadloom.operators.hashing import aggregate_by
 from leadloom.scratch import pin, pin_and_count
 
 WORD_BUCKETS = 4096
@@ -24,12 +25,9 @@ def occupation_personas(reactions: DataFrame, personas: int = 12, seed: int = 1)
     `people`. Personas are numbered from 1 by size. People whose headline has no words get none.
     """
     worded = F.when(F.col("occupation").rlike(r"[\p{L}\p{N}]"), F.col("occupation"))
-    headline = role("occupation")
+    stated, headline = person_rows(reactions).withColumn("occupation", worded), role("occupation")
     people = pin(
-        person_rows(reactions)
-        .withColumn("occupation", worded)
-        .groupBy("profile_link")
-        .agg(newest("occupation").alias("occupation"))
+        aggregate_by(stated, ["profile_link"], newest("occupation").alias("occupation"))
         .withColumn("title", strip(F.regexp_extract(headline, r"[^|\t\n]*", 0)))
         # The job title's words occur in both parts, so they weigh double the interests listed after it.
         .withColumn("words", F.concat(_telling_words(F.col("title")), _telling_words(headline)))
@@ -59,7 +57,7 @@ def _vectorized(rows: DataFrame) -> DataFrame:
 
 
 def _describe(members: DataFrame) -> DataFrame:
-    uses = members.select("cluster", F.explode(F.array_distinct("words")).alias("word")).groupBy("cluster", "word").count()
+    uses = members.withColumn("word", F.explode(F.array_distinct("words"))).groupBy("cluster", "word").count()
     overall = uses.groupBy("word").agg(F.sum("count").alias("overall"))
     # A word is telling if many of the persona's people use it and few others do.
     telling = F.col("count") * (F.col("count") / F.col("overall"))

@@ -1,30 +1,30 @@
 """Groups of people and posts that mostly react among themselves.
 
-Plain label propagation lets one viral post flood the network. Here a node joins the community in which it
-has the most edges beyond what chance would give, which raises the bipartite modularity (Barber and Clark,
-2009). That alone stalls at about one community per post, so whole communities are merged in between (Liu
-and Murata, 2010).
+Every post starts as a community of its own. Each person joins the community in which they have the most edges
+beyond what chance would give, which raises the bipartite modularity (Barber, 2007) and keeps a viral post from
+swallowing the network. Communities that are tied closely in the same sense then merge, and people choose again.
 """
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.network.graph import POST, TouchGraph, touch_graph
 from leadloom.operators.dedupe import keep_first
+from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin, pin_and_measure
 
 log = logging.getLogger(__name__)
 
 
-class _Choices(NamedTuple):
+class _Division(NamedTuple):
+    posts: DataFrame
+    """`id`, `edges` and `community` of each post."""
     options: DataFrame
-    """The `ties` of each node into each neighbouring `community`."""
-    chosen: DataFrame
-    """The best of each node's options."""
+    """The `ties` of each person into each neighbouring `community`, and the `home` that they chose."""
     modularity: float
 
 
@@ -37,19 +37,17 @@ def audience_communities(reactions: DataFrame, least_gain: float = 0.03) -> Data
     is_post = F.col("kind") == POST
     with touch_graph(reactions) as graph:
         posts = graph.nodes.where(is_post).select("id", "edges", F.xxhash64("node").alias("community"))
-        people, gain = _choose(graph, posts), 1.0
+        best, gain = _place_people(graph, posts), 1.0
         while gain > least_gain:
-            merged_posts = _merge(graph, posts, people)
-            merged_people = _choose(graph, merged_posts)
-            gain = merged_people.modularity - people.modularity
+            merged = _place_people(graph, _merge_communities(graph, best))
+            gain = merged.modularity - best.modularity
             if gain > 0:
-                posts, people = merged_posts, merged_people
-        settled_posts = _choose(graph, people.chosen)
-    log.info("Found communities with a modularity of %.3f", settled_posts.modularity)
+                best = merged
+        members = pin(graph.nodes.join(_memberships(graph, best), "id"))
+    log.info("Found communities with a modularity of %.3f", best.modularity)
 
-    members = pin(graph.nodes.join(people.chosen.unionByName(settled_posts.chosen).drop("edges"), "id"))
     communities = members.groupBy("community").agg(
-        F.min(F.struct(~is_post, -F.col("edges"), "node"))["node"].alias("name"),
+        F.min_by("node", F.struct(~is_post, -F.col("edges"), "node")).alias("name"),
         F.count_if(~is_post).alias("community_people"),
         F.count_if(is_post).alias("community_posts"),
     )
@@ -64,38 +62,57 @@ def audience_communities(reactions: DataFrame, least_gain: float = 0.03) -> Data
     )
 
 
-def _choose(graph: TouchGraph, side: DataFrame) -> _Choices:
-    """Let the neighbours of one side's nodes, people or posts, choose among those nodes' communities."""
-    offers = spread_join(side.select("id", "edges", "community"), _volumes(side), ["community"])
-    options = pin(graph.send(offers).groupBy("id", "edges", "community", "volume").agg(F.count("*").alias("ties")))
-    best = keep_first(options.withColumn("surplus", _surplus(graph)), ["id"], [F.desc("surplus"), "community"])
-    chosen, (surplus,) = pin_and_measure(best, F.sum("surplus"))
-    return _Choices(options, chosen, surplus / graph.edge_count if surplus else 0.0)
+def _place_people(graph: TouchGraph, posts: DataFrame) -> _Division:
+    """Let each person choose among the communities of their posts."""
+    offers = with_group_facts(posts, ["community"], volume=F.sum("edges"))
+    options = graph.send(offers).groupBy("id", "edges", "community", "volume").agg(F.count("*").alias("ties"))
+    by_chance = F.col("edges") * (F.col("volume") / graph.edge_count)
+    weighed = options.select("id", "edges", "community", "ties", (F.col("ties") - by_chance).alias("surplus"))
+    placed = with_group_facts(weighed, ["id"], home=F.max_by("community", F.struct("surplus", "community")))
+    placed, (surplus,) = pin_and_measure(placed, F.sum(F.when(F.col("community") == F.col("home"), F.col("surplus"))))
+    return _Division(posts, placed, surplus / graph.edge_count if surplus else 0.0)
 
 
-def _merge(graph: TouchGraph, posts: DataFrame, people: _Choices) -> DataFrame:
-    """Move each community's posts, as one, to the other community whose people favour them most.
+def _merge_communities(graph: TouchGraph, division: _Division) -> DataFrame:
+    """The posts, after each community has followed its favourite for two steps.
 
-    Only moves to a lower label are made, so that two communities do not simply swap.
+    Two communities that favour each other meet under the lower label instead of swapping theirs.
     """
-    outward = people.options.select("id", F.col("community").alias("mover"), F.col("volume").alias("edges"), "ties")
+    community, target = F.col("community"), F.col("target")
+    favoured = _with_next_target(pin(_favourites(graph, division.options)))
+    met = F.when(F.col("next_target") == community, F.least(community, target)).otherwise(target)
+    moves = _with_next_target(pin(favoured.select(community, met.alias("target"))))
+    moved = spread_join(division.posts, moves, ["community"])
+    return pin(moved.select("id", "edges", F.coalesce("next_target", target, community).alias("community")))
+
+
+def _favourites(graph: TouchGraph, options: DataFrame) -> DataFrame:
+    """Each `community` with the `target` to which it has the most edges beyond chance, if there is one."""
+    both_ways = F.stack(F.lit(2), "community", "home", "ties", F.lit(None), "home", "community", F.lit(None), "ties")
     links = (
-        spread_join(outward, people.chosen.select("id", "community"), ["id"])
-        .where(F.col("mover") != F.col("community"))
-        .groupBy("mover", "edges", "community")
-        .agg(F.sum("ties").alias("ties"))
+        options.select(both_ways.alias("community", "target", "by_posts", "by_people"))
+        .fillna(0)
+        .groupBy("community", "target")
+        .agg(F.sum("by_posts").alias("by_posts"), F.sum("by_people").alias("by_people"))
+    )
+    links = with_group_facts(links, ["community"], own_posts=F.sum("by_posts"), own_people=F.sum("by_people"))
+    links = with_group_facts(links, ["target"], their_people=F.sum("by_posts"), their_posts=F.sum("by_people"))
+    by_chance = sum(
+        F.col(own) * (F.col(theirs) / graph.edge_count)
+        for own, theirs in [("own_posts", "their_people"), ("own_people", "their_posts")]
     )
-    sized = spread_join(links, _volumes(people.chosen), ["community"], drawn_from=people.chosen)
-    weighed = sized.withColumn("surplus", _surplus(graph))
-    best = keep_first(weighed.where(F.col("surplus") > 0), ["mover"], [F.desc("surplus"), "community"])
-    moved = spread_join(posts, best.select("mover", "community").toDF("community", "target"), ["community"])
-    return pin(moved.select("id", "edges", F.least("community", "target").alias("community")))
+    weighed = links.select("community", "target", (F.col("by_posts") + F.col("by_people") - by_chance).alias("surplus"))
+    attractive = weighed.where((F.col("community") != F.col("target")) & (F.col("surplus") > 0))
+    return keep_first(attractive, ["community"], [F.desc("surplus"), "target"]).drop("surplus")
 
 
-def _surplus(graph: TouchGraph) -> Column:
-    """`ties` less those that `edges` edges, placed at random, would have into a community of this `volume`."""
-    return F.col("ties") - F.col("edges") * (F.col("volume") / graph.edge_count)
+def _with_next_target(moves: DataFrame) -> DataFrame:
+    return spread_join(moves, moves.toDF("target", "next_target"), ["target"])
 
 
-def _volumes(side: DataFrame) -> DataFrame:
-    return side.groupBy("community").agg(F.sum("edges").alias("volume"))
+def _memberships(graph: TouchGraph, division: _Division) -> DataFrame:
+    """`id`, `community` and the `ties` into it, for every person and post."""
+    people = division.options.where(F.col("community") == F.col("home"))
+    visits = graph.send(people.select("id", "edges", "community")).groupBy("id", "community").count()
+    posts = division.posts.join(visits, ["id", "community"], "left").withColumn("ties", F.coalesce("count", F.lit(0)))
+    return people.select("id", "community", "ties").union(posts.select("id", "community", "ties"))

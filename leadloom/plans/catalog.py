@@ -5,9 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.plans import audits, crm, enrichment, ingest, models, network, reports, sketches, streams, sync, warehouse
+from leadloom.plans import (
+    audits,
+    backlog,
+    crm,
+    enrichment,
+    ingest,
+    models,
+    network,
+    reports,
+    sketches,
+    streams,
+    sync,
+    warehouse,
+)
 
-AREAS = [ingest, sync, enrichment, crm, warehouse, audits, reports, network, sketches, models, streams]
+AREAS = [ingest, sync, backlog, enrichment, crm, warehouse, audits, reports, network, sketches, models, streams]
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.crm import history, identity, listings, matching, outlook, properties
-from leadloom.crm.pages import latest_snapshot, parse_pages
+from leadloom.crm.pages import LINK_PROPERTY, latest_snapshot, parse_pages
 from leadloom.plans.rehearsal import publish
 from leadloom.sources.datasets import load, load_all
 
@@ -13,6 +13,11 @@ def check_crm_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.check_listings(parse_pages(load(spark, data_dir, "crm_pages")))
 
 
+def crm_pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests to repeat before a sync can trust its listings."""
+    return listings.pages_to_refetch(parse_pages(load(spark, data_dir, "crm_pages")))
+
+
 def walk_crm_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's pages in cursor order, and why the walk ends."""
     return listings.walk_page_chains(parse_pages(load(spark, data_dir, "crm_pages")))
@@ -23,6 +28,11 @@ def flatten_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.flatten_contacts(load(spark, data_dir, "crm_pages"))
 
 
+def select_crm_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lead list as the sync and enrich jobs see it: each entry with just its profile link and email."""
+    return properties.flatten_contacts(latest_snapshot(load(spark, data_dir, "crm_pages")), [LINK_PROPERTY, "email"])
+
+
 def unwrap_crm_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property of every contact on the lead list, one per row."""
     return properties.unwrap_properties(latest_snapshot(load(spark, data_dir, "crm_pages")))
@@ -53,6 +63,11 @@ def crm_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_clusters(load(spark, data_dir, "crm_pages"))
 
 
+def crm_merged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one record that should remain of each group of duplicate CRM records."""
+    return identity.merged_records(load(spark, data_dir, "crm_pages"))
+
+
 def match_people_without_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely profile of each CRM contact that has no profile link."""
     return matching.match_people_without_links(*load_all(spark, data_dir, "crm_pages", "engagements"))

@@ -12,7 +12,7 @@ from leadloom.leads import entities
 from leadloom.plans.rehearsal import PlannedStop, copy_of_warehouse, stop_here
 from leadloom.scratch import new_folder
 from leadloom.session import together
-from leadloom.sources.datasets import load, load_all
+from leadloom.sources.datasets import load, load_all, path_of
 from leadloom.sources.exports import land_exports, read_exports
 from leadloom.sources.post_sheet import land_post_sheet, read_post_sheet
 from leadloom.sources.warehouse import KEYS, Warehouse
@@ -36,7 +36,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an ingest of the whole cumulative export appends to the warehouse."""
     warehouse = copy_of_warehouse(spark, data_dir)
-    ingest_parquet(spark, f"{data_dir}/engagements.parquet", f"{data_dir}/post_links.parquet", warehouse.path, REHEARSAL)
+    ingest_parquet(spark, path_of(data_dir, "engagements"), path_of(data_dir, "post_links"), warehouse.path, REHEARSAL)
     return loaded_rows(warehouse).drop("batch_id")
 
 

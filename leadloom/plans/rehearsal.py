@@ -22,7 +22,8 @@ def stop_here(progress: object) -> None:
 def copy_of_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A scratch warehouse that holds the data folder's stored tables: the named ones, or all three."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    side_by_side(spark, lambda name: warehouse.table(name).append(load(spark, data_dir, f"stored_{name}")), names or SCHEMAS)
+    originals = {name: load(spark, data_dir, f"stored_{name}") for name in names or SCHEMAS}
+    side_by_side(spark, lambda name: warehouse.table(name).append(originals[name]), originals)
     return warehouse
 
 

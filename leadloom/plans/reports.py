@@ -38,6 +38,11 @@ def occupation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.occupation_history(load(spark, data_dir, "engagements"))
 
 
+def returning_lost_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts who were given up as lost and have reacted to further posts since."""
+    return people.returning_lost_leads(*load_all(spark, data_dir, "crm_pages", "engagements"))
+
+
 def company_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth of each company page's following."""
     return accounts.follower_growth(load(spark, data_dir, "engagements"))

@@ -4,9 +4,4 @@ SELECT profile_link AS hs_linkedin_url, profile_link AS lead_profile_url, profil
     occupation AS jobtitle, post_id, post_name, reaction_type, platform,
     coalesce(company_id, '') AS company_id, coalesce(source_user_id, '') AS phantombuster_source_user_id,
     if(profile_link IS NULL OR firstname = '', 400, 201) AS status, status = 201 AS ok, if(ok, NULL, 'invalid') AS error
-FROM (
-    SELECT c.*, p.post_name
-    FROM stored_contacts c LEFT JOIN stored_posts p ON c.post_id = p.post_id
-    QUALIFY row_number() OVER (PARTITION BY profile_link ORDER BY c.post_id, post_name, source_user_id, name,
-        occupation, degree, company_url, reaction_type, c.platform, company_id) = 1
-) ANTI JOIN lead_list ON profile_link = coalesce(link, '')
+FROM unlisted_leads

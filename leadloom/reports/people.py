@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.crm import pages as crm
 from leadloom.functions.text import strip
 from leadloom.functions.times import week_start
 from leadloom.leads.reactions import having, person_rows, touches
 from leadloom.operators import ordered
 from leadloom.operators.dedupe import keep_first
 from leadloom.operators.hashing import aggregate_by
+from leadloom.operators.joins import spread_join
+from leadloom.scratch import pin
 
 # What the platform shows in place of a headline.
 NO_OCCUPATION = ["", "--"]
@@ -48,3 +51,34 @@ def occupation_history(reactions: DataFrame) -> DataFrame:
         valid_to=ordered.following(F.col("valid_from")),
     )
     return history.select("profile_link", F.col("version").cast("int"), occupation, "valid_from", "valid_to")
+
+
+def returning_lost_leads(pages: DataFrame, reactions: DataFrame) -> DataFrame:
+    """The lost contacts who have reacted to further posts since, and so may be worth another call.
+
+    `lost_since` is the first snapshot of the contact's present stay in 'lost'. `posts_since` counts the posts
+    that they first reacted to on a later day, most recently at `last_reacted_at`.
+    """
+    timed = touches(having(reactions, "scraped_at"), time=F.min("scraped_at"))
+    # Summed up per day first, a contact meets only as many rows as the calendar has days.
+    activity = timed.groupBy("profile_link", F.col("time").cast("date").alias("day")).agg(
+        F.count("*").alias("posts"), F.max("time").alias("time")
+    )
+    return (
+        spread_join(pin(_lost_contacts(pages)), activity, ["profile_link"], "inner")
+        .where(F.col("day") > F.col("lost_since"))
+        .groupBy("vid", "profile_link", "lost_since")
+        .agg(F.sum("posts").alias("posts_since"), F.max("time").alias("last_reacted_at"))
+    )
+
+
+def _lost_contacts(pages: DataFrame) -> DataFrame:
+    """The windows run over one row per contact and snapshot date."""
+    seen = crm.last_entries(crm.entries(pages, [crm.LINK_PROPERTY, "lead_stage"]), "snapshot_date")
+    day, stage, contact = F.col("snapshot_date"), F.col("lead_stage"), Window.partitionBy("vid")
+    reopens = F.count_if(~stage.isin("", crm.LOST)).over(contact.orderBy(day.desc())) > 0
+    dated = seen.withColumn("stays_lost", (stage == crm.LOST) & ~reopens).withColumns(
+        {"lost_since": F.min(F.when(F.col("stays_lost"), day)).over(contact), "last_day": F.max(day).over(contact)}
+    )
+    current = dated.where((day == F.col("last_day")) & F.col("stays_lost"))
+    return current.select("vid", strip(crm.LINK_PROPERTY).alias("profile_link"), "lost_since")

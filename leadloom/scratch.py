@@ -30,8 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/leadloom/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, below `leadloom/APPLICATION_ID` in the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/leadloom/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Raw answers of the CRM and the organization directory, landed as JSON lines or Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom import schemas
+from leadloom.operators.dedupe import keep_first
 
 
 def read_crm_pages(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
@@ -11,5 +13,6 @@ def read_crm_pages(spark: SparkSession, path: str, file_format: str = "json") ->
 
 
 def read_org_profiles(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """One row per domain that the directory was asked about."""
-    return spark.read.load(path, file_format, schemas.ORG_PROFILES, mode="FAILFAST")
+    """The newest answer for each domain that the directory was asked about."""
+    answers = spark.read.load(path, file_format, schemas.ORG_PROFILES, mode="FAILFAST")
+    return keep_first(answers, ["domain"], [F.desc("fetched_at"), F.desc("body")])

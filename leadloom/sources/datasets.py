@@ -18,9 +18,14 @@ TABLES = {
 }
 
 
+def path_of(data_dir: str, name: str) -> str:
+    """The file or folder that holds a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(path_of(data_dir, name))
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

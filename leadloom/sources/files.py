@@ -7,12 +7,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path that may be relative or lack a scheme."""
     file_system, location = _locate(spark, path)
@@ -42,8 +36,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
         if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
             return []
         raise
-    paths = _texts(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
-    return sorted(path for path in paths if not base_name(path).startswith(("_", ".")))
+    return sorted(path for path in _paths(spark, statuses) if not base_name(path).startswith(("_", ".")))
+
+
+def folders_with(spark: SparkSession, folder: str, file_name: str) -> set[str]:
+    """The names of those subfolders that hold a file of the given name."""
+    file_system, pattern = _locate(spark, f"{without_patterns(folder)}/*/{file_name}")
+    return {path.split("/")[-2] for path in _paths(spark, file_system.globStatus(pattern))}
 
 
 def scanned_by(scan: DataFrame) -> list[str]:
@@ -70,6 +69,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    return _texts(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+
+
 def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
     """The elements of a Java array as text, fetched in one call instead of two for each."""
     joined = _java_class(spark, "scala.Predef").genericWrapArray(array).mkString("\0")

@@ -103,12 +103,12 @@ class Table:
         return self._write(rows, "overwrite", label)
 
     def _writes(self) -> list[_Write]:
-        writes = []
+        writes, finished = [], files.folders_with(self.spark, self.path, "_SUCCESS")
         for path in files.children(self.spark, self.path):
             parts = _WRITE_FOLDER.fullmatch(files.base_name(path))
             if parts is None:
                 writes.append(_Write(0, "append", "", path))
-            elif files.exists(self.spark, f"{path}/_SUCCESS"):
+            elif parts[0] in finished:
                 writes.append(_Write(int(parts[1]), parts[2], parts[3], path))
         return sorted(writes)
 

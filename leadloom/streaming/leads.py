@@ -120,8 +120,7 @@ def bursts(sightings: DataFrame) -> DataFrame:
     ranged = ordered.in_ranges(sightings, person, order)
     compared = ordered.with_running(ranged, person, order, before=ordered.previous(time))
     start = F.when(F.col("before").isNull() | (time > F.col("before") + days(1)), time)
-    return (
-        ordered.with_running(compared, person, order, started_at=ordered.latest(start))
-        .groupBy("profile_link", "started_at")
-        .agg(F.max(time).alias("ended_at"), F.count("*").alias("sightings"), F.count_distinct("post_url").alias("posts"))
+    placed = ordered.with_running(compared, person, order, started_at=ordered.latest(start))
+    return placed.groupBy("profile_link", "started_at").agg(
+        F.max(time).alias("ended_at"), F.count("*").alias("sightings"), F.count_distinct("post_url").alias("posts")
     )

@@ -68,14 +68,15 @@ class TrendingPosts(StreamJob):
 
     def stream(self) -> DataFrame:
         reactions = having(super().stream(), *self.INPUT.names)
-        windowed = reactions.select(*TOUCH, F.window("scraped_at", "24 hours", "6 hours")["start"].alias("window_start"))
+        window = F.window("scraped_at", "24 hours", "6 hours")
+        windowed = reactions.select(*TOUCH, window["start"].alias("window_start"))
         return first_arrivals(windowed, windowed.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         keys = self.audiences.keys
         added = pin(batch.groupBy(keys).agg(F.count("*").alias("profiles")))
-        totals = self.audiences.read_keys(added).unionByName(added).groupBy(keys).agg(F.sum("profiles").alias("profiles"))
-        self.audiences.upsert_once(totals, label)
+        parts = self.audiences.read_keys(added).unionByName(added)
+        self.audiences.upsert_once(parts.groupBy(keys).agg(F.sum("profiles").alias("profiles")), label)
 
     def read(self) -> DataFrame:
         leaders = top_per_key(self.audiences.read(), ["window_start"], [F.desc("profiles"), "post_url"], self.top)
