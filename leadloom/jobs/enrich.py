@@ -11,7 +11,7 @@ from leadloom import schemas
 from leadloom.crm import pages as crm
 from leadloom.crm.history import snapshot_dates
 from leadloom.crm.listings import Coverage, report_coverage
-from leadloom.enrichment.contacts import enrich_entries
+from leadloom.enrichment.contacts import FUNDING_PROPERTIES, enrich_entries, funding_updates
 from leadloom.enrichment.organizations import known_organizations
 from leadloom.functions.text import email_domain
 from leadloom.operators.joins import spread_join
@@ -84,6 +84,19 @@ def upsert_enriched_contacts(
     return table
 
 
+def queue_funding_updates(pages: DataFrame, profiles: DataFrame, outbox_path: str) -> Table:
+    """Make the due `funding_updates` the content of an outbox, each with the `payload` to send for its `vid`.
+
+    A payload names only the properties that change. Updates that the CRM shows by now drop out.
+    """
+    changes = F.to_json(F.struct(F.struct(*FUNDING_PROPERTIES).alias("properties")), {"ignoreNullFields": "true"})
+    updates = funding_updates(pages, profiles).withColumn("payload", changes)
+    outbox = Table(pages.sparkSession, outbox_path, updates.schema)
+    queued = outbox.overwrite(updates)
+    log.info("Queued %d contact updates in %s", queued, outbox.path)
+    return outbox
+
+
 def _merge_snapshot(stored: DataFrame, seen: DataFrame) -> DataFrame:
     return seen.join(stored, "vid", "left").select(
         "vid",

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.hashing import aggregate_by, per_key
-from leadloom.operators.skew import find_hot_keys, may_have_hot_keys
-from leadloom.scratch import pin
+from leadloom.operators.skew import find_hot_keys, pin_if_large
 
 
 def with_group_facts(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
@@ -18,9 +17,8 @@ def with_group_facts(rows: DataFrame, keys: Sequence[str], **facts: Column) -> D
     """
     group = per_key(keys)
     windowed = {name: fact.over(group) for name, fact in facts.items()}
-    if may_have_hot_keys(rows):
-        rows = pin(rows)
-    hot = find_hot_keys(rows, keys)
+    rows, is_large = pin_if_large(rows)
+    hot = find_hot_keys(rows, keys) if is_large else None
     if hot is None:
         return rows.withColumns(windowed)
     ordinary, crowded = hot.split(rows)

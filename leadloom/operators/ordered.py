@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadloom.operators.hashing import per_key
-from leadloom.operators.skew import find_hot_keys, may_have_hot_keys, rows_per_slice
-from leadloom.scratch import pin, pin_and_count
+from leadloom.operators.skew import find_hot_keys, pin_if_large
+from leadloom.scratch import pin
 
 RANGE = "_range"
 UNCUT = -1
@@ -69,10 +69,8 @@ def following(value: Column) -> Running:
 
 def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Prepare `rows` for `with_running`: if any key is hot, add the column `RANGE`."""
-    if not may_have_hot_keys(rows):
-        return rows
-    rows, count = pin_and_count(rows)
-    if count <= rows_per_slice(rows):
+    rows, is_large = pin_if_large(rows)
+    if not is_large:
         return rows
 
     def cut(sequences: DataFrame) -> DataFrame:

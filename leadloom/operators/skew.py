@@ -15,7 +15,7 @@ from leadloom.operators.sizing import estimated_bytes
 from leadloom.scratch import pin_and_count
 
 ROWS_PER_SLICE_SETTING = "spark.leadloom.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
+DEFAULT_ROWS_PER_SLICE = 125_000
 SLICES = "_slices"
 
 # This bounds the broadcast of hot keys. Any further key holds under 0.001% of the rows and goes the ordinary way.
@@ -69,3 +69,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     needed = F.least(F.ceil(F.col("count") / probes), F.lit(most_slices)).cast("int")
     slices, found = pin_and_count(largest.select(KEY_HASH, needed.alias(SLICES)))
     return HotKeys(keys, slices) if found else None
+
+
+def pin_if_large(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """`rows`, and whether they fill more than one slice. If they might, they are pinned to count them."""
+    if not may_have_hot_keys(rows):
+        return rows, False
+    rows, count = pin_and_count(rows)
+    return rows, count > rows_per_slice(rows)

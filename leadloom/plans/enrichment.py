@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.enrichment import companies, contacts, organizations
 from leadloom.jobs import enrich as job
-from leadloom.plans.rehearsal import land_as_json, land_lead_list, publish
+from leadloom.plans.rehearsal import land_as_json, land_lead_list
 from leadloom.scratch import new_folder
 from leadloom.session import together
 from leadloom.sources.datasets import load, load_all
@@ -38,7 +38,8 @@ def domains_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that bring the CRM's funding properties in line with the directory, written to an outbox."""
-    return publish(contacts.funding_updates(*load_all(spark, data_dir, "crm_pages", "org_profiles")), "update-outbox")
+    pages, profiles = load_all(spark, data_dir, "crm_pages", "org_profiles")
+    return job.queue_funding_updates(pages, profiles, new_folder(spark, "update-outbox")).read().drop("payload")
 
 
 def link_contacts_to_employers(spark: SparkSession, data_dir: str) -> DataFrame:

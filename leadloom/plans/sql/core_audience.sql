@@ -3,7 +3,8 @@ WITH RECURSIVE peeled AS (
     UNION ALL
     SELECT step + 1, profile_link, post_url, bool_and(stays) OVER ()
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY profile_link) >= 3 AND count(*) OVER (PARTITION BY post_url) >= 10 AS stays
+        SELECT *,
+            count(*) OVER (PARTITION BY profile_link) >= 3 AND count(*) OVER (PARTITION BY post_url) >= 10 AS stays
         FROM peeled WHERE NOT is_stable
     )
     QUALIFY stays

@@ -7,5 +7,6 @@ FROM (
     UNION SELECT link, if(count(DISTINCT (post, id)) = 1, 'repeated_link', 'conflicting_link') FROM listed
         GROUP BY link HAVING count(*) > 1
     UNION SELECT link, 'blank_id' FROM listed WHERE id = ''
-    UNION SELECT a.link, 'shared_id' FROM listed a SEMI JOIN listed b ON a.id = b.id AND a.link <> b.link WHERE a.id <> ''
+    UNION SELECT a.link, 'shared_id' FROM listed a SEMI JOIN listed b ON a.id = b.id AND a.link <> b.link
+        WHERE a.id <> ''
 ) AS found

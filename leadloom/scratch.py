@@ -7,26 +7,19 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.sizing import estimated_bytes
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A checkpoint is quicker to start than a Parquet write. Beyond this size Parquet pays: it is smaller, later
-# steps read only the columns that they need, and the optimizer learns the true size instead of guessing it.
-LARGEST_CHECKPOINT_BYTES = 1024 * 1024
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="leadloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="leadloom-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,11 +29,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and return them cut loose from their lineage."""
+    """Compute `rows` once, now, and return them cut loose from their lineage.
+
+    They are written as Parquet rather than with `checkpoint()`: that is smaller, later steps read only the
+    columns that they need, and the optimizer chooses its broadcasts by the true size instead of a guess.
+    """
     spark = rows.sparkSession
-    if estimated_bytes(rows) <= LARGEST_CHECKPOINT_BYTES:
-        shared_folder(spark)
-        return rows.checkpoint()
     folder = new_folder(spark, "pinned")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -9,7 +9,7 @@ from leadloom.cli import main
 from leadloom.leads.delivery import Outbox
 from leadloom.plans.catalog import named_queries
 from leadloom.sources.warehouse import Warehouse
-from tests.support import entry, page, pages, rows_of
+from tests.support import entry, frame, page, pages, rows_of
 
 
 @pytest.fixture
@@ -49,6 +49,22 @@ def test_enrich_writes_csv_with_a_header(spark, run, tmp_path):
     assert len(lines) == 2 and '1,x,"X, Inc.",,,,,,' in lines
 
 
+def test_repairs_rewrite_the_stored_tables(spark, run, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "stored"))
+    warehouse.table("contacts").append(frame(spark, schemas.CONTACTS, [{"profile_link": "in/ada"}] * 3))
+    warehouse.table("posts").append(frame(spark, schemas.POSTS, [{"post_url": "p"}]))
+    (tmp_path / "sheet.csv").write_text("p,Launch,1\n")
+    run("compact --warehouse @stored")
+    run("backfill --warehouse @stored --sheet @sheet.csv")
+    assert warehouse.read("contacts").count() == 1
+    assert rows_of(warehouse.read("posts"), "post_id", "post_name") == [("1", "Launch")]
+
+
+def test_a_missing_key_is_named_before_any_lookup(run):
+    with pytest.raises(SystemExit, match="UNSET_KEY"):
+        run("lookup --pages @pages --organizations @orgs --directory-url https://d.example --key-variable UNSET_KEY")
+
+
 def test_named_queries_are_listed_and_run(spark, run, small_sample, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

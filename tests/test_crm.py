@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from leadloom.crm import matching, properties
 from leadloom.crm import pages as crm
-from leadloom.crm.identity import identity_clusters
-from leadloom.crm.listings import check_listings
+from leadloom.crm.identity import identity_clusters, merged_records
+from leadloom.crm.listings import check_listings, pages_to_refetch
 from leadloom.crm.outlook import stage_win_probability
 from leadloom.functions.text import canonical_link
+from leadloom.reports.people import returning_lost_leads
 from leadloom.sources.datasets import load_all
-from tests.support import assert_same_rows, entry, page, pages, reactions, rows_of, touch, values_of, week
+from tests.support import assert_same_rows, entry, hour, page, pages, reactions, rows_of, touch, values_of, week
 
 WHOLE = '{"contacts":[{"vid":1}]}'
 
@@ -23,7 +24,8 @@ def with_cell(cell):
 
 def test_only_a_whole_object_with_status_200_is_readable(spark):
     readable = [WHOLE, f" \n{WHOLE}\r\n", "{}", '{"contacts":{"vid":1}}']
-    broken = [None, "", WHOLE[:-1], WHOLE + "x", WHOLE + "]", WHOLE + WHOLE, f"{WHOLE},{WHOLE}", f"[{WHOLE}]", "null", "{'a':1}"]
+    broken = [None, "", WHOLE[:-1], WHOLE + "x", WHOLE + "]", WHOLE + WHOLE, f"{WHOLE},{WHOLE}"]
+    broken += [f"[{WHOLE}]", "null", "{'a':1}"]
     landed = [{"body": body} for body in readable + broken] + [{"body": WHOLE, "status": code} for code in (429, None)]
     parsed = crm.parse_pages(pages(spark, landed))
     assert values_of(parsed.where("readable"), "page_id") == [0, 1, 2, 3]
@@ -76,7 +78,8 @@ def test_cells_flatten_and_unwrap_as_written(spark):
 
 
 def test_unwrapping_skips_entries_without_a_properties_object(spark):
-    contacts = [None, 3, json.dumps(entry(1, p="x")), [entry(1, p="x")], {"vid": 2, "properties": [1]}, entry(None, p="y")]
+    contacts = [None, 3, json.dumps(entry(1, p="x")), [entry(1, p="x")], {"vid": 2, "properties": [1]}]
+    contacts.append(entry(None, p="y"))
     assert rows_of(properties.unwrap_properties(pages(spark, [page(*contacts)]))) == [(0, 6, "p", None, "y")]
 
 
@@ -101,8 +104,16 @@ def test_too_many_properties_for_one_table_is_an_error(spark, monkeypatch):
 
 def test_a_retried_page_closes_its_gap(spark):
     first, failed = page(entry(1), promises=5), page(request_offset=5, status=502)
-    landed = [first, failed, page(entry(2), request_offset=5), *({**row, "listing_id": 2} for row in (first, first, failed))]
-    assert rows_of(check_listings(crm.parse_pages(pages(spark, landed)))) == [(1, 3, 2, 2, 0, True), (2, 3, 2, 2, 1, False)]
+    other_listing = [{**row, "listing_id": 2} for row in (first, first, failed)]
+    parsed = crm.parse_pages(pages(spark, [first, failed, page(entry(2), request_offset=5), *other_listing]))
+    assert rows_of(check_listings(parsed)) == [(1, 3, 2, 2, 0, True), (2, 3, 2, 2, 1, False)]
+    assert rows_of(pages_to_refetch(parsed)) == [(2, 5, 1, 502)]
+
+
+def test_pages_that_never_landed_or_never_answered_are_fetched_again(spark):
+    landed = [page(promises=7), page(listing_id=2, status=429), page(listing_id=2, status=None)]
+    landed.append(page(request_offset=99, status=500))
+    assert rows_of(pages_to_refetch(crm.parse_pages(pages(spark, landed)))) == [(1, 7, 0, None), (2, None, 2, None)]
 
 
 def test_identities_chain_but_not_through_placeholders(spark):
@@ -113,10 +124,35 @@ def test_identities_chain_but_not_through_placeholders(spark):
     assert rows_of(clusters) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), *((vid, vid, 1) for vid in [4, 5, *range(10, 21)])]
 
 
+def test_a_merged_record_has_the_newest_values_and_the_most_settled_stage(spark):
+    old = [entry(5, email="a@x", firstname="Ada", jobtitle="Analyst", lead_stage="won"), entry(9, email="alone@x")]
+    new = entry(7, email="A@x ", firstname=" ", jobtitle="Head of Data", lead_stage="new")
+    landed = pages(spark, [page(new, snapshot_date=week(2)), page(*old, entry(8, email="a@x", lead_stage="parked"))])
+    assert rows_of(merged_records(landed)) == [(5, 3, "Ada", None, "Head of Data", "A@x", None, "won")]
+
+
+def test_lost_leads_return_only_with_posts_first_touched_after_the_latest_loss(spark):
+    stages = {1: ["lost", "", "lost"], 2: ["lost", "new", "lost"], 3: ["lost", "lost", "won"]}
+    landed = [
+        page(entry(vid, lead_stage=stage, hs_linkedin_url="in/a"), snapshot_date=week(number))
+        for vid, history in stages.items()
+        for number, stage in enumerate(history)
+    ]
+    times = [("old", 5), ("old", 900), ("between", 100), ("new", 800), ("untimed", None)]
+    export = reactions(spark, [touch("in/a", post, scraped_at=at and hour(at)) for post, at in times])
+    assert rows_of(returning_lost_leads(pages(spark, landed), export)) == [
+        (1, "in/a", week(0), 2, hour(800)),
+        (2, "in/a", week(2), 1, hour(800)),
+    ]
+
+
 @pytest.mark.parametrize("small_matrix", [0, 100], ids=["by joins", "in memory"])
 def test_stage_outlook(spark, small_matrix):
     histories = {1: ["new", "new", "won"], 2: ["new", "lost", "new"], 3: ["new", "", "parked"]}
-    landed = [page(*(entry(vid, lead_stage=seen[n]) for vid, seen in histories.items()), snapshot_date=week(n)) for n in range(3)]
+    landed = [
+        page(*(entry(vid, lead_stage=seen[number]) for vid, seen in histories.items()), snapshot_date=week(number))
+        for number in range(3)
+    ]
     outlook = stage_win_probability(pages(spark, landed), steps=2, small_matrix=small_matrix)
     expected = [("new", 4, 5 / 16, 5 / 16), ("won", 0, 1.0, 0.0), ("lost", 1, 0.0, 1.0), ("parked", 0, 0.0, 0.0)]
     assert_same_rows(outlook.collect(), expected)
@@ -141,7 +177,8 @@ def test_contacts_without_a_link_are_matched_only_on_unique_evidence(spark, larg
         {"vid": 7},
     ]
     export = reactions(spark, [touch(link, "p", name=name, occupation=job) for link, name, job in people + people[:1]])
-    assert rows_of(matching.match_people_without_links(pages(spark, [page(*contacts)]), export), "vid", "outcome", "profile_link") == [
+    matches = matching.match_people_without_links(pages(spark, [page(*contacts)]), export)
+    assert rows_of(matches, "vid", "outcome", "profile_link") == [
         (1, "matched", "in/ada"),
         (2, "matched", "in/bo"),
         (3, "matched", "in/carla"),
@@ -154,11 +191,14 @@ def test_contacts_without_a_link_are_matched_only_on_unique_evidence(spark, larg
 def test_matching_recovers_links_that_are_held_out(spark, medium_sample):
     landed, export = load_all(spark, medium_sample, "crm_pages", "engagements")
     contacts = crm.current_contacts(landed, [crm.LINK_PROPERTY, "firstname", "lastname", "jobtitle", "company"])
-    truth = dict(contacts.select("vid", canonical_link(crm.LINK_PROPERTY)).dropna().collect())
-    unlinked = contacts.select("vid", F.concat_ws(" ", "firstname", "lastname").alias("contact_name"), "jobtitle", "company")
-    found = dict(matching.match_people(unlinked, export).select("vid", canonical_link("profile_link")).dropna().collect())
+    # In the sample, a person's duplicate records hold that person's link with a serial number appended.
+    own_link = F.regexp_replace(canonical_link(crm.LINK_PROPERTY), r"-[0-9]{1,2}\z", "")
+    truth = dict(contacts.select("vid", own_link.alias("link")).dropna().collect())
+    name = F.concat_ws(" ", "firstname", "lastname").alias("contact_name")
+    matches = matching.match_people(contacts.select("vid", name, "jobtitle", "company"), export)
+    found = dict(matches.select("vid", canonical_link("profile_link").alias("link")).dropna().collect())
     reacted = set(values_of(export, canonical_link("profile_link")))
 
     right = sum(found.get(vid) == link for vid, link in truth.items())
-    assert right >= 0.97 * len(found.keys() & truth.keys())
+    assert right >= 0.99 * len(found.keys() & truth.keys())
     assert right >= 0.9 * sum(link in reacted for link in truth.values())

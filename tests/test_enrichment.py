@@ -1,11 +1,16 @@
 """Organizations and the enrich jobs. The broken answers here are made up for the tests."""
 
+import io
 import json
+import urllib.request
+
+import pytest
 
 from leadloom import schemas
 from leadloom.enrichment.contacts import funding_updates
 from leadloom.enrichment.organizations import extract_organizations
-from leadloom.jobs.enrich import enrich, upsert_enriched_contacts
+from leadloom.jobs.enrich import enrich, queue_funding_updates, upsert_enriched_contacts
+from leadloom.jobs.lookup import http_directory, look_up_organizations
 from tests.support import entry, frame, hour, page, pages, rows_of, week
 
 
@@ -42,7 +47,9 @@ def test_answers_are_typed_field_by_field(spark):
 
 def test_funding_compares_by_value_and_text_exactly(spark):
     held = ["1000.00", "01000", "1e3", " 1000", None]
-    contacts = [entry(vid, email="a@x", total_funding=text, latest_funding_stage="Seed") for vid, text in enumerate(held)]
+    contacts = [
+        entry(vid, email="a@x", total_funding=text, latest_funding_stage="Seed") for vid, text in enumerate(held)
+    ]
     contacts.append(entry(5, email="a@x", total_funding=1000, latest_funding_stage="seed", latest_funding_date="old"))
     updates = funding_updates(
         pages(spark, [page(*contacts)]), answers(spark, x={"total_funding": 1000, "latest_funding_stage": "Seed"})
@@ -50,11 +57,46 @@ def test_funding_compares_by_value_and_text_exactly(spark):
     assert rows_of(updates) == [*((vid, "x", 1000.0, None, None) for vid in (2, 3, 4)), (5, "x", None, "Seed", None)]
 
 
+def test_an_update_names_only_what_changes_and_leaves_the_outbox_once_applied(spark, tmp_path):
+    profiles = answers(spark, x={"total_funding": 5, "latest_funding_stage": "Seed"})
+    stale = pages(spark, [page(entry(1, email="a@x", total_funding="5"))])
+    outbox = queue_funding_updates(stale, profiles, str(tmp_path))
+    assert rows_of(outbox.read(), "vid", "payload") == [(1, '{"properties":{"latest_funding_stage":"Seed"}}')]
+    applied = pages(spark, [page(entry(1, email="a@x", total_funding="5", latest_funding_stage="Seed"))])
+    assert queue_funding_updates(applied, profiles, str(tmp_path)).read().count() == 0
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_each_domain_is_looked_up_once_and_again_only_after_a_failure(spark, tmp_path, file_format):
+    def flaky(domain):
+        if domain == "y":
+            raise TimeoutError
+        return json.dumps({"organization": {"name": domain.upper()}})
+
+    emails = ["a@x", "b@x", "c@y", "no address", None]
+    pages_path, profiles_path, output_path = (str(tmp_path / folder) for folder in ("pages", "orgs", "out"))
+    listed = page(*(entry(vid, email=email) for vid, email in enumerate(emails)))
+    pages(spark, [listed]).write.save(pages_path, file_format)
+
+    directories = [flaky, lambda domain: '{"organization":{"name":"Late"}}', flaky]
+    for directory, asked in zip(directories, [2, 1, 0]):
+        assert look_up_organizations(spark, pages_path, profiles_path, directory, file_format=file_format) == asked
+    enriched = enrich(spark, pages_path, profiles_path, output_path, input_format=file_format).output.read()
+    assert rows_of(enriched, "vid", "company_name") == [(0, "X"), (1, "X"), (2, "Late"), (3, None), (4, None)]
+
+
+def test_the_http_directory_escapes_the_domain(monkeypatch):
+    monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: io.BytesIO(request.full_url.encode()))
+    ask = http_directory("https://directory.example/find?domain={domain}")
+    assert ask("a&b/c.example") == "https://directory.example/find?domain=a%26b%2Fc.example"
+
+
 def test_enrich_keeps_every_entry_and_replaces_its_output(spark, tmp_path, caplog):
     name = ' "Some",\r\nLabs '
     answers(spark, x={"name": name}).write.json(str(tmp_path / "orgs"))
     listed = [entry(1, email="a@x"), entry(1, email="a@x"), entry(2, email="a@X"), entry(3, email="a@"), {}]
-    landed = [page(*listed, promises=9), page(entry(8), snapshot_date=week(-2)), page(entry(9), list_id="310", listing_id=2)]
+    landed = [page(*listed, promises=9), page(entry(8), snapshot_date=week(-2))]
+    landed.append(page(entry(9), list_id="310", listing_id=2))
     pages(spark, landed).write.partitionBy("list_id", "snapshot_date").json(str(tmp_path / "pages"))
     places = [str(tmp_path / folder) for folder in ("pages", "orgs", "out")]
 

@@ -75,7 +75,8 @@ def test_posts_include_unlisted_and_null_addresses(export, sheet):
 )
 def test_a_rerun_adds_no_keyed_row(export, sheet, warehouse, options, keyless_rows):
     assert ingest(export, sheet, warehouse, options) == {"contacts": 6, "companies": 3, "posts": 5}
-    assert ingest(export, sheet, warehouse, options) == {"contacts": keyless_rows, "companies": 0, "posts": keyless_rows}
+    again = ingest(export, sheet, warehouse, options)
+    assert again == {"contacts": keyless_rows, "companies": 0, "posts": keyless_rows}
 
 
 def test_the_first_null_key_is_stored_even_if_it_counts_once(spark, export, sheet, warehouse):

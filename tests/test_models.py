@@ -52,7 +52,8 @@ def test_a_contacts_own_outcome_does_not_move_its_score(spark, tmp_path):
     def scores(first_stage):
         stages = [first_stage, *["won", "lost"] * 12, "new", None]
         contacts = [entry(vid, lead_stage=stage, jobtitle=[None, "Chief"][vid % 2]) for vid, stage in enumerate(stages)]
-        result = lead_scores.lead_win_model(pages(spark, [page(*contacts)]), reactions(spark, []), str(tmp_path / first_stage))
+        inputs = pages(spark, [page(*contacts)]), reactions(spark, [])
+        result = lead_scores.lead_win_model(*inputs, str(tmp_path / first_stage))
         return [score for _, score in rows_of(result.rows, "vid", "win_probability")]
 
     as_won, as_lost = scores("won"), scores("lost")
@@ -65,7 +66,8 @@ def test_too_few_outcomes_give_null_scores(spark, tmp_path):
     result = lead_scores.lead_win_model(pages(spark, [page(*contacts)]), reactions(spark, []), str(tmp_path / "model"))
     assert values_of(result.rows, "win_probability") == [None] * 30
 
-    few = reactions(spark, [touch("a", "p", scraped_at=hour(0)), touch("a", "q", scraped_at=hour(400), export_date=week(2))])
+    later = touch("a", "q", scraped_at=hour(400), export_date=week(2))
+    few = reactions(spark, [touch("a", "p", scraped_at=hour(0)), later])
     assert rows_of(forecasts.return_probabilities(few).rows) == [("a", 1, True, None)]
     assert rows_of(forecasts.reach_forecast(few).rows) == [("p", 1, 1, None), ("q", 1, None, None)]
 
@@ -130,7 +132,8 @@ def test_suggestions_find_more_hidden_posts_than_popularity_does(export, exact):
         assert all(post in counts and post not in visible[person] for post in posts)
 
     hits = sum(post in suggested[person] for person, post in hidden.items())
-    baseline = sum(post in [other for other in popular if other not in visible[person]][:5] for person, post in hidden.items())
+    untouched = {person: [post for post in popular if post not in visible[person]][:5] for person in hidden}
+    baseline = sum(post in untouched[person] for person, post in hidden.items())
     assert hits >= 1.5 * baseline and result.quality["hit_share"] == pytest.approx(hits / len(hidden))
 
 

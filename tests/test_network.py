@@ -52,7 +52,8 @@ def test_a_chain_of_niche_posts_beats_one_viral_post(spark, large_data_plans):
 def test_peeling_the_core_cascades(spark):
     solid = [(person, post) for person in "ab" for post in "pq"]
     tail = [("a", "t0"), *((f"v{step}", f"t{step + end}") for step in range(4) for end in (0, 1))]
-    core = core_audience(reactions(spark, [touch(*pair) for pair in solid + tail]), posts_per_person=2, people_per_post=2)
+    export = reactions(spark, [touch(*pair) for pair in solid + tail])
+    core = core_audience(export, posts_per_person=2, people_per_post=2)
     assert rows_of(core) == [("person", "a", 2, 3), ("person", "b", 2, 2), ("post", "p", 2, 2), ("post", "q", 2, 2)]
 
 
@@ -68,7 +69,8 @@ def test_planted_communities_survive_a_viral_post(spark):
     community = {row.node: row.community for row in members}
     assert len(members) == len({node for pair in pairs for node in pair})
 
-    homes = [Counter(name for node, name in community.items() if node[:2] == f"{group}-").most_common(1)[0] for group in "abcd"]
+    votes = [Counter(name for node, name in community.items() if node[:2] == f"{group}-") for group in "abcd"]
+    homes = [vote.most_common(1)[0] for vote in votes]
     assert len({name for name, _ in homes}) == 4 and all(size >= 0.95 * 66 for _, size in homes)
     assert community["alone"] == community["unseen"] == "unseen"
 

@@ -123,7 +123,8 @@ def test_running_values_carry_across_ranges(spark, keys):
         so_far = [row for row in peers if row[1] <= place]
         padded = [None, *(row[2] for row in peers), None]
         latest = next((row[3] for row in reversed(so_far) if row[3] is not None), None)
-        expected.append((place, sum(row[2] for row in so_far), latest, padded[len(so_far) - 1], padded[len(so_far) + 1]))
+        before, after = padded[len(so_far) - 1], padded[len(so_far) + 1]
+        expected.append((place, sum(row[2] for row in so_far), latest, before, after))
     assert rows_of(result, "place", "total", "latest", "before", "after") == expected
 
 
@@ -167,12 +168,14 @@ def test_connected_components_on_a_long_path_a_star_and_random_edges(spark):
 
 
 @pytest.mark.parametrize(
-    ("jaccard", "min_shared", "sided"), [(Fraction(1, 10), 3, False), (Fraction(1, 2), 1, True), (Fraction(1), 1, False)]
+    ("jaccard", "min_shared", "sided"),
+    [(Fraction(1, 10), 3, False), (Fraction(1, 2), 1, True), (Fraction(1), 1, False)],
 )
 def test_similar_sets_finds_exactly_the_qualifying_pairs(spark, jaccard, min_shared, sided):
     chance = random.Random(5)
     popularity = [1 / rank for rank in range(1, 81)]
-    sets = {owner: set(chance.choices(range(80), popularity, k=chance.choice([1, 2, 4, 7, 20, 90]))) for owner in range(90)}
+    draws = [1, 2, 4, 7, 20, 90]
+    sets = {owner: set(chance.choices(range(80), popularity, k=chance.choice(draws))) for owner in range(90)}
     members = frame(spark, "owner int, item int", [(owner, item) for owner, items in sets.items() for item in items])
     found = similar_sets(members.withColumn("side", F.col("owner") % 3 == 0) if sided else members, jaccard, min_shared)
     expected = [

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from leadloom.jobs.ingest import IngestOptions, new_rows
+from leadloom.leads.entities import contact_rows
 from leadloom.network.graph import touch_graph
 from leadloom.plans.catalog import named_queries
 from leadloom.plans.rehearsal import copy_of_warehouse
@@ -55,7 +56,14 @@ def test_each_json_body_is_parsed_once(plan_of):
 def test_an_ingest_reads_only_the_key_of_a_stored_table(spark, small_sample, explain):
     warehouse = copy_of_warehouse(spark, small_sample, "contacts")
     inputs = load_all(spark, small_sample, "engagements", "post_links")
-    assert "ReadSchema: struct<profile_link:string>" in explain(new_rows("contacts", *inputs, warehouse, IngestOptions()))
+    plan = explain(new_rows("contacts", *inputs, warehouse, IngestOptions()))
+    assert "ReadSchema: struct<profile_link:string>" in plan
+
+
+def test_leaving_out_known_keys_does_not_shuffle_the_export_again(spark, small_sample, large_data_plans, explain):
+    export, stored = load_all(spark, small_sample, "engagements", "stored_contacts")
+    plan = explain(contact_rows(export, strict=True, unless_in=stored))
+    assert "SortMergeJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 2
 
 
 def test_sending_along_edges_does_not_shuffle_them_again(spark, small_sample, large_data_plans, explain):

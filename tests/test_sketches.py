@@ -64,7 +64,8 @@ def test_rolling_reach(spark, medium_sample, exact):
 def test_reaction_delay_quantiles(spark, medium_sample, exact):
     delays = defaultdict(list)
     for account, delay in exact("""
-        SELECT source_user_id, (epoch_us(scraped_at) - min(epoch_us(scraped_at)) OVER (PARTITION BY post_url)) // 1000000
+        SELECT source_user_id,
+            (epoch_us(scraped_at) - min(epoch_us(scraped_at)) OVER (PARTITION BY post_url)) // 1000000
         FROM (
             SELECT * FROM engagements WHERE profile_link || post_url IS NOT NULL AND scraped_at IS NOT NULL
             QUALIFY row_number() OVER (PARTITION BY profile_link, post_url ORDER BY scraped_at, row_seq) = 1

@@ -53,7 +53,8 @@ def feed(monkeypatch):
 def test_a_new_lead_enters_the_outbox_once(spark, places, feed):
     sheet = frame(spark, schemas.POST_LINKS, [(1, "p", "Launch", "7")])
     job = NewLeadOutbox(*places, sheet, frame(spark, "profile_link string", [("known",), (None,)]))
-    feed(job, reactions(spark, [touch("a", "p"), touch("a", "q"), touch("known", "p"), touch("co", "p", company_name="C")]))
+    first = [touch("a", "p"), touch("a", "q"), touch("known", "p"), touch("co", "p", company_name="C")]
+    feed(job, reactions(spark, first))
     feed(job, reactions(spark, [touch("a", "r"), touch("b", None), touch("b", "p")], 10), crashing=True)
     assert rows_of(job.read(), "profile_link", "row_seq", "post_id") == [("a", 0, "7"), ("b", 11, None)]
 
@@ -69,7 +70,8 @@ def test_trending_counts_a_profile_once_per_window(spark, places, feed):
     job = TrendingPosts(*places, top=1)
     feed(job, reactions(spark, [touch("a", "q", scraped_at=hour(0)), touch("a", "p", scraped_at=hour(0))]))
     feed(job, reactions(spark, [touch(person, "q", scraped_at=hour(18)) for person in "ab"], 10), crashing=True)
-    early, late = [(hour(start), 1, "p", 1) for start in (-18, -12, -6)], [(hour(start), 1, "q", 2) for start in (0, 6, 12, 18)]
+    early = [(hour(start), 1, "p", 1) for start in (-18, -12, -6)]
+    late = [(hour(start), 1, "q", 2) for start in (0, 6, 12, 18)]
     assert rows_of(job.read()) == early + late
 
 
@@ -108,8 +110,8 @@ def test_each_reaction_goes_to_exactly_one_table(spark, places, feed):
 def test_a_late_page_does_not_overwrite_the_mirror(spark, places, feed):
     job = CrmMirror(*places)
     feed(job, pages(spark, [page(entry(1, email="new"), entry(2, email="old"), snapshot_date=week(2))]))
-    late = [page(entry(1, email="stale"), entry(3)), page(entry(2), snapshot_date=week(2)), {"body": "{", "status": 502}]
-    feed(job, pages(spark, late, 10), crashing=True)
+    late = [page(entry(1, email="stale"), entry(3)), page(entry(2), snapshot_date=week(2))]
+    feed(job, pages(spark, [*late, {"body": "{", "status": 502}], 10), crashing=True)
     assert rows_of(job.read(), "vid", "page_id", "email") == [(1, 0, "new"), (2, 11, None), (3, 10, None)]
     assert rows_of(job.quarantine.read(), "page_id", "body") == [(12, "{")]
 
@@ -133,7 +135,8 @@ def test_replaying_an_export_adds_nothing_and_its_stragglers_are_kept(spark, pla
     assert job.loaded == {(MONDAY, "contacts"): 2, (MONDAY, "companies"): 0, (MONDAY, "posts"): 1}
     feed(job, reactions(spark, [*export, touch("b", "p"), *({**row, "export_date": week(1)} for row in export)]))
     contacts = job.read().where("target = 'contacts'")
-    assert rows_of(contacts, "export_date", "profile_link") == [(MONDAY, "a"), (MONDAY, "b"), (MONDAY, None), (week(1), None)]
+    added = rows_of(contacts, "export_date", "profile_link")
+    assert added == [(MONDAY, "a"), (MONDAY, "b"), (MONDAY, None), (week(1), None)]
     assert warehouse.read("posts").count() == 1
 
 

@@ -60,7 +60,8 @@ def warehouse(spark, tmp_path):
 
 
 def test_a_null_cell_is_sent_as_null_and_an_absent_column_as_blank(spark):
-    leads = frame(spark, "profile_link string, name string, occupation string, source_user_id int", [("in/a", 'A "B"\nC', None, 7)])
+    columns = "profile_link string, name string, occupation string, source_user_id int"
+    leads = frame(spark, columns, [("in/a", 'A "B"\nC', None, 7)])
     (text,) = values_of(payloads.create_requests(leads), "payload")
     assert json.loads(text) == {
         "properties": {

@@ -43,7 +43,8 @@ def test_a_failed_overwrite_leaves_the_old_rows(spark, table):
 
 
 def test_files_of_a_killed_write_are_ignored(spark, table):
-    unmarked = frame(spark, PAIRS, [("half", 1)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    half = frame(spark, PAIRS, [("half", 1)])
+    unmarked = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{table.path}/000001.append.load.0123abcd")
     assert table.append_once(frame(spark, PAIRS, [("whole", 1)]), "load") == 1
     assert rows_of(table.read()) == [("whole", 1)]
@@ -102,4 +103,4 @@ def test_size_estimates_stay_bounded_in_a_loop_of_self_joins(spark):
     rows = spark.range(10)
     for _ in range(8):
         rows, count = scratch.pin_and_count(rows.join(rows, "id"))
-        assert count == 10 and estimated_bytes(rows) <= scratch.LARGEST_CHECKPOINT_BYTES
+        assert count == 10 and estimated_bytes(rows) < 10_000
