@@ -63,7 +63,7 @@ def reach_forecast(reactions: DataFrame) -> fitting.Predictions:
     week_is_over = F.col("start") + days(7) <= reactions.agg(F.max("scraped_at")).scalar()
     day, week = F.col("people_day_1"), F.col("people_week_1")
     posts = (
-        with_group_facts(timed, ["post_url"], start=F.min("time"))
+        with_group_facts(timed, ["post_url"], drawn_from=reactions, start=F.min("time"))
         .groupBy("post_url", "start")
         .agg(
             F.count_if(elapsed < DAY_SECONDS).alias("people_day_1"),

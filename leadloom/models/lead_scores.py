@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from leadloom.crm import pages as crm
 from leadloom.functions.text import role, strip, words
-from leadloom.leads.reactions import TOUCH, having
+from leadloom.leads.reactions import having
 from leadloom.models import cross_fitting as fitting
-from leadloom.operators.dedupe import keep_first
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 from leadloom.session import together
@@ -62,14 +61,12 @@ def contact_features(pages: DataFrame, reactions: DataFrame) -> DataFrame:
         for name, values in HABITS.items()
         for value in values
     }
-    activity = (
-        keep_first(having(reactions, *TOUCH), TOUCH, ["row_seq"])
-        .groupBy("profile_link")
-        .agg(F.count("*").alias("posts"), *(share.alias(name) for name, share in shares.items()))
+    activity = having(reactions, "profile_link").groupBy("profile_link").agg(
+        F.count("*").alias("reactions"), *(share.alias(name) for name, share in shares.items())
     )
     described = spread_join(pin(contacts), activity, ["profile_link"])
     titled = HashingTF(inputCol="title_words", outputCol="title", numFeatures=TITLE_BUCKETS).transform(described)
-    numbers = [F.log1p("posts"), *map(F.col, shares)]
+    numbers = [F.log1p("reactions"), *map(F.col, shares)]
     return fitting.with_features(titled, numbers, "title").select("vid", "label", "features")
 
 

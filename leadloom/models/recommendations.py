@@ -7,7 +7,7 @@ reactions, so learning is linear in the data. The most popular posts fill in whe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.leads.reactions import TOUCH, touches
+from leadloom.leads.reactions import TOUCH, person_rows, touches
 from leadloom.models.cross_fitting import Predictions, report
 from leadloom.operators import ordered
 from leadloom.operators.dedupe import top_per_key
@@ -25,43 +25,59 @@ PRIOR_MOVES = 10
 RUN_LENGTH = 10_000
 
 
+def recommend(reactions: DataFrame, count: int = 5) -> DataFrame:
+    """Up to `count` untouched posts per person, best first."""
+    return _suggest(_journeys(reactions), count)
+
+
 def recommend_with_holdout(reactions: DataFrame, count: int = 5) -> Predictions:
     """Suggest posts after hiding the last touch of everyone who has three, and report how often it is found."""
-    placed = touches(reactions, place=F.min("row_seq"))
-    placed = pin(with_group_facts(placed, ["profile_link"], last_place=F.max("place"), touches=F.count("*")))
+    journeys = _journeys(reactions)
     is_hidden = (F.col("touches") >= 3) & (F.col("place") == F.col("last_place"))
-    suggestions = pin(recommend(placed.where(~is_hidden), count))
+    suggestions = pin(_suggest(journeys.where(~is_hidden), count))
 
-    hidden = placed.where(is_hidden).join(suggestions, TOUCH, "left")
+    hidden = journeys.where(is_hidden).join(suggestions, TOUCH, "left")
     found = F.col("suggestion_no").isNotNull().cast("double")
     quality = hidden.agg(F.count("*").alias("hidden_touches"), F.avg(found).alias("hit_share"))
     return report("post suggestions", suggestions, quality.first().asDict())
 
 
-def recommend(placed: DataFrame, count: int = 5) -> DataFrame:
-    """Up to `count` untouched posts per person, best first, from touches that are ordered by `place`."""
-    posts, post_count = pin_and_count(_by_popularity(placed))
-    numbered = spread_join(placed, posts, ["post_url"]).select("profile_link", "post", "place")
-    history = pin(numbered)
+def _journeys(reactions: DataFrame) -> DataFrame:
+    """Touches with their `place` in the export. The place of a person's first one is that `person`'s id."""
+    journeys = with_group_facts(
+        touches(reactions, place=F.min("row_seq")),
+        ["profile_link"],
+        drawn_from=person_rows(reactions),
+        person=F.min("place"),
+        last_place=F.max("place"),
+        touches=F.count("*"),
+    )
+    return pin(journeys)
+
+
+def _suggest(journeys: DataFrame, count: int) -> DataFrame:
+    posts, post_count = pin_and_count(_by_popularity(journeys))
+    history = pin(spread_join(journeys, posts, ["post_url"]).select("person", "post", "place"))
 
     by_rule = spread_join(history, _rules(history), ["post"], "inner").select(
-        "profile_link", F.col("next_post").alias("post"), "confidence"
+        "person", F.col("next_post").alias("post"), "confidence"
     )
     # Among the n + `count` most popular posts, a person with n touches has left at least `count` untouched.
-    depths = history.groupBy("profile_link").agg(F.least(F.count("*") + count, F.lit(post_count)).alias("depth"))
+    depths = history.groupBy("person").agg(F.least(F.count("*") + count, F.lit(post_count)).alias("depth"))
     runs = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(RUN_LENGTH))))
     run = F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, "depth"))
-    popular = runs.select("profile_link", F.explode(run).alias("post"))
-    own = history.select("profile_link", "post", F.lit(True).alias("touched"))
+    popular = runs.select("person", F.explode(run).alias("post"))
+    own = history.select("person", "post", F.lit(True).alias("touched"))
     candidates = (
         by_rule.unionByName(popular, allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
-        .groupBy("profile_link", "post")
+        .groupBy("person", "post")
         .agg(F.sum("confidence").alias("score"), F.count("touched").alias("touched"))
         .where(F.col("touched") == 0)
     )
-    best = pin(top_per_key(candidates, ["profile_link"], [F.desc_nulls_last("score"), "post"], count, "suggestion_no"))
-    return spread_join(best, posts, ["post"]).select("profile_link", "suggestion_no", "post_url")
+    best = pin(top_per_key(candidates, ["person"], [F.desc_nulls_last("score"), "post"], count, "suggestion_no"))
+    links = journeys.where(F.col("place") == F.col("person")).select("person", "profile_link")
+    return spread_join(best, posts, ["post"]).join(links, "person").select("profile_link", "suggestion_no", "post_url")
 
 
 def _by_popularity(placed: DataFrame) -> DataFrame:
@@ -72,8 +88,8 @@ def _by_popularity(placed: DataFrame) -> DataFrame:
 
 
 def _rules(history: DataFrame) -> DataFrame:
-    person, order = ["profile_link"], ["place"]
-    ranged = ordered.in_ranges(history, person, order)
+    person, order = ["person"], ["place"]
+    ranged = ordered.in_ranges(history, person, order, drawn_from=history)
     moves = ordered.with_running(ranged, person, order, next_post=ordered.following(F.col("post")))
     counts = moves.where(F.col("next_post").isNotNull()).groupBy("post", "next_post").count()
     confidence = F.floor(CERTAIN * (F.col("count") / (F.col("moves") + PRIOR_MOVES))).alias("confidence")

@@ -8,7 +8,7 @@ swallowing the network. Communities that are tied closely in the same sense then
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.network.graph import POST, TouchGraph, touch_graph
@@ -23,27 +23,32 @@ log = logging.getLogger(__name__)
 class _Division(NamedTuple):
     posts: DataFrame
     """`id`, `edges` and `community` of each post."""
-    options: DataFrame
-    """The `ties` of each person into each neighbouring `community`, and the `home` that they chose."""
+    people: DataFrame
+    """The same for each person, with their `ties` into that community."""
+    visits: DataFrame
+    """Per post `id`, its `ties` to the people of each `community`."""
     modularity: float
 
 
 def audience_communities(reactions: DataFrame, least_gain: float = 0.03) -> DataFrame:
     """One row per person and post with its `community`, named after the community's most popular post.
 
-    `touches_inside` of the node's `touches` stay within the community. Merging goes on while it raises the
-    modularity, which cannot exceed 1, by more than `least_gain`.
+    `touches_inside` of the node's `touches` stay within the community. Merging goes on while it promises to
+    raise the modularity, which cannot exceed 1, by more than `least_gain`, and keeps that promise.
     """
     is_post = F.col("kind") == POST
     with touch_graph(reactions) as graph:
         posts = graph.nodes.where(is_post).select("id", "edges", F.xxhash64("node").alias("community"))
         best, gain = _place_people(graph, posts), 1.0
         while gain > least_gain:
-            merged = _place_people(graph, _merge_communities(graph, best))
+            favourites, (promised,) = pin_and_measure(_favourites(graph, best), F.sum("surplus"))
+            if (promised or 0) <= least_gain * graph.edge_count:
+                break
+            merged = _place_people(graph, _merge_communities(best.posts, favourites.drop("surplus")))
             gain = merged.modularity - best.modularity
             if gain > 0:
                 best = merged
-        members = pin(graph.nodes.join(_memberships(graph, best), "id"))
+        members = pin(graph.nodes.join(_memberships(best), "id"))
     log.info("Found communities with a modularity of %.3f", best.modularity)
 
     communities = members.groupBy("community").agg(
@@ -64,55 +69,62 @@ def audience_communities(reactions: DataFrame, least_gain: float = 0.03) -> Data
 
 def _place_people(graph: TouchGraph, posts: DataFrame) -> _Division:
     """Let each person choose among the communities of their posts."""
-    offers = with_group_facts(posts, ["community"], volume=F.sum("edges"))
+    offers = with_group_facts(posts, ["community"], drawn_from=posts, volume=F.sum("edges"))
     options = graph.send(offers).groupBy("id", "edges", "community", "volume").agg(F.count("*").alias("ties"))
-    by_chance = F.col("edges") * (F.col("volume") / graph.edge_count)
-    weighed = options.select("id", "edges", "community", "ties", (F.col("ties") - by_chance).alias("surplus"))
-    placed = with_group_facts(weighed, ["id"], home=F.max_by("community", F.struct("surplus", "community")))
-    placed, (surplus,) = pin_and_measure(placed, F.sum(F.when(F.col("community") == F.col("home"), F.col("surplus"))))
-    return _Division(posts, placed, surplus / graph.edge_count if surplus else 0.0)
+    weighed = options.withColumn("surplus", F.col("ties") - _by_chance(graph, "edges", "volume"))
+    chosen = keep_first(weighed, ["id"], [F.desc("surplus"), "community"])
+    people, (surplus,) = pin_and_measure(chosen, F.sum("surplus"))
+    visits = graph.send(people.select(posts.columns)).groupBy("id", "community").agg(F.count("*").alias("ties"))
+    return _Division(posts, people, pin(visits), surplus / graph.edge_count if surplus else 0.0)
 
 
-def _merge_communities(graph: TouchGraph, division: _Division) -> DataFrame:
+def _favourites(graph: TouchGraph, division: _Division) -> DataFrame:
+    """Each `community` with the `target` to which it has the greatest `surplus` of edges, if there is one."""
+    visits = spread_join(division.visits.withColumnRenamed("community", "target"), division.posts, ["id"])
+    both_ways = F.stack(F.lit(2), "community", "target", "target", "community").alias("community", "target")
+    links = (
+        visits.where(F.col("community") != F.col("target"))
+        .select(both_ways, "ties")
+        .groupBy("community", "target")
+        .agg(F.sum("ties").alias("ties"))
+    )
+    volumes = pin(
+        division.posts.select("community", F.col("edges").alias("posts"), F.lit(0).alias("people"))
+        .union(division.people.select("community", F.lit(0), "edges"))
+        .groupBy("community")
+        .agg(F.sum("posts").alias("posts"), F.sum("people").alias("people"))
+    )
+    for end in ("community", "target"):
+        sizes, visitors = volumes.toDF(end, f"{end}_posts", f"{end}_people"), division.visits.toDF("id", end, "ties")
+        links = spread_join(links, sizes, [end], drawn_from=visitors)
+    outward = _by_chance(graph, "community_people", "target_posts")
+    inward = _by_chance(graph, "target_people", "community_posts")
+    weighed = links.select("community", "target", (F.col("ties") - (outward + inward)).alias("surplus"))
+    return keep_first(weighed.where(F.col("surplus") > 0), ["community"], [F.desc("surplus"), "target"])
+
+
+def _by_chance(graph: TouchGraph, edges: str, volume: str) -> Column:
+    """How many of `edges` edges, placed at random, would end in nodes that have `volume` edges in all."""
+    return F.col(edges) * (F.col(volume) / graph.edge_count)
+
+
+def _merge_communities(posts: DataFrame, favourites: DataFrame) -> DataFrame:
     """The posts, after each community has followed its favourite for two steps.
 
     Two communities that favour each other meet under the lower label instead of swapping theirs.
     """
     community, target = F.col("community"), F.col("target")
-    favoured = _with_next_target(pin(_favourites(graph, division.options)))
     met = F.when(F.col("next_target") == community, F.least(community, target)).otherwise(target)
-    moves = _with_next_target(pin(favoured.select(community, met.alias("target"))))
-    moved = spread_join(division.posts, moves, ["community"])
+    moves = pin(_with_next_target(favourites, favourites).select(community, met.alias("target")))
+    moved = _with_next_target(spread_join(posts, moves, ["community"]), moves)
     return pin(moved.select("id", "edges", F.coalesce("next_target", target, community).alias("community")))
 
 
-def _favourites(graph: TouchGraph, options: DataFrame) -> DataFrame:
-    """Each `community` with the `target` to which it has the most edges beyond chance, if there is one."""
-    both_ways = F.stack(F.lit(2), "community", "home", "ties", F.lit(None), "home", "community", F.lit(None), "ties")
-    links = (
-        options.select(both_ways.alias("community", "target", "by_posts", "by_people"))
-        .fillna(0)
-        .groupBy("community", "target")
-        .agg(F.sum("by_posts").alias("by_posts"), F.sum("by_people").alias("by_people"))
-    )
-    links = with_group_facts(links, ["community"], own_posts=F.sum("by_posts"), own_people=F.sum("by_people"))
-    links = with_group_facts(links, ["target"], their_people=F.sum("by_posts"), their_posts=F.sum("by_people"))
-    by_chance = sum(
-        F.col(own) * (F.col(theirs) / graph.edge_count)
-        for own, theirs in [("own_posts", "their_people"), ("own_people", "their_posts")]
-    )
-    weighed = links.select("community", "target", (F.col("by_posts") + F.col("by_people") - by_chance).alias("surplus"))
-    attractive = weighed.where((F.col("community") != F.col("target")) & (F.col("surplus") > 0))
-    return keep_first(attractive, ["community"], [F.desc("surplus"), "target"]).drop("surplus")
-
-
-def _with_next_target(moves: DataFrame) -> DataFrame:
-    return spread_join(moves, moves.toDF("target", "next_target"), ["target"])
+def _with_next_target(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    return spread_join(rows, moves.toDF("target", "next_target"), ["target"])
 
 
-def _memberships(graph: TouchGraph, division: _Division) -> DataFrame:
+def _memberships(division: _Division) -> DataFrame:
     """`id`, `community` and the `ties` into it, for every person and post."""
-    people = division.options.where(F.col("community") == F.col("home"))
-    visits = graph.send(people.select("id", "edges", "community")).groupBy("id", "community").count()
-    posts = division.posts.join(visits, ["id", "community"], "left").withColumn("ties", F.coalesce("count", F.lit(0)))
-    return people.select("id", "community", "ties").union(posts.select("id", "community", "ties"))
+    posts = division.posts.join(division.visits, ["id", "community"], "left").fillna(0, ["ties"])
+    return division.people.select("id", "community", "ties").union(posts.select("id", "community", "ties"))

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.leads.reactions import touches
+from leadloom.leads.reactions import person_rows, touches
 from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.operators.similar_sets import similar_sets
@@ -33,10 +33,11 @@ def lookalike_leads(
 
     No pair is missed. Hashing the sets would be no cheaper, since a viral post would fill one bucket.
     """
-    touched = with_group_facts(touches(reactions), ["profile_link"], touches=F.count("*"))
+    people = person_rows(reactions)
+    touched = with_group_facts(touches(people), ["profile_link"], drawn_from=people, touches=F.count("*"))
     active = touched.where(F.col("touches") >= min_touches).drop("touches")
     customers = pin(customer_links).withColumn("side", F.lit(True))
-    members = spread_join(active, customers, ["profile_link"], drawn_from=reactions).fillna(False)
+    members = spread_join(active, customers, ["profile_link"], drawn_from=people).fillna(False)
     pairs = similar_sets(members.withColumnsRenamed({"profile_link": "owner", "post_url": "item"}), min_jaccard)
     return pairs.select(
         _either(F.col("small_side"), "small", "large").alias("customer_link"),

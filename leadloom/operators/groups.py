@@ -6,21 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.hashing import aggregate_by, per_key
-from leadloom.operators.skew import find_hot_keys, pin_if_large
+from leadloom.operators.skew import separate_hot_keys
 
 
-def with_group_facts(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
+def with_group_facts(
+    rows: DataFrame, keys: Sequence[str], *, drawn_from: DataFrame | None = None, **facts: Column
+) -> DataFrame:
     """Add the named aggregates, each taken over all rows with the same non-null `keys`.
 
     A window gathers a key's rows in one task, so only ordinary keys go through one. The rows of hot keys stay
     where they are: they are aggregated task by task, and the results, one row per hot key, are broadcast back.
+    For `drawn_from`, see `separate_hot_keys`.
     """
-    group = per_key(keys)
-    windowed = {name: fact.over(group) for name, fact in facts.items()}
-    rows, is_large = pin_if_large(rows)
-    hot = find_hot_keys(rows, keys) if is_large else None
-    if hot is None:
-        return rows.withColumns(windowed)
-    ordinary, crowded = hot.split(rows)
+    ordinary, crowded = separate_hot_keys(rows, keys, drawn_from)
+    windowed = ordinary.withColumns({name: fact.over(per_key(keys)) for name, fact in facts.items()})
+    if crowded is None:
+        return windowed
     totals = aggregate_by(crowded, keys, *(fact.alias(name) for name, fact in facts.items()))
-    return ordinary.withColumns(windowed).unionByName(crowded.join(F.broadcast(totals), list(keys)))
+    return windowed.unionByName(crowded.join(F.broadcast(totals), list(keys)))

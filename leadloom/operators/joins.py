@@ -37,7 +37,7 @@ def spread_join(
     if is_small(other):
         return rows.join(other, keys, how)
 
-    own_hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
+    own_hot = find_hot_keys(rows if drawn_from is None else drawn_from.select(keys), keys)
     other_hot = find_hot_keys(other, keys) if many else None
     if other_hot is None:
         return _salted_join(rows, other, keys, how, own_hot)

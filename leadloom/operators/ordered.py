@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadloom.operators.hashing import per_key
-from leadloom.operators.skew import find_hot_keys, pin_if_large
+from leadloom.operators.skew import pin_if_large, separate_hot_keys
 from leadloom.scratch import pin
 
 RANGE = "_range"
@@ -67,23 +67,20 @@ def following(value: Column) -> Running:
     )
 
 
-def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Prepare `rows` for `with_running`: if any key is hot, add the column `RANGE`."""
-    rows, is_large = pin_if_large(rows)
-    if not is_large:
-        return rows
+def in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """Prepare `rows` for `with_running`: if `separate_hot_keys` finds any, add the column `RANGE`."""
 
     def cut(sequences: DataFrame) -> DataFrame:
-        # The ranges are pinned too, because Spark picks other boundaries on every evaluation.
+        # The ranges are pinned, because Spark picks other boundaries on every evaluation.
         return pin(sequences.repartitionByRange(*keys, *order).withColumn(RANGE, F.spark_partition_id()))
 
     if not keys:
-        return cut(rows)
-    hot = find_hot_keys(rows, keys)
-    if hot is None:
-        return rows
-    ordinary, crowded = hot.split(rows)
-    return ordinary.withColumn(RANGE, F.lit(UNCUT)).unionByName(cut(crowded))
+        rows, is_large = pin_if_large(rows)
+        return cut(rows) if is_large else rows
+    ordinary, crowded = separate_hot_keys(rows, keys, drawn_from)
+    return ordinary if crowded is None else ordinary.withColumn(RANGE, F.lit(UNCUT)).unionByName(cut(crowded))
 
 
 def with_running(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
@@ -107,8 +104,8 @@ def with_running(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], *
         *keys, RANGE, *(value.carry(F.col(name), ranges).alias(f"_carried_{name}") for name, value in values.items())
     )
     rows = per_key([*keys, RANGE]).orderBy(*order)
-    # The broadcast has at most one row per range plus one per hot key.
-    return ranged.join(F.broadcast(carried), [*keys, RANGE], "left").select(
+    # The join shuffles the rows by key and range, which is what the window needs too.
+    return ranged.join(carried, [*keys, RANGE], "left").select(
         *ranged.columns,
         *(value.finish(F.col(f"_carried_{name}"), rows).alias(name) for name, value in values.items()),
     )

@@ -73,13 +73,14 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1)
     )
     probes = spread_join(open_pairs, tails, ["owner", "role"], "inner", many=True)
     hits = spread_join(probes, placed.select(F.col("owner").alias("partner"), "item"), ["partner", "item"], "left_semi")
-    pairs = (
+    pairs = pin(
         candidates.join(hits.groupBy("small", "large").count(), ["small", "large"], "left")
         .withColumn("shared", shared + F.coalesce("count", F.lit(0)))
         .where(suffices(shared, small_size, large_size))
     )
     jaccard = (shared / (small_size + large_size - shared)).alias("jaccard")
-    return pairs.select("small", "large", small_size, large_size, shared, jaccard, *(["small_side"] if sided else []))
+    named = _with_owner_names(pairs, placed)
+    return named.select("small", "large", small_size, large_size, shared, jaccard, *(["small_side"] if sided else []))
 
 
 def _place_items(members: DataFrame, in_head: dict[str, Column]) -> DataFrame:
@@ -87,13 +88,19 @@ def _place_items(members: DataFrame, in_head: dict[str, Column]) -> DataFrame:
 
     Equally common items share a place. That keeps the window small: n rows allow only about sqrt(2n)
     different frequencies, however large a set is.
+
+    To keep the pairs narrow, each `owner` and `item` becomes the number of its lowest `member` row. The owner's
+    own value stays as `name`.
     """
-    rated = pin(with_group_facts(members, ["item"], frequency=F.count("*")))
+    numbered = pin(members.withColumn("member", F.monotonically_increasing_id()))
+    rated = with_group_facts(numbered, ["item"], drawn_from=numbered, frequency=F.count("*"), item_id=F.min("member"))
+    rated = pin(rated.drop("item"))
 
     owner = Window.partitionBy("owner")
     places = (
         rated.groupBy("owner", "frequency")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("member").alias("owner_id"))
+        .withColumn("owner_id", F.min("owner_id").over(owner))
         .withColumn("size", F.sum("count").over(owner))
         .withColumn("onward", F.sum("count").over(owner.orderBy(F.desc("frequency"))))
     )
@@ -101,4 +108,14 @@ def _place_items(members: DataFrame, in_head: dict[str, Column]) -> DataFrame:
     for role, inside in in_head.items():
         ends[f"{role}_end"] = F.max(F.when(inside, F.col("frequency"))).over(owner)
         ends[f"{role}_tail"] = F.sum(F.when(inside, 0).otherwise(F.col("count"))).over(owner)
-    return pin(spread_join(rated, places.withColumns(ends).drop("count"), ["owner", "frequency"], "inner"))
+    placed = spread_join(rated, places.withColumns(ends).drop("count"), ["owner", "frequency"], "inner")
+    return pin(placed.withColumnRenamed("owner", "name").withColumnsRenamed({"owner_id": "owner", "item_id": "item"}))
+
+
+def _with_owner_names(pairs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Turn the numbers in `small` and `large` back into the owners that they stand for."""
+    names, named = placed.where(F.col("member") == F.col("owner")).select("owner", "name"), pairs
+    for role in ("small", "large"):
+        named = spread_join(named, names.toDF(role, "name"), [role], drawn_from=pairs)
+        named = named.drop(role).withColumnRenamed("name", role)
+    return named

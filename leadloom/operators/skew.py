@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.hashing import KEY_HASH, with_key_hash
 from leadloom.operators.sizing import estimated_bytes
-from leadloom.scratch import pin_and_count
+from leadloom.scratch import pin, pin_and_count
 
 ROWS_PER_SLICE_SETTING = "spark.leadloom.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 125_000
@@ -71,6 +71,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(keys, slices) if found else None
 
 
+def separate_hot_keys(
+    rows: DataFrame, keys: Sequence[str], drawn_from: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys or None if there are none.
+
+    Looking at `rows` would compute them twice, so they are pinned first. To save that where no key is hot,
+    name a table that they were `drawn_from` and that is cheap to scan.
+    """
+    if drawn_from is None:
+        rows, is_large = pin_if_large(rows)
+        hot = find_hot_keys(rows, keys) if is_large else None
+        return hot.split(rows) if hot else (rows, None)
+    hot = find_hot_keys(drawn_from.select(*keys), keys)
+    return hot.split(rows if rows is drawn_from else pin(rows)) if hot else (rows, None)
+
+
 def pin_if_large(rows: DataFrame) -> tuple[DataFrame, bool]:
     """`rows`, and whether they fill more than one slice. If they might, they are pinned to count them."""
     if not may_have_hot_keys(rows):

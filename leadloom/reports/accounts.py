@@ -7,6 +7,7 @@ from leadloom.crm import pages as crm
 from leadloom.enrichment.organizations import known_organizations
 from leadloom.functions.text import email_domain, follower_count, normal_domain, strip
 from leadloom.leads.reactions import TOUCH, having
+from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 
@@ -43,16 +44,7 @@ def account_engagement(pages: DataFrame, reactions: DataFrame, profiles: DataFra
     accounts = contacts.groupBy("domain").agg(F.count("*").alias("contacts"), F.count_if("won").alias("won"))
 
     members = having(contacts, "profile_link").select("domain", "profile_link").distinct()
-    reacted = having(reactions, *TOUCH).select(TOUCH).distinct()
-    activity = (
-        spread_join(reacted, members, ["profile_link"], "inner", many=True, drawn_from=reactions)
-        .groupBy("domain")
-        .agg(
-            F.count("*").alias("reactions"),
-            F.count_distinct("profile_link").alias("reacting_profiles"),
-            F.count_distinct("post_url").alias("posts"),
-        )
-    )
+    activity = _account_activity(members, pin(having(reactions, *TOUCH).select(TOUCH).distinct()))
     organizations = known_organizations(profiles, ["company_name", "total_funding"])
     return accounts.join(activity, "domain", "left").fillna(0).join(organizations, "domain", "left")
 
@@ -78,3 +70,26 @@ def funding_segments(pages: DataFrame, profiles: DataFrame) -> DataFrame:
         )
     )
     return totals.select("grain", *segment, "contacts", "won", "organizations", "total_funding")
+
+
+def _account_activity(members: DataFrame, reacted: DataFrame) -> DataFrame:
+    """The `reactions`, `reacting_profiles` and distinct `posts` of each domain's profile links.
+
+    One very active link may stand on the records of many domains, and its posts must not be copied to each.
+    So the posts of a domain's most active link are only counted. Those of the others are looked up in them.
+    """
+    link = F.col("profile_link")
+    active = spread_join(members, reacted.groupBy(link).count(), ["profile_link"], "inner")
+    active = pin(with_group_facts(active, ["domain"], most_active=F.max_by(link, F.struct("count", link))))
+    is_most_active = link == F.col("most_active")
+
+    by_others = spread_join(reacted, active.where(~is_most_active), ["profile_link"], "inner", many=True)
+    by_others = pin(by_others.select("domain", F.col("most_active").alias("profile_link"), "post_url").distinct())
+    further = spread_join(by_others, reacted, TOUCH, "left_anti").select("domain", F.lit(1).alias("posts"))
+    counted = active.select("domain", "count", F.when(is_most_active, F.col("count")).alias("posts"))
+    return (
+        counted.unionByName(further, allowMissingColumns=True)
+        .groupBy("domain")
+        .agg(F.sum("count"), F.count("count"), F.sum("posts"))
+        .toDF("domain", "reactions", "reacting_profiles", "posts")
+    )

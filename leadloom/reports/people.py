@@ -41,7 +41,8 @@ def occupation_history(reactions: DataFrame) -> DataFrame:
         .where(~occupation.isin(NO_OCCUPATION))
     )
     person, order = ["profile_link"], ["valid_from"]
-    readings = ordered.in_ranges(keep_first(stated, person + order, [F.desc("row_seq")]).drop("row_seq"), person, order)
+    readings = keep_first(stated, person + order, [F.desc("row_seq")]).drop("row_seq")
+    readings = ordered.in_ranges(readings, person, order, drawn_from=person_rows(reactions))
     compared = ordered.with_running(readings, person, order, before=ordered.previous(occupation))
     history = ordered.with_running(
         compared.where(~occupation.eqNullSafe(F.col("before"))),

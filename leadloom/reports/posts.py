@@ -20,6 +20,7 @@ def attribution(reactions: DataFrame, post_links: DataFrame) -> DataFrame:
     journeys = with_group_facts(
         touches(reactions, place=F.min("row_seq")),
         ["profile_link"],
+        drawn_from=person_rows(reactions),
         first=F.min("place"),
         last=F.max("place"),
         touches=F.count("*"),
@@ -83,8 +84,13 @@ def lead_funnel(reactions: DataFrame, contacts: DataFrame, pages: DataFrame) ->
 
 def top_leads(reactions: DataFrame, listed_links: DataFrame, per_post: int = 10) -> DataFrame:
     """Each post's most engaged people who are not among `listed_links`: most posts first, then most recent."""
-    seen = touches(reactions, seen_at=F.max("scraped_at"))
-    people = with_group_facts(seen, ["profile_link"], posts_touched=F.count("*"), last_seen=F.max("seen_at"))
+    people = with_group_facts(
+        touches(reactions, seen_at=F.max("scraped_at")),
+        ["profile_link"],
+        drawn_from=person_rows(reactions),
+        posts_touched=F.count("*"),
+        last_seen=F.max("seen_at"),
+    )
     leads = spread_join(people, pin(listed_links.distinct()), ["profile_link"], "left_anti", drawn_from=reactions)
     order = [F.desc("posts_touched"), F.desc_nulls_last("last_seen"), "profile_link"]
     best = top_per_key(leads, ["post_url"], order, per_post)

@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streaming state never expires here, so it belongs on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative and streaming jobs repeat more different stages than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls each.

@@ -56,12 +56,13 @@ def rolling_reach(reactions: DataFrame) -> DataFrame:
 
 def reaction_delay_quantiles(reactions: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per scraping account, how long after a post's first reaction the others came. Ranks err by 1/`accuracy`."""
-    first = keep_first(having(reactions, *TOUCH, "scraped_at"), TOUCH, ["scraped_at", "row_seq"])
+    timed = having(reactions, *TOUCH, "scraped_at")
+    first = keep_first(timed, TOUCH, ["scraped_at", "row_seq"])
     first = first.select("post_url", "source_user_id", "scraped_at")
     delay = seconds_between(F.col("start"), F.col("scraped_at"))
     percents = [50, 90, 99]
     accounts = (
-        with_group_facts(first, ["post_url"], start=F.min("scraped_at"))
+        with_group_facts(first, ["post_url"], drawn_from=timed, start=F.min("scraped_at"))
         .groupBy("source_user_id")
         .agg(
             F.count("*").alias("reactions"),

@@ -143,6 +143,11 @@ def test_suggestions_run_out_when_few_posts_are_left(spark, large_data_plans):
     assert rows_of(result.rows) == [*(("b", number, f"p{number:02d}") for number in range(1, 6)), ("keen", 1, "q")]
 
 
+def test_without_a_holdout_no_touched_post_is_suggested(spark):
+    export = reactions(spark, [*(touch("a", post) for post in "pqr"), touch("b", "s"), touch("b", "p")])
+    assert rows_of(recommendations.recommend(export, count=1)) == [("a", 1, "s"), ("b", 1, "q")]
+
+
 def test_personas_follow_the_job_and_not_the_employer(spark):
     jobs = {"Data Engineer": 12, "Senior Data Engineer": 8, "Sales Manager": 7, "Sales Manager | travel": 3}
     rows = [
