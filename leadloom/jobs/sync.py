@@ -58,7 +58,9 @@ def sync(
     if not (coverage.complete or options.allow_partial):
         raise IncompleteListingError(f"List {options.list_id} was not fetched completely: {coverage}")
 
-    if not outbox.is_filled():
+    if outbox.is_filled():
+        log.info("Resuming the run in %s; contacts stored since then need a new outbox", outbox.requests.path)
+    else:
         listed = crm.links_of(crm.entries_of(snapshot, [crm.LINK_PROPERTY]))
         leads = new_leads(warehouse.read("contacts"), warehouse.read("posts"), listed)
         outbox.fill(payloads.create_requests(leads, options.properties), delivery_log)

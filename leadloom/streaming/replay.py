@@ -23,8 +23,8 @@ def in_waves(rows: DataFrame, by: str, waves: int = WAVES) -> list[DataFrame]:
     return [*parts, rows]
 
 
-def replay(job: StreamJob, arrivals: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
-    """Land the waves of each inbox in turn and return the job's result.
+def replay(job: StreamJob, arrivals: Mapping[str, Sequence[DataFrame]], files_per: str | None = None) -> DataFrame:
+    """Land the waves of each inbox in turn, each value of `files_per` as its own files; return the job's result.
 
     The waves are written ahead, and each is moved into its inbox whole when its turn comes, so the inboxes
     must be on the file system of the scratch folder. The job stops after each wave and starts again from its
@@ -33,10 +33,18 @@ def replay(job: StreamJob, arrivals: Mapping[str, Sequence[DataFrame]]) -> DataF
     spark = job.spark
     waves = {(turn, inbox): rows for inbox, parts in arrivals.items() for turn, rows in enumerate(parts)}
     folders = {wave: new_folder(spark, "wave") for wave in waves}
-    side_by_side(spark, lambda wave: waves[wave].write.parquet(folders[wave]), waves)
+    side_by_side(spark, lambda wave: _write(waves[wave], folders[wave], files_per), waves)
     for turn in range(max(map(len, arrivals.values()))):
         for inbox in arrivals:
             if (turn, inbox) in folders:
                 files.move_into(spark, folders[turn, inbox], inbox)
         job.catch_up()
     return job.read()
+
+
+def _write(rows: DataFrame, folder: str, files_per: str | None) -> None:
+    if files_per is None:
+        rows.write.parquet(folder)
+    else:
+        # Spark leaves a partition column out of the files, so a copy of it names the folders.
+        rows.withColumn("part", F.col(files_per)).write.partitionBy("part").parquet(folder)

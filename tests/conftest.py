@@ -14,6 +14,7 @@ TEST_SETTINGS = {
     # The tests run thousands of tiny queries, for which the JVM's optimizing compiler costs more than it saves.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
 }
 
 

@@ -1,6 +1,8 @@
-"""Every exact query against its SQL statement, on the sample and on a copy of it that is damaged on purpose."""
+"""Every named query on the sample, on a copy of it that is damaged on purpose, and on empty tables."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ import pytest
 from leadloom.plans.catalog import named_queries
 from leadloom.plans.sql import statement, statement_names
 from leadloom.sources.datasets import TABLES
-from tests.support import assert_same_rows, database, settings
+from tests.support import LARGE_DATA_PLANS, assert_same_rows, database, settings
 
 # Per table: the columns that are never null, whether the first one is unique, and the columns to make hot.
 SHAPES = {
@@ -24,6 +26,13 @@ SHAPES = {
     "delivery_log": (["attempt_id", "sent_at"], False, ["profile_link", "sent_at"]),
 }
 
+# Each data folder, by the name of its fixture, and the session settings under which it is queried.
+CASES = {
+    "small_sample": {},
+    "rough_sample": {**LARGE_DATA_PLANS, "spark.sql.session.timeZone": "America/Los_Angeles"},
+    "empty_tables": {},
+}
+
 
 @pytest.fixture(scope="module")
 def rough_sample(small_sample, tmp_path_factory):
@@ -54,27 +63,40 @@ def empty_tables(small_sample, tmp_path_factory):
     return str(folder)
 
 
-def check(spark, name, data_dir):
-    result, expected = named_queries()[name](spark, data_dir), database(data_dir).execute(statement(name))
-    assert result.columns == [column for column, *_ in expected.description]
-    assert_same_rows(result.collect(), expected.fetchall())
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The outcome of every selected query on every data folder. One tiny query leaves cores idle, so several run."""
+    chosen = [item for item in request.session.items if "results" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in chosen})
 
+    def run(name, data_dir):
+        rows = named_queries()[name](spark, data_dir)
+        return rows.dtypes, rows.collect()
 
-@pytest.mark.parametrize("name", statement_names())
-def test_matches_sql_on_the_sample(spark, small_sample, name):
-    check(spark, name, small_sample)
+    outcomes = {}
+    for case, case_settings in CASES.items():
+        data_dir = request.getfixturevalue(case)
+        with settings(spark, case_settings), ThreadPoolExecutor(5) as pool:
+            outcomes |= {(name, case): pool.submit(run, name, data_dir) for name in names}
+    return lambda name, case: outcomes[name, case].result()
 
 
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", statement_names())
-def test_matches_sql_with_hot_keys_and_nulls_in_another_time_zone(spark, rough_sample, large_data_plans, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        check(spark, name, rough_sample)
+def test_an_exact_query_matches_its_sql(results, request, name, case):
+    columns, rows = results(name, case)
+    expected = database(request.getfixturevalue(case)).execute(statement(name))
+    assert [column for column, _ in columns] == [column for column, *_ in expected.description]
+    assert_same_rows(rows, expected.fetchall())
 
 
 @pytest.mark.parametrize("name", sorted(set(named_queries()) - set(statement_names())))
-def test_other_queries_take_rough_and_empty_tables(spark, rough_sample, empty_tables, name):
-    query = named_queries()[name]
-    rough, empty = query(spark, rough_sample), query(spark, empty_tables)
-    assert rough.count() > 0
-    assert empty.collect() == []
-    assert empty.dtypes == rough.dtypes[: len(empty.dtypes)]
+def test_any_other_query_takes_rough_and_empty_tables(results, name):
+    (_, sample_rows), (rough_columns, rough_rows), (columns, no_rows) = (results(name, case) for case in CASES)
+    assert sample_rows and rough_rows and no_rows == []
+    assert columns == rough_columns[: len(columns)]
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert [name for name, query in named_queries().items() if f"| `{name}` | {query.__doc__} |" not in guide] == []
