@@ -34,6 +34,12 @@ class Coverage:
         """No listing has a gap. Having no pages at all is a gap too."""
         return self.listings > 0 and self.incomplete_listings == 0
 
+    def gaps(self) -> str:
+        """What is missing, in words."""
+        if not self.listings:
+            return "no page has landed"
+        return f"{self.incomplete_listings} of {self.listings} listings are incomplete, by {self.missing_pages} pages"
+
 
 def check_listings(parsed: DataFrame) -> DataFrame:
     """One row per listing of parsed pages, with the number of expected pages that were never read.
@@ -66,12 +72,7 @@ def report_coverage(parsed: DataFrame) -> Coverage:
     coverage = Coverage(*(total or 0 for total in totals.first()))
     log.info("Read %d CRM entries in %d listings", coverage.entries, coverage.listings)
     if not coverage.complete:
-        log.warning(
-            "%d of %d CRM listings are incomplete (%d pages missing); check_crm_listings names them",
-            coverage.incomplete_listings,
-            coverage.listings,
-            coverage.missing_pages,
-        )
+        log.warning("The CRM snapshot has gaps: %s; crm_pages_to_refetch lists them", coverage.gaps())
     return coverage
 
 

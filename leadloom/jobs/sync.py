@@ -56,7 +56,7 @@ def sync(
     snapshot = pin(crm.decode_pages(crm.latest_snapshot(pages, options.list_id), [crm.LINK_PROPERTY]))
     coverage = report_coverage(snapshot)
     if not (coverage.complete or options.allow_partial):
-        raise IncompleteListingError(f"List {options.list_id} was not fetched completely: {coverage}")
+        raise IncompleteListingError(f"List {options.list_id} was not fetched completely: {coverage.gaps()}")
 
     if outbox.is_filled():
         log.info("Resuming the run in %s; contacts stored since then need a new outbox", outbox.requests.path)

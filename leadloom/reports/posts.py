@@ -1,7 +1,5 @@
 """Which posts bring in people, and what becomes of them."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +41,18 @@ def reaction_mix(reactions: DataFrame) -> DataFrame:
     dimensions = ["source_user_id", "reaction_type", "degree"]
     first = keep_first(having(reactions, *TOUCH), TOUCH, ["row_seq"])
     first = first.withColumn("reaction_type", F.upper("reaction_type"))
-    # A cube with two distinct counts would copy each reaction 24 times. Profiles and posts are tallied first.
+    # `cube` with two distinct counts would shuffle each reaction 24 times. Instead the tallies of a profile or a
+    # post, at most one per row of the report, are brought together and then copied to their subtotals in place.
     tallies = first.unpivot(dimensions, TOUCH, "kind", "value").groupBy("kind", "value", *dimensions).count()
-    subtotals = [["kind", "value", *kept] for size in range(4) for kept in combinations(dimensions, size)]
-    members = tallies.groupingSets(subtotals, "kind", "value", *dimensions).agg(
-        F.grouping_id().cast("int").alias("summed_over"), F.sum("count").alias("count")
+    kept = {
+        name: F.when(F.col("summed_over").bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(dimensions, [4, 2, 1])
+    }
+    members = (
+        tallies.repartition("kind", "value")
+        .withColumn("summed_over", F.explode(F.lit(list(range(8)))))
+        .withColumns(kept)
+        .groupBy("kind", "value", "summed_over", *dimensions)
+        .agg(F.sum("count").alias("count"))
     )
     is_profile = F.col("kind") == "profile_link"
     return members.groupBy("summed_over", *dimensions).agg(

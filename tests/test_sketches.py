@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from leadloom.plans import sketches
 from leadloom.sketches.heavy_hitters import heavy_posts
 from leadloom.sketches.membership import KeyFilter
-from leadloom.sketches.reach import post_reach
-from tests.support import database, rows_of
+from leadloom.sketches.reach import post_reach, reaction_delay_quantiles, rolling_reach
+from tests.support import database, hour, reactions, rows_of, touch
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,22 @@ def test_reaction_delay_quantiles(spark, medium_sample, exact):
             assert min(abs(place - share * count) for place in places) <= 0.005 * count + 1
 
 
+def test_small_audiences_are_exact_despite_odd_rows(spark):
+    seen = [("a", "p", 0), ("a", "p", 1), ("", "p", 24 * 6), ("A", None, 24 * 7), ("c", "q", 24 * 30), (None, "p", -5)]
+    rows = [touch(person, post, scraped_at=hour(at)) for person, post, at in seen]
+    export = reactions(spark, [*rows, touch("untimed", "p", source_user_id="007")])
+    assert rows_of(post_reach(export)) == [("p", 4, 3), ("q", 1, 1), (None, 5, 4)]
+    assert [row[2:] for row in rows_of(rolling_reach(export))] == [
+        (2, 1, 1, 1),
+        (1, 1, 2, 2),
+        (1, 1, 2, 3),
+        (1, 1, 1, 4),
+    ]
+    six_days = 6 * 24 * 3600
+    assert rows_of(reaction_delay_quantiles(export)) == [(None, 3, 0, six_days, six_days)]
+    assert rows_of(heavy_posts(export)) == [("p", 5, 6), ("q", 1, 6)]
+
+
 def test_heavy_posts_among_far_more_posts_than_the_sketch_tracks(spark):
     total, row = 400_000, F.col("id")
     post = (
