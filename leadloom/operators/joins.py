@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.hashing import join_on
-from leadloom.operators.sizing import is_small
+from leadloom.operators.sizing import is_small, relevant_keys
 from leadloom.operators.skew import SLICES, HotKeys, find_hot_keys
 
 
@@ -52,7 +52,7 @@ def spread_join(
 
 def only_new(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The `rows`, unique by `key`, whose key `stored` lacks. A null key equals nothing, so it is always new."""
-    return rows.join(stored.select(key).distinct(), key, "left_anti").select(rows.columns)
+    return rows.join(relevant_keys(stored, [key], rows).distinct(), key, "left_anti").select(rows.columns)
 
 
 def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str, hot: HotKeys | None) -> DataFrame:

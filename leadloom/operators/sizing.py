@@ -1,5 +1,7 @@
 """Size checks that choose between a plain plan and one built for large data. They run no job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # Spark does not split a scan into pieces smaller than the first size, however costly its rows are.
@@ -19,6 +21,18 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def relevant_keys(stored: DataFrame, keys: Sequence[str], batch: DataFrame) -> DataFrame:
+    """The key columns of `stored`, for at least all keys that `batch` has too.
+
+    If the batch's keys are small enough to broadcast, they filter the scan. A routine increment then reads
+    the keys of a huge table without shuffling them.
+    """
+    held, wanted = stored.select(*keys), batch.select(*keys)
+    if is_small(held) or not is_small(wanted):
+        return held
+    return held.join(wanted, list(keys), "left_semi")
+
+
 def use_all_cores(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
     """Spread a scan that would leave half the cores idle, ahead of costly parsing. Large ones are untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

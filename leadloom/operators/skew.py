@@ -77,7 +77,7 @@ def separate_hot_keys(
     """The rows of ordinary keys, and those of hot keys or None if there are none.
 
     Looking at `rows` would compute them twice, so they are pinned first. To save that where no key is hot,
-    name a table that they were `drawn_from` and that is cheap to scan.
+    name a table that they were `drawn_from` and that is cheap to scan. That may be `rows` themselves.
     """
     if drawn_from is None:
         rows, is_large = pin_if_large(rows)

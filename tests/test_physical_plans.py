@@ -7,9 +7,12 @@ import pytest
 from leadloom.jobs.ingest import IngestOptions, new_rows
 from leadloom.leads.entities import contact_rows
 from leadloom.network.graph import touch_graph
+from leadloom.operators.dedupe import keep_first
+from leadloom.operators.joins import only_new
 from leadloom.plans.catalog import named_queries
 from leadloom.plans.rehearsal import copy_of_warehouse
 from leadloom.sources.datasets import load, load_all
+from tests.support import values_of
 
 
 @pytest.fixture
@@ -66,6 +69,15 @@ def test_leaving_out_known_keys_does_not_shuffle_the_export_again(spark, small_s
     assert "SortMergeJoin" in plan and plan.count("ENSURE_REQUIREMENTS") == 2
 
 
+def test_a_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark, explain):
+    stored = spark.range(5_000_000).selectExpr("string(id) AS key")
+    batch = spark.range(-2, 3).selectExpr("string(nullif(id, 0)) AS key")
+    for fresh in (only_new(batch, stored, "key"), keep_first(batch, ["key"], ["key"], unless_in=stored)):
+        plan = explain(fresh)
+        assert plan.index("HashAggregate") < plan.index("BroadcastHashJoin LeftSemi")
+        assert values_of(fresh, "key") == ["-1", "-2", None]
+
+
 def test_sending_along_edges_does_not_shuffle_them_again(spark, small_sample, large_data_plans, explain):
     with touch_graph(load(spark, small_sample, "engagements")) as graph:
         before = explain(graph.routes.select("to")).count("ENSURE_REQUIREMENTS")
