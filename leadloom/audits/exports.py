@@ -14,9 +14,9 @@ from leadloom.sources import exports
 
 
 def validate_export_files(export_files: DataFrame) -> DataFrame:
-    """Judge each `content` of a table of exports as the ingest would, and spot files that landed twice."""
+    """Check each `content` of a table of exports as the ingest would, and spot files that landed twice."""
     contents = use_all_cores(export_files.select(F.col("file_id").alias("file"), "content"), "file")
-    verdicts = exports.judge(exports.split_contents(contents)).withColumnRenamed("file", "file_id")
+    verdicts = exports.file_verdicts(exports.split_contents(contents)).withColumnRenamed("file", "file_id")
 
     digests = export_files.select("file_id", F.sha2("content", 256).alias("digest"))
     copies = with_group_facts(digests, ["digest"], original=F.min("file_id")).select(

@@ -14,8 +14,8 @@ _END_MARKER = "end-of-document"
 
 # Two noncharacters. The first stands for a value whose spelling a variant does not keep: 12.50 becomes 12.5,
 # and the members of an object are sorted. The second marks a number that travels as a string for that reason.
-RESPELLED = "﷐"
-_NUMBER_TAG = "﷑"
+RESPELLED = "\ufdd0"
+_NUMBER_TAG = "\ufdd1"
 
 _EXACT_SCALARS = ["STRING", "BIGINT", "BOOLEAN", "VOID"]
 _UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'

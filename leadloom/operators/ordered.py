@@ -86,11 +86,13 @@ def in_ranges(
 def with_running(ranged: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Running) -> DataFrame:
     """Add the named running values to rows whose `RANGE`, if they have one, grows along `order`.
 
-    `keys` must not be null, and `order` must be unique within a key. No keys means one sequence of all rows.
+    `keys` must not be null, and `order` must be unique within a key. No keys means one sequence of all rows,
+    which `in_ranges` leaves uncut only if it fits one slice.
     """
     if RANGE not in ranged.columns:
         # Partitioned by the bare key, the rows need no second shuffle for later steps on that key.
-        grouped, rows = ranged.repartition(*keys) if keys else ranged, per_key(keys).orderBy(*order)
+        grouped = ranged.repartition(*keys) if keys else ranged
+        rows = per_key(keys).orderBy(*order)
         return grouped.withColumns({name: value.finish(F.lit(None), rows) for name, value in values.items()})
 
     position = F.struct(*order)

@@ -5,6 +5,7 @@ least n - 1 more in both. So only each set's rare *head* is joined. Its common *
 or the hyperactive person sits, never makes a pair and is only looked up for pairs that can still qualify.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,27 @@ from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
 
 
+@dataclass(frozen=True)
+class _Threshold:
+    """How much two sets must share. Whole numbers are compared, so a pair exactly at the limit qualifies."""
+
+    jaccard: Fraction
+    shared: int
+
+    def is_met(self, shared: Column, size: Column, other_size: Column) -> Column:
+        top, bottom = self.jaccard.numerator, self.jaccard.denominator
+        return (shared >= self.shared) & (shared * (top + bottom) >= (size + other_size) * top)
+
+    def is_met_by_pair(self, shared: Column) -> Column:
+        return self.is_met(shared, F.col("small_size"), F.col("large_size"))
+
+    def in_head(self) -> dict[str, Column]:
+        """Whether a placed item is in its set's head, for the set's role as the 'small' or 'large' of a pair."""
+        size, onward = F.col("size"), F.col("onward")
+        # The best partner of the smaller set has its size; that of the larger set holds the shared items only.
+        return {"small": self.is_met(onward, size, size), "large": self.is_met(onward, size, onward)}
+
+
 def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1) -> DataFrame:
     """Every pair of sets that shares at least `min_shared` items and `min_jaccard` of its union.
 
@@ -22,31 +44,40 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1)
     opposite sides are paired. Each pair appears once, as `small` and `large`, with `small_size`,
     `large_size`, `shared` and `jaccard`, and with `small_side` if there are sides.
     """
-    top, bottom = min_jaccard.numerator, min_jaccard.denominator
+    threshold, sided = _Threshold(min_jaccard, min_shared), "side" in members.columns
+    placed = _place_items(members if sided else members.withColumn("side", F.lit(True)), threshold)
+    candidates = pin(_candidates(placed, threshold, sided))
+
+    small_size, large_size, shared = F.col("small_size"), F.col("large_size"), F.col("shared")
+    pairs = pin(
+        candidates.join(_shared_in_tails(candidates, placed, threshold), ["small", "large"], "left")
+        .withColumn("shared", shared + F.coalesce("count", F.lit(0)))
+        .where(threshold.is_met_by_pair(shared))
+    )
+    jaccard = (shared / (small_size + large_size - shared)).alias("jaccard")
+    named = _with_owner_names(pairs, placed)
+    return named.select("small", "large", small_size, large_size, shared, jaccard, *(["small_side"] if sided else []))
+
 
-    def suffices(shared: Column, size: Column, other_size: Column) -> Column:
-        return (shared >= min_shared) & (shared * (top + bottom) >= (size + other_size) * top)
+def _candidates(placed: DataFrame, threshold: _Threshold, sided: bool) -> DataFrame:
+    """The pairs whose heads meet and that can still qualify, with the items `shared` by their heads.
 
-    sided = "side" in members.columns
-    size, onward = F.col("size"), F.col("onward")
-    # The best partner of the smaller set has its size; that of the larger set holds the shared items only.
-    in_head = {"small": suffices(onward, size, size), "large": suffices(onward, size, onward)}
-    placed = _place_items(members if sided else members.withColumn("side", F.lit(True)), in_head)
+    `role` names the set whose head ends first. Any further shared items lie in that set's tail.
+    """
 
     def head(role: str, side: Column) -> DataFrame:
         facts = [F.col(name).alias(f"{role}_{name}") for name in ("size", "onward")]
-        return placed.where(in_head[role]).select(
+        return placed.where(threshold.in_head()[role]).select(
             "item", side.alias("side"), F.col("owner").alias(role), *facts, f"{role}_end", f"{role}_tail"
         )
 
-    small_size, large_size, shared = F.col("small_size"), F.col("large_size"), F.col("shared")
+    side, small_size, large_size = F.col("side"), F.col("small_size"), F.col("large_size")
     small_ends_first = F.col("small_end") <= F.col("large_end")
-    side = F.col("side")
     heads = head("small", side), head("large", ~side if sided else side)
-    met = spread_join(*heads, ["item", "side"], "inner", many=True)
-    candidates = pin(
-        met.where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
-        .where(suffices(small_size, small_size, large_size))
+    return (
+        spread_join(*heads, ["item", "side"], "inner", many=True)
+        .where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
+        .where(threshold.is_met_by_pair(small_size))
         .groupBy(
             "small",
             "large",
@@ -57,11 +88,13 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1)
             F.when(small_ends_first, F.col("small_tail")).otherwise(F.col("large_tail")).alias("tail"),
         )
         .agg(F.count("*").alias("shared"), F.max(F.least("small_onward", "large_onward")).alias("room"))
-        .where(suffices(F.least(shared + F.col("tail"), "room"), small_size, large_size))
+        .where(threshold.is_met_by_pair(F.least(F.col("shared") + F.col("tail"), "room")))
     )
 
-    # The shared items not counted yet all lie in the tail of the set whose head ends first.
-    roles = F.array_compact(F.array(*(F.when(~inside, role) for role, inside in in_head.items())))
+
+def _shared_in_tails(candidates: DataFrame, placed: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Per candidate pair, the `count` of items in one set's tail that the other set has too."""
+    roles = F.array_compact(F.array(*(F.when(~inside, role) for role, inside in threshold.in_head().items())))
     tails = placed.select("owner", "item", F.explode(roles).alias("role"))
     is_small = F.col("role") == "small"
     open_pairs = candidates.select(
@@ -73,17 +106,10 @@ def similar_sets(members: DataFrame, min_jaccard: Fraction, min_shared: int = 1)
     )
     probes = spread_join(open_pairs, tails, ["owner", "role"], "inner", many=True)
     hits = spread_join(probes, placed.select(F.col("owner").alias("partner"), "item"), ["partner", "item"], "left_semi")
-    pairs = pin(
-        candidates.join(hits.groupBy("small", "large").count(), ["small", "large"], "left")
-        .withColumn("shared", shared + F.coalesce("count", F.lit(0)))
-        .where(suffices(shared, small_size, large_size))
-    )
-    jaccard = (shared / (small_size + large_size - shared)).alias("jaccard")
-    named = _with_owner_names(pairs, placed)
-    return named.select("small", "large", small_size, large_size, shared, jaccard, *(["small_side"] if sided else []))
+    return hits.groupBy("small", "large").count()
 
 
-def _place_items(members: DataFrame, in_head: dict[str, Column]) -> DataFrame:
+def _place_items(members: DataFrame, threshold: _Threshold) -> DataFrame:
     """Add the set's `size`, the count `onward` of its items at least as common, and where its heads end.
 
     Equally common items share a place. That keeps the window small: n rows allow only about sqrt(2n)
@@ -105,7 +131,7 @@ def _place_items(members: DataFrame, in_head: dict[str, Column]) -> DataFrame:
         .withColumn("onward", F.sum("count").over(owner.orderBy(F.desc("frequency"))))
     )
     ends = {}
-    for role, inside in in_head.items():
+    for role, inside in threshold.in_head().items():
         ends[f"{role}_end"] = F.max(F.when(inside, F.col("frequency"))).over(owner)
         ends[f"{role}_tail"] = F.sum(F.when(inside, 0).otherwise(F.col("count"))).over(owner)
     placed = spread_join(rated, places.withColumns(ends).drop("count"), ["owner", "frequency"], "inner")

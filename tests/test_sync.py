@@ -107,7 +107,7 @@ def test_refusals_and_failures_become_receipts(spark, outbox):
 
 
 def test_a_stop_a_restart_and_reading_send_each_lead_once(spark, warehouse, outbox, crm):
-    listing = pages(spark, [page(entry(1, hs_linkedin_url=" in/00 "), entry(2, hs_linkedin_url="IN/01"))])
+    listing = pages(spark, [page(entry(1, hs_linkedin_url="\u00a0in/00 "), entry(2, hs_linkedin_url="IN/01"))])
     run = (warehouse, listing, outbox, crm.sender(), SyncOptions(waves=3))
     with pytest.raises(PlannedStop):
         sync(*run, on_wave=stop_here)
