@@ -59,16 +59,22 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     # Receipts from the stand-in must never make a real run believe that its leads have been sent.
     outbox = Outbox(spark, f"{options.outbox}/dry-run" if options.dry_run else options.outbox)
-    sync(
+
+    def record(_sent: int) -> None:
+        if not options.dry_run:
+            outbox.record_in(warehouse.delivery_log())
+
+    report = sync(
         warehouse,
         read_crm_pages(spark, options.pages, options.answers_format),
         outbox,
         _sender(options),
         SyncOptions(options.list_id, options.allow_partial, connections=options.connections),
         delivery_log=warehouse.delivery_log().read(),
+        on_wave=record,
     )
-    if not options.dry_run:
-        outbox.record_in(warehouse.delivery_log())
+    # An earlier start may have stopped between its last wave and the record of it.
+    record(report.leads_sent)
 
 
 def _sender(options: argparse.Namespace) -> Sender:

@@ -7,8 +7,8 @@ the receiving side drop the repeats.
 """
 
 import datetime
-import hashlib
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -114,7 +114,8 @@ class Outbox:
         connections = connections or pending.sparkSession.sparkContext.defaultParallelism
         for wave in range(waves):
             share = pending.where(F.pmod(F.xxhash64("request_key"), waves) == wave)
-            written = self.receipts.append(send_requests(share.repartition(connections, "request_key"), sender))
+            receipts = send_requests(share.repartition(connections, "request_key"), sender)
+            written = self.receipts.append(receipts, f"wave-{uuid.uuid4().hex}")
             if on_wave:
                 on_wave(written)
         return waiting
@@ -124,9 +125,15 @@ class Outbox:
         return self.requests.read().join(self.receipts.read().drop("profile_link"), "request_key")
 
     def record_in(self, delivery_log: Table) -> None:
-        """Add the receipts of a finished run, once, to the log of all attempts that later syncs consult."""
-        attempts = self.receipts.read().withColumn("attempt_id", F.xxhash64("request_key", "sent_at"))
-        delivery_log.append_once(attempts, hashlib.sha256(self.receipts.path.encode()).hexdigest()[:16])
+        """Add each committed wave's receipts, once, to the log of all attempts that later syncs consult.
+
+        Called after every wave, this protects even the leads of a run that is never resumed.
+        """
+        recorded = set(delivery_log.labels())
+        for wave in self.receipts.labels():
+            if wave not in recorded:
+                attempts = self.receipts.read_label(wave).withColumn("attempt_id", F.xxhash64("request_key", "sent_at"))
+                delivery_log.append(attempts, wave)
 
 
 def _with_action(requests: DataFrame, delivery_log: DataFrame | None) -> DataFrame:

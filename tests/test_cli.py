@@ -6,6 +6,7 @@ import pytest
 
 from leadloom import schemas
 from leadloom.cli import main
+from leadloom.leads import senders
 from leadloom.leads.delivery import Outbox
 from leadloom.plans.catalog import named_queries
 from leadloom.sources.warehouse import Warehouse
@@ -35,6 +36,17 @@ def test_a_dry_run_from_csv_to_receipts(spark, run, tmp_path, capsys):
     assert "Launch|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_real_sync_is_logged_and_the_next_one_heeds_the_log(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(senders, "http_sender", lambda url, headers: senders.accepting_crm())
+    warehouse = Warehouse(spark, str(tmp_path / "stored"))
+    warehouse.table("contacts").append(frame(spark, schemas.CONTACTS, [{"profile_link": "in/ada"}]))
+    pages(spark, [page()]).write.json(str(tmp_path / "pages"))
+    for day in ("monday", "tuesday"):
+        run(f"sync --warehouse @stored --pages @pages --outbox @{day} --crm-url https://crm.example")
+    assert rows_of(warehouse.delivery_log().read(), "profile_link", "status") == [("in/ada", 201)]
+    assert rows_of(Outbox(spark, str(tmp_path / "tuesday")).requests.read(), "action") == [("skip",)]
+
+
 def test_a_gap_in_the_listing_ends_with_advice(spark, run, tmp_path):
     pages(spark, [page(promises=1)]).write.json(str(tmp_path / "pages"))
     with pytest.raises(SystemExit, match="--allow-partial"):

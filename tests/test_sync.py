@@ -131,6 +131,20 @@ def test_the_next_run_skips_leads_that_are_created_but_not_listed_yet(spark, war
     assert crm.received() == ["in/07"]
 
 
+def test_an_abandoned_run_is_not_repeated_by_the_next_one(spark, warehouse, outbox, crm, tmp_path):
+    listing, log = pages(spark, [page()]), warehouse.delivery_log()
+
+    def record_and_stop(sent):
+        outbox.record_in(log)
+        stop_here(sent)
+
+    with pytest.raises(PlannedStop):
+        sync(warehouse, listing, outbox, crm.sender(), SyncOptions(waves=2), on_wave=record_and_stop)
+    assert 0 < log.read().count() < 20
+    sync(warehouse, listing, Outbox(spark, str(tmp_path / "next")), crm.sender(), delivery_log=log.read())
+    assert crm.received() == [f"in/{number:02d}" for number in range(20)]
+
+
 @pytest.mark.parametrize(
     "landed",
     [[], [page(promises=5)], [page(promises=5), page(request_offset=5, status=502)], [{"body": '{"contacts":['}]],
