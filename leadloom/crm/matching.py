@@ -57,8 +57,10 @@ def match_people_without_links(pages: DataFrame, reactions: DataFrame) -> DataFr
 def match_people(contacts: DataFrame, reactions: DataFrame) -> DataFrame:
     """One row per contact (`vid`, `contact_name`, `jobtitle`, `company`) with its `outcome`.
 
-    A 'matched' contact has the `profile_link` and `person_name`. If several people fit equally well it is
-    'ambiguous', and without any it is 'unmatched'. `matched_on` and `score` tell the evidence.
+    A 'matched' contact has the `profile_link` and `person_name`. One whose job title is known but who agrees
+    in the name alone is 'doubtful': that is often a namesake, so the link is only offered as `candidate_link`.
+    If several people fit equally well it is 'ambiguous', and without any it is 'unmatched'. `matched_on` and
+    `score` tell the evidence.
     """
     contacts = pin(contacts)
     sightings = having(person_rows(reactions), "name").groupBy("profile_link", "name", "occupation").count()
@@ -75,21 +77,33 @@ def match_people(contacts: DataFrame, reactions: DataFrame) -> DataFrame:
     described = contacts.withColumn("workplace", workplaces).select(
         "vid", *_facts(F.col("contact_name"), F.col("jobtitle"), F.col("workplace"))
     )
-    sought = _keyed(_with_misspellings(pin(described), people))
+    described = pin(described).withColumn("has_title", F.col("title").isNotNull())
+    sought = _keyed(_with_misspellings(described, people))
     sought = sought.withColumn("score", F.col("score") - TYPO_PENALTY * F.col("distance"))
     found = (
         spread_join(sought.where(F.col("score") >= LEAST_SCORE), held, ["matched_on", "key"], "inner")
-        .groupBy("vid", "matched_on", "score")
+        .groupBy("vid", "has_title", "matched_on", "score")
         .agg(*_holders("lowest", "highest"))
     )
-    best = keep_first(found, ["vid"], [F.desc("score"), "matched_on"])
+    return _outcomes(contacts.join(keep_first(found, ["vid"], [F.desc("score"), "matched_on"]), "vid", "left"))
 
-    unique = F.col("lowest") == F.col("highest")
-    return contacts.join(best, "vid", "left").select(
+
+def _outcomes(best: DataFrame) -> DataFrame:
+    """The result's columns, from each contact's strongest match key."""
+    is_unique, person = F.col("lowest") == F.col("highest"), F.col("shown")
+    outcome = (
+        F.when(is_unique.isNull(), "unmatched")
+        .when(~is_unique, "ambiguous")
+        .when(F.col("has_title") & (F.col("matched_on") == "name"), "doubtful")
+        .otherwise("matched")
+    )
+    return best.select(
         "vid",
         "contact_name",
-        F.when(unique, "matched").when(~unique, "ambiguous").otherwise("unmatched").alias("outcome"),
-        *(F.when(unique, F.col("shown")[name]).alias(name) for name in ("profile_link", "person_name")),
+        outcome.alias("outcome"),
+        F.when(outcome == "matched", person["profile_link"]).alias("profile_link"),
+        F.when(outcome == "doubtful", person["profile_link"]).alias("candidate_link"),
+        F.when(is_unique, person["person_name"]).alias("person_name"),
         "matched_on",
         "score",
     )

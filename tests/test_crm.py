@@ -175,6 +175,8 @@ def test_contacts_without_a_link_are_matched_only_on_unique_evidence(spark, larg
         entry(5, firstname="Kim", lastname="Lee", jobtitle="Analyst"),
         entry(6, firstname="Ada", lastname="Stone", hs_linkedin_url="in/ada"),
         {"vid": 7},
+        entry(8, firstname="Carla", lastname="Whitfield"),
+        entry(9, firstname="Carla", lastname="Whitfield", jobtitle="Pilot"),
     ]
     export = reactions(spark, [touch(link, "p", name=name, occupation=job) for link, name, job in people + people[:1]])
     matches = matching.match_people_without_links(pages(spark, [page(*contacts)]), export)
@@ -185,7 +187,10 @@ def test_contacts_without_a_link_are_matched_only_on_unique_evidence(spark, larg
         (4, "unmatched", None),
         (5, "ambiguous", None),
         (7, "unmatched", None),
+        (8, "matched", "in/carla"),
+        (9, "doubtful", None),
     ]
+    assert rows_of(matches.select("vid", "candidate_link").dropna()) == [(9, "in/carla")]
 
 
 def test_matching_recovers_links_that_are_held_out(spark, medium_sample):
