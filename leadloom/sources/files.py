@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can read. PySpark has no API for this, so these call Hadoop's."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -19,6 +20,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file or folder into another folder of the same file system."""
     make_folder(spark, folder)
