@@ -1,0 +1,30 @@
+"""Making this library importable in the Python workers of a cluster on which it is not installed."""
+
+import io
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import leadloom
+from leadloom.scratch import new_folder
+from leadloom.sources.files import write_bytes
+
+ARCHIVE = "leadloom-code.zip"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's modules to the executors by way of the shared folder, once per application."""
+    context = spark.sparkContext
+    if any(path.endswith(ARCHIVE) for path in context.listFiles):
+        return
+    package, content = Path(leadloom.__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        # It was imported from an archive, as with --py-files, which Spark ships itself.
+        return
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    path = f"{new_folder(spark, 'code')}/{ARCHIVE}"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
