@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin_and_count
+from leadloom.scratch import pin_and_count, temporary_pins
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,14 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     directed = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges, moved = pin_and_count(directed.where(high != low).distinct())
+    stored = edges
     while moved:
-        # Every node hands its higher neighbours to its lowest neighbour.
-        onward = edges.groupBy(high).agg(F.min(low)).toDF("low", "lowest")
-        edges, handed_on = pin_and_count(spread_join(edges, onward, ["low"]), lowest.isNotNull())
-        edges = edges.select(high, F.coalesce(lowest, low).alias("low")).distinct()
+        with temporary_pins() as pins:
+            pins.append(stored)
+            # Every node hands its higher neighbours to its lowest neighbour.
+            onward = edges.groupBy(high).agg(F.min(low)).toDF("low", "lowest")
+            edges, handed_on = pin_and_count(spread_join(edges, onward, ["low"]), lowest.isNotNull())
+            edges = edges.select(high, F.coalesce(lowest, low).alias("low")).distinct()
 
-        # Every node hands its lower neighbours to the lowest of them.
-        edges, gathered = pin_and_count(with_group_facts(edges, ["high"], lowest=F.min(low)), low != lowest)
-        edges = edges.select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
+            # Every node hands its lower neighbours to the lowest of them.
+            stored, gathered = pin_and_count(with_group_facts(edges, ["high"], lowest=F.min(low)), low != lowest)
+            pins.remove(stored)
+        edges = stored.select(F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low"))
         moved = handed_on + gathered
     return edges.toDF("node", "component")

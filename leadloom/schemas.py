@@ -1,6 +1,7 @@
 """Declared schemas of everything that is read from storage. Nothing is inferred."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -24,13 +25,27 @@ def subset(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of a schema, in its order and types."""
+    return rows.selectExpr([f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema])
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
 
 def require_columns(rows: DataFrame, names: list[str], what: str) -> None:
     """Fail, without running anything, unless `rows` has all the named columns."""
-    present = set(rows.columns)
+    require_names(rows.columns, names, what)
+
+
+def require_names(present: list[str], names: list[str], what: str) -> None:
+    """Fail unless all the named columns are `present`."""
     missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumnsError(f"{what} lacks the columns {', '.join(missing)}")
@@ -56,6 +71,7 @@ ENGAGEMENTS = record(
 )
 EXPORT_FILES = record(("file_id", LongType()), "file_name", ("landed_at", TimestampNTZType()), "content")
 POST_LINKS = record(("link_seq", LongType()), "link", "post", "id")
+POST_SHEET_VERSIONS = record(("link_seq", LongType()), ("saved_on", DateType()), "link", "post", "id")
 
 CONTACTS = record(
     "source_user_id",
@@ -83,6 +99,7 @@ CRM_PAGES = record(
     "body",
 )
 ORG_PROFILES = record("domain", ("fetched_at", TimestampNTZType()), "body")
+DIRECTORY_REPLIES = record(("reply_id", LongType()), "domain", "body")
 DELIVERY_LOG = record(
     ("attempt_id", LongType()),
     ("sent_at", TimestampNTZType()),

@@ -2,13 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Only a folder that `pin` has made and noted here is ever released.
+_PINNED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY_PINS: ContextVar[list[DataFrame]] = ContextVar("temporary_pins")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -37,7 +47,29 @@ def pin(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "pinned")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    pinned = spark.read.schema(rows.schema).parquet(folder)
+    _PINNED_FOLDERS[pinned] = folder
+    _TEMPORARY_PINS.get([]).append(pinned)
+    return pinned
+
+
+def release(*pinned: DataFrame) -> None:
+    """Free the disk behind results of `pin`, which must not be read again. Any other frame is left alone."""
+    for rows in pinned:
+        if folder := _PINNED_FOLDERS.pop(rows, None):
+            files.remove_own(rows.sparkSession, folder)
+
+
+@contextmanager
+def temporary_pins() -> Iterator[list[DataFrame]]:
+    """Release, at its end, everything that a block pins and does not remove from the list that it is given."""
+    made: list[DataFrame] = []
+    outer = _TEMPORARY_PINS.set(made)
+    try:
+        yield made
+    finally:
+        _TEMPORARY_PINS.reset(outer)
+        release(*made)
 
 
 def pin_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:

@@ -15,6 +15,8 @@ TABLES = {
     "crm_pages": schemas.CRM_PAGES,
     "org_profiles": schemas.ORG_PROFILES,
     "delivery_log": schemas.DELIVERY_LOG,
+    "directory_replies": schemas.DIRECTORY_REPLIES,
+    "post_sheet_versions": schemas.POST_SHEET_VERSIONS,
 }
 
 

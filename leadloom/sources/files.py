@@ -4,8 +4,8 @@ import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -35,16 +35,41 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
         raise OSError(f"Could not move {path} into {folder}")
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted paths in a folder, without hidden ones. A missing folder has none; other errors are raised."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder. Any error but its absence is raised."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether `folder` is missing, or is a folder in which every name matches a glob pattern."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.isDirectory(location):
+        return not file_system.exists(location)
+    _, matching = _locate(spark, f"{without_patterns(folder)}/{pattern}")
+    return len(file_system.globStatus(matching) or ()) == len(file_system.listStatus(location))
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a working folder that the calling code has itself written in this run."""
     file_system, location = _locate(spark, folder)
-    try:
-        statuses = file_system.listStatus(location)
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
-            return []
-        raise
-    return sorted(path for path in _paths(spark, statuses) if not base_name(path).startswith(("_", ".")))
+    file_system.delete(location, True)
+
+
+def partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """The columns that a table's subfolders, such as `platform=web`, are named after, outermost first."""
+    file_system, pattern = _locate(spark, f"{without_patterns(folder)}/*=*")
+    parts = file_system.globStatus(pattern)
+    if not parts or not parts[0].isDirectory():
+        return []
+    first = parts[0].getPath().toString()
+    return [base_name(first).partition("=")[0], *partition_columns(spark, first)]
 
 
 def folders_with(spark: SparkSession, folder: str, file_name: str) -> set[str]:
@@ -53,9 +78,16 @@ def folders_with(spark: SparkSession, folder: str, file_name: str) -> set[str]:
     return {path.split("/")[-2] for path in _paths(spark, file_system.globStatus(pattern))}
 
 
-def scanned_by(scan: DataFrame) -> list[str]:
-    """The files behind a scan, empty ones too, spelled as its column `_metadata.file_path` spells them."""
-    return [uri.replace(":///", ":/", 1) for uri in _texts(scan.sparkSession, scan._jdf.inputFiles())]
+def scanned_by(scan: DataFrame) -> tuple[DataFrame, int]:
+    """Each `file` behind a scan, empty ones too, spelled as `_metadata.file_path` spells it; and their number.
+
+    They are taken from the listing that Spark has made for the scan, and never leave the JVM.
+    """
+    spark, listing = scan.sparkSession, scan._jdf.inputFiles()
+    names = _java_class(spark, "scala.Predef").genericWrapArray(listing).toSeq()
+    table = spark._jsparkSession.createDataset(names, _java_class(spark, "org.apache.spark.sql.Encoders").STRING())
+    file = F.regexp_replace("value", "^([^:/]+):///", "$1:/").alias("file")
+    return DataFrame(table.toDF(), spark).select(file), len(listing)
 
 
 def base_name(path: str) -> str:

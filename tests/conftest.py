@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sample data folders."""
 
 import os
+import uuid
 
 import pytest
 
@@ -32,6 +33,14 @@ def large_data_plans(spark):
         yield
 
 
+@pytest.fixture
+def namespace(spark, tmp_path):
+    """A new namespace of the session's catalog, whose tables lie in the folder `catalog`."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/catalog'")
+    return name
+
+
 @pytest.fixture(scope="session")
 def small_sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -4,6 +4,7 @@ import datetime
 import json
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from leadloom import schemas
 from leadloom.operators.skew import ROWS_PER_SLICE_SETTING
+from leadloom.scratch import new_folder
 from leadloom.sources.datasets import TABLES
 
 MONDAY = datetime.date(2025, 3, 10)
@@ -107,6 +109,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def pinned_folders(spark):
+    """The number of intermediate results that this session keeps on disk."""
+    return sum(1 for _ in Path(new_folder(spark, "any").removeprefix("file:")).parent.glob("pinned-*"))
+
+
 def database(data_dir):
     """DuckDB, in this process, with the tables of a data folder as views."""
     connection = duckdb.connect()
