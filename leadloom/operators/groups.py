@@ -12,7 +12,7 @@ from leadloom.operators.skew import separate_hot_keys
 def with_group_facts(
     rows: DataFrame, keys: Sequence[str], *, drawn_from: DataFrame | None = None, **facts: Column
 ) -> DataFrame:
-    """Add the named aggregates, each taken over all rows with the same non-null `keys`.
+    """Add the named aggregates, each taken over all rows with the same `keys`. Null equals null.
 
     A window gathers a key's rows in one task, so only ordinary keys go through one. The rows of hot keys stay
     where they are: they are aggregated task by task, and the results, one row per hot key, are broadcast back.
@@ -23,4 +23,7 @@ def with_group_facts(
     if crowded is None:
         return windowed
     totals = aggregate_by(crowded, keys, *(fact.alias(name) for name, fact in facts.items()))
-    return windowed.unionByName(crowded.join(F.broadcast(totals), list(keys)))
+    # Two structs are equal even where both hold a null.
+    group = F.struct(*keys).alias("_group")
+    joined = crowded.select("*", group).join(F.broadcast(totals.select(group, *facts)), "_group")
+    return windowed.unionByName(joined.drop("_group"))

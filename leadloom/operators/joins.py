@@ -63,7 +63,8 @@ def _salted_join(rows: DataFrame, other: DataFrame, keys: list[str], how: str, h
 
 def _dealt(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     # Not a random number: a retried task must deal its rows as before. The partition id parts exact copies.
-    slice_number = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), SLICES)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    slice_number = F.pmod(F.hash(F.spark_partition_id(), *hashable), SLICES)
     return hot.with_slices(rows).withColumn(salt, F.when(F.col(SLICES) > 1, slice_number).otherwise(0)).drop(SLICES)
 
 

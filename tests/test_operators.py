@@ -85,6 +85,11 @@ def test_group_facts_equal_a_window_but_leave_a_hot_group_spread(spark):
     assert result.columns == ["key", "id", "size", "first"] and rows_of(result) == rows_of(windowed)
 
 
+def test_a_hot_null_key_keeps_its_rows(spark):
+    rows = spark.range(400).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
+    assert values_of(with_group_facts(rows, ["key"], size=F.count("*")), "size") == [1] * 200 + [200] * 200
+
+
 def test_a_null_key_is_always_new(spark):
     rows = frame(spark, "key string", [("a",), ("A",), ("",), (None,)])
     stored = frame(spark, "key string", [("a",), ("a",), (None,)])
