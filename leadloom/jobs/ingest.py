@@ -1,7 +1,7 @@
 """The ingest job: reactions become contacts, companies and posts, and the unseen ones are stored.
 
-Stored rows are never changed. Each append is atomic and looks only at its own table, so after a stop the
-same call finishes the work.
+Stored rows are never changed. Each append looks only at its own table, so after a stop the same call
+finishes the work.
 """
 
 import logging
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom import schemas
+from leadloom.jobs.erasure import without_blocked
 from leadloom.leads import entities
 from leadloom.operators.joins import only_new, spread_join
+from leadloom.scratch import pin, temporary_pins
 from leadloom.sources import exports
 from leadloom.sources.post_sheet import read_post_sheet
-from leadloom.sources.tables import Table
+from leadloom.sources.shared_tables import SharedTable
 from leadloom.sources.warehouse import KEYS, SCHEMAS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,36 +40,52 @@ class IngestOptions:
     """Names the batch in the tables. Loading a named batch again adds nothing, not even rows without a key."""
 
 
-def new_rows(
-    target: str, reactions: DataFrame, post_links: DataFrame, warehouse: Warehouse, options: IngestOptions
-) -> DataFrame:
+@dataclass(frozen=True)
+class Batch:
+    """Reactions that are ready to be loaded."""
+
+    reactions: DataFrame
+    companies: DataFrame
+    """Their `company_rows`, which both the contacts and the companies depend on."""
+    post_links: DataFrame
+
+    @classmethod
+    def of(cls, reactions: DataFrame, post_links: DataFrame, warehouse: Warehouse) -> "Batch":
+        """Check the columns, leave out the people who were erased from the warehouse, and pick the company rows."""
+        schemas.require_columns(reactions, BATCH_COLUMNS, "The export")
+        reactions = without_blocked(reactions.select(BATCH_COLUMNS), warehouse)
+        return cls(reactions, pin(entities.company_rows(reactions)), post_links)
+
+
+def new_rows(target: str, batch: Batch, warehouse: Warehouse, options: IngestOptions = IngestOptions()) -> DataFrame:
     """The rows that a batch would add to the table `target`. Only the table's key column is read."""
     table, key = warehouse.table(target), KEYS[target]
     stored = table.read()
     if target == "companies":
         # A batch keeps one row per address but is compared by slug, which many addresses may share.
-        return spread_join(entities.build_companies(reactions), stored.select(key).distinct(), [key], "left_anti")
+        return spread_join(entities.as_companies(batch.companies), stored.select(key).distinct(), [key], "left_anti")
 
     if target == "posts":
-        rows = only_new(entities.build_posts(reactions, post_links, options.platform), stored, key)
+        rows = only_new(entities.build_posts(batch.reactions, batch.post_links, options.platform), stored, key)
     else:
         rows = entities.build_contacts(
-            reactions, post_links, strict=options.strict, platform=options.platform, unless_in=stored
+            batch.reactions,
+            batch.post_links,
+            strict=options.strict,
+            platform=options.platform,
+            unless_in=stored,
+            companies=batch.companies,
         )
     if options.null_key_once:
         return _one_null_key(rows, stored, key)
-    if options.batch_id in table.labels():
+    if options.batch_id:
         return _one_null_key(rows, table.read_label(options.batch_id), key)
     return rows
 
 
-def load_table(
-    target: str, reactions: DataFrame, post_links: DataFrame, warehouse: Warehouse, options: IngestOptions
-) -> int:
+def load_table(target: str, batch: Batch, warehouse: Warehouse, options: IngestOptions) -> int:
     """Append a batch's new rows to one table and return their number."""
-    schemas.require_columns(reactions, BATCH_COLUMNS, "The export")
-    rows = new_rows(target, reactions.select(BATCH_COLUMNS), post_links, warehouse, options)
-    loaded = warehouse.table(target).append(rows, options.batch_id)
+    loaded = warehouse.table(target).append(new_rows(target, batch, warehouse, options), options.batch_id)
     log.info("Appended %d rows to %s", loaded, target)
     return loaded
 
@@ -84,10 +102,12 @@ def ingest(
     `on_loaded` is told each table's name once its append is committed.
     """
     loaded = {}
-    for target in KEYS:
-        loaded[target] = load_table(target, reactions, post_links, warehouse, options)
-        if on_loaded:
-            on_loaded(target)
+    with temporary_pins():
+        batch = Batch.of(reactions, post_links, warehouse)
+        for target in KEYS:
+            loaded[target] = load_table(target, batch, warehouse, options)
+            if on_loaded:
+                on_loaded(target)
     return loaded
 
 
@@ -98,14 +118,15 @@ def ingest_csv(
     warehouse_path: str,
     options: IngestOptions = IngestOptions(),
     sheet_line_end: str | None = None,
+    only: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Ingest a folder or list of CSV exports. Rejected files are listed in the warehouse's `quarantine` table."""
-    landed = exports.read_exports(spark, exports_path)
+    """Ingest CSV exports, or `only` some of them. Rejected files are listed in the warehouse's `quarantine` table."""
+    landed = exports.read_exports(spark, exports_path, only=only)
     post_links = read_post_sheet(spark, sheet_path, line_end=sheet_line_end)
     quarantine = quarantine_table(spark, warehouse_path)
     rejected = quarantine.append(only_new(landed.rejected, quarantine.read(), "file"))
     if rejected:
-        log.warning("Rejected %d export files; %s gives the reasons", rejected, quarantine.path)
+        log.warning("Rejected %d export files; %s gives the reasons", rejected, quarantine.name)
     return ingest(landed.reactions, post_links, Warehouse(spark, warehouse_path), options)
 
 
@@ -134,11 +155,11 @@ def loaded_rows(warehouse: Warehouse) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def quarantine_table(spark: SparkSession, warehouse_path: str) -> Table:
+def quarantine_table(spark: SparkSession, warehouse_path: str) -> SharedTable:
     """The export files that ingests into a warehouse have rejected."""
-    return Table(spark, f"{warehouse_path}/quarantine", exports.QUARANTINE)
+    return Warehouse(spark, warehouse_path).open("quarantine", exports.QUARANTINE)
 
 
 def _one_null_key(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
     """Leave out the row without a key if the `earlier` rows have one."""
-    return rows.where(F.col(key).isNotNull() | ~earlier.where(F.col(key).isNull()).exists())
+    return rows if earlier.where(F.col(key).isNull()).isEmpty() else rows.where(F.col(key).isNotNull())

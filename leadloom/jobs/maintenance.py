@@ -15,24 +15,29 @@ from leadloom.operators.dedupe import keep_first, nulls_last
 from leadloom.operators.hashing import aggregate_by
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin
-from leadloom.sources.tables import Table
+from leadloom.sources.shared_tables import SharedTable
+from leadloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REFRESHED = ["name", "occupation", "degree"]
 
 
-def upsert_contacts(table: Table, reactions: DataFrame, post_links: DataFrame) -> DataFrame:
-    """Replace the contact table by `merged_contacts`."""
+def upsert_contacts(warehouse: Warehouse, reactions: DataFrame, post_links: DataFrame) -> DataFrame:
+    """Replace the contact table by `merged_contacts`, after setting its rows without a link aside."""
+    table, aside = warehouse.table("contacts"), warehouse.unlinked_contacts()
+    unlinked = aside.append(table.read().where(F.col("profile_link").isNull()).exceptAll(aside.read()))
+    if unlinked:
+        log.warning("Moved %d contacts without a profile link to %s", unlinked, aside.name)
     return _replace(table, merged_contacts(table.read(), reactions, post_links))
 
 
-def compact_contacts(table: Table) -> DataFrame:
+def compact_contacts(table: SharedTable) -> DataFrame:
     """Replace the contact table by `compacted_contacts`."""
     return _replace(table, compacted_contacts(table.read()))
 
 
-def backfill_post_ids(table: Table, post_links: DataFrame) -> DataFrame:
+def backfill_post_ids(table: SharedTable, post_links: DataFrame) -> DataFrame:
     """Replace the post table by `repaired_posts`."""
     return _replace(table, repaired_posts(table.read(), post_links))
 
@@ -99,8 +104,8 @@ def repaired_posts(posts: DataFrame, post_links: DataFrame) -> DataFrame:
     return repaired.select(*schemas.POSTS.names, "action")
 
 
-def _replace(table: Table, rows: DataFrame) -> DataFrame:
+def _replace(table: SharedTable, rows: DataFrame) -> DataFrame:
     rows = pin(rows)
     written = table.overwrite(rows)
-    log.info("Replaced %s by %d rows", table.path, written)
+    log.info("Replaced %s by %d rows", table.name, written)
     return rows

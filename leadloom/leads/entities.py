@@ -39,21 +39,24 @@ def attach_posts(reactions: DataFrame, post_links: DataFrame, platform: str = PL
 
 def company_rows(reactions: DataFrame) -> DataFrame:
     """Per company address, the first reaction that has the company's name and follower count too."""
-    complete = having(reactions, "company_name", "company_url", "followers_count")
-    return keep_first(complete, ["company_url"], ["row_seq"])
+    facts = ["company_name", "company_url", "followers_count"]
+    return keep_first(having(reactions, *facts).select("row_seq", "profile_link", *facts), ["company_url"], ["row_seq"])
 
 
-def contact_rows(reactions: DataFrame, strict: bool = False, unless_in: DataFrame | None = None) -> DataFrame:
+def contact_rows(
+    reactions: DataFrame, strict: bool = False, unless_in: DataFrame | None = None, companies: DataFrame | None = None
+) -> DataFrame:
     """Per profile link that the table `unless_in` lacks, the first reaction, unless it stands for a company.
 
     By default it does so only if it is one of the `company_rows`, so a page whose first reaction lacks a
-    company column passes for a person. With `strict`, any company name or address rules it out.
+    company column passes for a person. With `strict`, any company name or address rules it out. A caller who has
+    those rows already may pass them as `companies`.
     """
     if strict:
         return keep_first(reactions, ["profile_link"], ["row_seq"], unless_in).where(~names_a_company())
     # A marked copy of each company row sorts just ahead of its original, which saves a join on `row_seq`.
-    marked = company_rows(reactions).withColumn("_is_person", F.lit(False))
-    rivals = reactions.withColumn("_is_person", F.lit(True)).unionByName(marked)
+    marked = (company_rows(reactions) if companies is None else companies).withColumn("_is_person", F.lit(False))
+    rivals = reactions.withColumn("_is_person", F.lit(True)).unionByName(marked, allowMissingColumns=True)
     firsts = keep_first(rivals, ["profile_link"], ["row_seq", "_is_person"], unless_in)
     return firsts.where("_is_person").drop("_is_person")
 
@@ -71,16 +74,21 @@ def build_contacts(
     strict: bool = False,
     platform: str = PLATFORM,
     unless_in: DataFrame | None = None,
+    companies: DataFrame | None = None,
 ) -> DataFrame:
     """The people of `contact_rows`, each credited to the post of their first reaction."""
-    chosen = contact_rows(reactions, strict, unless_in).drop("company_name", "followers_count")
+    chosen = contact_rows(reactions, strict, unless_in, companies).drop("company_name", "followers_count")
     return as_contacts(with_post(chosen, post_links, drawn_from=reactions), platform)
 
 
+def as_companies(chosen: DataFrame) -> DataFrame:
+    """Shape `company_rows` as rows of the company table, followed by `row_seq`."""
+    return chosen.withColumn("company_id", slug("company_name")).select(*schemas.COMPANIES.names, "row_seq")
+
+
 def build_companies(reactions: DataFrame) -> DataFrame:
     """The company pages that reacted. Pages with alike names share a `company_id`."""
-    companies = company_rows(reactions).withColumn("company_id", slug("company_name"))
-    return companies.select(*schemas.COMPANIES.names, "row_seq")
+    return as_companies(company_rows(reactions))
 
 
 def build_posts(reactions: DataFrame, post_links: DataFrame, platform: str = PLATFORM) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.crm.pages import listed_links
-from leadloom.jobs.ingest import IngestOptions, new_rows
+from leadloom.jobs.ingest import Batch, new_rows
 from leadloom.leads.selection import new_leads
 from leadloom.scratch import pin
 from leadloom.sources.datasets import load, load_all, stored_tables
@@ -15,17 +15,17 @@ from leadloom.sources.warehouse import KEYS
 
 def new_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in the export whose profile link the warehouse lacks."""
-    return _new_rows(spark, data_dir, "contacts")
+    return _new_rows(spark, data_dir, "contacts")["contacts"]
 
 
 def new_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company pages in the export whose slug the warehouse lacks."""
-    return _new_rows(spark, data_dir, "companies")
+    return _new_rows(spark, data_dir, "companies")["companies"]
 
 
 def new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts in the export whose address the warehouse lacks."""
-    return _new_rows(spark, data_dir, "posts")
+    return _new_rows(spark, data_dir, "posts")["posts"]
 
 
 def leads_not_in_crm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows wait to be stored and to be sent, and the size of the lead list, as a check before a run."""
     listed = pin(listed_links(load(spark, data_dir, "crm_pages"), blank_if_missing=True))
     figures = {
-        **{f"new_{target}": _new_rows(spark, data_dir, target) for target in KEYS},
+        **{f"new_{target}": rows for target, rows in _new_rows(spark, data_dir, *KEYS).items()},
         "crm_entries": listed,
         "leads_not_in_crm": new_leads(*load_all(spark, data_dir, "stored_contacts", "stored_posts"), listed),
     }
@@ -46,6 +46,7 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _new_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    reactions, post_links = load_all(spark, data_dir, "engagements", "post_links")
-    return new_rows(target, reactions, post_links, stored_tables(spark, data_dir), IngestOptions()).drop("row_seq")
+def _new_rows(spark: SparkSession, data_dir: str, *targets: str) -> dict[str, DataFrame]:
+    warehouse = stored_tables(spark, data_dir)
+    batch = Batch.of(*load_all(spark, data_dir, "engagements", "post_links"), warehouse)
+    return {target: new_rows(target, batch, warehouse).drop("row_seq") for target in targets}

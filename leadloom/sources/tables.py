@@ -1,46 +1,24 @@
-"""Tables in plain folders whose writes happen completely or not at all.
+"""A job's private tables, such as the state of a stream, whose writes happen completely or not at all.
 
 Every write goes to a new subfolder, `000007.append.LABEL.ATTEMPT`, and counts once Spark has put its
 `_SUCCESS` marker there. Readers take the last finished overwrite and the appends after it. So a stopped
-write is never seen, a job may write to the table that it is reading, and nothing is ever deleted.
-A table has one writer at a time.
+write is never seen, and a repeated batch finds its label. Tables for other tools are in `shared_tables`.
 """
 
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from leadloom.schemas import require_columns
+from leadloom import schemas
 from leadloom.sources import files
 
-_LABEL = r"[\w-]*"
-_WRITE_FOLDER = re.compile(rf"(\d+)\.(append|overwrite)\.({_LABEL})\.[0-9a-f]{{8}}")
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options that make reading undo writing."""
-
-    name: str
-    write_options: dict[str, str] = field(default_factory=dict)
-    read_options: dict[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-CSV = FileFormat(
-    "csv",
-    {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
-    # With a null token that no cell holds, a bare empty cell reads as null and a quoted one as ''.
-    {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff"},
-)
+LABEL = r"[A-Za-z0-9_-]*"
+_WRITE_FOLDER = re.compile(rf"(\d+)\.(append|overwrite)\.({LABEL})\.[0-9a-f]{{8}}")
 
 
 class _Write(NamedTuple):
@@ -50,32 +28,42 @@ class _Write(NamedTuple):
     path: str
 
 
+def check_label(label: str) -> str:
+    """The label, if it can be part of a file's name."""
+    if not re.fullmatch(LABEL, label):
+        raise ValueError(f"A label may hold letters, digits, '_' and '-', not {label!r}")
+    return label
+
+
 class Table:
     """A folder of rows with a declared schema. A missing folder is an empty table.
 
-    Files that other tools left directly in the folder are the table's first rows.
+    `zone` may name a non-null time or number of few values, such as a day or a bucket. Files are then sorted by it, and
+    Parquet's statistics let `read_zones` skip the row groups and pages of all other zones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, zone: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.file_format = file_format
+        self.zone = zone
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
         return self._load(self.current_paths())
 
+    def read_zones(self, touching: DataFrame) -> DataFrame:
+        """The rows in those zones that occur in `touching`."""
+        paths = self.current_paths()
+        zones = touching.select(F.col(self.zone).cast("string")).distinct().collect() if paths else []
+        kind = self.schema[self.zone].dataType.simpleString()
+        values = ", ".join(f"CAST('{zone}' AS {kind})" for (zone,) in zones)
+        return self._load(paths).where(f"{self.zone} IN ({values})" if zones else "false")
+
     def read_label(self, label: str) -> DataFrame:
         """The rows that were written under `label`."""
         return self._load([write.path for write in self._writes() if write.label == label])
 
-    def read_labelled(self) -> DataFrame:
-        """The rows of all labelled writes, each with its `label`."""
-        paths = [write.path for write in self._writes() if write.label]
-        file = F.col("_metadata.file_path") if paths else F.lit("")
-        return self._load(paths).withColumn("label", F.regexp_extract(file, rf"/{_WRITE_FOLDER.pattern}/[^/]*$", 3))
-
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
         return list(dict.fromkeys(write.label for write in self._writes() if write.label))
@@ -85,7 +73,7 @@ class Table:
         return max((write.number for write in self._writes()), default=0)
 
     def current_paths(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
+        """The folders that hold the current rows, oldest first."""
         writes = self._writes()
         start = max((write.number for write in writes if write.mode == "overwrite"), default=0)
         return [write.path for write in writes if write.number >= start]
@@ -103,66 +91,55 @@ class Table:
         return self._write(rows, "overwrite", label)
 
     def _writes(self) -> list[_Write]:
-        writes, finished = [], files.folders_with(self.spark, self.path, "_SUCCESS")
-        for path in files.children(self.spark, self.path):
-            parts = _WRITE_FOLDER.fullmatch(files.base_name(path))
-            if parts is None:
-                writes.append(_Write(0, "append", "", path))
-            elif parts[0] in finished:
-                writes.append(_Write(int(parts[1]), parts[2], parts[3], path))
-        return sorted(writes)
+        finished = filter(None, map(_WRITE_FOLDER.fullmatch, files.folders_with(self.spark, self.path, "_SUCCESS")))
+        return sorted(_Write(int(parts[1]), parts[2], parts[3], f"{self.path}/{parts[0]}") for parts in finished)
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
-            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(blanks).limit(0)
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
-        foreign = [path for path in paths if not _WRITE_FOLDER.fullmatch(files.base_name(path))]
-        if foreign:
-            # Under a declared schema a missing key column would read as nulls, and every row would look new.
-            require_columns(reader.load(foreign[0]), self.schema.names, self.path)
-        return reader.schema(self.schema).load(paths)
+            return schemas.no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(files.without_patterns, paths))
 
     def _write(self, rows: DataFrame, mode: str, label: str) -> int:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label may hold letters, digits, '_' and '-', not {label!r}")
-        number = self.version() + 1
-        written = Observation()
-        typed = rows.select([F.col(column.name).cast(column.dataType) for column in self.schema])
-        (
-            typed.observe(written, F.count("*").alias("rows"))
-            .write.format(self.file_format.name)
-            .options(**self.file_format.write_options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{number:06d}.{mode}.{label}.{uuid.uuid4().hex[:8]}")
-        )
+        folder = f"{self.path}/{self.version() + 1:06d}.{mode}.{check_label(label)}.{uuid.uuid4().hex[:8]}"
+        typed, written = schemas.conform(rows, self.schema), Observation()
+        arranged = typed.sortWithinPartitions(self.zone) if self.zone else typed
+        counted = arranged.observe(written, F.count("*").alias("rows"))
+        counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return written.get["rows"]
 
 
 class KeyedTable:
     """A table in which the rows upserted for a key replace the rows that the key had.
 
-    An upsert writes only the changed rows, and reading resolves them. Every `FOLD_AFTER` upserts they are
-    folded into one copy. The later upsert wins, unless `newest_by` names columns that decide first.
+    An upsert writes only the changed rows, and reading resolves them. They are folded into one copy once there are
+    `FOLD_AFTER` upserts that together weigh half as much as the last copy, so the cost of folding follows the changes.
+    The later upsert wins, unless `newest_by` names columns that decide first. A `zone` must be one of the `keys`.
     """
 
     FOLD_AFTER = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        zone: str | None = None,
     ):
         self.schema = schema
         self.keys = list(keys)
         self._precedence = [F.desc(name) for name in (*newest_by, "_upsert")]
-        self._changes = Table(spark, path, StructType([*schema, StructField("_upsert", LongType())]))
+        self._changes = Table(spark, path, StructType([*schema, StructField("_upsert", LongType())]), zone)
 
     def read(self) -> DataFrame:
         """The current rows of every key."""
         return self._resolve(self._changes.read()).drop("_upsert")
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`, which should hold each key once."""
-        return self._resolve(self._changes.read().join(wanted, self.keys, "left_semi")).select(self.schema.names)
+        """The current rows of the keys in `wanted`, which should hold each key once. Only their zones are read."""
+        changes = self._changes.read_zones(wanted) if self._changes.zone else self._changes.read()
+        return self._resolve(changes.join(wanted, self.keys, "left_semi")).select(self.schema.names)
 
     def labels(self) -> list[str]:
         """The labels of all finished upserts, oldest first."""
@@ -171,16 +148,23 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the rows of their keys."""
         numbered = rows.select(*self.schema.names, F.lit(self._changes.version() + 1).alias("_upsert"))
-        if len(self._changes.current_paths()) < self.FOLD_AFTER:
-            self._changes.append(numbered, label)
-        else:
+        if self._is_worth_folding():
             self._changes.overwrite(self._resolve(self._changes.read().unionByName(numbered)), label)
+        else:
+            self._changes.append(numbered, label)
 
     def upsert_once(self, rows: DataFrame, label: str) -> None:
         """Upsert `rows` unless an upsert with this label has finished before."""
         if label not in self.labels():
             self.upsert(rows, label)
 
+    def _is_worth_folding(self) -> bool:
+        paths = self._changes.current_paths()
+        if len(paths) < self.FOLD_AFTER:
+            return False
+        last_copy, *changes = (files.size_of(self._changes.spark, path) for path in paths)
+        return 2 * sum(changes) >= last_copy
+
     def _resolve(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(*self._precedence))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadloom import schemas
-from leadloom.sources.tables import Table
+from leadloom.sources.shared_tables import CatalogTable, FolderTable, SharedTable
+
+CATALOG = "catalog:"
 
 # The tables in the order in which an ingest appends to them, and the key by which each recognizes a row.
 SCHEMAS = {"contacts": schemas.CONTACTS, "companies": schemas.COMPANIES, "posts": schemas.POSTS}
@@ -14,20 +17,36 @@ KEYS = {"contacts": "profile_link", "companies": "company_id", "posts": "post_ur
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The folder that holds the three tables. Tables come into being with their first append."""
+    """Ordinary tables that other tools may share. One that is missing comes into being with its first append."""
 
     spark: SparkSession
     path: str
+    """A folder with a Parquet folder for each table, or `catalog:NAMESPACE` for tables of the session's catalog."""
     naming: str = "{table}"
-    """Where a table lies within the folder."""
+    """What a table is called there."""
+
+    def open(self, name: str, schema: StructType) -> SharedTable:
+        """Any table of the warehouse."""
+        name = self.naming.format(table=name)
+        if self.path.startswith(CATALOG):
+            return CatalogTable(self.spark, self.path.removeprefix(CATALOG), name, schema)
+        return FolderTable(self.spark, f"{self.path}/{name}", schema)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> SharedTable:
         """The table `contacts`, `companies` or `posts`."""
-        return Table(self.spark, f"{self.path}/{self.naming.format(table=name)}", SCHEMAS[name])
+        return self.open(name, SCHEMAS[name])
 
-    def delivery_log(self) -> Table:
+    def delivery_log(self) -> SharedTable:
         """The attempts of all recorded syncs."""
-        return Table(self.spark, f"{self.path}/delivery_log", schemas.DELIVERY_LOG)
+        return self.open("delivery_log", schemas.DELIVERY_LOG)
+
+    def block_list(self) -> SharedTable:
+        """The hashed addresses of erased people."""
+        return self.open("block_list", schemas.record("link_hash"))
+
+    def unlinked_contacts(self) -> SharedTable:
+        """The contacts without a profile link that merges have taken out of the contact table."""
+        return self.open("unlinked_contacts", schemas.CONTACTS)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

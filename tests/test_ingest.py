@@ -1,9 +1,11 @@
 """The ingest job and the warehouse repairs, on a small export that holds every quirk."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from leadloom import schemas
 from leadloom.jobs import maintenance
+from leadloom.jobs.erasure import erase_people
 from leadloom.jobs.ingest import IngestOptions, ingest, ingest_csv, quarantine_table
 from leadloom.leads import entities
 from leadloom.plans.rehearsal import PlannedStop
@@ -132,9 +134,25 @@ def test_merging_and_compacting_again_change_nothing(spark, export, sheet, wareh
     assert rows_of(maintenance.compact_contacts(table), "name", "merged_rows") == [("A", 2), ("Ada", 2), ("B", 1)]
     assert values_of(maintenance.compact_contacts(table), "merged_rows") == [1, 1, 1]
 
-    maintenance.upsert_contacts(table, export, sheet)
+    maintenance.upsert_contacts(warehouse, export, sheet)
     merged = rows_of(table.read())
     ada = table.read().where("profile_link = 'in/ada'")
     assert rows_of(ada, "name", "degree", "post_id") == [("Ada Stone-Reed", "1st", "7")]
-    assert set(values_of(maintenance.upsert_contacts(table, export, sheet), "action")) == {"unchanged"}
+    assert set(values_of(maintenance.upsert_contacts(warehouse, export, sheet), "action")) == {"unchanged"}
     assert rows_of(table.read()) == merged
+    assert values_of(warehouse.unlinked_contacts().read(), "name") == ["A", "B"]
+
+
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folders", "catalog"])
+def test_erased_people_are_in_no_file_and_do_not_come_back(spark, export, sheet, namespace, tmp_path, in_catalog):
+    warehouse = Warehouse(spark, f"catalog:{namespace}" if in_catalog else str(tmp_path / "catalog"))
+    ingest(export, sheet, warehouse, IngestOptions(batch_id="first"))
+    warehouse.delivery_log().append(frame(spark, schemas.DELIVERY_LOG, [{"profile_link": " IN/ada/ "}, {}] * 2))
+    links = frame(spark, "profile_link string", [("https://www.in/Ada?x=1",), ("/",), (None,)])
+
+    assert erase_people(links, warehouse) == {"contacts": 1, "delivery_log": 2}
+    assert erase_people(links, warehouse) == {"contacts": 0, "delivery_log": 0}
+    assert ingest(export, sheet, warehouse, IngestOptions(null_key_once=True)) == dict.fromkeys(KEYS, 0)
+    assert [warehouse.read("contacts").count(), warehouse.delivery_log().read().count()] == [5, 2]
+    stored = [pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert "in/bo" in str(stored) and "in/ada" not in str(stored).lower()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from leadloom.jobs.ingest import IngestOptions, new_rows
+from leadloom.jobs.ingest import Batch, new_rows
 from leadloom.leads.entities import contact_rows
 from leadloom.network.graph import touch_graph
 from leadloom.operators.dedupe import keep_first
@@ -59,7 +59,8 @@ def test_each_json_body_is_parsed_once(plan_of):
 def test_an_ingest_reads_only_the_key_of_a_stored_table(spark, small_sample, explain):
     warehouse = copy_of_warehouse(spark, small_sample, "contacts")
     inputs = load_all(spark, small_sample, "engagements", "post_links")
-    plan = explain(new_rows("contacts", *inputs, warehouse, IngestOptions()))
+    plan = explain(new_rows("contacts", Batch.of(*inputs, warehouse), warehouse))
+    assert plan.count("engagements.parquet") == 1
     assert "ReadSchema: struct<profile_link:string>" in plan
 
 

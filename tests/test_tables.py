@@ -8,8 +8,10 @@ from pyspark.sql.types import DoubleType, LongType
 
 from leadloom import schemas, scratch
 from leadloom.operators.sizing import estimated_bytes
-from leadloom.sources.tables import CSV, KeyedTable, Table
-from tests.support import frame, in_order, rows_of, settings
+from leadloom.sources.csv_output import CsvFolder
+from leadloom.sources.shared_tables import CatalogTable, FolderTable
+from leadloom.sources.tables import KeyedTable, Table
+from tests.support import frame, in_order, pinned_folders, rows_of, settings
 
 PAIRS = schemas.record("key", ("number", LongType()))
 
@@ -28,7 +30,7 @@ def test_appends_overwrites_and_labels(spark, table):
 
     assert table.append(table.read().withColumn("number", F.lit(2))) == 1
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
-    assert rows_of(table.read_labelled()) == [("a", 1, "first")]
+    assert rows_of(table.read_label("first")) == [("a", 1)]
     assert table.overwrite(table.read().where("number = 2")) == 1
     assert rows_of(table.read()) == [("a", 2)]
     assert rows_of(before) == [("a", 1)]
@@ -50,28 +52,88 @@ def test_files_of_a_killed_write_are_ignored(spark, table):
     assert rows_of(table.read()) == [("whole", 1)]
 
 
-def test_a_plain_parquet_folder_is_adopted(spark, table):
-    frame(spark, PAIRS, [("old", 1)]).write.parquet(table.path)
-    table.append(frame(spark, PAIRS, [("new", 2)]))
-    assert rows_of(table.read()) == [("new", 2), ("old", 1)]
+@pytest.fixture(params=["folder", "partitioned folder", "catalog"])
+def shared(spark, request, tmp_path, namespace):
+    """A table that another tool has made, and that tool's ways to append to it and to read its folder."""
+    folder, parts = str(tmp_path / "catalog" / "pairs"), [] if request.param == "folder" else ["key"]
+
+    def append(*rows):
+        writer = frame(spark, PAIRS, rows).write.mode("append").partitionBy(parts)
+        return writer.saveAsTable(f"{namespace}.pairs") if request.param == "catalog" else writer.parquet(folder)
+
+    append(("old", 1))
+    in_catalog = request.param == "catalog"
+    table = CatalogTable(spark, namespace, "pairs", PAIRS) if in_catalog else FolderTable(spark, folder, PAIRS)
+    return SimpleNamespace(table=table, append=append, read=lambda: rows_of(spark.read.parquet(folder), *PAIRS.names))
+
+
+def test_no_row_of_a_shared_table_is_hidden_from_either_side(spark, shared):
+    table = shared.table
+    assert table.append(frame(spark, PAIRS, [("new", 2)]), "batch-1") == 1
+    assert shared.read() == rows_of(table.read()) == [("new", 2), ("old", 1)]
+    assert rows_of(table.read_labelled()) == [("new", 2, "batch-1")] and rows_of(table.read_label("batch")) == []
+
+    assert table.overwrite(table.read().where("key = 'new'")) == 1
+    shared.append(("theirs", 3))
+    assert shared.read() == rows_of(table.read()) == [("new", 2), ("theirs", 3)]
+
+
+def test_a_stopped_replacement_leaves_the_old_rows_or_is_finished(spark, shared, monkeypatch):
+    with pytest.raises(Exception, match="power cut"):
+        shared.table.overwrite(shared.table.read().withColumn("number", F.raise_error("power cut")))
+    assert shared.read() == rows_of(shared.table.read()) == [("old", 1)]
+
+    replace = shared.table._replace
+    monkeypatch.setattr(shared.table, "_replace", lambda rows: replace(rows.where(F.raise_error("power cut").isNull())))
+    with pytest.raises(Exception, match="power cut"):
+        shared.table.overwrite(frame(spark, PAIRS, [("new", 2)]))
+    monkeypatch.undo()
+    assert rows_of(shared.table.read()) == [("new", 2)]
+    shared.append(("theirs", 3))
+    assert rows_of(shared.table.read()) == shared.read() == [("new", 2), ("theirs", 3)]
+
+
+def test_a_replacement_never_drops_another_tools_columns(spark, tmp_path):
+    frame(spark, "key string, number long, note string", [("a", 1, "theirs")]).write.parquet(str(tmp_path / "wide"))
+    table = FolderTable(spark, str(tmp_path / "wide"), PAIRS)
+    with pytest.raises(ValueError, match="note"):
+        table.overwrite(table.read())
+
+
+def test_a_csv_result_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError):
+            CsvFolder(spark, str(path), PAIRS).overwrite(frame(spark, PAIRS, []))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
+
+
+def test_only_pins_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    theirs, before = spark.read.parquet(str(tmp_path / "theirs")), pinned_folders(spark)
+    with scratch.temporary_pins() as pins:
+        kept = scratch.pin(scratch.pin(theirs))
+        pins.remove(kept)
+    scratch.release(theirs)
+    assert pinned_folders(spark) == before + 1 and kept.count() == theirs.count() == 3
 
 
 def test_unusable_content_is_an_error_and_not_an_empty_table(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "other"))
     with pytest.raises(schemas.MissingColumnsError):
-        Table(spark, str(tmp_path / "other"), PAIRS).read()
+        FolderTable(spark, str(tmp_path / "other"), PAIRS).read()
     (tmp_path / "broken").mkdir()
     # Made up for the test: a file that only claims to be Parquet.
     (tmp_path / "broken" / "part-0.parquet").write_text("not parquet at all")
     with pytest.raises(Exception, match="(?i)parquet"):
-        Table(spark, str(tmp_path / "broken"), PAIRS).read()
+        FolderTable(spark, str(tmp_path / "broken"), PAIRS).read()
 
 
 def test_csv_keeps_quotes_line_breaks_padding_and_nulls(spark, tmp_path):
     schema = schemas.record("text", ("amount", DoubleType()))
     texts = ['say "hi"', "a\r\nb\nc\r", "  padded\t", "back\\", "#x", "", None]
     rows = [*((text, 1e21) for text in texts), (None, None)]
-    table = Table(spark, str(tmp_path), schema, CSV)
+    table = CsvFolder(spark, str(tmp_path), schema)
     table.overwrite(frame(spark, schema, rows))
     assert rows_of(table.read()) == in_order(rows)
 
