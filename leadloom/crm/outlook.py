@@ -1,7 +1,5 @@
 """Where leads in each sales stage are headed, judging by the moves seen between snapshots."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,15 +7,12 @@ from leadloom.crm.history import stage_observations
 from leadloom.crm.pages import LOST, WON
 from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin, pin_and_count
+from leadloom.scratch import pin, release
 
 OUTCOMES = {"win_probability": WON, "loss_probability": LOST}
 
-# A sales process has a handful of stages, so its matrix is tiny. Stages are free text, though.
-SMALL_MATRIX_CELLS = 10_000
 
-
-def stage_win_probability(pages: DataFrame, steps: int = 12, small_matrix: int = SMALL_MATRIX_CELLS) -> DataFrame:
+def stage_win_probability(pages: DataFrame, steps: int = 12) -> DataFrame:
     """For each sales stage, its observed `moves` and the chances of being won and lost after `steps` snapshots.
 
     The moves form a Markov chain. 'won', 'lost' and stages from which no move was seen are never left.
@@ -25,34 +20,23 @@ def stage_win_probability(pages: DataFrame, steps: int = 12, small_matrix: int =
     stage = F.col("lead_stage")
     next_stage = F.lead(stage).over(Window.partitionBy("vid").orderBy("snapshot_date"))
     observed = stage_observations(pages).withColumn("next_stage", next_stage)
-    counts, cells = pin_and_count(observed.groupBy(stage, "next_stage").agg(F.count("next_stage").alias("count")))
+    counts = pin(observed.groupBy(stage, "next_stage").agg(F.count("next_stage").alias("count")))
     counts = with_group_facts(counts, ["lead_stage"], moves=F.sum("count"))
 
     is_final = stage.isin(WON, LOST) | (F.col("moves") == 0)
     leaving = counts.where(~is_final & (F.col("count") > 0)).withColumn("share", F.col("count") / F.col("moves"))
     staying = counts.where(is_final).select(stage, "moves", stage.alias("next_stage"), F.lit(1.0).alias("share"))
     chain = leaving.drop("count").unionByName(staying.distinct())
-    return _step_in_memory(chain, steps) if cells <= small_matrix else _step_by_joins(pin(chain), steps)
-
-
-def _step_in_memory(chain: DataFrame, steps: int) -> DataFrame:
-    cells = chain.toArrow()
-    stages, first_cell, origin = np.unique(cells["lead_stage"].to_numpy(), return_index=True, return_inverse=True)
-    target, share = np.searchsorted(stages, cells["next_stage"].to_numpy()), cells["share"].to_numpy()
-    result = cells.select(["lead_stage", "moves"]).take(first_cell)
-    for name, final_stage in OUTCOMES.items():
-        chances = (stages == final_stage).astype(float)
-        for _ in range(steps):
-            chances = np.bincount(origin, weights=share * chances[target])
-        result = result.append_column(name, pa.array(chances, pa.float64()))
-    return chain.sparkSession.createDataFrame(result)
+    return _step(pin(chain), steps)
 
 
-def _step_by_joins(chain: DataFrame, steps: int) -> DataFrame:
+def _step(chain: DataFrame, steps: int) -> DataFrame:
     certain = {name: (F.col("lead_stage") == final_stage).cast("double") for name, final_stage in OUTCOMES.items()}
     chances = chain.select("lead_stage", "moves").distinct().withColumns(certain)
     weighed = [F.sum(F.col("share") * F.col(name)).alias(name) for name in OUTCOMES]
     for _ in range(steps):
         ahead = chances.select(F.col("lead_stage").alias("next_stage"), *OUTCOMES)
-        chances = pin(spread_join(chain, ahead, ["next_stage"]).groupBy("lead_stage", "moves").agg(*weighed))
+        stepped = pin(spread_join(chain, ahead, ["next_stage"]).groupBy("lead_stage", "moves").agg(*weighed))
+        release(chances)
+        chances = stepped
     return chances

@@ -37,7 +37,7 @@ def latest_snapshot(pages: DataFrame, list_id: str = LEAD_LIST) -> DataFrame:
 def parse_pages(pages: DataFrame, entry_type: str = "struct<>") -> DataFrame:
     """Add `readable`, the promised `next_offset`, and `contacts`: the entries as `entry_type`, or null."""
     body = F.when(F.col("status") == 200, F.col("body"))
-    parsed = use_all_cores(pages, "page_id").withColumn("_page", documents.parse_object(body))
+    parsed = documents.with_object(use_all_cores(pages, "page_id"), "_page", body)
     page = F.col("_page")
     readable = documents.is_whole(page)
     promises = readable & documents.is_true(documents.member(page, "has-more"))
@@ -150,6 +150,7 @@ def _as_written(entry: Column, entry_text: Column) -> Column:
 
     def restored(name: Column, value: Column) -> Column:
         written = F.coalesce(F.from_json(cells[name], "value string")["value"], cells[name])
-        return F.when(value == documents.RESPELLED, documents.restore_fractions(written)).otherwise(value)
+        spelled = documents.unescape_emoji(documents.restore_fractions(written))
+        return F.when(value == documents.RESPELLED, spelled).otherwise(value)
 
     return entry.withField("properties", F.transform_values(entry["properties"], restored))

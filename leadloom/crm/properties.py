@@ -26,7 +26,6 @@ FLAT_PROPERTIES = [
 ]
 
 ENTRY_COLUMNS = ["page_id", "entry_no", "vid"]
-WIDEST_TABLE = 5_000
 
 
 def flatten_contacts(pages: DataFrame, properties: Sequence[str] = FLAT_PROPERTIES) -> DataFrame:
@@ -53,14 +52,14 @@ def widen_properties(pages: DataFrame) -> DataFrame:
     Spark ignores the case of column names, so a name that clashes with an earlier column gains underscores.
     """
     contacts = pin(property_maps(pages))
-    found = contacts.select(F.explode(F.map_keys("properties"))).distinct().take(WIDEST_TABLE + 1)
-    if len(found) > WIDEST_TABLE:
-        raise ValueError(f"The contacts have over {WIDEST_TABLE} properties; use unwrap_properties instead")
+    found = contacts.select(F.explode(F.map_keys("properties"))).distinct().collect()
     taken, columns = set(ENTRY_COLUMNS), []
-    for (name,) in sorted(found):
-        column = name
+    names = sorted(name for (name,) in found)
+    for column in names:
         while column.lower() in taken:
             column += "_"
         taken.add(column.lower())
-        columns.append(F.col("properties")[F.lit(name)].alias(column))
-    return contacts.select(*ENTRY_COLUMNS, *columns)
+        columns.append(column)
+    # As text the expressions reach the JVM far faster, and in hexadecimal a name needs no escaping.
+    values = [f"properties[CAST(X'{name.encode().hex()}' AS STRING)]" for name in names]
+    return contacts.selectExpr(*ENTRY_COLUMNS, *values).toDF(*ENTRY_COLUMNS, *columns)

@@ -28,7 +28,7 @@ FACTS = [name for name in FIELDS if name not in ("industry", "employees")]
 
 def extract_organizations(profiles: DataFrame, facts: Sequence[str] = FACTS) -> DataFrame:
     """One row per answer: `domain`, its `outcome` ('found', 'none' or 'invalid') and the named facts."""
-    parsed = use_all_cores(profiles, "domain").select("domain", documents.parse_object(F.col("body")).alias("answer"))
+    parsed = documents.with_object(use_all_cores(profiles, "domain"), "answer", F.col("body"))
     answer = F.col("answer")
     outcome = (
         F.when(~documents.is_whole(answer), "invalid")
@@ -42,6 +42,18 @@ def extract_organizations(profiles: DataFrame, facts: Sequence[str] = FACTS) ->
     return parsed.withColumn("outcome", outcome).select("domain", "outcome", *values)
 
 
+def with_lookup_outcome(profiles: DataFrame) -> DataFrame:
+    """Add `outcome`: 'found', 'none' if the directory knows no such organization, or 'failed' if it could not say."""
+    answer = F.col("answer")
+    outcome = (
+        F.when(~documents.is_whole(answer), "failed")
+        .when(documents.member(answer, "organization", as_type="struct<>").isNotNull(), "found")
+        .when(F.schema_of_variant(documents.member(answer, "error")) != "VOID", "failed")
+        .otherwise("none")
+    )
+    return documents.with_object(profiles, "answer", F.col("body")).select(*profiles.columns, outcome.alias("outcome"))
+
+
 def known_organizations(profiles: DataFrame, facts: Sequence[str] = FACTS) -> DataFrame:
     """`domain` and the named facts, for the answers that hold an organization."""
     return extract_organizations(profiles, facts).where(F.col("outcome") == "found").drop("outcome")

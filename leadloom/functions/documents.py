@@ -5,36 +5,40 @@ and every field is then read on its own, so that one odd value never spoils its
 are lenient ("12" becomes 12); the readers here give null for a value of the wrong JSON type.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-# first element of a list, and it is whole only if the second element is this marker.
-_END_MARKER = "end-of-document"
+# first element of a list, and it is whole only if the second element is this marker, which no text can guess.
+_END_MARKER = uuid.uuid4().hex
 
 # Two noncharacters. The first stands for a value whose spelling a variant does not keep: 12.50 becomes 12.5,
-# and the members of an object are sorted. The second marks a number that travels as a string for that reason.
+# -0 becomes 0, and the members of an object are sorted. The second marks a number that travels as a string.
 RESPELLED = "\ufdd0"
 _NUMBER_TAG = "\ufdd1"
 
-_EXACT_SCALARS = ["STRING", "BIGINT", "BOOLEAN", "VOID"]
-_UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+_EXACT_SCALARS = ["STRING", "BOOLEAN", "VOID"]
+_UP_TO_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
 _FRACTION = r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
 
-def parse_object(text: Column) -> Column:
-    """Parse a JSON object, to be read with `member` once `is_whole` confirms it.
+def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a parsed JSON object, to be read with `member` once `is_whole` confirms it.
 
-    This is a one-row generator and must be selected on its own. That keeps the optimizer from copying the
-    parse into every later filter.
+    Of members with the same name, the last counts. Spark takes that choice only from the session, so it is set there.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     opens_object = F.regexp_like(text, F.lit(r"^\s*+\{"))
     wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))
-    return F.explode(F.array(F.try_parse_json(F.when(text.startswith("{") | opens_object, wrapped))))
+    parsed = F.try_parse_json(F.when(text.startswith("{") | opens_object, wrapped))
+    # A one-row generator keeps the optimizer from copying the parse into every later filter.
+    return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
 def is_whole(document: Column) -> Column:
-    """Whether the text given to `parse_object` was one valid JSON object and nothing else. Never null."""
+    """Whether the text given to `with_object` was one valid JSON object and nothing else. Never null."""
     return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARKER)
 
 
@@ -64,16 +68,27 @@ def is_true(value: Column) -> Column:
 
 
 def scalar_text(value: Column) -> Column:
-    """A string, integer or boolean as text, `RESPELLED` for any other number, and null for anything else."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin(_EXACT_SCALARS), value.try_cast("string")).when(kind.rlike("^(DECIMAL|DOUBLE)"), RESPELLED)
+    """A string, boolean or integer but zero as text, `RESPELLED` for any other number, and null for anything else."""
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    return (
+        F.when(kind.isin(_EXACT_SCALARS), text)
+        .when((kind == "BIGINT") & (text != "0"), text)
+        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), RESPELLED)
+    )
 
 
 def any_text(value: Column) -> Column:
     """As `scalar_text`, but a list or an object gives its compact JSON or, if that may have changed, `RESPELLED`."""
-    kind = F.schema_of_variant(value)
-    is_exact = kind.isin(_EXACT_SCALARS) | ~kind.rlike(",|DECIMAL|DOUBLE|VARIANT")
-    return F.when(is_exact, value.try_cast("string")).otherwise(RESPELLED)
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    is_exact = kind.isin(_EXACT_SCALARS) | ~(kind.rlike(",|DECIMAL|DOUBLE|VARIANT") | text.rlike(r"\b0\b"))
+    return F.when(is_exact, text).otherwise(RESPELLED)
+
+
+def unescape_emoji(json_text: Column) -> Column:
+    """JSON text in which the surrogate pairs that Spark's writer has escaped are characters again."""
+    plain_backslashes = F.replace(json_text, F.lit("\\\\"), F.lit(r"\u005C\u005C"))
+    escaped = F.regexp_replace(plain_backslashes, r'\\(?!u005C|uD[89A-F])|"', r"\\$0")
+    return F.try_parse_json(F.concat(F.lit('"'), escaped, F.lit('"'))).try_cast("string")
 
 
 def protect_fractions(text: Column) -> Column:

@@ -2,7 +2,6 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from leadloom.crm import matching, properties
@@ -96,10 +95,22 @@ def test_awkward_property_names_become_columns(spark):
     assert rows_of(properties.flatten_contacts(landed, ["utm.source", "email", "x`y"]))[0][3:] == ("a", "c", "d")
 
 
-def test_too_many_properties_for_one_table_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(properties, "WIDEST_TABLE", 1)
-    with pytest.raises(ValueError, match="unwrap_properties"):
-        properties.widen_properties(pages(spark, [page(entry(1, a="1", b="2"))]))
+def test_every_one_of_thousands_of_properties_gets_a_column(spark):
+    wide = properties.widen_properties(pages(spark, [page(entry(1, **{f"p{number}": "x" for number in range(5001)}))]))
+    assert len(wide.columns) == 5004 and values_of(wide, "p5000") == ["x"]
+
+
+def test_validity_does_not_depend_on_the_session_and_cannot_be_forged(spark):
+    bodies = ['{"contacts":[{"vid":1,"vid":2}]}', '{"contacts":[{"vid":3}]},"end-of-document"] junk']
+    assert values_of(crm.entries(pages(spark.newSession(), [{"body": body} for body in bodies]), ["a"]), "vid") == [2]
+
+
+def test_negative_zero_and_emoji_keep_their_spelling(spark):
+    cells = ["-0", "0", "[-0]", '["🌱"]', r'{"b":"🌱 \" \\uD83C \n","a":-0}']
+    members = ",".join(f'"p{number}":{{"value":{cell}}}' for number, cell in enumerate(cells))
+    landed = pages(spark, [{"body": '{"contacts":[{"vid":0,"properties":{' + members + "}}]}"}])
+    assert [row[-1] for row in rows_of(properties.unwrap_properties(landed))] == cells
+    assert rows_of(properties.flatten_contacts(landed, ["p0", "p1"]), "vid", "p0", "p1") == [(0, "-0", "0")]
 
 
 def test_a_retried_page_closes_its_gap(spark):
@@ -146,14 +157,13 @@ def test_lost_leads_return_only_with_posts_first_touched_after_the_latest_loss(s
     ]
 
 
-@pytest.mark.parametrize("small_matrix", [0, 100], ids=["by joins", "in memory"])
-def test_stage_outlook(spark, small_matrix):
+def test_stage_outlook(spark):
     histories = {1: ["new", "new", "won"], 2: ["new", "lost", "new"], 3: ["new", "", "parked"]}
     landed = [
         page(*(entry(vid, lead_stage=seen[number]) for vid, seen in histories.items()), snapshot_date=week(number))
         for number in range(3)
     ]
-    outlook = stage_win_probability(pages(spark, landed), steps=2, small_matrix=small_matrix)
+    outlook = stage_win_probability(pages(spark, landed), steps=2)
     expected = [("new", 4, 5 / 16, 5 / 16), ("won", 0, 1.0, 0.0), ("lost", 1, 0.0, 1.0), ("parked", 0, 0.0, 0.0)]
     assert_same_rows(outlook.collect(), expected)
 
