@@ -1,6 +1,7 @@
 """Turn reactions to social posts into sales leads."""
 
 import argparse
+import datetime
 import logging
 import os
 from collections.abc import Sequence
@@ -11,11 +12,12 @@ from leadloom.crm.listings import IncompleteListingError
 from leadloom.crm.pages import LEAD_LIST
 from leadloom.jobs import maintenance
 from leadloom.jobs.enrich import enrich
+from leadloom.jobs.erasure import erase_people
 from leadloom.jobs.ingest import IngestOptions, ingest_csv, ingest_parquet
 from leadloom.jobs.lookup import http_directory, look_up_organizations
-from leadloom.jobs.sync import SyncOptions, sync
+from leadloom.jobs.sync import SyncOptions, logged_sync, sync
 from leadloom.leads import senders
-from leadloom.leads.delivery import Outbox, Sender
+from leadloom.leads.delivery import Outbox
 from leadloom.leads.entities import PLATFORM
 from leadloom.plans.catalog import named_queries
 from leadloom.schemas import MissingColumnsError
@@ -41,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             step(spark, options)
     except IncompleteListingError as error:
         raise SystemExit(f"{error}. Fetch it again, or pass --allow-partial.") from error
-    except MissingColumnsError as error:
+    except (MissingColumnsError, FileExistsError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -56,32 +58,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
-    # Receipts from the stand-in must never make a real run believe that its leads have been sent.
-    outbox = Outbox(spark, f"{options.outbox}/dry-run" if options.dry_run else options.outbox)
-
-    def record(_sent: int) -> None:
-        if not options.dry_run:
-            outbox.record_in(warehouse.delivery_log())
-
-    report = sync(
-        warehouse,
-        read_crm_pages(spark, options.pages, options.answers_format),
-        outbox,
-        _sender(options),
-        SyncOptions(options.list_id, options.allow_partial, connections=options.connections),
-        delivery_log=warehouse.delivery_log().read(),
-        on_wave=record,
-    )
-    # An earlier start may have stopped between its last wave and the record of it.
-    record(report.leads_sent)
-
-
-def _sender(options: argparse.Namespace) -> Sender:
+    warehouse, pages = Warehouse(spark, options.warehouse), read_crm_pages(spark, options.pages, options.answers_format)
+    settings = SyncOptions(options.list_id, options.allow_partial, connections=options.connections)
     if options.dry_run:
-        return senders.validating_crm()
-    headers = {"Authorization": f"Bearer {_secret(options.token_variable)}"} if options.token_variable else None
-    return senders.http_sender(options.crm_url, headers)
+        # Receipts from the stand-in must never make a real run believe that its leads have been sent.
+        outbox = Outbox(spark, f"{options.outbox}/dry-run")
+        sync(warehouse, pages, outbox, senders.validating_crm(), settings, delivery_log=warehouse.delivery_log().read())
+    else:
+        headers = {"Authorization": f"Bearer {_secret(options.token_variable)}"} if options.token_variable else None
+        sender = senders.http_sender(options.crm_url, headers)
+        logged_sync(warehouse, pages, Outbox(spark, options.outbox), sender, settings)
 
 
 def _secret(variable: str) -> str:
@@ -100,11 +86,17 @@ def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
         list_id=options.list_id,
         file_format=options.answers_format,
         connections=options.connections,
+        recheck_after=None if options.recheck_days is None else datetime.timedelta(days=options.recheck_days),
     )
 
 
 def _enrich(spark: SparkSession, options: argparse.Namespace) -> None:
-    enrich(spark, options.pages, options.organizations, options.output, options.list_id, options.answers_format)
+    places = options.pages, options.organizations, options.output
+    enrich(spark, *places, options.list_id, options.answers_format, options.normalize_domains)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    erase_people(spark.read.text(options.links).toDF("profile_link"), Warehouse(spark, options.warehouse))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -136,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
     stored = group()
-    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables, or catalog:NAMESPACE")
 
     sheet = group()
     sheet.add_argument("--sheet", required=True, help="the post sheet as headerless CSV: link, name, id")
@@ -186,8 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("--directory-url", required=True, help="endpoint to ask, with {domain} in place of the domain")
     asking.add_argument("--key-variable", help="environment variable that holds the directory's API key")
     asking.add_argument("--connections", type=int, help="most requests in flight at once")
+    asking.add_argument("--recheck-days", type=int, help="ask again about unknown domains after this many days")
     enriching = command("enrich", "write the organization facts of a CRM list as CSV", [_enrich], listed, answered)
-    enriching.add_argument("--output", required=True, help="folder of the CSV table")
+    enriching.add_argument("--output", required=True, help="folder of the CSV result, which is replaced")
+    enriching.add_argument("--normalize-domains", action="store_true", help="strip and lower-case them as lookup does")
+    erasing = command("erase", "delete people from the warehouse and keep them out", [_erase], stored)
+    erasing.add_argument("--links", required=True, help="text file with one profile link per line")
     command("compact", "rewrite the stored contacts without their duplicates", [_compact], stored)
     command("backfill", "give stored posts the ids that the sheet has gained since", [_backfill], stored, sheet)
     command("sql", "run SQL over contacts, companies and posts", [_sql], stored, shown).add_argument("statement")

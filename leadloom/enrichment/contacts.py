@@ -19,17 +19,22 @@ def with_organization(rows: DataFrame, profiles: DataFrame, facts: Sequence[str]
     return spread_join(rows, known_organizations(profiles, facts), ["domain"]).select(*rows.columns, *facts)
 
 
-def enrich_entries(entries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """`vid`, the email's `domain` and the organization's facts for each entry."""
-    return with_organization(entries.select("vid", email_domain("email").alias("domain")), profiles)
+def enrich_entries(entries: DataFrame, profiles: DataFrame, normalize_domains: bool = False) -> DataFrame:
+    """`vid`, the email's `domain`, as written or normalized, and the organization's facts for each entry."""
+    domain = normal_domain("email") if normalize_domains else email_domain("email")
+    return with_organization(entries.select("vid", domain.alias("domain")), profiles)
+
+
+def listed_domains(pages: DataFrame, list_id: str = crm.LEAD_LIST) -> DataFrame:
+    """`vid` and the normalized `domain` of each entry in a list's latest snapshot that has one."""
+    entries = crm.entries(crm.latest_snapshot(pages, list_id), ["email"])
+    return entries.select("vid", normal_domain("email").alias("domain")).where(F.col("domain").isNotNull())
 
 
 def domains_to_fetch(pages: DataFrame, profiles: DataFrame, list_id: str = crm.LEAD_LIST) -> DataFrame:
     """Each email domain of a list that has no usable answer yet, with the contacts that wait for it."""
-    entries = crm.entries(crm.latest_snapshot(pages, list_id), ["email"])
     demand = (
-        entries.select("vid", normal_domain("email").alias("domain"))
-        .where(F.col("domain").isNotNull())
+        listed_domains(pages, list_id)
         .groupBy("domain")
         .agg(F.count("*").alias("entries"), F.count_distinct("vid").alias("contacts"))
     )

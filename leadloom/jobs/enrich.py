@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType
 
 from leadloom import schemas
 from leadloom.crm import pages as crm
@@ -15,13 +15,17 @@ from leadloom.enrichment.contacts import FUNDING_PROPERTIES, enrich_entries, fun
 from leadloom.enrichment.organizations import known_organizations
 from leadloom.functions.text import email_domain
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin
+from leadloom.scratch import pin, temporary_pins
 from leadloom.sources.answers import read_crm_pages, read_org_profiles
-from leadloom.sources.tables import CSV, KeyedTable, Table
+from leadloom.sources.csv_output import CsvFolder
+from leadloom.sources.shared_tables import FolderTable
+from leadloom.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
 STORED_FACTS = ["company_name", "total_funding", "latest_funding_stage"]
+_PROGRESS_LABEL = "up-to-page_"
+_SIGHTING = schemas.record(("snapshot_date", DateType()), "domain")
 ENRICHED_CONTACTS = schemas.record(
     ("vid", LongType()),
     ("first_snapshot", DateType()),
@@ -30,6 +34,7 @@ ENRICHED_CONTACTS = schemas.record(
     "company_name",
     ("total_funding", DoubleType()),
     "latest_funding_stage",
+    ("sightings", ArrayType(_SIGHTING)),
 )
 
 
@@ -38,7 +43,7 @@ class EnrichReport:
     """What an enrich run read and where it wrote."""
 
     coverage: Coverage
-    output: Table
+    output: CsvFolder
     rows_written: int
 
 
@@ -49,16 +54,21 @@ def enrich(
     output_path: str,
     list_id: str = crm.LEAD_LIST,
     input_format: str = "json",
+    normalize_domains: bool = False,
 ) -> EnrichReport:
-    """Overwrite the CSV table at `output_path` with one enriched row per entry of a list's latest snapshot."""
+    """Overwrite the CSV folder `output_path` with one enriched row per entry of a list's latest snapshot.
+
+    Domains are looked up as written. With `normalize_domains` they are stripped and lower-cased first, which is the
+    form in which the lookup job asks for them.
+    """
     pages = read_crm_pages(spark, pages_path, input_format)
     snapshot = pin(crm.decode_pages(crm.latest_snapshot(pages, list_id), ["email"]))
     coverage = report_coverage(snapshot)
     profiles = read_org_profiles(spark, profiles_path, input_format)
-    enriched = enrich_entries(crm.entries_of(snapshot, ["email"]), profiles)
-    output = Table(spark, output_path, enriched.schema, CSV)
+    enriched = enrich_entries(crm.entries_of(snapshot, ["email"]), profiles, normalize_domains)
+    output = CsvFolder(spark, output_path, enriched.schema)
     written = output.overwrite(enriched)
-    log.info("Wrote %d enriched contacts to %s", written, *output.current_paths())
+    log.info("Wrote %d enriched contacts to %s", written, output_path)
     return EnrichReport(coverage, output, written)
 
 
@@ -67,40 +77,49 @@ def upsert_enriched_contacts(
 ) -> KeyedTable:
     """Merge a list's snapshots, oldest first, into the table of enriched contacts, and return the table.
 
-    Contacts are never deleted, and one whose email disappears keeps its last known domain. Snapshots older
-    than the last merged one are skipped. That one is merged again, since more of its pages may have landed.
+    Contacts are never deleted, and one whose email disappears keeps its last known domain. Only the pages that have
+    landed since the last run are read. They may belong to any snapshot, so a contact keeps its `sightings`, one per
+    snapshot, and the table is the same however the pages are divided among runs.
     """
     table = KeyedTable(pages.sparkSession, table_path, ENRICHED_CONTACTS, ["vid"])
-    organizations = pin(known_organizations(profiles, STORED_FACTS))
-    (merged_until,) = table.read().agg(F.max("last_snapshot")).first()
     due = crm.of_list(pages, list_id)
-    if merged_until is not None:
-        due = due.where(F.col("snapshot_date") >= merged_until)
-    entries = crm.last_entries(crm.entries(due, ["email"]), "snapshot_date")
-    seen = pin(entries.select("vid", "snapshot_date", email_domain("email").alias("seen_domain")))
-    for day in snapshot_dates(seen):
-        merged = pin(_merge_snapshot(table.read(), seen.where(F.col("snapshot_date") == day)))
-        table.upsert(spread_join(merged, organizations, ["domain"]))
+    if finished := table.labels():
+        due = due.where(F.col("page_id") > int(finished[-1].removeprefix(_PROGRESS_LABEL)))
+    (last_page,) = due.agg(F.max("page_id")).first()
+    with temporary_pins():
+        organizations = pin(known_organizations(profiles, STORED_FACTS))
+        entries = crm.last_entries(crm.entries(due, ["email"]), "snapshot_date")
+        seen = pin(entries.select("vid", "snapshot_date", email_domain("email").alias("domain")))
+        days = snapshot_dates(seen)
+        for day in days:
+            merged = pin(_merge_snapshot(table, seen.where(F.col("snapshot_date") == day)))
+            label = f"{_PROGRESS_LABEL}{last_page}" if day == days[-1] else ""
+            table.upsert(spread_join(merged, organizations, ["domain"]), label)
     return table
 
 
-def queue_funding_updates(pages: DataFrame, profiles: DataFrame, outbox_path: str) -> Table:
+def queue_funding_updates(pages: DataFrame, profiles: DataFrame, outbox_path: str) -> FolderTable:
     """Make the due `funding_updates` the content of an outbox, each with the `payload` to send for its `vid`.
 
     A payload names only the properties that change. Updates that the CRM shows by now drop out.
     """
     changes = F.to_json(F.struct(F.struct(*FUNDING_PROPERTIES).alias("properties")), {"ignoreNullFields": "true"})
     updates = funding_updates(pages, profiles).withColumn("payload", changes)
-    outbox = Table(pages.sparkSession, outbox_path, updates.schema)
+    outbox = FolderTable(pages.sparkSession, outbox_path, updates.schema)
     queued = outbox.overwrite(updates)
     log.info("Queued %d contact updates in %s", queued, outbox.path)
     return outbox
 
 
-def _merge_snapshot(stored: DataFrame, seen: DataFrame) -> DataFrame:
-    return seen.join(stored, "vid", "left").select(
-        "vid",
-        F.least("first_snapshot", "snapshot_date").alias("first_snapshot"),
-        F.col("snapshot_date").alias("last_snapshot"),
-        F.coalesce("seen_domain", "domain").alias("domain"),
-    )
+def _merge_snapshot(table: KeyedTable, seen: DataFrame) -> DataFrame:
+    """`seen` comes from later pages than any stored sighting, so it replaces the one of its own snapshot."""
+    stored = table.read_keys(seen).select("vid", "sightings")
+    others = F.filter(F.coalesce("sightings", F.array()), lambda old: old["snapshot_date"] != F.col("snapshot_date"))
+    merged = F.sort_array(F.array_append(others, F.struct(*_SIGHTING.names))).alias("sightings")
+    dates, domains = F.col("sightings.snapshot_date"), F.array_compact("sightings.domain")
+    facts = {
+        "first_snapshot": F.array_min(dates),
+        "last_snapshot": F.array_max(dates),
+        "domain": F.try_element_at(domains, F.lit(-1)),
+    }
+    return seen.join(stored, "vid", "left").select("vid", merged).withColumns(facts)

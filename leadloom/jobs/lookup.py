@@ -8,21 +8,22 @@ import logging
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom import schemas
 from leadloom.crm.pages import LEAD_LIST
-from leadloom.enrichment.contacts import domains_to_fetch
+from leadloom.enrichment.contacts import listed_domains
+from leadloom.enrichment.organizations import with_lookup_outcome
 from leadloom.sources import files
 from leadloom.sources.answers import read_crm_pages, read_org_profiles
 
 log = logging.getLogger(__name__)
 
-Directory = Callable[[str], str]
-"""Takes a domain and returns the text of the directory's answer. It raises if there is none."""
+Directory = Callable[..., str]
+"""Takes a domain and any hints, and returns the text of the directory's answer. It raises if there is none."""
 
 
 def http_directory(url: str, headers: Mapping[str, str] | None = None, timeout_seconds: float = 30) -> Directory:
@@ -37,6 +38,19 @@ def http_directory(url: str, headers: Mapping[str, str] | None = None, timeout_s
     return ask
 
 
+def replaying_directory() -> Directory:
+    """A stand-in that gives the `body` of the hint `reply`, fails if that is null, and knows no other domain."""
+
+    def ask(domain: str, reply: Mapping[str, str | None] | None) -> str:
+        if reply is None:
+            return "{}"
+        if reply["body"] is None:
+            raise TimeoutError(f"the recorded request for {domain} got no answer")
+        return reply["body"]
+
+    return ask
+
+
 def look_up_organizations(
     spark: SparkSession,
     pages_path: str,
@@ -46,15 +60,26 @@ def look_up_organizations(
     list_id: str = LEAD_LIST,
     file_format: str = "json",
     connections: int | None = None,
+    recheck_after: datetime.timedelta | None = None,
+    hints: DataFrame | None = None,
 ) -> int:
-    """Add an answer for each of a list's `domains_to_fetch` to `profiles_path`; return the number asked.
+    """Ask about each of a list's domains whose latest answer is absent or a failure; return the number asked.
 
-    A failed request lands as a null body, so the next run asks about that domain again.
+    The answers are added to `profiles_path`, a failed request as a null body. A domain that the directory does not
+    know is asked about again only once that answer is older than `recheck_after`, and by default never. `hints` may
+    have a row per `domain`, whose other columns the directory gets as keyword arguments.
     """
     files.make_folder(spark, profiles_path)
-    pages = read_crm_pages(spark, pages_path, file_format)
-    domains = domains_to_fetch(pages, read_org_profiles(spark, profiles_path, file_format), list_id).select("domain")
-    answers = _ask(domains.repartition(connections or spark.sparkContext.defaultParallelism, "domain"), directory)
+    wanted = listed_domains(read_crm_pages(spark, pages_path, file_format), list_id).select("domain").distinct()
+    latest = with_lookup_outcome(read_org_profiles(spark, profiles_path, file_format))
+    outcome = F.coalesce("outcome", F.lit("failed"))
+    is_due = outcome == "failed"
+    if recheck_after is not None:
+        cutoff = (datetime.datetime.now(datetime.UTC) - recheck_after).replace(tzinfo=None)
+        is_due |= (outcome == "none") & (F.col("fetched_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
+    due = wanted.join(latest, "domain", "left").where(is_due).select("domain", "fetched_at")
+    due = due if hints is None else due.join(hints, "domain", "left")
+    answers = _ask(due.repartition(connections or spark.sparkContext.defaultParallelism, "domain"), directory)
 
     seen = Observation()
     counted = answers.observe(seen, F.count("*").alias("asked"), F.count("body").alias("answered"))
@@ -63,20 +88,23 @@ def look_up_organizations(
     return seen.get["asked"]
 
 
-def _ask(domains: DataFrame, directory: Directory) -> DataFrame:
-    answer_type = pa.struct({"domain": pa.string(), "fetched_at": pa.timestamp("us"), "body": pa.string()})
+def _ask(due: DataFrame, directory: Directory) -> DataFrame:
+    answer_type = pa.struct({"asked_at": pa.timestamp("us"), "body": pa.string()})
 
-    def answer(domain: str) -> tuple[str, datetime.datetime, str | None]:
-        fetched_at = datetime.datetime.now(datetime.UTC)
+    def answer(domain: str, **hints: Any) -> tuple[datetime.datetime, str | None]:
+        asked_at = datetime.datetime.now(datetime.UTC)
         try:
-            return domain, fetched_at, directory(domain)
-        except Exception:
-            log.exception("The directory gave no answer about %s", domain)
-            return domain, fetched_at, None
+            return asked_at, directory(domain, **hints)
+        except Exception as failure:
+            log.info("The directory gave no answer about %s: %r", domain, failure)
+            return asked_at, None
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [answer(domain) for domain in batch["domain"].to_pylist()]
-            yield pa.RecordBatch.from_struct_array(pa.array(answers, answer_type))
+            answers = [answer(**request) for request in batch.drop_columns("fetched_at").to_pylist()]
+            yield batch.select(["domain", "fetched_at"]).append_column("answer", pa.array(answers, answer_type))
 
-    return domains.mapInArrow(answer_all, schemas.ORG_PROFILES)
+    layout = "domain string, fetched_at timestamp_ntz, answer struct<asked_at timestamp_ntz, body string>"
+    # A new answer must be its domain's latest, even if the clock that dated the one before ran ahead.
+    fetched_at = F.greatest("answer.asked_at", F.col("fetched_at") + F.expr("INTERVAL 1 MILLISECOND"))
+    return due.mapInArrow(answer_all, layout).select("domain", fetched_at.alias("fetched_at"), "answer.body")

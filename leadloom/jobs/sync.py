@@ -69,6 +69,20 @@ def sync(
     return SyncReport(coverage, sent)
 
 
+def logged_sync(
+    warehouse: Warehouse, pages: DataFrame, outbox: Outbox, sender: Sender, options: SyncOptions = SyncOptions()
+) -> SyncReport:
+    """A `sync` that is safe to schedule: it heeds the warehouse's delivery log, and adds each wave to it."""
+    attempts = warehouse.delivery_log()
+    # An earlier start may have stopped between a wave and the record of it.
+    outbox.record_in(attempts)
+
+    def record(_sent: int) -> None:
+        outbox.record_in(attempts)
+
+    return sync(warehouse, pages, outbox, sender, options, delivery_log=attempts.read(), on_wave=record)
+
+
 def ingest_then_sync(
     reactions: DataFrame,
     post_links: DataFrame,
@@ -81,4 +95,4 @@ def ingest_then_sync(
 ) -> tuple[dict[str, int], SyncReport]:
     """The full scheduled run. The sync starts only after all three appends, and reads the written tables."""
     loaded = ingest(reactions, post_links, warehouse, ingest_options)
-    return loaded, sync(warehouse, pages, outbox, sender, sync_options)
+    return loaded, logged_sync(warehouse, pages, outbox, sender, sync_options)

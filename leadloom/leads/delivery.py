@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType, TimestampNTZType
 
 from leadloom import schemas
+from leadloom.scratch import pin, temporary_pins
+from leadloom.sources import files
+from leadloom.sources.shared_tables import SharedTable
 from leadloom.sources.tables import Table
 
 Sender = Callable[[Mapping[str, Any]], tuple[int, str | None]]
@@ -39,7 +42,6 @@ RECEIPTS = schemas.record(
 )
 
 REQUESTS_PER_WAVE = 1_000_000
-MOST_WAVES = 32
 
 
 def send_requests(requests: DataFrame, sender: Sender) -> DataFrame:
@@ -76,6 +78,7 @@ class Outbox:
         """`schema` may add columns to `REQUESTS`; the sender sees them all."""
         self.requests = Table(spark, f"{folder}/requests", StructType([*schema, *DECISION]))
         self.receipts = Table(spark, f"{folder}/receipts", RECEIPTS)
+        self._recorded = f"{folder}/recorded"
 
     def is_filled(self) -> bool:
         """Whether an earlier start of this run has written its requests."""
@@ -104,36 +107,43 @@ class Outbox:
         """Send what is pending from at most `connections` tasks at a time; return the number sent.
 
         The requests go out in `waves`, and each wave commits its receipts, so a stop repeats one wave at most.
-        `on_wave` is told the number of receipts after each commit.
+        By default a wave has about `REQUESTS_PER_WAVE`. `on_wave` is told the number of receipts after each commit.
         """
         pending = self.pending()
         waiting = pending.count()
         if not waiting:
             return 0
-        waves = waves or min(MOST_WAVES, math.ceil(waiting / REQUESTS_PER_WAVE))
-        connections = connections or pending.sparkSession.sparkContext.defaultParallelism
-        for wave in range(waves):
-            share = pending.where(F.pmod(F.xxhash64("request_key"), waves) == wave)
-            receipts = send_requests(share.repartition(connections, "request_key"), sender)
-            written = self.receipts.append(receipts, f"wave-{uuid.uuid4().hex}")
-            if on_wave:
-                on_wave(written)
+        spark, waves = pending.sparkSession, waves or math.ceil(waiting / REQUESTS_PER_WAVE)
+        connections = connections or spark.sparkContext.defaultParallelism
+        with temporary_pins():
+            if waves > 1:
+                # Stored wave by wave, the requests are joined to the receipts once and each wave reads only its own.
+                dealt = pending.withColumn("_wave", F.pmod(F.xxhash64("request_key"), waves))
+                pending = pin(dealt.repartition("_wave").sortWithinPartitions("_wave"))
+            for wave in range(waves):
+                share = pending.where(F.col("_wave") == wave).drop("_wave") if waves > 1 else pending
+                receipts = send_requests(share.repartition(connections, "request_key"), sender)
+                written = self.receipts.append(receipts, f"wave-{uuid.uuid4().hex}")
+                if on_wave:
+                    on_wave(written)
         return waiting
 
     def outcomes(self) -> DataFrame:
         """Each sent request beside its receipt. Reading this sends nothing."""
         return self.requests.read().join(self.receipts.read().drop("profile_link"), "request_key")
 
-    def record_in(self, delivery_log: Table) -> None:
+    def record_in(self, delivery_log: SharedTable) -> None:
         """Add each committed wave's receipts, once, to the log of all attempts that later syncs consult.
 
         Called after every wave, this protects even the leads of a run that is never resumed.
         """
-        recorded = set(delivery_log.labels())
+        spark = self.receipts.spark
+        recorded = files.folders_with(spark, self._recorded, "_SUCCESS")
         for wave in self.receipts.labels():
             if wave not in recorded:
                 attempts = self.receipts.read_label(wave).withColumn("attempt_id", F.xxhash64("request_key", "sent_at"))
-                delivery_log.append(attempts, wave)
+                delivery_log.append(attempts.join(delivery_log.read_label(wave), "attempt_id", "left_anti"), wave)
+                files.write_bytes(spark, f"{self._recorded}/{wave}/_SUCCESS", b"")
 
 
 def _with_action(requests: DataFrame, delivery_log: DataFrame | None) -> DataFrame:

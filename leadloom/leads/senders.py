@@ -3,29 +3,56 @@
 Each factory returns a closure, which Spark ships to the executors by value.
 """
 
+import http.client
 import json
-import urllib.error
-import urllib.request
+import select
+import time
+import urllib.parse
 from collections.abc import Mapping
 from typing import Any
 
 from leadloom.leads.delivery import CREATED, Sender
 
+THROTTLED = 429
 
-def http_sender(url: str, headers: Mapping[str, str] | None = None, timeout_seconds: float = 30) -> Sender:
-    """POST each payload to `url`, with the request key as its `Idempotency-Key`."""
+
+def http_sender(
+    url: str,
+    headers: Mapping[str, str] | None = None,
+    timeout_seconds: float = 30,
+    retries: int = 3,
+    backoff_seconds: float = 1,
+) -> Sender:
+    """POST each payload to `url`, with the request key as its `Idempotency-Key`, over one connection per task.
+
+    A throttled request is repeated up to `retries` times, after the seconds that the answer's `Retry-After` names or
+    else after a pause that starts at `backoff_seconds` and doubles. No other request is ever repeated.
+    """
     fixed_headers = {"Content-Type": "application/json", **(headers or {})}
+    address, idle = urllib.parse.urlsplit(url), []
+    target = urllib.parse.urlunsplit(("", "", address.path or "/", address.query, ""))
+
+    def post(request: Mapping[str, Any]) -> tuple[int, str, str]:
+        kind = http.client.HTTPSConnection if address.scheme == "https" else http.client.HTTPConnection
+        connection = idle.pop() if idle else kind(address.netloc, timeout=timeout_seconds)
+        if connection.sock and select.select([connection.sock], [], [], 0)[0]:
+            # The CRM has hung up meanwhile. A closed connection opens again by itself.
+            connection.close()
+        own_headers = {**fixed_headers, "Idempotency-Key": request["request_key"]}
+        connection.request("POST", target, request["payload"].encode(), own_headers)
+        answer = connection.getresponse()
+        text = answer.read().decode(errors="replace")
+        idle.append(connection)
+        return answer.status, text, answer.getheader("Retry-After", "")
 
     def send(request: Mapping[str, Any]) -> tuple[int, str]:
-        post = urllib.request.Request(
-            url, request["payload"].encode(), {**fixed_headers, "Idempotency-Key": request["request_key"]}
-        )
-        try:
-            answer = urllib.request.urlopen(post, timeout=timeout_seconds)
-        except urllib.error.HTTPError as refusal:
-            answer = refusal
-        with answer:
-            return answer.status, answer.read().decode(errors="replace")
+        status, text, pause = post(request)
+        for retry in range(retries):
+            if status != THROTTLED:
+                break
+            time.sleep(int(pause) if pause.isdecimal() else backoff_seconds * 2**retry)
+            status, text, pause = post(request)
+        return status, text
 
     return send
 

@@ -30,7 +30,7 @@ def test_a_dry_run_from_csv_to_receipts(spark, run, tmp_path, capsys):
     receipts = Outbox(spark, str(tmp_path / "out" / "dry-run")).receipts.read()
     assert rows_of(receipts, "profile_link", "status") == [("in/ada", 201), ("in/nameless", 400)]
     assert Outbox(spark, str(tmp_path / "out")).receipts.version() == 0
-    assert Warehouse(spark, str(tmp_path / "stored")).delivery_log().version() == 0
+    assert not Warehouse(spark, str(tmp_path / "stored")).delivery_log().exists()
 
     run("sql --warehouse @stored", "SELECT post_name, count(*) FROM contacts JOIN posts USING (post_id) GROUP BY 1")
     assert "Launch|3|" in capsys.readouterr().out.replace(" ", "")
@@ -57,7 +57,7 @@ def test_enrich_writes_csv_with_a_header(spark, run, tmp_path):
     pages(spark, [page(entry(1, email="a@x"))]).write.json(str(tmp_path / "pages"))
     (tmp_path / "orgs.json").write_text(json.dumps({"domain": "x", "body": '{"organization":{"name":"X, Inc."}}'}))
     run("enrich --pages @pages --organizations @orgs.json --output @enriched")
-    lines = {line for file in tmp_path.glob("enriched/*/*.csv") for line in file.read_text().splitlines()}
+    lines = {line for file in tmp_path.glob("enriched/*.csv") for line in file.read_text().splitlines()}
     assert len(lines) == 2 and '1,x,"X, Inc.",,,,,,' in lines
 
 
@@ -70,6 +70,9 @@ def test_repairs_rewrite_the_stored_tables(spark, run, tmp_path):
     run("backfill --warehouse @stored --sheet @sheet.csv")
     assert warehouse.read("contacts").count() == 1
     assert rows_of(warehouse.read("posts"), "post_id", "post_name") == [("1", "Launch")]
+    (tmp_path / "links.txt").write_text("IN/Ada/\n")
+    run("erase --warehouse @stored --links @links.txt")
+    assert warehouse.read("contacts").count() == 0
 
 
 def test_a_missing_key_is_named_before_any_lookup(run):

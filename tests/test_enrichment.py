@@ -1,5 +1,6 @@
 """Organizations and the enrich jobs. The broken answers here are made up for the tests."""
 
+import datetime
 import io
 import json
 import urllib.request
@@ -60,10 +61,10 @@ def test_funding_compares_by_value_and_text_exactly(spark):
 def test_an_update_names_only_what_changes_and_leaves_the_outbox_once_applied(spark, tmp_path):
     profiles = answers(spark, x={"total_funding": 5, "latest_funding_stage": "Seed"})
     stale = pages(spark, [page(entry(1, email="a@x", total_funding="5"))])
-    outbox = queue_funding_updates(stale, profiles, str(tmp_path))
+    outbox = queue_funding_updates(stale, profiles, str(tmp_path / "outbox"))
     assert rows_of(outbox.read(), "vid", "payload") == [(1, '{"properties":{"latest_funding_stage":"Seed"}}')]
     applied = pages(spark, [page(entry(1, email="a@x", total_funding="5", latest_funding_stage="Seed"))])
-    assert queue_funding_updates(applied, profiles, str(tmp_path)).read().count() == 0
+    assert queue_funding_updates(applied, profiles, str(tmp_path / "outbox")).read().count() == 0
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
@@ -109,6 +110,7 @@ def test_enrich_keeps_every_entry_and_replaces_its_output(spark, tmp_path, caplo
         (3, "", None),
         (None, None, None),
     ]
+    assert spark.read.csv(places[2], header=True, multiLine=True, escape='"').count() == 5
     assert report.coverage.missing_pages == 1 and "incomplete" in caplog.text
 
 
@@ -125,3 +127,30 @@ def test_snapshots_merge_across_runs_and_again_without_change(spark, tmp_path):
             (3, week(0), week(0), "x", "X"),
             (4, week(2), week(2), None, None),
         ]
+
+
+def test_late_pages_merge_as_if_they_had_come_with_the_others(spark, tmp_path):
+    profiles = answers(spark, x={"name": "X"}, y={"name": "Y"})
+    early = [page(entry(1, email="a@y"), entry(3, email="c@y"), snapshot_date=week(2))]
+    late = [page(*(entry(vid, email="a@x") for vid in (1, 2, 3))), page(entry(3), snapshot_date=week(2))]
+    upsert_enriched_contacts(pages(spark, early), profiles, str(tmp_path / "twice"))
+    for folder in ("twice", "once"):
+        table = upsert_enriched_contacts(pages(spark, early + late), profiles, str(tmp_path / folder))
+        assert [row[:5] for row in rows_of(table.read())] == [
+            (1, week(0), week(2), "y", "Y"),
+            (2, week(0), week(0), "x", "X"),
+            (3, week(0), week(2), "x", "X"),
+        ]
+
+
+def test_every_paid_answer_is_used_and_an_unknown_domain_rests(spark, tmp_path):
+    def directory(domain):
+        return {"acme": '{"organization":{"name":"Acme"}}', "busy": '{"error":"later"}'}.get(domain, '{"error":null}')
+
+    places = [str(tmp_path / folder) for folder in ("pages", "orgs", "out")]
+    listed = page(entry(1, email="A@ACME "), entry(2, email="b@unknown"), entry(3, email="c@busy"))
+    pages(spark, [listed]).write.json(places[0])
+    for age, asked in [(None, 3), (datetime.timedelta(days=1), 1), (datetime.timedelta(0), 2)]:
+        assert look_up_organizations(spark, *places[:2], directory, recheck_after=age) == asked
+    enriched = enrich(spark, *places, normalize_domains=True).output.read()
+    assert rows_of(enriched, "vid", "company_name") == [(1, "Acme"), (2, None), (3, None)]

@@ -1,24 +1,23 @@
 """Payloads, delivery and the sync job. Every sender here runs in the test's own Spark session."""
 
-import io
 import json
-import urllib.error
-import urllib.request
 import uuid
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from leadloom import schemas
 from leadloom.crm.listings import IncompleteListingError
-from leadloom.jobs.sync import SyncOptions, sync
+from leadloom.jobs.sync import SyncOptions, ingest_then_sync, sync
 from leadloom.leads import payloads, senders
 from leadloom.leads.delivery import Outbox
 from leadloom.plans.rehearsal import PlannedStop, stop_here
 from leadloom.plans.sync import encode_crm_payloads
 from leadloom.sources.datasets import load
 from leadloom.sources.warehouse import Warehouse
-from tests.support import entry, frame, in_order, page, pages, rows_of, values_of
+from tests.support import entry, frame, in_order, page, pages, reactions, rows_of, touch, values_of
 
 
 class Witness:
@@ -162,17 +161,35 @@ def test_nothing_is_sent_when_no_lead_is_new(spark, warehouse, outbox, crm):
     assert crm.received() == [] and outbox.outcomes().count() == 0
 
 
-def test_the_http_sender_posts_the_payload_and_returns_a_refusal(monkeypatch):
-    posts = []
+def test_a_second_full_run_against_an_unchanged_list_sends_nobody_again(spark, namespace, crm, tmp_path):
+    export, sheet = reactions(spark, [touch("in/a", "p"), touch("in/b", "p")]), frame(spark, schemas.POST_LINKS, [])
+    warehouse, listing = Warehouse(spark, f"catalog:{namespace}"), pages(spark, [page()])
+    for day in ("monday", "tuesday"):
+        ingest_then_sync(export, sheet, warehouse, listing, Outbox(spark, str(tmp_path / day)), crm.sender())
+    assert crm.received() == ["in/a", "in/b"]
 
-    def refuse(post, timeout):
-        posts.append(post)
-        raise urllib.error.HTTPError(post.full_url, 409, "Conflict", {}, io.BytesIO(b"exists"))
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+def test_waves_keep_their_size_however_many_there_are(spark, outbox, monkeypatch):
+    monkeypatch.setattr("leadloom.leads.delivery.REQUESTS_PER_WAVE", 20)
+    outbox.fill(payloads.create_requests(spark.range(5000).selectExpr("string(id) AS profile_link")))
+    with pytest.raises(PlannedStop):
+        outbox.deliver(senders.accepting_crm(), on_wave=stop_here)
+    assert 0 < outbox.receipts.read().count() < 40
+
+
+def test_the_http_sender_reuses_its_connection_and_backs_off(monkeypatch):
+    def answer(status, **headers):
+        return SimpleNamespace(status=status, read=lambda: b"text", getheader=headers.get)
+
+    answers = [answer(409), answer(429), answer(429, **{"Retry-After": "7"}), answer(201), *[answer(429)] * 4]
+    connect, pauses = Mock(return_value=Mock(sock=None, getresponse=Mock(side_effect=answers))), []
+    monkeypatch.setattr("http.client.HTTPSConnection", connect)
+    monkeypatch.setattr(senders, "time", SimpleNamespace(sleep=pauses.append))
     # The token is made up for the test.
     send = senders.http_sender("https://crm.example/contacts", {"Authorization": "Bearer made-up"})
-    assert send({"payload": '{"é":1}', "request_key": "k"}) == (409, "exists")
-    (post,) = posts
-    assert (post.get_method(), post.data.decode()) == ("POST", '{"é":1}')
-    assert (post.get_header("Idempotency-key"), post.get_header("Authorization")) == ("k", "Bearer made-up")
+    outcomes = [send({"payload": '{"é":1}', "request_key": "k"}) for _ in range(3)]
+    assert outcomes == [(409, "text"), (201, "text"), (429, "text")]
+    assert connect.call_count == 1 and pauses == [1, 7, 1, 2, 4]
+    method, target, body, headers = connect.return_value.request.call_args.args
+    assert (method, target, body.decode()) == ("POST", "/contacts", '{"é":1}')
+    assert (headers["Idempotency-Key"], headers["Authorization"]) == ("k", "Bearer made-up")
