@@ -11,6 +11,11 @@ def days(count: int) -> Column:
     return F.make_dt_interval(F.lit(count))
 
 
+def each_day(first: Column, last: Column) -> Column:
+    """A generator of one row for each calendar day from that of `first` to that of a later `last`."""
+    return F.explode(F.sequence(first.cast("date"), last.cast("date")))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to a later `end`, the fraction dropped."""
     return (end - start).cast("bigint")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.network.graph import PERSON, touch_graph
-from leadloom.scratch import pin, pin_and_count
+from leadloom.network.state import FallingValues
+from leadloom.scratch import pin, pin_and_measure, release
 
 ITERATIONS_PER_PIN = 5
 
@@ -28,15 +29,21 @@ def core_audience(reactions: DataFrame, posts_per_person: int = 3, people_per_po
 
     Nodes that fall short are peeled off, and only they send a message, until no node falls short.
     """
-    needed = F.when(F.col("kind") == PERSON, posts_per_person).otherwise(people_per_post)
-    falls_short = F.col("core_touches") < F.col("needed")
-    remaining = F.col("core_touches") - F.coalesce("count", F.lit(0))
+    is_person, left = F.col("kind") == PERSON, F.col("core_touches")
+    needed = F.when(F.col("is_person"), posts_per_person).otherwise(people_per_post)
+    measures = F.count("*"), F.count_if(left < needed)
     with touch_graph(reactions) as graph:
-        members = graph.nodes.select("id", "edges", needed.alias("needed"), F.col("edges").alias("core_touches"))
-        leaving = graph.node_count
+        nodes = graph.nodes.select("id", "edges", is_person.alias("is_person"), F.col("edges").alias("core_touches"))
+        changed, (count, leaving) = pin_and_measure(nodes, *measures)
+        touches = FallingValues("core_touches", changed, count)
         while leaving:
-            losses = graph.send(members.where(falls_short).select("id", "edges")).groupBy("id").count()
-            staying = members.where(~falls_short).join(losses, "id", "left")
-            members, leaving = pin_and_count(staying.withColumn("core_touches", remaining).drop("count"), falls_short)
-    core = graph.nodes.join(members.select("id", "core_touches"), "id")
+            # A person's neighbours are posts, and a post's are people.
+            leavers = changed.where(left < needed).select("id", "edges", (~F.col("is_person")).alias("is_person"))
+            losses = pin(graph.send(leavers).groupBy(leavers.columns).count())
+            members = losses.join(touches.read(losses), "id").where(left >= needed)
+            lowered = members.withColumn("core_touches", left - F.col("count"))
+            changed, (count, leaving) = pin_and_measure(lowered, *measures)
+            release(losses)
+            touches.lower(changed, count)
+    core = graph.nodes.withColumn("is_person", is_person).join(touches.read(), "id").where(left >= needed)
     return core.select("kind", "node", "core_touches", F.col("edges").alias("all_touches"))

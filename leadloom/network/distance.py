@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.network.graph import PERSON, touch_graph
+from leadloom.network.state import FallingValues
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin_and_count
+from leadloom.scratch import pin, pin_and_count, release
 
 
 def distance_to_customers(reactions: DataFrame, customer_links: DataFrame) -> DataFrame:
@@ -16,26 +17,22 @@ def distance_to_customers(reactions: DataFrame, customer_links: DataFrame) -> Da
     paired, and only those whose path has just improved send it on. Ties go to the lowest customer address.
     """
     via_post = _path(F.col("path.distance") + F.col("edges"), F.col("path.source"))
-    best = F.least("path", "offer")
-    compared = [
-        F.coalesce("edges", "offer_edges").alias("edges"),
-        best.alias("path"),
-        (~best.eqNullSafe(F.col("path"))).alias("improved"),
-    ]
+    improves = F.col("known").isNull() | (F.col("path") < F.col("known"))
     with touch_graph(reactions, sorted_ids=True) as graph:
         people = graph.nodes.where(F.col("kind") == PERSON).select("id", "edges", F.col("node").alias("profile_link"))
         customers = people.join(customer_links, "profile_link", "left_semi")
-        reached, improved = pin_and_count(
-            customers.select("id", "edges", _path(F.lit(0), F.col("id")), F.lit(True).alias("improved"))
-        )
+        frontier, improved = pin_and_count(customers.select("id", "edges", _path(F.lit(0), F.col("id"))))
+        reached = FallingValues("path", frontier, improved)
         while improved:
-            posts = _cheapest(graph.send(reached.where("improved").drop("improved")))
-            offers = _cheapest(graph.send(posts.select("id", "edges", via_post))).toDF("id", "offer_edges", "offer")
-            merged = reached.join(offers, "id", "full").select("id", *compared)
-            reached, improved = pin_and_count(merged, F.col("improved"))
+            posts = _cheapest(graph.send(frontier))
+            offers = pin(_cheapest(graph.send(posts.select("id", "edges", via_post))))
+            compared = offers.join(reached.read(offers).toDF("id", "known"), "id", "left")
+            frontier, improved = pin_and_count(compared.where(improves).drop("known"))
+            release(offers)
+            reached.lower(frontier, improved)
 
     sources = people.select(F.col("id").alias("source"), F.col("profile_link").alias("nearest_customer"))
-    paths = spread_join(reached.select("id", "path.*"), sources, ["source"])
+    paths = spread_join(reached.read().select("id", "path.*"), sources, ["source"])
     return people.join(paths, "id", "left").select("profile_link", "distance", "nearest_customer")
 
 

@@ -1,13 +1,13 @@
 """Jobs that follow the CRM: its pages, and the deliveries made to it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
 
 from leadloom import schemas
 from leadloom.crm import pages as crm
 from leadloom.crm.history import WATCHED_PROPERTIES
-from leadloom.functions.times import days, week_start
+from leadloom.functions.times import days, each_day, week_start
 from leadloom.leads.delivery import CREATED
 from leadloom.leads.reactions import TOUCH, having
 from leadloom.operators.joins import only_new, spread_join
@@ -44,7 +44,7 @@ class ReactionsToDeliveries(StreamJob):
 
     Either side may come arbitrarily late, so nothing can be forgotten. Spark's own join of two streams would
     keep all of it in the state store and give a hot profile to one task. Here both sides go to tables, and a
-    batch reads only the stretch of time that its own rows can match.
+    batch reads only the days that its own rows can match.
     """
 
     INPUT = schemas.subset(schemas.ENGAGEMENTS, "row_seq", *TOUCH, "scraped_at")
@@ -61,8 +61,9 @@ class ReactionsToDeliveries(StreamJob):
         super().__init__(spark, inbox, folder)
         self.delivery_inbox = delivery_inbox
         self.matches = Table(spark, f"{folder}/matches", self.MATCHES)
-        self._reactions = Table(spark, f"{folder}/reactions", self.INPUT)
-        self._creations = Table(spark, f"{folder}/creations", self.DELIVERIES)
+        day = StructField("day", DateType())
+        self._reactions = Table(spark, f"{folder}/reactions", StructType([*self.INPUT, day]), zone="day")
+        self._creations = Table(spark, f"{folder}/creations", StructType([*self.DELIVERIES, day]), zone="day")
 
     def stream(self) -> DataFrame:
         reactions = having(super().stream(), "scraped_at")
@@ -70,17 +71,16 @@ class ReactionsToDeliveries(StreamJob):
         return having(reactions.unionByName(creations, allowMissingColumns=True), "profile_link")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        batch = pin(batch)
-        scraped_at, sent_at, week = F.col("scraped_at"), F.col("sent_at"), days(7)
-        spans = batch.agg(*(edge(time).cast("string") for time in (scraped_at, sent_at) for edge in (F.min, F.max)))
-        first_scrape, last_scrape, first_send, last_send = (F.lit(time).cast("timestamp_ntz") for time in spans.first())
-
-        creations = self._creations.read()
-        new_reactions = having(batch, "row_seq").select(self.INPUT.names)
-        logged = having(batch, "attempt_id").select(self.DELIVERIES.names).distinct()
-        new_creations = pin(only_new(logged, creations.where(sent_at.between(first_send, last_send)), "attempt_id"))
-        old_reactions = self._reactions.read().where(scraped_at.between(first_send - week, last_send))
-        old_creations = creations.where(sent_at.between(first_scrape, last_scrape + week))
+        batch, day = pin(batch.withColumn("day", F.coalesce("scraped_at", "sent_at").cast("date"))), F.col("day")
+
+        def reach(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+            return rows.select(day).withColumn("day", each_day(first, last))
+
+        new_reactions = having(batch, "row_seq").select(self._reactions.schema.names)
+        logged = having(batch, "attempt_id").select(self._creations.schema.names).distinct()
+        new_creations = pin(only_new(logged, self._creations.read_zones(logged), "attempt_id"))
+        old_reactions = self._reactions.read_zones(reach(new_creations, day - 7, day))
+        old_creations = self._creations.read_zones(reach(new_reactions, day, day + 7))
 
         matches = _within_a_week(old_reactions, new_creations).unionByName(
             _within_a_week(new_reactions, old_creations.unionByName(new_creations))
@@ -99,8 +99,8 @@ def _within_a_week(reactions: DataFrame, creations: DataFrame) -> DataFrame:
     scraped_at, sent_at = F.col("scraped_at"), F.col("sent_at")
     weeks = F.array(week_start(sent_at), week_start(sent_at - days(7)))
     near = spread_join(
-        reactions.withColumn("week", week_start(scraped_at)),
-        creations.withColumn("week", F.explode(weeks)),
+        reactions.drop("day").withColumn("week", week_start(scraped_at)),
+        creations.drop("day").withColumn("week", F.explode(weeks)),
         ["profile_link", "week"],
         "inner",
         many=True,

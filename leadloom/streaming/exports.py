@@ -10,10 +10,9 @@ from pyspark.sql.types import BinaryType, DateType, LongType, StructField, Struc
 
 from leadloom import schemas
 from leadloom.functions.times import days
-from leadloom.jobs.ingest import IngestOptions, ingest_csv, load_table, loaded_rows
+from leadloom.jobs.ingest import Batch, IngestOptions, ingest_csv, load_table, loaded_rows
 from leadloom.scratch import pin
 from leadloom.session import side_by_side
-from leadloom.sources import files
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import KEYS, Warehouse
 from leadloom.streaming.job import StreamJob
@@ -47,12 +46,16 @@ class ScheduledIngest(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         dates = sorted(day for (day,) in batch.select("export_date").distinct().collect())
 
+        def prepare(day: datetime.date) -> Batch:
+            return Batch.of(batch.where(F.col("export_date") == day), self.post_links, self.warehouse)
+
+        exports = dict(zip(dates, side_by_side(self.spark, prepare, dates)))
+
         # A table's new rows depend only on that table, so the three work through the exports side by side.
         def load(target: str) -> None:
-            for day in dates:
-                export = batch.where(F.col("export_date") == day)
+            for day, export in exports.items():
                 options = replace(self.options, batch_id=f"{_EXPORT_LABEL}{day}")
-                self.loaded[day, target] = load_table(target, export, self.post_links, self.warehouse, options)
+                self.loaded[day, target] = load_table(target, export, self.warehouse, options)
 
         side_by_side(self.spark, load, KEYS)
         for day in dates:
@@ -66,12 +69,11 @@ class ScheduledIngest(StreamJob):
 
 
 class CsvIngest(StreamJob):
-    """Ingests the CSV exports that have landed since the last run. Each file is read once, and the sheet anew."""
+    """Ingests all CSV exports that have landed since the last run as one batch, with the sheet as it is now."""
 
     INPUT = schemas.record(
         "path", ("modificationTime", TimestampType()), ("length", LongType()), ("content", BinaryType())
     )
-    FILES_PER_BATCH = 10_000
 
     def __init__(
         self,
@@ -81,23 +83,27 @@ class CsvIngest(StreamJob):
         sheet_path: str,
         warehouse: Warehouse,
         options: IngestOptions = IngestOptions(),
+        sheet_line_end: str | None = None,
     ):
         super().__init__(spark, inbox, folder)
         self.sheet_path = sheet_path
+        self.sheet_line_end = sheet_line_end
         self.warehouse = warehouse
         self.options = options
+        self.loaded: dict[str, dict[str, int]] = {}
+        """The rows that this object has loaded, per `batch_id` and table."""
 
     def stream(self) -> DataFrame:
         """The names of new files. Their content is left to the batch reader, which can split large ones."""
-        return self.spark.readStream.load(
-            self.inbox, "binaryFile", self.INPUT, recursiveFileLookup=True, maxFilesPerTrigger=self.FILES_PER_BATCH
-        ).select("path")
+        landed = self.spark.readStream.load(self.inbox, "binaryFile", self.INPUT, recursiveFileLookup=True)
+        return landed.select("_metadata.file_path", "_metadata.file_modification_time").toDF("file", "modified")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        paths = [files.without_patterns(path) for (path,) in batch.collect()]
-        if paths:
-            options = replace(self.options, batch_id=f"{_FILES_LABEL}{label}")
-            ingest_csv(self.spark, paths, self.sheet_path, self.warehouse.path, options)
+        options = replace(self.options, batch_id=f"{_FILES_LABEL}{label}")
+        self.loaded[options.batch_id] = ingest_csv(
+            self.spark, self.inbox, self.sheet_path, self.warehouse.path, options, self.sheet_line_end, pin(batch)
+        )
+        log.info("%s: %s", options.batch_id, self.loaded[options.batch_id])
 
     def read(self) -> DataFrame:
         """Every row that a batch of files has added to the warehouse, led by `batch_id` and `target`."""

@@ -13,6 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from leadloom.operators.hashing import aggregate_by
+from leadloom.scratch import temporary_pins
+from leadloom.session import set_defaults
+
+# State never expires here, so it belongs on disk and not on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def landed_files(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -59,10 +69,16 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start on what has landed and then stop, or keep polling at an interval such as '5 minutes'."""
+
+        def process(batch: DataFrame, number: int) -> None:
+            with temporary_pins():
+                self.apply(batch, f"batch-{number}")
+
+        set_defaults(self.spark, STATE_ON_DISK)
         return (
             self.stream()
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}"))
+            .foreachBatch(process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

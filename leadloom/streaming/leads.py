@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
 
 from leadloom import schemas
-from leadloom.functions.times import days
+from leadloom.functions.times import days, each_day
 from leadloom.leads.entities import with_post
 from leadloom.leads.reactions import TOUCH, having, person_rows
 from leadloom.operators import ordered
@@ -48,23 +48,27 @@ class NewLeadOutbox(StreamJob):
 class WarmLeadAlerts(StreamJob):
     """Raises one alert per person, in the batch in which they react to a third different post.
 
-    The state is a table of each person's first three posts, so it stays small however active they are.
+    The state is a table of each person's first three posts, so it stays small however active they are. It is
+    ordered by a hash bucket of the person, and a batch reads only the buckets of its own people.
     """
 
     INPUT = schemas.subset(schemas.ENGAGEMENTS, "row_seq", "export_date", "name", *_WHO_AND_WHAT)
     _POSTS = ["first_post", "second_post", "third_post"]
     _OCCASION = [("row_seq", LongType()), ("export_date", DateType()), "name"]
     ALERTS = schemas.record("profile_link", *_OCCASION, *_POSTS)
-    _FIRST_POSTS = schemas.record(*TOUCH, *_OCCASION, ("place", IntegerType()))
+    _FIRST_POSTS = schemas.record(*TOUCH, *_OCCASION, ("place", IntegerType()), ("bucket", IntegerType()))
+    BUCKETS = 1024
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         self.alerts = Table(spark, f"{folder}/alerts", self.ALERTS)
-        self._first_posts = Table(spark, f"{folder}/first_posts", self._FIRST_POSTS)
+        self._first_posts = Table(spark, f"{folder}/first_posts", self._FIRST_POSTS, zone="bucket")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         arrived = having(person_rows(batch), "post_url").drop("company_name", "company_url")
-        known = self._first_posts.read().join(arrived.select("profile_link").distinct(), "profile_link", "left_semi")
+        arrived = arrived.withColumn("bucket", F.pmod(F.hash("profile_link"), self.BUCKETS))
+        active = pin(arrived.select("profile_link", "bucket").distinct())
+        known = self._first_posts.read_zones(active).join(active, "profile_link", "left_semi")
         both = known.withColumnRenamed("place", "known_place").unionByName(arrived, allowMissingColumns=True)
         order, wanted = [F.asc_nulls_last("known_place"), "row_seq"], len(self._POSTS)
         posts = pin(top_per_key(keep_first(both, TOUCH, order), ["profile_link"], order, wanted))
@@ -86,32 +90,44 @@ class WarmLeadAlerts(StreamJob):
 
 
 class EngagementBursts(StreamJob):
-    """Keeps each person's bursts of activity current. A late reaction may join two bursts into one."""
+    """Keeps each person's bursts of activity current. A late reaction may join two bursts into one.
+
+    A burst skips no calendar day and shares none with another, so it is stored under each of its days. A batch
+    looks up the days around its own rows, and rebuilds only the bursts that it finds there.
+    """
 
     INPUT = schemas.subset(schemas.ENGAGEMENTS, "scraped_at", *_WHO_AND_WHAT)
-    _SIGHTINGS = schemas.subset(schemas.ENGAGEMENTS, *TOUCH, "scraped_at")
-    BURSTS = schemas.record(
+    _PERSON_DAY = ["profile_link", "day"]
+    _SIGHTINGS = schemas.record(*TOUCH, ("scraped_at", TimestampNTZType()), ("day", DateType()))
+    _BURST_DAYS = schemas.record(
         "profile_link",
         ("started_at", TimestampNTZType()),
         ("ended_at", TimestampNTZType()),
         ("sightings", LongType()),
         ("posts", LongType()),
+        ("day", DateType()),
     )
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", self.BURSTS, ["profile_link"])
-        self._sightings = Table(spark, f"{folder}/sightings", self._SIGHTINGS)
+        self._bursts = KeyedTable(spark, f"{folder}/bursts", self._BURST_DAYS, self._PERSON_DAY, zone="day")
+        self._sightings = Table(spark, f"{folder}/sightings", self._SIGHTINGS, zone="day")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        columns = self._SIGHTINGS.names
-        self._sightings.append_once(having(person_rows(batch), *columns).select(columns).distinct(), label)
-        people = self._sightings.read_label(label).select("profile_link").distinct()
-        affected = spread_join(self._sightings.read(), people, ["profile_link"], "left_semi")
-        self.bursts.upsert_once(bursts(affected.distinct()), label)
+        day, keys = F.col("day"), self._PERSON_DAY
+        arrived = having(person_rows(batch), *TOUCH, "scraped_at").select(*TOUCH, "scraped_at").distinct()
+        self._sightings.append_once(arrived.withColumn("day", F.col("scraped_at").cast("date")), label)
+        new_days = self._sightings.read_label(label).select(keys)
+
+        around = pin(new_days.withColumn("day", each_day(day - 1, day + 1)).distinct())
+        burst_days = each_day(F.col("started_at"), F.col("ended_at"))
+        old_days = self._bursts.read_keys(around).withColumn("day", burst_days).select(keys)
+        due = pin(new_days.union(old_days).distinct())
+        affected = spread_join(self._sightings.read_zones(due), due, keys, "left_semi").drop("day")
+        self._bursts.upsert_once(bursts(affected.distinct()).withColumn("day", burst_days), label)
 
     def read(self) -> DataFrame:
-        return self.bursts.read()
+        return self._bursts.read().where(F.col("day") == F.col("started_at").cast("date")).drop("day")
 
 
 def bursts(sightings: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ class PostDailyCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.counts = KeyedTable(spark, f"{folder}/counts", self.COUNTS, ["post_url", "seen_date"])
+        self.counts = KeyedTable(spark, f"{folder}/counts", self.COUNTS, ["post_url", "seen_date"], zone="seen_date")
 
     def stream(self) -> DataFrame:
         return first_arrivals(having(super().stream(), "post_url", "scraped_at"), self.INPUT.names)
@@ -64,7 +64,8 @@ class TrendingPosts(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, top: int = 10):
         super().__init__(spark, inbox, folder)
         self.top = top
-        self.audiences = KeyedTable(spark, f"{folder}/audiences", self.AUDIENCES, ["window_start", "post_url"])
+        keys = ["window_start", "post_url"]
+        self.audiences = KeyedTable(spark, f"{folder}/audiences", self.AUDIENCES, keys, zone="window_start")
 
     def stream(self) -> DataFrame:
         reactions = having(super().stream(), *self.INPUT.names)

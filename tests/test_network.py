@@ -11,7 +11,7 @@ from leadloom.network.communities import audience_communities
 from leadloom.network.distance import distance_to_customers
 from leadloom.plans.network import distance_to_won_contacts
 from leadloom.sources.datasets import load
-from tests.support import frame, in_order, reactions, rows_of, touch, values_of
+from tests.support import frame, in_order, pinned_folders, reactions, rows_of, settings, touch, values_of
 
 
 def dijkstra(pairs, customers):
@@ -49,6 +49,15 @@ def test_a_chain_of_niche_posts_beats_one_viral_post(spark, large_data_plans):
     assert rows_of(result) == dijkstra(pairs, customers)
 
 
+def test_scratch_use_stays_flat_over_a_long_path(spark):
+    pairs = [(f"u{step + end:02d}", f"post{step}") for step in range(50) for end in (0, 1)]
+    export, before = reactions(spark, [touch(*pair) for pair in pairs]), pinned_folders(spark)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+        result = distance_to_customers(export, frame(spark, "profile_link string", [("u00",)]))
+    assert rows_of(result) == dijkstra(pairs, ["u00"])
+    assert pinned_folders(spark) - before <= 10
+
+
 def test_peeling_the_core_cascades(spark):
     solid = [(person, post) for person in "ab" for post in "pq"]
     tail = [("a", "t0"), *((f"v{step}", f"t{step + end}") for step in range(4) for end in (0, 1))]

@@ -1,19 +1,35 @@
 """Streaming jobs under crashes, replays and late data."""
 
 import itertools
+import os
 import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadloom import schemas
+from leadloom.jobs.ingest import quarantine_table
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import Warehouse
 from leadloom.streaming.crm import CrmMirror, ReactionsToDeliveries
 from leadloom.streaming.exports import CsvIngest, LateReactions, ScheduledIngest
 from leadloom.streaming.leads import EngagementBursts, NewLeadOutbox, WarmLeadAlerts
 from leadloom.streaming.posts import PostDailyCounts, TrendingPosts
-from tests.support import MONDAY, entry, frame, hour, page, pages, reactions, rows_of, touch, values_of, week
+from tests.support import (
+    MONDAY,
+    entry,
+    frame,
+    hour,
+    page,
+    pages,
+    pinned_folders,
+    reactions,
+    rows_of,
+    settings,
+    touch,
+    values_of,
+    week,
+)
 
 
 @pytest.fixture
@@ -150,3 +166,56 @@ def test_csv_files_are_ingested_once_with_the_sheet_of_the_day(spark, places, tm
         job.catch_up()
     job.catch_up()
     assert rows_of(job.read().where("target = 'contacts'"), "profile_link", "post_id") == [("in/a", "0"), ("in/b", "1")]
+
+
+def test_a_backlog_is_one_batch_in_file_order_whatever_the_files_dates(spark, places, tmp_path):
+    inbox, sheet, header = tmp_path / "inbox", tmp_path / "sheet.csv", ",".join(schemas.EXPORT_HEADERS)
+    inbox.mkdir()
+    sheet.write_text("p,Launch,1\n")
+    job = CsvIngest(*places, str(sheet), Warehouse(spark, str(tmp_path / "warehouse")))
+
+    def land(number, content, age_seconds):
+        (inbox / f"{number}.csv").write_text(content)
+        os.utime(inbox / f"{number}.csv", (0, sheet.stat().st_mtime - age_seconds))
+
+    land(1, f"{header}\n1,Keyless", 20)
+    job.catch_up()
+    land(2, f"{header}\n1,First,,in/a", 10)
+    land(3, f"{header}\n1,Second,,in/a", 30)
+    land(4, "", 0)
+    job.catch_up()
+    assert [loaded["contacts"] for loaded in job.loaded.values()] == [1, 1]
+    assert values_of(job.warehouse.read("contacts"), "name") == ["First", "Keyless"]
+    assert rows_of(quarantine_table(spark, job.warehouse.path).read(), "file_id", "verdict") == [(4, "empty")]
+
+
+def test_state_is_off_the_heap_in_any_session_and_batches_leave_no_scratch(spark, places):
+    job, before = PostDailyCounts(spark.newSession(), *places[1:]), pinned_folders(spark)
+    reactions(spark, [touch("a", "p", scraped_at=hour(0))]).write.parquet(f"{job.inbox}/0")
+    query = job.start()
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert pinned_folders(spark) == before and job.read().count() == 1
+
+
+@pytest.mark.parametrize("job_type", [EngagementBursts, WarmLeadAlerts, ReactionsToDeliveries])
+def test_a_small_batch_reads_only_the_state_that_it_touches(spark, places, feed, tmp_path, monkeypatch, job_type):
+    deliveries, read_zones, scanned = str(tmp_path / "deliveries"), Table.read_zones, []
+    job = job_type(*places, *[deliveries] * (job_type is ReactionsToDeliveries))
+
+    def counted(table, touching):
+        """The rows that the Parquet reader decodes, before any filter."""
+        rows = read_zones(table, touching)
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return rows
+
+    frame(spark, schemas.DELIVERY_LOG, []).write.parquet(f"{deliveries}/0")
+    with settings(spark, {"parquet.page.row.count.limit": "20", "parquet.page.size.row.check.min": "10"}):
+        feed(job, reactions(spark, [touch(f"u{number}", "p", scraped_at=hour(number)) for number in range(8000)]))
+    monkeypatch.setattr(Table, "read_zones", counted)
+    monkeypatch.delattr(Table, "read")
+    frame(spark, schemas.DELIVERY_LOG, [(1, hour(9), "u5", 201, None)]).write.parquet(f"{deliveries}/1")
+    feed(job, reactions(spark, [touch(f"u{number}", "q", scraped_at=hour(number)) for number in (5, 7990)], 8000))
+    assert 0 < sum(scanned) < 800
