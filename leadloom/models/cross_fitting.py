@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 FOLDS = 3
 FEWEST_EXAMPLES = 10
+# Fits end on their tolerance, after some dozens of passes. Spark wants a limit as well, and `fit` reports reaching it.
+RUNAWAY_PASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,8 @@ def report(subject: str, rows: DataFrame, quality: dict[str, float | None]) -> P
 
 
 def logistic(penalty: float) -> Estimator:
-    """Ridge logistic regression. On standardized features it settles within a dozen passes over the rows."""
-    return LogisticRegression(family="binomial", regParam=penalty, maxIter=12, tol=1e-4)
+    """Ridge logistic regression, which goes on until its loss has settled."""
+    return LogisticRegression(family="binomial", regParam=penalty, maxIter=RUNAWAY_PASSES, tol=1e-4)
 
 
 def linear(penalty: float) -> Estimator:
@@ -46,6 +49,15 @@ def linear(penalty: float) -> Estimator:
     return LinearRegression(solver="normal", regParam=penalty, standardization=False)
 
 
+def fit(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a copy of `estimator`, with a warning if it runs out of passes before it has converged."""
+    model = estimator.copy().fit(rows)
+    passes = model.summary.numIter if isinstance(model, KMeansModel) else model.summary.totalIterations
+    if passes >= model.getMaxIter():
+        log.warning("%s did not converge in %d passes", type(estimator).__name__, passes)
+    return model
+
+
 def with_features(rows: DataFrame, numbers: list[Column], *vectors: str) -> DataFrame:
     """Add the vector `features`, made of the given numbers, with 0 for null, and the named vector columns."""
     named = {f"_feature_{index}": F.coalesce(number.cast("double"), F.lit(0.0)) for index, number in enumerate(numbers)}
@@ -83,7 +95,7 @@ def cross_fit(examples: DataFrame, key: str, estimator: Estimator) -> DataFrame:
     fold = next(fold for fold in folds if known.agg(F.min(fold) < F.max(fold)).first()[0])
 
     def score(held_out: int) -> DataFrame:
-        model = estimator.copy().fit(known.where(fold != held_out))
+        model = fit(estimator, known.where(fold != held_out))
         return with_estimate(_without_summary(examples.sparkSession, model), examples.where(fold == held_out))
 
     return reduce(DataFrame.unionByName, side_by_side(examples.sparkSession, score, range(FOLDS)))

@@ -36,7 +36,7 @@ def lead_win_model(pages: DataFrame, reactions: DataFrame, model_path: str) -> f
     scored, _ = together(
         pages.sparkSession,
         lambda: fitting.cross_fit(examples, "vid", estimator),
-        lambda: estimator.copy().fit(examples.where(known)).save(model_path),
+        lambda: fitting.fit(estimator, examples.where(known)).save(model_path),
     )
     area = BinaryClassificationEvaluator(rawPredictionCol="estimate").evaluate(scored.where(known))
     return fitting.report("lead scores", _shape(scored), {"area_under_roc": area})

@@ -1,59 +1,112 @@
-"""Buyer personas: clusters of people whose headlines use the same words."""
+"""Buyer personas: clusters of people whose headlines name the same field of work.
 
+The job title's field decides most. Rank and the interests listed after the title share a small fixed weight, however
+long the headline is. Within each part, a word counts by its inverse document frequency, and not at all if it is so rare
+that it could not describe a group.
+"""
+
+import logging
+import math
+from collections.abc import Sequence
+
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import role, strip, words
 from leadloom.leads.reactions import newest, person_rows
+from leadloom.models.cross_fitting import RUNAWAY_PASSES, Predictions, fit
 from leadloom.operators.dedupe import top_per_key
 from leadloom.operators.hashing import aggregate_by
 from leadloom.scratch import pin, pin_and_count
+from leadloom.session import side_by_side
+
+log = logging.getLogger(__name__)
 
-WORD_BUCKETS = 4096
 LABEL_WORDS = 3
+PART_WEIGHTS = {"field": 1.0, "rest": 0.35}
+# Each person has one vote to divide among their words, and a word needs this share of all votes. That bounds the
+# vocabulary at its inverse.
+LEAST_WORD_SHARE = 0.0005
 
 # Words that link the parts of a headline and say nothing about the job.
 FILLER_WORDS = ["a", "an", "and", "at", "for", "in", "of", "on", "the", "to", "with"]
+# Words that give a job's rank or kind, and occur in every field.
+RANK_WORDS = (
+    "analyst assistant associate chief consultant coordinator director founder head intern junior lead manager officer "
+    "owner partner president principal senior specialist team vice vp"
+).split()
 
 
-def occupation_personas(reactions: DataFrame, personas: int = 12, seed: int = 1) -> DataFrame:
+def occupation_personas(reactions: DataFrame, sizes: Sequence[int] = range(6, 13), seed: int = 1) -> Predictions:
     """One row per person with their newest worded `occupation`, their `persona` and its description.
 
-    A persona is described by a `label` of its most telling words, its `typical_title` and its number of
-    `people`. Personas are numbered from 1 by size. People whose headline has no words get none.
+    Each number of personas in `sizes` is fitted, and the fit with the best silhouette is kept. A persona is described
+    by a `label` of its most telling words, its `typical_title` and its number of `people`. Personas are numbered from 1
+    by size. People whose headline has no words get none.
     """
     worded = F.when(F.col("occupation").rlike(r"[\p{L}\p{N}]"), F.col("occupation"))
     stated, headline = person_rows(reactions).withColumn("occupation", worded), role("occupation")
-    people = pin(
+    has_words = F.size("words") > 0
+    people, count = pin_and_count(
         aggregate_by(stated, ["profile_link"], newest("occupation").alias("occupation"))
         .withColumn("title", strip(F.regexp_extract(headline, r"[^|\t\n]*", 0)))
-        # The job title's words occur in both parts, so they weigh double the interests listed after it.
-        .withColumn("words", F.concat(_telling_words(F.col("title")), _telling_words(headline)))
+        .withColumn("words", _without(words(headline), FILLER_WORDS))
+        .withColumn("field", _without(words("title"), FILLER_WORDS + RANK_WORDS))
+        .withColumn("rest", F.array_except("words", "field")),
+        has_words,
     )
-    wordings, distinct = pin_and_count(
-        _vectorized(people.where(F.size("words") > 0).groupBy("words").agg(F.count("*").alias("people")))
-    )
-    if distinct > 1:
-        model = KMeans(k=personas, weightCol="people", predictionCol="cluster", seed=seed, maxIter=15).fit(wordings)
-        clustered = model.transform(_vectorized(people)).drop("features")
-    else:
-        clustered = people.withColumn("cluster", F.lit(0))
-    clustered = pin(clustered.withColumn("cluster", F.when(F.size("words") > 0, F.col("cluster"))))
+    encoder = _encoder(people, count)
+    wordings = people.where(has_words).groupBy(*PART_WEIGHTS).agg(F.count("*").alias("people"))
+    silhouette, clustered = None, people.withColumn("cluster", F.lit(0))
+    if encoder:
+        wordings = pin(encoder.transform(wordings).select("features", "people"))
+        fits = side_by_side(people.sparkSession, lambda size: _scored_fit(wordings, size, seed), sizes)
+        silhouette, model = max(fits, key=lambda scored: scored[0])
+        clustered = model.transform(encoder.transform(people))
+    clustered = pin(clustered.select(*people.columns, F.when(has_words, F.col("cluster")).alias("cluster")))
 
     # One row per persona, which bounds the broadcast.
     described = clustered.join(F.broadcast(_describe(clustered.where(F.col("cluster").isNotNull()))), "cluster", "left")
-    return described.select("profile_link", "occupation", "persona", "label", "typical_title", "people")
+    rows = described.select("profile_link", "occupation", "persona", "label", "typical_title", "people")
+    log.info("The personas have a silhouette of %s", silhouette)
+    return Predictions(rows, {"silhouette": silhouette})
+
+
+def _without(found: Column, unwanted: list[str]) -> Column:
+    return F.array_sort(F.array_except(found, F.lit(unwanted)))
 
 
-def _telling_words(text: Column) -> Column:
-    return F.array_sort(F.array_except(words(text), F.lit(FILLER_WORDS)))
+def _encoder(people: DataFrame, count: int) -> PipelineModel | None:
+    """What turns the parts of a headline into `features`, or None if no word is common enough."""
+    uses = people.select(F.explode("words").alias("word"), F.size("words").alias("size")).groupBy("word")
+    votes = uses.agg(F.count("*").alias("people"), F.sum(1 / F.col("size")).alias("votes"))
+    holders = dict(sorted(votes.where(F.col("votes") >= LEAST_WORD_SHARE * count).drop("votes").collect()))
+    if not holders:
+        return None
+    rarity, stages = [math.log(1 + count / number) for number in holders.values()], []
+    for part, weight in PART_WEIGHTS.items():
+        held, weighed, unit, scaled = (f"{part}_{step}" for step in ("held", "weighed", "unit", "scaled"))
+        stages += [
+            CountVectorizerModel.from_vocabulary(list(holders), part, held),
+            ElementwiseProduct(scalingVec=rarity, inputCol=held, outputCol=weighed),
+            Normalizer(inputCol=weighed, outputCol=unit),
+            ElementwiseProduct(scalingVec=[weight] * len(holders), inputCol=unit, outputCol=scaled),
+        ]
+    joined = VectorAssembler(inputCols=[f"{part}_scaled" for part in PART_WEIGHTS], outputCol="features")
+    return PipelineModel([*stages, joined])
 
 
-def _vectorized(rows: DataFrame) -> DataFrame:
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS).transform(rows)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counted).drop("counts")
+def _scored_fit(wordings: DataFrame, size: int, seed: int) -> tuple[float, Model]:
+    # Spark draws its starting points without their weights, so more of them are drawn than by default.
+    options = {"weightCol": "people", "predictionCol": "cluster"}
+    model = fit(KMeans(k=size, seed=seed, initSteps=5, maxIter=RUNAWAY_PASSES, **options), wordings)
+    if sum(members > 0 for members in model.summary.clusterSizes) < 2:
+        return 0.0, model
+    return ClusteringEvaluator(**options).evaluate(model.transform(wordings)), model
 
 
 def _describe(members: DataFrame) -> DataFrame:

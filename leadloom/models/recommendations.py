@@ -1,10 +1,11 @@
 """Posts to share with a person in outreach.
 
 The model is a set of rules "people who reacted to A went on to B". They are counted from successive
-reactions, so learning is linear in the data. The most popular posts fill in where the rules give too few.
+reactions, so learning is linear in the data, and every rule is kept. A post scores the confidence of the best rule
+that leads to it from any of the person's posts. The most popular posts fill in where the rules give too few.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.leads.reactions import TOUCH, person_rows, touches
@@ -15,13 +16,9 @@ from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
 from leadloom.scratch import pin, pin_and_count
 
-# Confidences are whole millionths, so that their sums, and with them ties, do not depend on row order.
-CERTAIN = 1_000_000
-# The confidences of a post's rules sum to less than certainty, so this leaves it fewer than 50 rules.
-MIN_CONFIDENCE = CERTAIN // 50
 # Counted as extra moves from every post, so that a rule seen once or twice is not taken as certain.
 PRIOR_MOVES = 10
-# A person's popular candidates are listed in runs of this length, so that no row grows with their activity.
+# A person's candidates are listed in runs of this length, so that no row grows with their activity.
 RUN_LENGTH = 10_000
 
 
@@ -58,21 +55,24 @@ def _journeys(reactions: DataFrame) -> DataFrame:
 def _suggest(journeys: DataFrame, count: int) -> DataFrame:
     posts, post_count = pin_and_count(_by_popularity(journeys))
     history = pin(spread_join(journeys, posts, ["post_url"]).select("person", "post", "place"))
-
-    by_rule = spread_join(history, _rules(history), ["post"], "inner").select(
+    depths = pin(history.groupBy("person").agg((F.count("*") + count).alias("depth")))
+    rules = pin(_rules(history))
+
+    # Among the first n + `count` posts of any ranking, a person with n touches has left at least `count` untouched.
+    # No later one can be among their best, so reading the rankings that far gives the exact result.
+    rule_counts = rules.groupBy("post").agg(F.count("*").alias("rules"))
+    sources = spread_join(spread_join(history, rule_counts, ["post"], "inner"), depths, ["person"], drawn_from=history)
+    asked = _with_ranks(sources, F.least("depth", "rules")).select("person", "post", "rank")
+    by_rule = spread_join(asked, rules, ["post", "rank"], "inner").select(
         "person", F.col("next_post").alias("post"), "confidence"
     )
-    # Among the n + `count` most popular posts, a person with n touches has left at least `count` untouched.
-    depths = history.groupBy("person").agg(F.least(F.count("*") + count, F.lit(post_count)).alias("depth"))
-    runs = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(RUN_LENGTH))))
-    run = F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, "depth"))
-    popular = runs.select("person", F.explode(run).alias("post"))
+    popular = _with_ranks(depths, F.least("depth", F.lit(post_count))).select("person", F.col("rank").alias("post"))
     own = history.select("person", "post", F.lit(True).alias("touched"))
     candidates = (
         by_rule.unionByName(popular, allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
         .groupBy("person", "post")
-        .agg(F.sum("confidence").alias("score"), F.count("touched").alias("touched"))
+        .agg(F.max("confidence").alias("score"), F.count("touched").alias("touched"))
         .where(F.col("touched") == 0)
     )
     best = pin(top_per_key(candidates, ["person"], [F.desc_nulls_last("score"), "post"], count, "suggestion_no"))
@@ -88,10 +88,19 @@ def _by_popularity(placed: DataFrame) -> DataFrame:
 
 
 def _rules(history: DataFrame) -> DataFrame:
+    """Every move that was seen from a `post`, with its `rank` among that post's moves."""
     person, order = ["person"], ["place"]
     ranged = ordered.in_ranges(history, person, order, drawn_from=history)
     moves = ordered.with_running(ranged, person, order, next_post=ordered.following(F.col("post")))
     counts = moves.where(F.col("next_post").isNotNull()).groupBy("post", "next_post").count()
-    confidence = F.floor(CERTAIN * (F.col("count") / (F.col("moves") + PRIOR_MOVES))).alias("confidence")
-    rules = with_group_facts(counts, ["post"], moves=F.sum("count")).select("post", "next_post", confidence)
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    rules = with_group_facts(counts, ["post"], moves=F.sum("count")).withColumn("rarity", -F.col("count"))
+    post, order = ["post"], ["rarity", "next_post"]
+    ranked = ordered.with_running(ordered.in_ranges(rules, post, order), post, order, rank=ordered.total(F.lit(1)))
+    confidence = F.col("count") / (F.col("moves") + PRIOR_MOVES)
+    return ranked.select("post", "rank", "next_post", confidence.alias("confidence"))
+
+
+def _with_ranks(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for each `rank` from 1 to `last`."""
+    runs = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(RUN_LENGTH))))
+    return runs.withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, last))))

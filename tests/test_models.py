@@ -2,13 +2,15 @@
 
 import json
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom import schemas
-from leadloom.models import forecasts, lead_scores, personas, recommendations, revenue
+from leadloom.models import cross_fitting, forecasts, lead_scores, personas, recommendations, revenue
 from leadloom.sources.datasets import load, load_all
 from tests.support import database, entry, frame, hour, page, pages, reactions, rows_of, touch, values_of, week
 
@@ -156,9 +158,47 @@ def test_personas_follow_the_job_and_not_the_employer(spark):
         for number in range(people)
     ]
     rows += [touch("silent", "p"), touch("dashes", "p", occupation="--"), touch("Data Engineer0", "q", occupation="--")]
-    result = personas.occupation_personas(reactions(spark, rows), personas=2)
+    result = personas.occupation_personas(reactions(spark, rows), sizes=[2]).rows
     assert rows_of(result.groupBy("persona", "label", "typical_title", "people").count()) == [
         (1, "data, engineer, senior", "Data Engineer", 20, 20),
         (2, "manager, sales, travel", "Sales Manager", 10, 10),
         (None, None, None, None, 2),
     ]
+
+
+def test_ten_planted_job_families_become_ten_personas(spark):
+    chance = random.Random(1)
+    fields = "Sales Engineering Design Legal Finance Logistics Nursing Security Research Catering".split()
+    titles = ["{} Manager", "Head of {}", "Senior {} Analyst", "{} Consultant at Some Firm"]
+
+    def headline(field, number):
+        interests = chance.sample("travel audits pricing hiring tooling branding".split(), 2)
+        ramble = [f"w{chance.randrange(3000)}" for _ in range(800 * (number % 10 == 0))]
+        return f"{chance.choice(titles).format(field)} | {' '.join(interests + ramble)}"
+
+    rows = [
+        touch(f"{field}-{number}", "p", occupation=headline(field, number))
+        for size, field in enumerate(fields, 2)
+        for number in range(15 * size)
+    ]
+    result = personas.occupation_personas(reactions(spark, rows))
+    found = {(row.profile_link.split("-")[0], row.persona, row.label.split(",")[0]) for row in result.rows.collect()}
+    assert found == {(field, 10 - place, field.lower()) for place, field in enumerate(fields)}
+    assert result.quality["silhouette"] > 0.8
+
+
+def test_rules_are_learned_from_the_most_popular_post_too(spark):
+    onward = [*(f"niche{number}" for number in range(100)), "sequel", "sequel"]
+    rows = [touch(f"u{number}", post) for number, later in enumerate(onward) for post in ("viral", later)]
+    rows += [*(touch(f"v{number}", "popular") for number in range(9)), touch("newcomer", "viral")]
+    suggestions = recommendations.recommend(reactions(spark, rows), count=1)
+    assert values_of(suggestions.where("profile_link = 'newcomer'"), "post_url") == ["sequel"]
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, caplog):
+    rows = spark.range(100).withColumn("label", (F.col("id") % 7 + F.col("id") > 50).cast("double"))
+    examples = cross_fitting.with_features(rows, [F.col("id"), F.col("id") % 7]).coalesce(1)
+    assert cross_fitting.fit(cross_fitting.logistic(1e-6), examples).summary.totalIterations > 12
+    assert "converge" not in caplog.text
+    cross_fitting.fit(cross_fitting.logistic(1e-6).setMaxIter(2), examples)
+    assert "did not converge" in caplog.text
