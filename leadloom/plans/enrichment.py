@@ -1,12 +1,17 @@
 """Organizations, and the contacts and companies that belong to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadloom import schemas
 from leadloom.enrichment import companies, contacts, organizations
 from leadloom.jobs import enrich as job
-from leadloom.plans.rehearsal import land_as_json, land_lead_list
+from leadloom.jobs import lookup
+from leadloom.operators.dedupe import top_per_key
+from leadloom.plans.rehearsal import land_as_json, land_crm_pages
 from leadloom.scratch import new_folder
 from leadloom.session import together
+from leadloom.sources.answers import read_org_profiles
 from leadloom.sources.datasets import load, load_all
 
 
@@ -14,7 +19,7 @@ def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact on the lead list with its organization's facts, as read back from the job's CSV output."""
     pages_path, profiles_path = together(
         spark,
-        lambda: land_lead_list(spark, data_dir),
+        lambda: land_crm_pages(spark, data_dir),
         lambda: land_as_json(load(spark, data_dir, "org_profiles"), "org-profiles"),
     )
     return job.enrich(spark, pages_path, profiles_path, new_folder(spark, "enriched")).output.read()
@@ -23,7 +28,8 @@ def enrich_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_enriched_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of enriched contacts after every snapshot of the lead list has been merged into it."""
     pages, profiles = load_all(spark, data_dir, "crm_pages", "org_profiles")
-    return job.upsert_enriched_contacts(pages, profiles, new_folder(spark, "enriched-contacts")).read()
+    table = job.upsert_enriched_contacts(pages, profiles, new_folder(spark, "enriched-contacts"))
+    return table.read().drop("sightings")
 
 
 def extract_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +42,26 @@ def domains_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.domains_to_fetch(*load_all(spark, data_dir, "crm_pages", "org_profiles"))
 
 
+def look_up_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lead domain's latest answer, and how often it was asked for, after two runs of the lookup job."""
+    profiles, replies = load_all(spark, data_dir, "org_profiles", "directory_replies")
+    pages_path, profiles_path = together(
+        spark, lambda: land_crm_pages(spark, data_dir), lambda: land_as_json(profiles, "org-profiles")
+    )
+    # Only a failure is asked about again, so whatever the nth run asks is that domain's nth request.
+    for run_no in (1, 2):
+        nth = top_per_key(replies, ["domain"], ["reply_id"], run_no).where(F.col("place") == run_no)
+        script = nth.select("domain", F.struct("body").alias("reply"))
+        lookup.look_up_organizations(spark, pages_path, profiles_path, lookup.replaying_directory(), hints=script)
+
+    landed = spark.read.json(profiles_path, schemas.ORG_PROFILES).select("domain")
+    requests = landed.exceptAll(profiles.select("domain")).groupBy("domain").agg(F.count("*").alias("requests"))
+    wanted = contacts.listed_domains(load(spark, data_dir, "crm_pages"))
+    latest = read_org_profiles(spark, profiles_path).join(wanted.select("domain").distinct(), "domain")
+    answered = organizations.with_lookup_outcome(latest).join(requests, "domain", "left").fillna(0, ["requests"])
+    return answered.select("domain", "requests", "outcome", "body")
+
+
 def enrichment_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that bring the CRM's funding properties in line with the directory, written to an outbox."""
     pages, profiles = load_all(spark, data_dir, "crm_pages", "org_profiles")

@@ -1,7 +1,8 @@
 """Reading exports and loading them into the warehouse."""
 
+import uuid
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from leadloom.jobs.ingest import IngestOptions, ingest, ingest_csv, ingest_parqu
 from leadloom.leads import entities
 from leadloom.plans.rehearsal import PlannedStop, copy_of_warehouse, stop_here
 from leadloom.scratch import new_folder
-from leadloom.session import together
+from leadloom.session import side_by_side, together
 from leadloom.sources.datasets import load, load_all, path_of
 from leadloom.sources.exports import land_exports, read_exports
 from leadloom.sources.post_sheet import land_post_sheet, read_post_sheet
-from leadloom.sources.warehouse import KEYS, Warehouse
+from leadloom.sources.warehouse import CATALOG, KEYS, SCHEMAS, Warehouse
 
 REHEARSAL = IngestOptions(batch_id="rehearsal")
 
@@ -40,6 +41,32 @@ def ingest_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_rows(warehouse).drop("batch_id")
 
 
+def ingest_into_shared_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of partitioned catalog tables after two ingests, between which another tool has appended to them."""
+    reactions, post_links = load_all(spark, data_dir, "engagements", "post_links")
+    namespace = f"leadloom_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION {{folder}}", folder=new_folder(spark, "catalog"))
+    for name, schema in SCHEMAS.items():
+        partitioning = "PARTITIONED BY (platform)" if "platform" in schema.names else ""
+        spark.sql(f"CREATE TABLE {namespace}.{name} ({schema.toDDL()}) USING parquet {partitioning}")
+
+    def append_as_another_tool(name: str) -> None:
+        table = f"{namespace}.{name}"
+        load(spark, data_dir, f"stored_{name}").select(spark.table(table).columns).write.insertInto(table)
+
+    warehouse = Warehouse(spark, f"{CATALOG}{namespace}")
+    (first_date,) = reactions.agg(F.min("export_date")).first()
+    ingest(reactions.where(F.col("export_date") == F.lit(first_date)), post_links, warehouse)
+    side_by_side(spark, append_as_another_tool, SCHEMAS)
+    ingest(reactions, post_links, warehouse)
+
+    tables = [
+        spark.table(f"{namespace}.{name}").select(F.lit(name).alias("target"), *schema.names)
+        for name, schema in SCHEMAS.items()
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def ingest_first_run_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows loaded and stored per table when one export is ingested twice into a new warehouse."""
     reactions, post_links = load_all(spark, data_dir, "engagements", "post_links")

@@ -35,4 +35,4 @@ def recommend_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupation_personas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's buyer persona, with its description."""
-    return personas.occupation_personas(load(spark, data_dir, "engagements"))
+    return personas.occupation_personas(load(spark, data_dir, "engagements")).rows

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.crm.pages import latest_snapshot
 from leadloom.scratch import new_folder
 from leadloom.session import side_by_side
 from leadloom.sources.datasets import load
-from leadloom.sources.tables import Table
+from leadloom.sources.shared_tables import FolderTable
 from leadloom.sources.warehouse import SCHEMAS, Warehouse
 
 
@@ -27,20 +26,20 @@ def copy_of_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Wareho
     return warehouse
 
 
-def land_as_json(rows: DataFrame, purpose: str) -> str:
+def land_as_json(rows: DataFrame, purpose: str, *partitioning: str) -> str:
     """Write rows as JSON lines, the form in which fetched answers land, and return the folder."""
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.json(folder)
+    rows.write.partitionBy(*partitioning).json(folder)
     return folder
 
 
-def land_lead_list(spark: SparkSession, data_dir: str) -> str:
-    """Land the latest fetch of the lead list, and return the folder."""
-    return land_as_json(latest_snapshot(load(spark, data_dir, "crm_pages")), "crm-pages")
+def land_crm_pages(spark: SparkSession, data_dir: str) -> str:
+    """Land all pages in a folder for each list and snapshot, and return the folder above them."""
+    return land_as_json(load(spark, data_dir, "crm_pages"), "crm-pages", "list_id", "snapshot_date")
 
 
 def publish(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a new scratch table and return them as read back from it."""
-    table = Table(rows.sparkSession, new_folder(rows.sparkSession, purpose), rows.schema)
+    table = FolderTable(rows.sparkSession, new_folder(rows.sparkSession, purpose), rows.schema)
     table.append(rows)
     return table.read()

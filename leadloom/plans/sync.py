@@ -13,7 +13,7 @@ from leadloom.leads.delivery import CREATED, Outbox
 from leadloom.leads.reactions import having
 from leadloom.operators.dedupe import keep_first
 from leadloom.operators.sizing import use_all_cores
-from leadloom.plans.rehearsal import PlannedStop, copy_of_warehouse, land_lead_list, publish, stop_here
+from leadloom.plans.rehearsal import PlannedStop, copy_of_warehouse, land_crm_pages, publish, stop_here
 from leadloom.reports import deliveries
 from leadloom.scratch import new_folder, pin
 from leadloom.session import side_by_side, together
@@ -125,7 +125,7 @@ def lead_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_crm_pages(spark, land_lead_list(spark, data_dir))
+    return read_crm_pages(spark, land_crm_pages(spark, data_dir))
 
 
 def _sent_records(outbox: Outbox) -> DataFrame:

@@ -1,8 +1,13 @@
 """Querying and repairing the stored tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadloom.jobs import maintenance
+from leadloom.crm import pages as crm
+from leadloom.jobs import erasure, maintenance
+from leadloom.jobs.ingest import ingest
 from leadloom.plans.rehearsal import copy_of_warehouse
 from leadloom.sources.datasets import load, load_all
 from leadloom.sources.warehouse import SCHEMAS, run_sql
@@ -20,8 +25,8 @@ def warehouse_sql(spark: SparkSession, data_dir: str, statement: str = CONTACTS_
 
 def upsert_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts after fresh names, occupations and degrees have been merged in."""
-    table = copy_of_warehouse(spark, data_dir, "contacts").table("contacts")
-    merged = maintenance.upsert_contacts(table, *load_all(spark, data_dir, "engagements", "post_links"))
+    warehouse = copy_of_warehouse(spark, data_dir, "contacts")
+    merged = maintenance.upsert_contacts(warehouse, *load_all(spark, data_dir, "engagements", "post_links"))
     return merged.select("profile_link", *maintenance.REFRESHED, "post_id", "action")
 
 
@@ -34,3 +39,29 @@ def backfill_post_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts after the duplicates of overlapping runs have been removed."""
     return maintenance.compact_contacts(copy_of_warehouse(spark, data_dir, "contacts").table("contacts"))
+
+
+def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile link's rows after all lost contacts have been erased and the cumulative export ingested."""
+    pages, reactions, post_links, contacts, attempts = load_all(
+        spark, data_dir, "crm_pages", "engagements", "post_links", "stored_contacts", "delivery_log"
+    )
+    warehouse = copy_of_warehouse(spark, data_dir)
+    warehouse.delivery_log().append(attempts)
+    lost = crm.current_contacts(pages, [crm.LINK_PROPERTY, "lead_stage"]).where(F.col("lead_stage") == crm.LOST)
+    erasure.erase_people(crm.links_of(lost), warehouse)
+    ingest(reactions, post_links, warehouse)
+
+    tables = [
+        ("deleted_rows", contacts),
+        ("deleted_rows", attempts),
+        ("blocked_rows", reactions),
+        ("contact_rows", warehouse.read("contacts")),
+        ("log_rows", warehouse.delivery_log().read()),
+    ]
+    uses = reduce(DataFrame.union, (rows.select("profile_link", F.lit(name).alias("figure")) for name, rows in tables))
+    figures = list(dict(tables))
+    counts = uses.groupBy("profile_link").agg(*(F.count_if(F.col("figure") == name).alias(name) for name in figures))
+    judged = erasure.with_blocked(counts, warehouse).withColumnRenamed("blocked", "erased")
+    if_erased = {name: F.when(F.col("erased"), F.col(name)).otherwise(0) for name in ("deleted_rows", "blocked_rows")}
+    return judged.withColumns(if_erased).select("profile_link", "erased", *figures)

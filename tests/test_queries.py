@@ -24,6 +24,8 @@ SHAPES = {
     "crm_pages": (["page_id", "listing_id", "list_id", "snapshot_date", "fetched_at"], True, ["body", "listing_id"]),
     "org_profiles": (["domain", "fetched_at"], True, ["body"]),
     "delivery_log": (["attempt_id", "sent_at"], False, ["profile_link", "sent_at"]),
+    "directory_replies": (["reply_id", "domain"], True, ["domain"]),
+    "post_sheet_versions": (TABLES["post_sheet_versions"].names, True, ["link", "id"]),
 }
 
 # Each data folder, by the name of its fixture, and the session settings under which it is queried.
