@@ -58,7 +58,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     that `plan` lacks gets no copies. The plan is broadcast if it is small; otherwise hot sources are salted.
     """
     key = _source_key().alias("key")
-    rows = docs.drop(*SOURCE_FACTS, "copies").select(key, F.struct("*").alias("row"))
+    rows = docs.drop(*SOURCE_FACTS, "copies").select(key, "doc_id", F.struct("*").alias("row"))
     joined = spread_join(rows, plan.select(key, *SOURCE_FACTS), ["key"]).select("row.*", *SOURCE_FACTS)
     rate = F.coalesce("rate", F.lit(0.0))
     is_lucky = uniform(F.lit(seed), F.col("doc_id").cast("long")) < rate - F.floor(rate)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadloom.llm.shipping import ship_library
-from leadloom.scratch import pin_and_count
+from leadloom.shipping import ship_library
 
 # A sequence id is its shard's number followed by this many bits.
 SEQUENCE_BITS = 32
@@ -64,18 +63,22 @@ class BestFit:
             node >>= 1
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 50_000) -> DataFrame:
+def shards_for(docs: DataFrame, docs_per_shard: int = 40_000) -> int:
+    """A number of shards for the pieces of `docs`, found without tokenizing them."""
+    return max(1, math.ceil(docs.count() / docs_per_shard))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and a `length` from 1 to `capacity`.
 
     Spark sorts each shard by falling length, ties by id and piece, and a task holds only the open bins. Repeated rows
     and rows without an id are all placed, each on its own. No rows give no rows.
     """
     ship_library(pieces.sparkSession)
-    pieces, count = pin_and_count(pieces.drop("sequence_id", "offset"))
-    shards = max(1, math.ceil(count / shard_pieces))
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int")
-    rows = pieces.select(shard.alias("shard"), F.struct("*").alias("row"))
-    in_order = rows.repartitionById(shards, "shard").sortWithinPartitions(
+    rows = pieces.drop("sequence_id", "offset").select(shard.alias("shard"), F.struct("*").alias("row"))
+    in_order = rows.repartitionById(tasks, "shard").sortWithinPartitions(
         "shard", F.desc("row.length"), "row.doc_id", "row.piece"
     )
     placed = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")

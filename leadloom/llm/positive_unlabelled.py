@@ -57,29 +57,33 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float) -> Linear:
-    """The model of least non-negative risk under the log loss, with an L2 `penalty`."""
+    """The model of least non-negative risk under the sigmoid loss, with an L2 `penalty`."""
 
     def slopes(of_positives: np.ndarray, of_unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        by_positive = -prior * sigmoid(of_positives) / len(of_positives)
-        by_unlabelled = sigmoid(of_unlabelled) / len(of_unlabelled)
+        by_positive = -prior * sigmoid(of_positives) * sigmoid(-of_positives) / len(of_positives)
+        by_unlabelled = sigmoid(of_unlabelled) * sigmoid(-of_unlabelled) / len(of_unlabelled)
         if negative_risk(of_positives, of_unlabelled, prior) < 0:
             return -by_positive, -by_unlabelled
-        return by_positive - prior * sigmoid(-of_positives) / len(of_positives), by_unlabelled
+        # This loss is symmetric, so the risk on positives has the same slope as their part in that on negatives.
+        return 2 * by_positive, by_unlabelled
 
     return _descend(positives, unlabelled, slopes, penalty)
 
 
 def negative_risk(of_positives: np.ndarray, of_unlabelled: np.ndarray, prior: float) -> float:
     """The unbiased estimate, from margins, of the loss that negatives contribute."""
-    return np.logaddexp(0, of_unlabelled).mean() - prior * np.logaddexp(0, of_positives).mean()
+    return sigmoid(of_unlabelled).mean() - prior * sigmoid(of_positives).mean()
 
 
 def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, penalty: float) -> Linear:
-    weights, bias = np.zeros(positives.shape[1], positives.dtype), np.zeros(1, positives.dtype)
+    # Without centring, every weight would first act as a bias and push all examples to where the loss is flat.
+    centre = unlabelled.mean(axis=0)
+    positives, unlabelled = positives - centre, unlabelled - centre
+    weights, bias = np.zeros_like(centre), np.zeros(1, centre.dtype)
     optimizer = Adam([weights, bias], RATE)
     for step in range(STEPS):
         by_positive, by_unlabelled = slopes(positives @ weights + bias, unlabelled @ weights + bias)
         by_weight = by_positive @ positives + by_unlabelled @ unlabelled + penalty * weights
         optimizer.rate = RATE * (1 - step / STEPS)
         optimizer.step([by_weight, by_positive.sum() + by_unlabelled.sum()])
-    return Linear(weights.astype(np.float64), float(bias[0]))
+    return Linear(weights.astype(np.float64), float(bias[0] - centre @ weights))

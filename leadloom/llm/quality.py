@@ -40,7 +40,7 @@ def fit_quality_model(
     prior: float | None = None,
     sample_size: int = 6000,
     sample_bytes: int = 24 << 20,
-    penalty: float = 1e-4,
+    penalty: float = 1e-3,
 ) -> QualityModel:
     """Learn from `docs`, of which those with a `doc_id` in `trusted` are known to be good.
 
@@ -59,7 +59,7 @@ def fit_quality_model(
     if min(len(positives), len(unlabelled)) < FOLDS:
         return QualityModel(Linear(np.zeros(FEATURES), 0.0), 0.5 if prior is None else prior)
     if prior is None:
-        prior = estimate_prior(positives, unlabelled, 10 * penalty)
+        prior = estimate_prior(positives, unlabelled, penalty)
     return QualityModel(minimise_risk(positives, unlabelled, prior, penalty), prior)
 
 

@@ -93,8 +93,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_pieces(documents(spark, data_dir), word_vocabulary(), SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    docs = documents(spark, data_dir)
+    pieces = cut_pieces(docs, word_vocabulary(), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS, packing.shards_for(docs))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
