@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadloom.llm import queries
 from leadloom.llm.mixing import mix_sources
 from leadloom.llm.near_copies import Similarity, find_near_copies
-from leadloom.llm.packing import pack_pieces
+from leadloom.llm.packing import pack_pieces, shards_for
 from leadloom.llm.selection import keep_documents
 from leadloom.llm.tokenizing import cut_pieces
 from leadloom.llm.toxicity import drop_toxic, fit_toxicity_model
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, with their token ids and their places in the training sequences."""
     pieces = cut_pieces(docs, queries.word_vocabulary(), queries.SEQUENCE_TOKENS)
-    return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
+    return pack_pieces(pieces, queries.SEQUENCE_TOKENS, shards_for(docs))
 
 
 STAGES = [
