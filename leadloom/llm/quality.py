@@ -1,16 +1,18 @@
 """Text quality, learned from trusted good documents and unlabelled web text. No bad example is needed."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadloom.llm.positive_unlabelled import FOLDS, Linear, estimate_prior, minimise_risk
 from leadloom.llm.shingles import shingle_sets
 from leadloom.llm.texts import Words, chunks, over_texts, owners_of
-from leadloom.llm.training import collect_texts, sample_rows, sigmoid, texts_of
+from leadloom.llm.training import fit_in_task, sample_rows, sigmoid, texts_of, within_bytes
 
 WORD_BUCKETS = 128
 LONGEST_WORD = 24
@@ -49,25 +51,29 @@ def fit_quality_model(
     once. With fewer than three trusted documents nothing is learned, and every text with words scores 0.5.
     """
     docs = docs.select("doc_id", "text")
+    positives = texts_of(docs, sample_rows(trusted.select("doc_id"), "doc_id", sample_size))
+    samples = {True: positives, False: sample_rows(docs, "doc_id", sample_size)}
+    known, mixed = (within_bytes(rows, sample_bytes).withColumn("trusted", F.lit(key)) for key, rows in samples.items())
+    model = fit_in_task(known.union(mixed), partial(_fit, prior=prior, penalty=penalty))
+    return model or QualityModel(Linear(np.zeros(FEATURES), 0.0), 0.5 if prior is None else prior)
 
-    def features_of(sample: DataFrame) -> np.ndarray:
-        texts = collect_texts(sample, sample_bytes)["text"].combine_chunks()
-        return np.concatenate([_features(chunk) for chunk in chunks(texts)])
 
-    positives = features_of(texts_of(docs, sample_rows(trusted.select("doc_id"), "doc_id", sample_size)))
-    unlabelled = features_of(sample_rows(docs, "doc_id", sample_size))
+def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Add `score`, from 0 to 1, to every row, from its whole text alone. A null text or one without words gets 0."""
+    return docs.withColumn("score", over_texts(docs, model.score, "double"))
+
+
+def _fit(sample: pa.Table, prior: float | None, penalty: float) -> QualityModel | None:
+    features = np.concatenate([_features(chunk) for texts in sample["text"].chunks for chunk in chunks(texts)])
+    is_trusted = sample["trusted"].to_numpy()
+    positives, unlabelled = features[is_trusted], features[~is_trusted]
     if min(len(positives), len(unlabelled)) < FOLDS:
-        return QualityModel(Linear(np.zeros(FEATURES), 0.0), 0.5 if prior is None else prior)
+        return None
     if prior is None:
         prior = estimate_prior(positives, unlabelled, penalty)
     return QualityModel(minimise_risk(positives, unlabelled, prior, penalty), prior)
 
 
-def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, to every row, from its whole text alone. A null text or one without words gets 0."""
-    return docs.withColumn("score", over_texts(docs, model.score, "double"))
-
-
 def _features(texts: pa.Array) -> np.ndarray:
     """How each text is spread over bytes, hashed words and word lengths, and how much of it repeats."""
     words = Words.of(texts)

@@ -17,7 +17,7 @@ from leadloom.llm.convnet import ConvNet, Shape
 from leadloom.llm.language import LanguageModel, fit_language_model
 from leadloom.llm.shingles import band_keys, shingle_sets, sketch
 from leadloom.llm.texts import Words, chunks, over_texts
-from leadloom.llm.training import collect_texts, sample_rows, sigmoid, texts_of
+from leadloom.llm.training import sample_rows, sigmoid, texts_of, within_bytes
 from leadloom.scratch import pin
 
 # One in this many examples of each class is kept from the network, to set the thresholds.
@@ -58,7 +58,7 @@ def fit_toxicity_model(
     toxic, clean = (sample_rows(labels.where(F.col("toxic") == mark), "doc_id", sample_size) for mark in (1, 0))
     sample = pin(texts_of(docs.select("doc_id", "text", "lang"), toxic.union(clean)))
     languages = fit_language_model(sample, order=1)
-    table = collect_texts(sample.drop("lang"), sample_bytes)
+    table = within_bytes(sample.drop("lang"), sample_bytes).toArrow()
     texts, is_toxic = _without_near_copies(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1)
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(None, languages, {}, 0.0)

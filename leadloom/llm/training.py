@@ -1,6 +1,8 @@
 """What the classifiers share: a training sample of bounded size, and an optimizer."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.scratch import pin
+from leadloom.shipping import ship_library
+
+Model = TypeVar("Model")
 
 
 def uniform(*columns: Column | str) -> Column:
@@ -27,14 +32,26 @@ def texts_of(docs: DataFrame, sample: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(sample), "doc_id")
 
 
-def collect_texts(sample: DataFrame, most_bytes: int) -> pa.Table:
+def within_bytes(sample: DataFrame, most_bytes: int) -> DataFrame:
     """The distinct rows of a bounded sample in a fixed random order, as long as their whole texts fit `most_bytes`."""
     order = [F.xxhash64(F.lit("order"), "doc_id"), F.xxhash64("text")]
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     rows = pin(sample.where(size <= most_bytes))
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     fitting = rows.coalesce(1).distinct().withColumn("bytes", F.sum(size).over(so_far))
-    return fitting.where(F.col("bytes") <= most_bytes).drop("bytes").fillna("", ["text"]).toArrow()
+    return fitting.where(F.col("bytes") <= most_bytes).drop("bytes").fillna("", ["text"])
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model | None:
+    """Run `fit` on a bounded sample in one task, and fetch only the model. No rows give None."""
+    ship_library(sample.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(received)))]})
+
+    fitted = sample.coalesce(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else None
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

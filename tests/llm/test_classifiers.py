@@ -10,7 +10,7 @@ from leadloom.llm.convnet import ConvNet, Shape
 from leadloom.llm.positive_unlabelled import estimate_prior, minimise_risk, negative_risk
 from leadloom.llm.quality import fit_quality_model, with_quality
 from leadloom.llm.toxicity import best_threshold, drop_toxic, fit_toxicity_model, with_toxicity
-from leadloom.llm.training import collect_texts, sample_rows
+from leadloom.llm.training import sample_rows, within_bytes
 from tests.llm.support import DOCUMENTS, assert_clutter_survives, corpus, odd_texts, prose, with_clutter
 from tests.support import frame, rows_of, values_of
 
@@ -55,7 +55,7 @@ def toxicity(spark):
 
 def test_a_sample_keeps_within_both_bounds_and_ignores_the_partitioning(spark):
     docs = corpus(spark, [*["ten bytes."] * 500, "too long" * 100])
-    drawn = [collect_texts(sample_rows(rows, "doc_id", 50), 300) for rows in (docs, docs.repartition(7))]
+    drawn = [within_bytes(sample_rows(rows, "doc_id", 50), 300).collect() for rows in (docs, docs.repartition(7))]
     assert drawn[0] == drawn[1] and len(drawn[0]) == 30
     assert 40 <= sample_rows(docs, "doc_id", 50).count() <= 50 and sample_rows(docs, "doc_id", 501).count() == 501
 
