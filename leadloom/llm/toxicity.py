@@ -5,6 +5,7 @@ lacks or has wrong.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from leadloom.llm.convnet import ConvNet, Shape
 from leadloom.llm.language import LanguageModel, fit_language_model
 from leadloom.llm.shingles import band_keys, shingle_sets, sketch
 from leadloom.llm.texts import Words, chunks, over_texts
-from leadloom.llm.training import sample_rows, sigmoid, texts_of, within_bytes
+from leadloom.llm.training import fit_in_task, sample_rows, sigmoid, texts_of, within_bytes
 from leadloom.scratch import pin
 
 # One in this many examples of each class is kept from the network, to set the thresholds.
@@ -58,10 +59,14 @@ def fit_toxicity_model(
     toxic, clean = (sample_rows(labels.where(F.col("toxic") == mark), "doc_id", sample_size) for mark in (1, 0))
     sample = pin(texts_of(docs.select("doc_id", "text", "lang"), toxic.union(clean)))
     languages = fit_language_model(sample, order=1)
-    table = within_bytes(sample.drop("lang"), sample_bytes).toArrow()
-    texts, is_toxic = _without_near_copies(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1)
+    fit = partial(_fit, languages=languages, shape=shape)
+    return fit_in_task(within_bytes(sample.drop("lang"), sample_bytes), fit) or ToxicityModel(None, languages, {}, 0.0)
+
+
+def _fit(sample: pa.Table, languages: LanguageModel, shape: Shape) -> ToxicityModel | None:
+    texts, is_toxic = _without_near_copies(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(None, languages, {}, 0.0)
+        return None
 
     held = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % CALIBRATION_STRIDE == 0
     network = ConvNet(texts.filter(~held), is_toxic[~held], shape)
