@@ -17,6 +17,7 @@ from leadloom.jobs.erasure import without_blocked
 from leadloom.leads import entities
 from leadloom.operators.joins import only_new, spread_join
 from leadloom.scratch import pin, temporary_pins
+from leadloom.session import together
 from leadloom.sources import exports
 from leadloom.sources.post_sheet import read_post_sheet
 from leadloom.sources.shared_tables import SharedTable
@@ -121,8 +122,11 @@ def ingest_csv(
     only: DataFrame | None = None,
 ) -> dict[str, int]:
     """Ingest CSV exports, or `only` some of them. Rejected files are listed in the warehouse's `quarantine` table."""
-    landed = exports.read_exports(spark, exports_path, only=only)
-    post_links = read_post_sheet(spark, sheet_path, line_end=sheet_line_end)
+    landed, post_links = together(
+        spark,
+        lambda: exports.read_exports(spark, exports_path, only=only),
+        lambda: pin(read_post_sheet(spark, sheet_path, line_end=sheet_line_end)),
+    )
     quarantine = quarantine_table(spark, warehouse_path)
     rejected = quarantine.append(only_new(landed.rejected, quarantine.read(), "file"))
     if rejected:

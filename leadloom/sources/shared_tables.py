@@ -32,6 +32,7 @@ class SharedTable(ABC):
         self.name = name
         self.schema = schema
         self._replacement = replacement
+        self._has_its_columns = False
 
     @abstractmethod
     def exists(self) -> bool:
@@ -74,11 +75,13 @@ class SharedTable(ABC):
 
     def _open(self) -> DataFrame | None:
         self._finish_replacement()
-        columns = self._stored_columns()
-        if not columns:
-            return None
-        # Under a declared schema a missing key column would read as nulls, and every row would look new.
-        schemas.require_names(columns, self.schema.names, self.name)
+        if not self._has_its_columns:
+            columns = self._stored_columns()
+            if not columns:
+                return None
+            # Under a declared schema a missing key column would read as nulls, and every row would look new.
+            schemas.require_names(columns, self.schema.names, self.name)
+            self._has_its_columns = True
         return self._scan()
 
     def _finish_replacement(self) -> None:
