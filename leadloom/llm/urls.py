@@ -47,9 +47,12 @@ class UrlModel:
 
     def margin(self, terms: Column) -> Column:
         """The log odds that the URL with these terms should be blocked."""
+
+        def product(weights: Column) -> Column:
+            return F.aggregate(terms, F.lit(0.0), lambda total, term: total + weights[term["bucket"]] * term["value"])
+
         # As one constant that the optimizer folds, the weights cost a single call into the JVM.
-        weights = F.from_json(F.lit(json.dumps(list(self.weights))), "array<double>")
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + weights[term["bucket"]] * term["value"])
+        return F.transform(F.from_json(F.lit(json.dumps([list(self.weights)])), "array<array<double>>"), product)[0]
 
 
 def host_and_path(url: Column | str) -> dict[str, Column]:
@@ -116,15 +119,18 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 def _terms() -> Column:
     """The (`bucket`, `value`) pairs of the columns `host` and `path`. A long path does not drown out the host."""
 
-    def of(part: str, length: int) -> Column:
+    def buckets(part: str, length: int) -> Column:
         marked = F.concat(F.lit("^"), F.col(part), F.lit("$"))
         grams = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        buckets = F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), F.lit(BUCKETS)))
-        values = F.array_repeat(1 / F.sqrt(F.length(marked)), F.size(grams))
-        return F.arrays_zip(buckets.alias("bucket"), values.alias("value"))
+        return F.array_distinct(F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(part), gram), F.lit(BUCKETS))))
+
+    def unit_vector(group: Column) -> Column:
+        value = (1 / F.sqrt(F.size(group))).alias("value")
+        return F.transform(group, lambda bucket: F.struct(bucket.alias("bucket"), value))
 
-    bias = F.array(F.struct(F.lit(BUCKETS).alias("bucket"), F.lit(1.0).alias("value")))
-    return F.concat(bias, *(of(part, length) for part in ("host", "path") for length in GRAM_LENGTHS))
+    bias = F.array(F.lit(BUCKETS))
+    groups = F.array(bias, *(buckets(part, length) for part in ("host", "path") for length in GRAM_LENGTHS))
+    return F.flatten(F.transform(groups, unit_vector))
 
 
 def _logistic(margin: Column) -> Column:
