@@ -86,7 +86,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, its probability under equal priors, to every row, from its whole text alone.
 
     Ties go to the first language by name. A null text or one without a letter gets `und` and 0, as do all texts if
-    the model has learned no language.
+    the model has learned no language. Repeated rows all stay, and no rows give no rows. Other columns pass through,
+    unless they have one of the two names.
     """
     found = over_texts(docs, model.identify, "struct<lang_pred string, score double>")
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})

@@ -74,7 +74,12 @@ def repeat(allotted: DataFrame) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: Weights, *, share: float = 1.0, most_repeats: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """The mixed corpus, measured in words, with the columns of `with_copies` and `repeat`. No rows give no rows."""
+    """The mixed corpus, measured in words, with the columns of `with_copies` and `repeat`.
+
+    These replace input columns of the same names; all others pass through. A null source is a source like any other. A
+    null or blank text has size 0 and is copied at its source's rate. Repeated rows each count and are each copied. No
+    rows give no rows.
+    """
     plan = plan_mix(docs.select("source", word_count("text").alias("size")), weights, share, most_repeats)
     return repeat(with_copies(docs, plan, seed))
 

@@ -72,7 +72,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and a `length` from 1 to `capacity`.
 
     Spark sorts each shard by falling length, ties by id and piece, and a task holds only the open bins. Repeated rows
-    and rows without an id are all placed, each on its own. No rows give no rows.
+    and rows without an id are all placed, each on its own. No rows give no rows. Other columns pass through, unless
+    they have one of the two names.
     """
     ship_library(pieces.sparkSession)
     tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))

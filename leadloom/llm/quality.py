@@ -59,7 +59,10 @@ def fit_quality_model(
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, to every row, from its whole text alone. A null text or one without words gets 0."""
+    """Add `score`, from 0 to 1, to every row, from its whole text alone. A null text or one without words gets 0.
+
+    Equal texts get equal scores, and no rows give no rows. All columns but an earlier `score` pass through.
+    """
     return docs.withColumn("score", over_texts(docs, model.score, "double"))
 
 

@@ -63,22 +63,6 @@ def fit_toxicity_model(
     return fit_in_task(within_bytes(sample.drop("lang"), sample_bytes), fit) or ToxicityModel(None, languages, {}, 0.0)
 
 
-def _fit(sample: pa.Table, languages: LanguageModel, shape: Shape) -> ToxicityModel | None:
-    texts, is_toxic = _without_near_copies(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
-    if is_toxic.all() or not is_toxic.any():
-        return None
-
-    held = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % CALIBRATION_STRIDE == 0
-    network = ConvNet(texts.filter(~held), is_toxic[~held], shape)
-    if not held.any():
-        return ToxicityModel(network, languages, {}, 0.0)
-    texts, is_toxic = texts.filter(held), is_toxic[held]
-    margins, spoken = network.margins(texts), _identify(languages, texts)
-    pooled = np.full(len(texts), POOLED_EXAMPLES / len(texts))
-    thresholds = {lang: best_threshold(margins, is_toxic, pooled + (spoken == lang)) for lang in set(spoken)}
-    return ToxicityModel(network, languages, thresholds, best_threshold(margins, is_toxic, pooled))
-
-
 def best_threshold(margins: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> float:
     """The threshold with the least weight of errors.
 
@@ -91,15 +75,34 @@ def best_threshold(margins: np.ndarray, is_toxic: np.ndarray, weights: np.ndarra
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, to every row, from its whole text alone. A null text or one without words gets 0."""
+    """Add `score`, from 0 to 1, to every row, from its whole text alone. A null text or one without words gets 0.
+
+    Equal texts get equal scores, and no rows give no rows. All columns but an earlier `score` pass through.
+    """
     return docs.withColumn("score", _score(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that score below 0.5, with all their columns."""
+    """The rows that score below 0.5, with all their columns. Null and blank texts stay."""
     return docs.where(_score(docs, model) < 0.5)
 
 
+def _fit(sample: pa.Table, languages: LanguageModel, shape: Shape) -> ToxicityModel | None:
+    texts, is_toxic = _without_near_copies(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
+    if is_toxic.all() or not is_toxic.any():
+        return None
+
+    held = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % CALIBRATION_STRIDE == 0
+    network = ConvNet(texts.filter(~held), is_toxic[~held], shape)
+    if not held.any():
+        return ToxicityModel(network, languages, {}, 0.0)
+    texts, is_toxic = texts.filter(held), is_toxic[held]
+    margins, spoken = network.margins(texts), _identify(languages, texts)
+    pooled = np.full(len(texts), POOLED_EXAMPLES / len(texts))
+    thresholds = {lang: best_threshold(margins, is_toxic, pooled + (spoken == lang)) for lang in set(spoken)}
+    return ToxicityModel(network, languages, thresholds, best_threshold(margins, is_toxic, pooled))
+
+
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return over_texts(docs, model.score, "double")
 

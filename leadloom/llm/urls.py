@@ -104,6 +104,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
 
     The longest rule that fits decides; of equally long ones, the first. Otherwise `rule` is null, and the URL is
     blocked if the model's score is above `threshold`. A null or malformed URL is scored as an empty host and path.
+    Repeated rows all stay, and no rows give no rows. Other columns pass through, unless they have one of the five
+    names.
     """
     name = verdict = F.lit(None).cast("string")
     if rules:
