@@ -5,11 +5,13 @@ long the headline is. Within each part, a word counts by its inverse document fr
 that it could not describe a group.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Model, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
@@ -27,6 +29,8 @@ from leadloom.session import side_by_side
 log = logging.getLogger(__name__)
 
 LABEL_WORDS = 3
+# K-means with few centres often leaves two fields to one of them, so it gets spare ones that are merged afterwards.
+CELLS_PER_PERSONA = 3
 PART_WEIGHTS = {"field": 1.0, "rest": 0.35}
 # Each person has one vote to divide among their words, and a word needs this share of all votes. That bounds the
 # vocabulary at its inverse.
@@ -37,14 +41,14 @@ FILLER_WORDS = ["a", "an", "and", "at", "for", "in", "of", "on", "the", "to", "w
 # Words that give a job's rank or kind, and occur in every field.
 RANK_WORDS = (
     "analyst assistant associate chief consultant coordinator director founder head intern junior lead manager officer "
-    "owner partner president principal senior specialist team vice vp"
+    "owner partner president principal senior specialist team trainee vice vp"
 ).split()
 
 
 def occupation_personas(reactions: DataFrame, sizes: Sequence[int] = range(6, 13), seed: int = 1) -> Predictions:
     """One row per person with their newest worded `occupation`, their `persona` and its description.
 
-    Each number of personas in `sizes` is fitted, and the fit with the best silhouette is kept. A persona is described
+    Each number of personas in `sizes` is tried, and the one with the best silhouette is kept. A persona is described
     by a `label` of its most telling words, its `typical_title` and its number of `people`. Personas are numbered from 1
     by size. People whose headline has no words get none.
     """
@@ -59,14 +63,7 @@ def occupation_personas(reactions: DataFrame, sizes: Sequence[int] = range(6, 13
         .withColumn("rest", F.array_except("words", "field")),
         has_words,
     )
-    encoder = _encoder(people, count)
-    wordings = people.where(has_words).groupBy(*PART_WEIGHTS).agg(F.count("*").alias("people"))
-    silhouette, clustered = None, people.withColumn("cluster", F.lit(0))
-    if encoder:
-        wordings = pin(encoder.transform(wordings).select("features", "people"))
-        fits = side_by_side(people.sparkSession, lambda size: _scored_fit(wordings, size, seed), sizes)
-        silhouette, model = max(fits, key=lambda scored: scored[0])
-        clustered = model.transform(encoder.transform(people))
+    clustered, silhouette = _cluster(people, count, sizes, seed) or (people.withColumn("cluster", F.lit(0)), None)
     clustered = pin(clustered.select(*people.columns, F.when(has_words, F.col("cluster")).alias("cluster")))
 
     # One row per persona, which bounds the broadcast.
@@ -80,6 +77,22 @@ def _without(found: Column, unwanted: list[str]) -> Column:
     return F.array_sort(F.array_except(found, F.lit(unwanted)))
 
 
+def _cluster(people: DataFrame, count: int, sizes: Sequence[int], seed: int) -> tuple[DataFrame, float] | None:
+    """The people with their `cluster`, and its silhouette; None if their headlines cannot be told apart."""
+    encoder = _encoder(people, count)
+    if encoder is None:
+        return None
+    parts = people.where(F.size("words") > 0).groupBy(*PART_WEIGHTS).count()
+    wordings, distinct = pin_and_count(encoder.transform(parts).groupBy("features").agg(F.sum("count").alias("people")))
+    if distinct < 2:
+        return None
+    estimator = KMeans(k=min(CELLS_PER_PERSONA * max(sizes), distinct), seed=seed, initSteps=5, maxIter=RUNAWAY_PASSES)
+    model = fit(estimator.setWeightCol("people").setPredictionCol("cell"), wordings)
+    placed, choices = pin(model.transform(wordings)), _mergers(model.clusterCenters(), sizes)
+    scores = side_by_side(people.sparkSession, lambda cluster: _silhouette(placed, cluster), choices)
+    return model.transform(encoder.transform(people)).withColumn("cluster", choices[np.argmax(scores)]), max(scores)
+
+
 def _encoder(people: DataFrame, count: int) -> PipelineModel | None:
     """What turns the parts of a headline into `features`, or None if no word is common enough."""
     uses = people.select(F.explode("words").alias("word"), F.size("words").alias("size")).groupBy("word")
@@ -100,13 +113,23 @@ def _encoder(people: DataFrame, count: int) -> PipelineModel | None:
     return PipelineModel([*stages, joined])
 
 
-def _scored_fit(wordings: DataFrame, size: int, seed: int) -> tuple[float, Model]:
-    # Spark draws its starting points without their weights, so more of them are drawn than by default.
-    options = {"weightCol": "people", "predictionCol": "cluster"}
-    model = fit(KMeans(k=size, seed=seed, initSteps=5, maxIter=RUNAWAY_PASSES, **options), wordings)
-    if sum(members > 0 for members in model.summary.clusterSizes) < 2:
-        return 0.0, model
-    return ClusteringEvaluator(**options).evaluate(model.transform(wordings)), model
+def _mergers(centres: list[np.ndarray], sizes: Sequence[int]) -> list[Column]:
+    """For each size, the cluster of a row's `cell` after the closest groups of centres have been merged down to it."""
+    groups, choices = np.arange(len(centres)), []
+    for size in sorted(sizes, reverse=True):
+        while len(means := {group: np.array(centres)[groups == group].mean(axis=0) for group in set(groups)}) > size:
+            pairs = itertools.combinations(sorted(means), 2)
+            kept, merged = min(pairs, key=lambda pair: np.linalg.norm(means[pair[0]] - means[pair[1]]))
+            groups[groups == merged] = kept
+        choices.append(F.lit(groups.tolist())[F.col("cell")])
+    return choices
+
+
+def _silhouette(placed: DataFrame, cluster: Column) -> float:
+    clustered = placed.withColumn("cluster", cluster)
+    if clustered.select("cluster").distinct().count() < 2:
+        return 0.0
+    return ClusteringEvaluator(predictionCol="cluster", weightCol="people").evaluate(clustered)
 
 
 def _describe(members: DataFrame) -> DataFrame:
