@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.ppm import LONGEST_ORDER, ContextTree, grams_of
-from leadloom.llm.texts import chunks, over_texts
+from leadloom.llm.texts import chunks, over_texts, prepare_workers
 from leadloom.scratch import pin, pin_and_count
-from leadloom.shipping import ship_library
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1000
+# A task sums up its counts whenever it has this many.
+COUNTS_PER_MERGE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def fit_language_model(labelled: DataFrame, order: int = 3, grams_per_order: int
     """
     if not 0 <= order <= LONGEST_ORDER:
         raise ValueError(f"The order must be from 0 to {LONGEST_ORDER}")
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     texts = labelled.select("lang", "text").dropna().withColumn("text", F.make_valid_utf8("text"))
     counted = texts.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
     longest = pin(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
@@ -94,11 +95,20 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    counted = []
     for batch in batches:
         for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            grams, counts = zip(*(np.unique(grams_of(chunk, order)[0], return_counts=True) for chunk in chunks(texts)))
-            distinct, owner = np.unique(np.concatenate(grams), return_inverse=True)
-            sums = np.bincount(owner, np.concatenate(counts)).astype(np.int64)
-            columns = [pa.repeat(lang, len(distinct)), distinct.astype(np.int64), sums]
-            yield pa.record_batch(columns, ["lang", "gram", "count"])
+            for chunk in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                grams, counts = np.unique(grams_of(chunk, order)[0], return_counts=True)
+                columns = {"lang": pa.repeat(lang, len(grams)), "gram": grams.astype(np.int64), "count": counts}
+                counted.append(pa.table(columns))
+        if sum(map(len, counted)) >= COUNTS_PER_MERGE:
+            yield from _merged(counted)
+            counted = []
+    if counted:
+        yield from _merged(counted)
+
+
+def _merged(counted: list[pa.Table]) -> list[pa.RecordBatch]:
+    sums = pa.concat_tables(counted).group_by(["lang", "gram"], use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"}).to_batches()

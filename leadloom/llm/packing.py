@@ -7,12 +7,10 @@ sharding costs about one partly filled sequence per shard, and no source or grou
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from leadloom.shipping import ship_library
 
@@ -82,8 +80,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     in_order = rows.repartitionById(tasks, "shard").sortWithinPartitions(
         "shard", F.desc("row.length"), "row.doc_id", "row.piece"
     )
-    placed = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return in_order.mapInArrow(partial(_place, capacity=capacity), placed).select("row.*", "sequence_id", "offset")
+
+    @F.arrow_udf("struct<sequence_id long, offset long>")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _place(batches, capacity)
+
+    # A place depends on the rows before it, which the optimizer must know. The token ids never leave the JVM.
+    placed = in_order.withColumn("place", place.asNondeterministic()("shard", "row.length"))
+    return placed.select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -95,15 +99,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+def _place(batches: Iterator[tuple[pa.Array, pa.Array]], capacity: int) -> Iterator[pa.StructArray]:
     current, bins = None, None
-    for batch in batches:
-        sequences, offsets = [], []
-        for shard, length in zip(batch["shard"].to_pylist(), batch["row"].field("length").to_pylist()):
+    for shards, lengths in batches:
+        places = []
+        for shard, length in zip(shards.to_pylist(), lengths.to_pylist()):
             if shard != current:
                 current, bins = shard, BestFit(capacity)
             chosen, offset = bins.place(length)
-            sequences.append(shard << SEQUENCE_BITS | chosen)
-            offsets.append(offset)
-        columns = [batch["row"], pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
-        yield pa.record_batch(columns, ["row", "sequence_id", "offset"])
+            places.append((shard << SEQUENCE_BITS | chosen, offset))
+        yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.session import set_defaults
 from leadloom.shipping import ship_library
 
 # A word is a run of anything but these characters.
@@ -26,12 +27,21 @@ CHUNK_BYTES = 1 << 20
 BYTES_PER_ROW = 256
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session says otherwise, have texts sent to Python a few chunks at a time.
+
+    Spark's batches are sized for short rows. With texts, their buffers outside the heap take hundreds of megabytes.
+    """
+    ship_library(spark)
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(6 * CHUNK_BYTES)})
+
+
 def over_texts(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that `compute` makes of chunks of `text`, in which null has become the empty text.
 
     `compute` is broadcast, so a model that it belongs to must be of bounded size.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(compute)
 
     @F.arrow_udf(result_type)

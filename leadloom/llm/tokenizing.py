@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadloom.llm.texts import Words, chunks, offsets_of
-from leadloom.shipping import ship_library
+from leadloom.llm.texts import Words, chunks, offsets_of, prepare_workers
 
 ID = np.dtype("<u4")
 PIECES = pa.schema(
@@ -112,7 +111,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     text is the end id alone. Every row gives its own pieces, whether its id is null or repeats. Other columns are
     dropped.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     tokenizer = Tokenizer.from_str(Path(vocabulary.path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()

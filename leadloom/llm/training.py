@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.llm.texts import prepare_workers
 from leadloom.scratch import pin
-from leadloom.shipping import ship_library
 
 Model = TypeVar("Model")
 
@@ -44,11 +44,14 @@ def within_bytes(sample: DataFrame, most_bytes: int) -> DataFrame:
 
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model | None:
     """Run `fit` on a bounded sample in one task, and fetch only the model. No rows give None."""
-    ship_library(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
             yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(received)))]})
+        # The worker lives on, and Arrow would hold on to the memory of the sample and its copies.
+        received.clear()
+        pa.default_memory_pool().release_unused()
 
     fitted = sample.coalesce(1).mapInArrow(run, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else None
