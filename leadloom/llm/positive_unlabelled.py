@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 
 from leadloom.llm.training import Adam, sigmoid
 
@@ -33,27 +34,45 @@ class Linear:
         return features @ self.weights + self.bias
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float) -> float:
-    """The share of positives among the unlabelled, by best-bin estimation (Garg et al., 2021).
+@dataclass(frozen=True)
+class PriorEstimator:
+    """Finds the share of positives among the unlabelled, by best-bin estimation (Garg et al., 2021).
 
-    A classifier is taught to tell the two samples apart. Above some score there are only positives, and there the
-    share of the unlabelled is the prior times the share of the positives. No example is scored by a model that saw it.
+    Classifiers are taught to tell a positive from an unlabelled sample. Above some score there are only positives, and
+    there the share of the unlabelled is the prior times the share of the positives. Only counts of `ranks` enter the
+    estimate, so it can cover any number of examples. None of them is scored by a model that saw it or a copy of it.
     """
 
-    def slopes(of_positives: np.ndarray, of_unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return -sigmoid(-of_positives) / len(of_positives), sigmoid(of_unlabelled) / len(of_unlabelled)
+    models: list[Linear]
+    """For each fold, the model that was trained on the other folds."""
+    cuts: np.ndarray
+    """The margins of the positive sample, ascending."""
+
+    @classmethod
+    def fit(cls, positives: np.ndarray, unlabelled: np.ndarray, penalty: float) -> "PriorEstimator":
+        """Train on two samples. A fold that holds the whole of either gets a model that tells nothing apart."""
+
+        def slopes(of_positives: np.ndarray, of_unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return -sigmoid(-of_positives) / len(of_positives), sigmoid(of_unlabelled) / len(of_unlabelled)
+
+        models, blind = [], Linear(np.zeros(positives.shape[1]), 0.0)
+        for fold in range(FOLDS):
+            known, mixed = (sample[_folds(sample) != fold] for sample in (positives, unlabelled))
+            models.append(_descend(known, mixed, slopes, penalty) if len(known) and len(mixed) else blind)
+        return cls(models, np.sort(_held_out_margins(models, positives)))
 
-    known, mixed = np.zeros(len(positives)), np.zeros(len(unlabelled))
-    for fold in range(FOLDS):
-        held = slice(fold, None, FOLDS)
-        model = _descend(np.delete(positives, held, axis=0), np.delete(unlabelled, held, axis=0), slopes, penalty)
-        known[held], mixed[held] = model.margins(positives[held]), model.margins(unlabelled[held])
-    cuts = np.sort(known)
-    known_above = 1 - np.searchsorted(cuts, cuts) / len(known)
-    mixed_above = 1 - np.searchsorted(np.sort(mixed), cuts) / len(mixed)
-    doubt = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (known, mixed))
-    best = np.argmin((mixed_above + doubt) / known_above)
-    return float(min(mixed_above[best] / known_above[best], 1))
+    def ranks(self, features: np.ndarray) -> np.ndarray:
+        """The number of cuts that each row reaches."""
+        return np.searchsorted(self.cuts, _held_out_margins(self.models, features), side="right")
+
+    def prior(self, counts: np.ndarray) -> float:
+        """The estimate from the number of unlabelled examples of each rank, from 0 to `len(cuts)`."""
+        below = np.searchsorted(self.cuts, self.cuts)
+        known_above = 1 - below / len(self.cuts)
+        mixed_above = 1 - np.cumsum(counts)[below] / counts.sum()
+        doubt = sum(np.sqrt(np.log(40) / (2 * size)) for size in (len(self.cuts), counts.sum()))
+        best = np.argmin((mixed_above + doubt) / known_above)
+        return float(min(mixed_above[best] / known_above[best], 1))
 
 
 def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float) -> Linear:
@@ -75,6 +94,15 @@ def negative_risk(of_positives: np.ndarray, of_unlabelled: np.ndarray, prior: fl
     return sigmoid(of_unlabelled).mean() - prior * sigmoid(of_positives).mean()
 
 
+def _folds(features: np.ndarray) -> np.ndarray:
+    return np.array([xxhash.xxh32_intdigest(row.tobytes()) % FOLDS for row in features], np.intp)
+
+
+def _held_out_margins(models: list[Linear], features: np.ndarray) -> np.ndarray:
+    # The last digits of a matrix product depend on the rows around a row.
+    return np.choose(_folds(features), [model.margins(features) for model in models]).round(6)
+
+
 def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, penalty: float) -> Linear:
     # Without centring, every weight would first act as a bias and push all examples to where the loss is flat.
     centre = unlabelled.mean(axis=0)

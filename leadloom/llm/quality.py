@@ -9,10 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.positive_unlabelled import FOLDS, Linear, estimate_prior, minimise_risk
+from leadloom.llm.positive_unlabelled import FOLDS, Linear, PriorEstimator, minimise_risk
 from leadloom.llm.shingles import shingle_sets
 from leadloom.llm.texts import Words, chunks, over_texts, owners_of
 from leadloom.llm.training import fit_in_task, sample_rows, sigmoid, texts_of, within_bytes
+from leadloom.scratch import pin_and_measure, temporary_pins
 
 WORD_BUCKETS = 128
 LONGEST_WORD = 24
@@ -47,15 +48,23 @@ def fit_quality_model(
     """Learn from `docs`, of which those with a `doc_id` in `trusted` are known to be good.
 
     At most `sample_size` whole texts and `sample_bytes` are drawn from the trusted documents, and as many from all
-    documents. Unless given, `prior` is estimated from the two. Copies count as often as they occur and repeated rows
-    once. With fewer than three trusted documents nothing is learned, and every text with words scores 0.5.
+    documents. Unless given, `prior` is estimated over every row of `docs`. Copies count as often as they occur, and
+    repeated rows are drawn once. With fewer than three trusted documents nothing is learned, and every text with words
+    scores 0.5.
     """
     docs = docs.select("doc_id", "text")
     positives = texts_of(docs, sample_rows(trusted.select("doc_id"), "doc_id", sample_size))
-    samples = {True: positives, False: sample_rows(docs, "doc_id", sample_size)}
-    known, mixed = (within_bytes(rows, sample_bytes).withColumn("trusted", F.lit(key)) for key, rows in samples.items())
-    model = fit_in_task(known.union(mixed), partial(_fit, prior=prior, penalty=penalty))
-    return model or QualityModel(Linear(np.zeros(FEATURES), 0.0), 0.5 if prior is None else prior)
+    drawn = {True: positives, False: sample_rows(docs, "doc_id", sample_size)}
+    with temporary_pins():
+        known, mixed = (within_bytes(drawn[key], sample_bytes).withColumn("trusted", F.lit(key)) for key in drawn)
+        features = over_texts(docs, _feature_lists, "array<float>").alias("features")
+        sizes = F.count_if("trusted"), F.count_if(~F.col("trusted"))
+        sample, counts = pin_and_measure(known.union(mixed).select("doc_id", "trusted", features), *sizes)
+        if min(counts) < FOLDS:
+            return QualityModel(Linear(np.zeros(FEATURES), 0.0), 0.5 if prior is None else prior)
+        if prior is None:
+            prior = _estimate_prior(docs, fit_in_task(sample, lambda rows: PriorEstimator.fit(*_split(rows), penalty)))
+        return QualityModel(fit_in_task(sample, lambda rows: minimise_risk(*_split(rows), prior, penalty)), prior)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -66,15 +75,27 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", over_texts(docs, model.score, "double"))
 
 
-def _fit(sample: pa.Table, prior: float | None, penalty: float) -> QualityModel | None:
-    features = np.concatenate([_features(chunk) for texts in sample["text"].chunks for chunk in chunks(texts)])
+def _estimate_prior(docs: DataFrame, estimator: PriorEstimator) -> float:
+    """Only a count for each rank is fetched, and the size of the trusted sample bounds the ranks."""
+    rank = over_texts(docs, partial(_ranks, estimator), "long")
+    ranks, counts = zip(*docs.select(rank.alias("rank")).groupBy("rank").count().collect())
+    return estimator.prior(np.bincount(ranks, counts, len(estimator.cuts) + 1))
+
+
+def _ranks(estimator: PriorEstimator, texts: pa.Array) -> pa.Array:
+    return pa.array(estimator.ranks(_features(texts)))
+
+
+def _split(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The features of the trusted and of the unlabelled texts."""
+    sample = sample.sort_by("doc_id")
+    features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, FEATURES)
     is_trusted = sample["trusted"].to_numpy()
-    positives, unlabelled = features[is_trusted], features[~is_trusted]
-    if min(len(positives), len(unlabelled)) < FOLDS:
-        return None
-    if prior is None:
-        prior = estimate_prior(positives, unlabelled, penalty)
-    return QualityModel(minimise_risk(positives, unlabelled, prior, penalty), prior)
+    return features[is_trusted], features[~is_trusted]
+
+
+def _feature_lists(texts: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * FEATURES, _features(texts).ravel())
 
 
 def _features(texts: pa.Array) -> np.ndarray:

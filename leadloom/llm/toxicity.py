@@ -1,7 +1,7 @@
 """Toxicity, scored by a convolutional network and judged against a threshold for the text's language.
 
 The language is identified from the text, so a score never depends on a document's metadata, which a crawl often
-lacks or has wrong.
+lacks or has wrong. The network learns from a bounded sample; the thresholds are set from every labelled text.
 """
 
 from dataclasses import dataclass
@@ -16,15 +16,23 @@ from pyspark.sql import functions as F
 
 from leadloom.llm.convnet import ConvNet, Shape
 from leadloom.llm.language import LanguageModel, fit_language_model
+from leadloom.llm.selection import screen
 from leadloom.llm.shingles import band_keys, shingle_sets, sketch
-from leadloom.llm.texts import Words, chunks, over_texts
+from leadloom.llm.texts import Words, chunks, hash_strings, over_texts
 from leadloom.llm.training import fit_in_task, sample_rows, sigmoid, texts_of, within_bytes
-from leadloom.scratch import pin
+from leadloom.operators.joins import spread_join
+from leadloom.scratch import pin, pin_and_count, temporary_pins
 
-# One in this many examples of each class is kept from the network, to set the thresholds.
+# One in this many sampled texts of each class is kept from the network, so that some are always left for thresholds.
 CALIBRATION_STRIDE = 5
 # All languages together count as this many examples of any one, which steadies the thresholds of rare languages.
 POOLED_EXAMPLES = 20
+# Margins are counted in steps of this size, up to the limit on either side. That bounds their histogram.
+MARGIN_STEP = 1 / 8
+MARGIN_LIMIT = 32
+# Texts that share one of these bands of a similarity sketch count as near copies.
+BANDS = 8
+BAND_ROWS = 4
 
 
 @dataclass(frozen=True)
@@ -47,20 +55,79 @@ class ToxicityModel:
         return pa.array(sigmoid(self.network.margins(texts) - thresholds) * has_words)
 
 
+@dataclass(frozen=True)
+class Uncalibrated:
+    """A trained network that has no thresholds yet."""
+
+    network: ConvNet
+    languages: LanguageModel
+    seen: np.ndarray
+    """The hashes of the texts that it was trained on."""
+
+    def read(self, texts: pa.Array) -> pa.StructArray:
+        """Whether each text was `seen` in training, its `lang`, its rounded `margin` and its `bands`."""
+        margins = self.network.margins(texts).clip(-MARGIN_LIMIT, MARGIN_LIMIT)
+        columns = {
+            "seen": pa.array(np.isin(hash_strings(texts), self.seen)),
+            "lang": pa.array(_identify(self.languages, texts), pa.string()),
+            "margin": pa.array(np.round(margins / MARGIN_STEP) * MARGIN_STEP),
+            "bands": pa.ListArray.from_arrays(np.arange(len(texts) + 1) * BANDS, _bands(texts).ravel()),
+        }
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, *, sample_size: int = 5000, sample_bytes: int = 32 << 20, shape: Shape = Shape()
 ) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`, `lang`) and `labels` (`doc_id`, `toxic` as 1 or 0; null is no label).
 
-    At most `sample_size` whole texts of each class and `sample_bytes` in all are drawn. Repeated rows and near copies
-    with the same label count once. If either class has no example, nothing is learned and every text scores 0.
+    The network learns from at most `sample_size` whole texts of each class and `sample_bytes` in all. All other
+    labelled texts set the thresholds. Repeated rows and near copies with the same label count once. If either class
+    has no example, nothing is learned and every text scores 0.
+    """
+    with temporary_pins():
+        labels, count = pin_and_count(labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1)).distinct())
+        toxic, clean = (sample_rows(labels.where(F.col("toxic") == mark), "doc_id", sample_size) for mark in (1, 0))
+        sample = pin(texts_of(docs.select("doc_id", "text", "lang"), toxic.union(clean)))
+        languages = fit_language_model(sample, order=1)
+        fit = partial(_fit, languages=languages, shape=shape)
+        trained = fit_in_task(within_bytes(sample.drop("lang"), sample_bytes), fit)
+        if trained is None:
+            return ToxicityModel(None, languages, {}, 0.0)
+
+        labelled, _ = screen(docs.select("doc_id", "text"), labels, count)
+        reading = over_texts(docs, trained.read, "struct<seen boolean, lang string, margin double, bands array<long>>")
+        readings = pin(labelled.select("doc_id", reading.alias("reading")).select("doc_id", "reading.*"))
+        histogram = count_margins(spread_join(readings, labels, ["doc_id"], "inner"))
+        return ToxicityModel(trained.network, languages, *calibrate(histogram.toArrow().to_pandas()))
+
+
+def count_margins(readings: DataFrame) -> DataFrame:
+    """The `count` of texts for each `seen`, `lang`, `margin` and `toxic`. Of near copies, only the first counts.
+
+    A text that the network has seen comes first, so its near copies do not pass for new. Bands are reduced inside each
+    task, so a large family of copies crowds none.
     """
-    labels = labels.select("doc_id", "toxic")
-    toxic, clean = (sample_rows(labels.where(F.col("toxic") == mark), "doc_id", sample_size) for mark in (1, 0))
-    sample = pin(texts_of(docs.select("doc_id", "text", "lang"), toxic.union(clean)))
-    languages = fit_language_model(sample, order=1)
-    fit = partial(_fit, languages=languages, shape=shape)
-    return fit_in_task(within_bytes(sample.drop("lang"), sample_bytes), fit) or ToxicityModel(None, languages, {}, 0.0)
+    text = F.struct((~F.col("seen")).alias("is_new"), "doc_id", "seen", "lang", "margin").alias("text")
+    banded = readings.select(F.explode("bands").alias("band"), "toxic", text)
+    firsts = banded.groupBy("band", "toxic").agg(F.min("text").alias("text"))
+    originals = firsts.groupBy("text", "toxic").count().where(F.col("count") >= BANDS)
+    return originals.groupBy("text.seen", "text.lang", "text.margin", "toxic").count()
+
+
+def calibrate(histogram: pd.DataFrame) -> tuple[dict[str, float], float]:
+    """The threshold of each language and the common one, from the unseen texts in a result of `count_margins`."""
+    unseen = histogram[~histogram["seen"]]
+    if unseen.empty:
+        return {}, 0.0
+    # Training uses up more of the rarer class, so what is left of each class stands for all of it.
+    scale = histogram.groupby("toxic")["count"].sum() / unseen.groupby("toxic")["count"].sum()
+    weighed = unseen.assign(weight=unseen["count"] * unseen["toxic"].map(scale / scale.min()))
+    table = weighed.pivot_table("weight", ["margin", "toxic"], "lang", aggfunc="sum", fill_value=0)
+    margins, marks = (table.index.get_level_values(name).to_numpy() for name in ("margin", "toxic"))
+    pooled = POOLED_EXAMPLES * table.sum(axis=1).to_numpy() / weighed["weight"].sum()
+    thresholds = {lang: best_threshold(margins, marks == 1, pooled + own.to_numpy()) for lang, own in table.items()}
+    return thresholds, best_threshold(margins, marks == 1, pooled)
 
 
 def best_threshold(margins: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> float:
@@ -87,20 +154,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(_score(docs, model) < 0.5)
 
 
-def _fit(sample: pa.Table, languages: LanguageModel, shape: Shape) -> ToxicityModel | None:
+def _fit(sample: pa.Table, languages: LanguageModel, shape: Shape) -> Uncalibrated | None:
     texts, is_toxic = _without_near_copies(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1)
     if is_toxic.all() or not is_toxic.any():
         return None
 
     held = np.where(is_toxic, np.cumsum(is_toxic), np.cumsum(~is_toxic)) % CALIBRATION_STRIDE == 0
-    network = ConvNet(texts.filter(~held), is_toxic[~held], shape)
-    if not held.any():
-        return ToxicityModel(network, languages, {}, 0.0)
-    texts, is_toxic = texts.filter(held), is_toxic[held]
-    margins, spoken = network.margins(texts), _identify(languages, texts)
-    pooled = np.full(len(texts), POOLED_EXAMPLES / len(texts))
-    thresholds = {lang: best_threshold(margins, is_toxic, pooled + (spoken == lang)) for lang in set(spoken)}
-    return ToxicityModel(network, languages, thresholds, best_threshold(margins, is_toxic, pooled))
+    texts, is_toxic = texts.filter(~held), is_toxic[~held]
+    seen = np.concatenate([hash_strings(chunk) for chunk in chunks(texts)])
+    return Uncalibrated(ConvNet(texts, is_toxic, shape), languages, seen)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -112,8 +174,12 @@ def _identify(languages: LanguageModel, texts: pa.Array) -> np.ndarray:
     return found.field("lang_pred").to_numpy(zero_copy_only=False)
 
 
+def _bands(texts: pa.Array) -> np.ndarray:
+    return band_keys(sketch(shingle_sets(Words.of(texts), 3), BANDS * BAND_ROWS), BAND_ROWS)
+
+
 def _without_near_copies(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Thin out a training sample. Every rare word of a much copied toxic text would otherwise look abusive."""
-    keys = np.concatenate([band_keys(sketch(shingle_sets(Words.of(chunk), 3), 32), 4) for chunk in chunks(texts)])
+    keys = np.concatenate([_bands(chunk) for chunk in chunks(texts)])
     is_first = ~np.any([pd.Series(band ^ is_toxic).duplicated() for band in keys.T], axis=0)
     return texts.filter(is_first), is_toxic[is_first]

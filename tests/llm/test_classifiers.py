@@ -3,13 +3,22 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from leadloom.llm.convnet import ConvNet, Shape
-from leadloom.llm.positive_unlabelled import estimate_prior, minimise_risk, negative_risk
+from leadloom.llm.positive_unlabelled import PriorEstimator, minimise_risk, negative_risk
 from leadloom.llm.quality import fit_quality_model, with_quality
-from leadloom.llm.toxicity import best_threshold, drop_toxic, fit_toxicity_model, with_toxicity
+from leadloom.llm.toxicity import (
+    BANDS,
+    best_threshold,
+    calibrate,
+    count_margins,
+    drop_toxic,
+    fit_toxicity_model,
+    with_toxicity,
+)
 from leadloom.llm.training import sample_rows, within_bytes
 from tests.llm.support import DOCUMENTS, assert_clutter_survives, corpus, odd_texts, prose, with_clutter
 from tests.support import frame, rows_of, values_of
@@ -35,6 +44,10 @@ def scores_of(rows):
     return [score for _, score in rows_of(rows, "doc_id", "score")]
 
 
+def prior_of(unlabelled, estimator):
+    return estimator.prior(np.bincount(estimator.ranks(unlabelled), minlength=len(estimator.cuts) + 1))
+
+
 @pytest.fixture(scope="module")
 def quality(spark):
     chance = random.Random(1)
@@ -66,11 +79,23 @@ def test_the_prior_and_the_boundary_are_found_without_negatives(prior):
     is_positive = chance.random(3000) < prior
     positives = chance.normal(1.5, 1, (1500, 4))
     unlabelled = chance.normal(np.where(is_positive, 1.5, -1.5)[:, None], 1, (3000, 4))
-    estimate = estimate_prior(positives, unlabelled, 1e-3)
+    estimate = prior_of(unlabelled, PriorEstimator.fit(positives, unlabelled, 1e-3))
     assert estimate == pytest.approx(prior, abs=0.04)
     assert ((minimise_risk(positives, unlabelled, estimate, 1e-3).margins(unlabelled) > 0) == is_positive).mean() > 0.97
 
 
+def test_the_prior_follows_all_examples_and_not_the_training_sample():
+    chance = np.random.default_rng(8)
+    positives, good, bad = (chance.normal(centre, 1, (3000, 4)) for centre in (1.5, 1.5, -1.5))
+    estimator = PriorEstimator.fit(positives, np.concatenate([good[:200], bad[:200]]), 1e-3)
+    assert prior_of(np.concatenate([good[:750], bad]), estimator) == pytest.approx(0.2, abs=0.03)
+
+
+def test_copies_of_one_example_have_the_prior_one():
+    copies = np.ones((5, 4))
+    assert prior_of(copies, PriorEstimator.fit(copies, copies, 1e-3)) == 1
+
+
 def test_a_model_that_could_memorise_keeps_its_negative_risk_at_zero():
     positives, unlabelled = np.random.default_rng(4).normal(0, 1, (2, 40, 300))
     model = minimise_risk(positives, unlabelled, 0.6, 1e-4)
@@ -98,6 +123,38 @@ def test_a_threshold_lies_between_the_classes_despite_a_wrong_label():
     assert best_threshold(margins, is_toxic, np.ones(8)) == pytest.approx(5, abs=0.3)
 
 
+def test_near_copies_count_once_and_never_as_new_if_one_was_trained_on(spark):
+    def reading(key, seen, family, margin):
+        return key, seen, "aa", margin, [family, *range(100 * key + 1, 100 * key + BANDS)], 1
+
+    rows = [reading(key, key == 4, -1, 9.0) for key in range(5)] + [reading(key, False, -2, 3.0) for key in (5, 5, 6)]
+    layout = "doc_id long, seen boolean, lang string, margin double, bands array<long>, toxic int"
+    counted = count_margins(frame(spark, layout, [*rows, reading(7, False, -3, 3.0)]))
+    assert rows_of(counted) == [(False, "aa", 3.0, 1, 2), (True, "aa", 9.0, 1, 1)]
+
+
+def test_each_language_is_calibrated_on_unseen_texts_at_the_true_class_shares():
+    def histogram(*rows):
+        return pd.DataFrame(rows, columns=["seen", "lang", "margin", "toxic", "count"])
+
+    centres = {"aa": 1, "bb": 6}
+    apart = [(False, lang, at + 4.0 * mark - 2, mark, 5000) for lang, at in centres.items() for mark in (0, 1)]
+    assert calibrate(histogram(*apart))[0] == pytest.approx(centres, abs=0.2)
+
+    overlap = [(False, "aa", margin, mark, 100 - 50 * mark) for margin, mark in [(0.0, 0), (5, 0), (5, 1), (10, 1)]]
+    trained = (True, "aa", 20.0, 1, 400)
+    assert calibrate(histogram(*overlap, trained))[0]["aa"] < 5 < calibrate(histogram(*overlap))[0]["aa"]
+    assert calibrate(histogram(trained)) == ({}, 0)
+
+
+def test_labels_beyond_the_sample_set_thresholds(spark):
+    chance = random.Random(9)
+    docs = frame(spark, DOCUMENTS, [(key, comment(chance, key % 2, "aa"), "aa") for key in range(40)])
+    labels = frame(spark, LABELS, [(key, key % 2) for key in range(40)])
+    # So small a sample is used up by training.
+    assert fit_toxicity_model(docs, labels, sample_size=4, shape=Shape(steps=3)).thresholds.keys() == {"aa"}
+
+
 def test_wide_filters_learn_the_order_of_words():
     chance, labels = random.Random(7), np.arange(400) % 2 == 0
     phrases = ["rude not", "not rude", "rude not", ""] * 100
