@@ -23,8 +23,6 @@ URL_RULES = [
     urls.Rule("allow", "com", "/fr/"),
     urls.Rule("block", "com", "/de/"),
 ]
-# Words that mark the addresses of gambling, pharmacy, adult and piracy spam.
-SPAM_WORDS = "bets betting casino escort jackpot payday pills poker porn slots viagra warez xxx".split()
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,10 +53,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow or block each page: by the rules, or else by a model of the addresses of spam."""
-    pages = load(spark, data_dir, "pages")
-    model = urls.fit_url_model(urls.label_by_words(pages, SPAM_WORDS))
+def page_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Whether to allow or block each page: by the rules, or else by a model of the `labelled` addresses."""
+    model = urls.fit_url_model(labelled)
     return urls.judge_urls(pages, model, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

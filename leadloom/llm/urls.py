@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.llm.quasi_newton import minimise
-from leadloom.llm.training import sample_rows
 from leadloom.scratch import pin_and_count
 
 BUCKETS = 1 << 14
@@ -61,18 +60,6 @@ def host_and_path(url: Column | str) -> dict[str, Column]:
     return {"host": F.translate(host, UPPER_CASE, UPPER_CASE.lower()), "path": path}
 
 
-def label_by_words(pages: DataFrame, unwanted: Sequence[str], per_class: int = 1000) -> DataFrame:
-    """A first labelled table (`url`, `blocked`) for a crawl that nobody has labelled yet.
-
-    A URL is blocked if its host or path holds one of the lower-case `unwanted` words between non-letters. At most
-    `per_class` URLs of each kind are drawn. A model trained on them also finds those words glued to others.
-    """
-    words = F.split(F.lower(F.concat(*host_and_path("url").values())), "[^a-z]+")
-    urls = pages.select("url").dropna().withColumn("blocked", F.arrays_overlap(words, F.lit(list(unwanted))))
-    blocked, allowed = (sample_rows(urls.where(F.col("blocked") == kind), "url", per_class) for kind in (True, False))
-    return blocked.union(allowed)
-
-
 def fit_url_model(labelled: DataFrame, penalty: float = 1e-3, tolerance: float = 1e-4) -> UrlModel:
     """Minimise the mean log loss, plus an L2 `penalty`, over all rows with a `url` and a boolean `blocked`.
 

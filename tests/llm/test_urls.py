@@ -8,10 +8,12 @@ import pytest
 
 from leadloom.llm.quasi_newton import minimise
 from leadloom.llm.queries import URL_RULES
-from leadloom.llm.urls import Rule, fit_url_model, judge_urls, label_by_words
+from leadloom.llm.urls import Rule, fit_url_model, judge_urls
 from tests.llm.support import assert_clutter_survives, prose, with_clutter
 from tests.support import frame, rows_of, values_of
 
+LABELLED = "url string, blocked boolean"
+
 
 def pages(spark, addresses):
     return frame(spark, "page_id long, url string", list(enumerate(addresses)))
@@ -24,8 +26,8 @@ def address(chance, word=""):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
-    crawl = pages(spark, [None, *(address(chance, word) for word in ["casino-", "pills-", "", ""] * 30)] * 2)
-    return fit_url_model(with_clutter(label_by_words(crawl, ["casino", "pills"]), "terms", "host"), tolerance=1e-3)
+    rows = [(None, True), *((address(chance, word), bool(word)) for word in ["casino-", "pills-", "", ""] * 30)]
+    return fit_url_model(with_clutter(frame(spark, LABELLED, rows * 2), "terms", "host"), tolerance=1e-3)
 
 
 def test_hosts_paths_and_the_longest_rule(spark, model):
@@ -50,10 +52,9 @@ def test_of_equal_rules_the_first_decides(spark, model):
     assert values_of(judged, "verdict") == ["block"]
 
 
-def test_the_model_blocks_unseen_spam_that_the_word_list_misses(spark, model):
+def test_the_model_blocks_unseen_spam_whose_words_are_glued_to_others(spark, model):
     chance, words = random.Random(2), ["casino", "pills", "", ""] * 10
     crawl = pages(spark, [address(chance, word) for word in words])
-    assert label_by_words(crawl, ["casino", "pills"]).where("blocked").count() == 0
     verdicts = [verdict for _, verdict in rows_of(judge_urls(crawl, model), "page_id", "verdict")]
     assert sum((verdict == "block") == bool(word) for verdict, word in zip(verdicts, words)) >= 36
 
@@ -68,7 +69,7 @@ def test_long_and_repeated_urls_and_clashing_columns_without_python_or_a_shuffle
 
 
 def test_empty_tables(spark, model):
-    untrained = fit_url_model(label_by_words(pages(spark, []), ["casino"]))
+    untrained = fit_url_model(frame(spark, LABELLED, []))
     assert rows_of(judge_urls(pages(spark, ["x://casino"]), untrained), "verdict", "block_score") == [("allow", 0.5)]
     assert judge_urls(pages(spark, []), model, URL_RULES).collect() == []
 
