@@ -3,6 +3,7 @@
 import datetime
 import json
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -114,6 +115,21 @@ def pinned_folders(spark):
     return sum(1 for _ in Path(new_folder(spark, "any").removeprefix("file:")).parent.glob("pinned-*"))
 
 
+@contextmanager
+def stage_sizes(spark, group=None):
+    """A list that holds, after the block, the number of tasks of each stage that ran in it or in the job `group`."""
+    context, sizes, group = spark.sparkContext, [], group or uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    sizes += [stage.numTasks for stage in map(tracker.getStageInfo, sorted(stages)) if stage]
+
+
 def database(data_dir):
     """DuckDB, in this process, with the tables of a data folder as views."""
     connection = duckdb.connect()
