@@ -1,8 +1,9 @@
 """Size checks that choose between a plain plan and one built for large data. They run no job."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark does not split a scan into pieces smaller than the first size, however costly its rows are.
 # Under the second, one task has parsed everything before a shuffle would have spread it.
@@ -10,6 +11,8 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 SMALLEST_SPREAD_BYTES = 256 * 1024
 # Estimates come from compressed files. Unpacked into a hash table, rows of text take about this many times more.
 UNPACKING = 16
+# A task groups or sorts this many short rows in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -52,5 +55,13 @@ def use_all_cores(rows: DataFrame, unique_key: str | None = None) -> DataFrame:
     return rows.repartition(cores, unique_key) if unique_key else rows.repartition(cores)
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The partitions for a shuffle whose rows multiply to `row_count` behind it.
+
+    Adaptive execution sizes partitions by the bytes that are shuffled, and would make far too few.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,6 +10,7 @@ from leadloom.leads.reactions import TOUCH, having, person_rows, touches
 from leadloom.operators.dedupe import keep_first, top_per_key
 from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
+from leadloom.operators.sizing import tasks_for
 from leadloom.scratch import pin
 
 
@@ -47,9 +48,11 @@ def reaction_mix(reactions: DataFrame) -> DataFrame:
     kept = {
         name: F.when(F.col("summed_over").bitwiseAND(bit) == 0, F.col(name)) for name, bit in zip(dimensions, [4, 2, 1])
     }
+    subtotals = list(range(8))
+    tasks = tasks_for(reactions.sparkSession, len(subtotals) * reactions.count())
     members = (
-        tallies.repartition("kind", "value")
-        .withColumn("summed_over", F.explode(F.lit(list(range(8)))))
+        tallies.repartition(tasks, "kind", "value")
+        .withColumn("summed_over", F.explode(F.lit(subtotals)))
         .withColumns(kept)
         .groupBy("kind", "value", "summed_over", *dimensions)
         .agg(F.sum("count").alias("count"))

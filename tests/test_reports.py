@@ -3,7 +3,7 @@
 from leadloom import schemas
 from leadloom.audits import identities, sheet, warehouse
 from leadloom.reports import accounts, deliveries, people, posts
-from tests.support import MONDAY, entry, frame, hour, page, pages, reactions, rows_of, touch
+from tests.support import MONDAY, entry, frame, hour, page, pages, reactions, rows_of, stage_sizes, touch
 
 
 def attempts(spark, *rows):
@@ -97,3 +97,13 @@ def test_every_verdict_of_the_reconciliation(spark):
         ("d", 1, 1, 0, "created_not_listed"),
         ("e", 1, 0, 0, "pending"),
     ]
+
+
+def test_more_reactions_are_subtotalled_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("leadloom.operators.sizing.ROWS_PER_TASK", 80, raising=False)
+    people = 10 * (spark.sparkContext.defaultParallelism + 10)
+    export = reactions(spark, [touch(f"u{number}", f"p{number % 3}") for number in range(people)])
+    with stage_sizes(spark) as sizes:
+        mix = rows_of(posts.reaction_mix(export), "summed_over", "reactions", "profiles", "posts")
+    assert mix == [(summed_over, people, people, 3) for summed_over in range(8)]
+    assert max(sizes) == people / 10
