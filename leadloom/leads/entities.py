@@ -27,6 +27,12 @@ def first_listings(post_links: DataFrame) -> DataFrame:
     return keep_first(sheet_posts(post_links), ["post_url"], ["link_seq"]).select("post_url", "post_id", "post_name")
 
 
+def listings_for(reactions: DataFrame, post_links: DataFrame) -> DataFrame:
+    """The first sheet row of each post that drew one of the `reactions`: all of the sheet that their ingest uses."""
+    links = shuffled_unless_tiny(reactions.select(F.col("post_url").alias("link")).distinct())
+    return keep_first(post_links, ["link"], ["link_seq"]).join(links, "link", "left_semi")
+
+
 def with_post(rows: DataFrame, post_links: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Add `post_id` and `post_name` to rows that have a `post_url`; they are null for an unlisted post."""
     return spread_join(rows, first_listings(post_links), ["post_url"], per_batch=True, drawn_from=drawn_from)

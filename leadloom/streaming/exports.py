@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType, DateType, LongType, StructField, Struc
 from leadloom import schemas
 from leadloom.functions.times import days
 from leadloom.jobs.ingest import Batch, IngestOptions, ingest_csv, load_table, loaded_rows
+from leadloom.leads.entities import listings_for
 from leadloom.scratch import pin
 from leadloom.session import set_defaults, side_by_side
 from leadloom.sources.tables import Table
@@ -47,9 +48,11 @@ class ScheduledIngest(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         dates = sorted(day for (day,) in batch.select("export_date").distinct().collect())
+        # Every export joins the sheet twice, so the rows that they need are picked once.
+        listings = pin(listings_for(batch, self.post_links))
 
         def prepare(day: datetime.date) -> Batch:
-            return Batch.of(batch.where(F.col("export_date") == day), self.post_links, self.warehouse)
+            return Batch.of(batch.where(F.col("export_date") == day), listings, self.warehouse)
 
         exports = dict(zip(dates, side_by_side(self.spark, prepare, dates)))
 

@@ -7,8 +7,8 @@ from leadloom.jobs.ingest import Batch, new_rows
 from leadloom.operators.sizing import estimated_bytes
 from leadloom.scratch import pin
 from leadloom.sources.warehouse import KEYS, SCHEMAS, Warehouse
-from leadloom.streaming.exports import CsvIngest
-from tests.support import frame, reactions, settings, stage_sizes, touch, values_of
+from leadloom.streaming.exports import CsvIngest, ScheduledIngest
+from tests.support import frame, reactions, rows_of, settings, stage_sizes, touch, values_of, week
 
 
 @pytest.mark.parametrize("target", KEYS)
@@ -38,3 +38,22 @@ def test_arriving_files_are_not_listed_by_a_task_each(spark, tmp_path, monkeypat
     with stage_sizes(spark, str(query.runId)) as sizes:
         query.awaitTermination()
     assert seen == [file_count] and max(sizes) < file_count / 2
+
+
+def test_a_backlog_of_exports_reads_the_sheet_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    listed = [{"link_seq": place, "link": f"p{place % 3}", "post": "Launch", "id": str(place)} for place in range(6)]
+    sheet = frame(spark, schemas.POST_LINKS, listed).mapInArrow(counted, schemas.POST_LINKS)
+    exports = [touch(f"u{number}", f"p{number}", export_date=week(number)) for number in (0, 1, 7)]
+    reactions(spark, exports).write.parquet(str(tmp_path / "inbox"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    ScheduledIngest(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), sheet, warehouse).catch_up()
+    assert rows_of(warehouse.read("contacts"), "profile_link", "post_id") == [("u0", "0"), ("u1", "1"), ("u7", None)]
+    assert rows_of(warehouse.read("posts"), "post_url", "post_id") == [("p0", "0"), ("p1", "1"), ("p7", None)]
+    assert rows_read.value == len(listed)
