@@ -42,6 +42,7 @@ RECEIPTS = schemas.record(
 )
 
 REQUESTS_PER_WAVE = 1_000_000
+REQUESTS_PER_FILE = 125_000
 
 
 def send_requests(requests: DataFrame, sender: Sender) -> DataFrame:
@@ -118,8 +119,10 @@ class Outbox:
         with temporary_pins():
             if waves > 1:
                 # Stored wave by wave, the requests are joined to the receipts once and each wave reads only its own.
-                dealt = pending.withColumn("_wave", F.pmod(F.xxhash64("request_key"), waves))
-                pending = pin(dealt.repartition("_wave").sortWithinPartitions("_wave"))
+                # The number of files is a multiple of `waves`, so no file holds requests of two.
+                key_hash, parts = F.xxhash64("request_key"), waves * math.ceil(waiting / waves / REQUESTS_PER_FILE)
+                dealt = pending.repartitionById(parts, F.pmod(key_hash, parts).cast("int"))
+                pending = pin(dealt.withColumn("_wave", F.pmod(key_hash, waves)))
             for wave in range(waves):
                 share = pending.where(F.col("_wave") == wave).drop("_wave") if waves > 1 else pending
                 receipts = send_requests(share.repartition(connections, "request_key"), sender)
