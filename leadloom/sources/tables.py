@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from leadloom import schemas
+from leadloom.operators.sizing import shuffled_unless_tiny
 from leadloom.sources import files
 
 LABEL = r"[A-Za-z0-9_-]*"
@@ -139,7 +140,8 @@ class KeyedTable:
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in `wanted`, which should hold each key once. Only their zones are read."""
         changes = self._changes.read_zones(wanted) if self._changes.zone else self._changes.read()
-        return self._resolve(changes.join(wanted, self.keys, "left_semi")).select(self.schema.names)
+        keys = shuffled_unless_tiny(wanted.select(self.keys))
+        return self._resolve(changes.join(keys, self.keys, "left_semi")).select(self.schema.names)
 
     def labels(self) -> list[str]:
         """The labels of all finished upserts, oldest first."""

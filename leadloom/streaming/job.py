@@ -25,9 +25,13 @@ STATE_ON_DISK = {
 }
 
 
-def landed_files(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land anywhere below `inbox`, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+def landed_files(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that land anywhere below `inbox`, as a stream.
+
+    A backlog is one micro-batch, or as many of about `batch_bytes` as it takes.
+    """
+    pace = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **pace).parquet(inbox)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], carrying: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,10 @@ from leadloom.leads.reactions import TOUCH, having
 from leadloom.operators.dedupe import top_per_key
 from leadloom.scratch import pin
 from leadloom.sources.tables import KeyedTable
-from leadloom.streaming.job import StreamJob, first_arrivals
+from leadloom.streaming.job import StreamJob, first_arrivals, landed_files
+
+# A task holds its share of a micro-batch in memory, and the number of stateful tasks never changes.
+BATCH_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 class PostDailyCounts(StreamJob):
@@ -68,10 +71,12 @@ class TrendingPosts(StreamJob):
         self.audiences = KeyedTable(spark, f"{folder}/audiences", self.AUDIENCES, keys, zone="window_start")
 
     def stream(self) -> DataFrame:
-        reactions = having(super().stream(), *self.INPUT.names)
+        batch_bytes = BATCH_BYTES_PER_TASK * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        reactions = having(landed_files(self.spark, self.inbox, self.INPUT, batch_bytes), *self.INPUT.names)
+        # All tasks share a large file before its rows multiply. The partition id parts the copies of a touch.
+        spread = reactions.repartition(F.spark_partition_id(), *TOUCH)
         window = F.window("scraped_at", "24 hours", "6 hours")
-        windowed = reactions.select(*TOUCH, window["start"].alias("window_start"))
-        return first_arrivals(windowed, windowed.columns)
+        return _first_in_window(spread.select(*TOUCH, window["start"].alias("window_start")))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         keys = self.audiences.keys
@@ -82,3 +87,13 @@ class TrendingPosts(StreamJob):
     def read(self) -> DataFrame:
         leaders = top_per_key(self.audiences.read(), ["window_start"], [F.desc("profiles"), "post_url"], self.top)
         return leaders.select("window_start", "place", "post_url", "profiles")
+
+
+def _first_in_window(windowed: DataFrame) -> DataFrame:
+    """The `first_arrivals` of each touch and `window_start`, with one row of state for the four windows of a day."""
+    now, day, start = F.current_timestamp(), F.col("day").cast("timestamp_ntz"), F.col("window_start")
+    seen = {hour: F.when(F.hour(start) == hour, F.col("_batch_time")) for hour in range(0, 24, 6)}
+    only_batches = [F.when(F.min(at) == F.max(at), F.min(at)).alias(f"only_batch_{hour}") for hour, at in seen.items()]
+    days = windowed.withColumn("_batch_time", now).groupBy(*TOUCH, start.cast("date").alias("day")).agg(*only_batches)
+    new = [F.when(F.col(f"only_batch_{hour}") == now, day + F.make_dt_interval(hours=F.lit(hour))) for hour in seen]
+    return having(days.select(*TOUCH, F.explode(F.array(*new)).alias("window_start")), "window_start")

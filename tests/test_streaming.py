@@ -91,6 +91,18 @@ def test_trending_counts_a_profile_once_per_window(spark, places, feed):
     assert rows_of(job.read()) == early + late
 
 
+def test_trending_works_off_a_backlog_in_batches_with_state_per_day(spark, places, monkeypatch):
+    monkeypatch.setattr("leadloom.streaming.posts.BATCH_BYTES_PER_TASK", 1, raising=False)
+    job = TrendingPosts(*places)
+    for at in (0, 7, 18):
+        reactions(spark, [touch("a", "p", scraped_at=hour(at))]).coalesce(1).write.parquet(f"{job.inbox}/{at}")
+    query = job.start()
+    query.awaitTermination()
+    assert rows_of(job.read()) == [(hour(start), 1, "p", 1) for start in range(-18, 19, 6)]
+    assert len(job.audiences.labels()) == 3
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 def test_a_late_reaction_joins_two_bursts(spark, places, feed):
     job = EngagementBursts(*places)
     first = [touch(person, "p", scraped_at=hour(at)) for person, at in [("a", 0), ("a", 48), ("a", 72.5), ("b", 0)]]
