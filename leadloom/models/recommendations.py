@@ -8,35 +8,38 @@ that leads to it from any of the person's posts. The most popular posts fill in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.leads.reactions import TOUCH, person_rows, touches
+from leadloom.leads.reactions import person_rows, touches
 from leadloom.models.cross_fitting import Predictions, report
 from leadloom.operators import ordered
 from leadloom.operators.dedupe import top_per_key
 from leadloom.operators.groups import with_group_facts
 from leadloom.operators.joins import spread_join
-from leadloom.scratch import pin, pin_and_count
+from leadloom.operators.sizing import shuffled_unless_tiny, tasks_for
+from leadloom.scratch import pin, pin_and_count, pin_and_measure
 
 # Counted as extra moves from every post, so that a rule seen once or twice is not taken as certain.
 PRIOR_MOVES = 10
-# A person's candidates are listed in runs of this length, so that no row grows with their activity.
-RUN_LENGTH = 10_000
+# Rankings travel as lists of at most this length, so that no row grows with the activity of a person or a post.
+RUN_LENGTH = 256
 
 
 def recommend(reactions: DataFrame, count: int = 5) -> DataFrame:
     """Up to `count` untouched posts per person, best first."""
-    return _suggest(_journeys(reactions), count)
+    journeys = _journeys(reactions)
+    return _with_addresses(*_suggest(journeys, count), journeys)
 
 
 def recommend_with_holdout(reactions: DataFrame, count: int = 5) -> Predictions:
     """Suggest posts after hiding the last touch of everyone who has three, and report how often it is found."""
     journeys = _journeys(reactions)
     is_hidden = (F.col("touches") >= 3) & (F.col("place") == F.col("last_place"))
-    suggestions = pin(_suggest(journeys.where(~is_hidden), count))
+    best, posts = _suggest(journeys.where(~is_hidden), count)
 
-    hidden = journeys.where(is_hidden).join(suggestions, TOUCH, "left")
+    hidden = spread_join(journeys.where(is_hidden).select("person", "post_url"), posts, ["post_url"])
+    hidden = hidden.join(shuffled_unless_tiny(best), ["person", "post"], "left")
     found = F.col("suggestion_no").isNotNull().cast("double")
     quality = hidden.agg(F.count("*").alias("hidden_touches"), F.avg(found).alias("hit_share"))
-    return report("post suggestions", suggestions, quality.first().asDict())
+    return report("post suggestions", _with_addresses(best, posts, journeys), quality.first().asDict())
 
 
 def _journeys(reactions: DataFrame) -> DataFrame:
@@ -52,32 +55,62 @@ def _journeys(reactions: DataFrame) -> DataFrame:
     return pin(journeys)
 
 
-def _suggest(journeys: DataFrame, count: int) -> DataFrame:
+def _suggest(journeys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The suggestions by the ids of `person` and `post`, and the table of the posts' ids."""
     posts, post_count = pin_and_count(_by_popularity(journeys))
     history = pin(spread_join(journeys, posts, ["post_url"]).select("person", "post", "place"))
-    depths = pin(history.groupBy("person").agg((F.count("*") + count).alias("depth")))
-    rules = pin(_rules(history))
+    runs = pin(_in_runs(_rules(history)))
 
     # Among the first n + `count` posts of any ranking, a person with n touches has left at least `count` untouched.
     # No later one can be among their best, so reading the rankings that far gives the exact result.
-    rule_counts = rules.groupBy("post").agg(F.count("*").alias("rules"))
-    sources = spread_join(spread_join(history, rule_counts, ["post"], "inner"), depths, ["person"], drawn_from=history)
-    asked = _with_ranks(sources, F.least("depth", "rules")).select("person", "post", "rank")
-    by_rule = spread_join(asked, rules, ["post", "rank"], "inner").select(
-        "person", F.col("next_post").alias("post"), "confidence"
+    depth = F.col("depth")
+    fits_a_run = depth <= RUN_LENGTH
+    depths, (candidate_count, keen_count) = pin_and_measure(
+        history.groupBy("person").agg((F.count("*") + count).alias("depth")),
+        F.sum(F.when(fits_a_run, depth * (depth - count + 1))),
+        F.count_if(~fits_a_run),
     )
-    popular = _with_ranks(depths, F.least("depth", F.lit(post_count))).select("person", F.col("rank").alias("post"))
-    own = history.select("person", "post", F.lit(True).alias("touched"))
+
+    def offers(people: DataFrame, rule_counts: DataFrame | None = None) -> DataFrame:
+        own = sources = spread_join(history.drop("place"), people, ["person"], "inner")
+        if rule_counts is not None:
+            sources = spread_join(own, rule_counts, ["post"], "inner", drawn_from=history)
+            sources = sources.withColumn("depth", F.least("depth", "rules"))
+        asked = _with_runs(sources, depth).select("person", "post", "start", "length")
+        first_runs = history.withColumn("start", F.lit(1).cast("bigint")) if rule_counts is None else None
+        by_rule = spread_join(asked, runs, ["post", "start"], "inner", drawn_from=first_runs).select(
+            "person", *(F.slice(name, 1, F.col("length")).alias(name) for name in ("posts", "confidences"))
+        )
+        ranks = F.sequence("start", F.col("start") + F.col("length") - 1)
+        popular = _with_runs(people, F.least(depth, F.lit(post_count))).select("person", ranks.alias("posts"))
+        touched = own.select("person", F.array("post").alias("posts"), F.lit(True).alias("touched"))
+        return by_rule.unionByName(popular, allowMissingColumns=True).unionByName(touched, allowMissingColumns=True)
+
+    # A person's lists meet in one task before they are unpacked, so single candidates are never shuffled.
+    # Only those of very keen people are, since they could be too many for one task.
+    tasks = tasks_for(journeys.sparkSession, candidate_count or 0)
+    best = pin(_best(offers(depths.where(fits_a_run)).repartition(tasks, "person"), count))
+    if keen_count:
+        rule_counts = runs.groupBy("post").agg(F.sum(F.size("posts")).alias("rules"))
+        best = best.unionByName(pin(_best(offers(pin(depths.where(~fits_a_run)), rule_counts), count)))
+    return best, posts
+
+
+def _with_addresses(best: DataFrame, posts: DataFrame, journeys: DataFrame) -> DataFrame:
+    links = journeys.where(F.col("place") == F.col("person")).select("person", "profile_link")
+    return spread_join(best, posts, ["post"]).join(links, "person").select("profile_link", "suggestion_no", "post_url")
+
+
+def _best(offers: DataFrame, count: int) -> DataFrame:
+    """Each person's first `count` of the `posts` that are offered to them, without those marked as `touched`."""
     candidates = (
-        by_rule.unionByName(popular, allowMissingColumns=True)
-        .unionByName(own, allowMissingColumns=True)
+        offers.select("person", "confidences", "touched", F.posexplode("posts").alias("index", "post"))
         .groupBy("person", "post")
-        .agg(F.max("confidence").alias("score"), F.count("touched").alias("touched"))
+        .agg(F.max(F.get("confidences", "index")).alias("score"), F.count("touched").alias("touched"))
         .where(F.col("touched") == 0)
     )
-    best = pin(top_per_key(candidates, ["person"], [F.desc_nulls_last("score"), "post"], count, "suggestion_no"))
-    links = journeys.where(F.col("place") == F.col("person")).select("person", "profile_link")
-    return spread_join(best, posts, ["post"]).join(links, "person").select("profile_link", "suggestion_no", "post_url")
+    best = top_per_key(candidates, ["person"], [F.desc_nulls_last("score"), "post"], count, "suggestion_no")
+    return best.select("person", "post", "suggestion_no")
 
 
 def _by_popularity(placed: DataFrame) -> DataFrame:
@@ -100,7 +133,15 @@ def _rules(history: DataFrame) -> DataFrame:
     return ranked.select("post", "rank", "next_post", confidence.alias("confidence"))
 
 
-def _with_ranks(rows: DataFrame, last: Column) -> DataFrame:
-    """Each row once for each `rank` from 1 to `last`."""
+def _in_runs(rules: DataFrame) -> DataFrame:
+    """The rules of each `post` as lists of `posts` and `confidences`, in order from the rank `start`."""
+    start = F.col("rank") - (F.col("rank") - 1) % RUN_LENGTH
+    run = F.sort_array(F.collect_list(F.struct("rank", "next_post", "confidence")))
+    runs = rules.groupBy("post", start.alias("start")).agg(run.alias("run"))
+    return runs.select("post", "start", "run.next_post", "run.confidence").toDF("post", "start", "posts", "confidences")
+
+
+def _with_runs(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for each run of the ranks from 1 to `last`, with its `start` and `length`."""
     runs = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(RUN_LENGTH))))
-    return runs.withColumn("rank", F.explode(F.sequence("start", F.least(F.col("start") + RUN_LENGTH - 1, last))))
+    return runs.withColumn("length", F.least(last - F.col("start") + 1, F.lit(RUN_LENGTH)).cast("int"))
