ingest_scheduled_stream: read each export from its own files

Symptom: Each export in a backlog decoded every row and column of the whole backlog up to four times, so the cost grew with the square of the exports waiting.
Evidence: A micro-batch is an RDD scan that takes no filter or column choice. With 1.2M reactions in 8 exports the query read 21,570,783 rows in 222 stages, at 819 CPU seconds a GB.
Fix: The stream now yields only each row's export date and file. Every export is then read from its files by the Parquet reader, with just the columns that a step needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1112 -> 862 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 2.85 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2528 -> 3152 s, shuffle 17.28 -> 17.31 GB, spill 0.00 -> 0.00 GB, read 66.84 -> 17.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 642 -> 812 s, shuffle 2.86 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 2.81 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -2,6 +2,8 @@
 
 import datetime
 import logging
+import urllib.parse
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +16,7 @@ from leadloom.jobs.ingest import Batch, IngestOptions, ingest_csv, load_table, l
 from leadloom.leads.entities import listings_for
 from leadloom.scratch import pin
 from leadloom.session import set_defaults, side_by_side
+from leadloom.sources import files
 from leadloom.sources.tables import Table
 from leadloom.sources.warehouse import KEYS, Warehouse
 from leadloom.streaming.job import StreamJob
@@ -46,13 +49,27 @@ class ScheduledIngest(StreamJob):
         self.loaded: dict[tuple[datetime.date, str], int] = {}
         """The rows that this object has loaded, per export and table."""
 
+    def stream(self) -> DataFrame:
+        """The export and the file of each new row. The other columns are left to the batch reader.
+
+        No filter or choice of columns reaches the scan of a micro-batch, so every step of every export would
+        otherwise decode the whole backlog.
+        """
+        _list_files_in_few_tasks(self.spark)
+        return super().stream().select("export_date", F.col("_metadata.file_path").alias("file"))
+
     def apply(self, batch: DataFrame, label: str) -> None:
-        dates = sorted(day for (day,) in batch.select("export_date").distinct().collect())
+        files_of: dict[datetime.date, set[str]] = {}
+        for day, file in batch.distinct().collect():
+            files_of.setdefault(day, set()).add(file)
+        if not files_of:
+            return
+        dates = sorted(files_of)
         # Every export joins the sheet twice, so the rows that they need are picked once.
-        listings = pin(listings_for(batch, self.post_links))
+        listings = pin(listings_for(self._rows_in(set.union(*files_of.values())), self.post_links))
 
         def prepare(day: datetime.date) -> Batch:
-            return Batch.of(batch.where(F.col("export_date") == day), listings, self.warehouse)
+            return Batch.of(self._rows_in(files_of[day]).where(F.col("export_date") == day), listings, self.warehouse)
 
         exports = dict(zip(dates, side_by_side(self.spark, prepare, dates)))
 
@@ -72,6 +89,10 @@ class ScheduledIngest(StreamJob):
         day = F.substr("batch_id", F.lit(len(_EXPORT_LABEL) + 1)).cast("date")
         return rows.withColumn("batch_id", day).withColumnRenamed("batch_id", "export_date")
 
+    def _rows_in(self, uris: Iterable[str]) -> DataFrame:
+        paths = sorted(files.without_patterns(urllib.parse.unquote(uri)) for uri in uris)
+        return self.spark.read.schema(self.INPUT).parquet(*paths, recursiveFileLookup=True)
+
 
 class CsvIngest(StreamJob):
     """Ingests all CSV exports that have landed since the last run as one batch, with the sheet as it is now."""
@@ -100,8 +121,7 @@ class CsvIngest(StreamJob):
 
     def stream(self) -> DataFrame:
         """The names of new files. Their content is left to the batch reader, which can split large ones."""
-        # Left alone, Spark looks up each new file in a task of its own, and every task reports to the driver.
-        set_defaults(self.spark, {LISTING_TASKS_SETTING: str(4 * self.spark.sparkContext.defaultParallelism)})
+        _list_files_in_few_tasks(self.spark)
         landed = self.spark.readStream.load(self.inbox, "binaryFile", self.INPUT, recursiveFileLookup=True)
         return landed.select("_metadata.file_path", "_metadata.file_modification_time").toDF("file", "modified")
 
@@ -148,3 +168,8 @@ class LateReactions(StreamJob):
     def read(self) -> DataFrame:
         """The late reactions, each with the cutoff that it missed."""
         return self.late.read().select("row_seq", "export_date", "post_url", "scraped_at", "cutoff")
+
+
+def _list_files_in_few_tasks(spark: SparkSession) -> None:
+    """Left alone, Spark looks up each new file in a task of its own."""
+    set_defaults(spark, {LISTING_TASKS_SETTING: str(4 * spark.sparkContext.defaultParallelism)})

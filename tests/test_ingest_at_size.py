@@ -3,7 +3,7 @@
 import pytest
 
 from leadloom import schemas
-from leadloom.jobs.ingest import Batch, new_rows
+from leadloom.jobs.ingest import Batch, load_table, new_rows
 from leadloom.operators.sizing import estimated_bytes
 from leadloom.scratch import pin
 from leadloom.sources.warehouse import KEYS, SCHEMAS, Warehouse
@@ -57,3 +57,19 @@ def test_a_backlog_of_exports_reads_the_sheet_once(spark, tmp_path):
     assert rows_of(warehouse.read("contacts"), "profile_link", "post_id") == [("u0", "0"), ("u1", "1"), ("u7", None)]
     assert rows_of(warehouse.read("posts"), "post_url", "post_id") == [("p0", "0"), ("p1", "1"), ("p7", None)]
     assert rows_read.value == len(listed)
+
+
+def test_each_export_of_a_backlog_scans_only_its_own_files(spark, tmp_path, monkeypatch):
+    scanned = {}
+
+    def noted(target, batch, warehouse, options):
+        scanned[options.batch_id, target] = {file.split("/")[-2] for file in batch.reactions.inputFiles()}
+        return load_table(target, batch, warehouse, options)
+
+    monkeypatch.setattr("leadloom.streaming.exports.load_table", noted)
+    dates = [week(0), week(1)]
+    for day in dates:
+        reactions(spark, [touch("a", "p", export_date=day)]).write.parquet(str(tmp_path / "inbox" / str(day)))
+    sheet, warehouse = frame(spark, schemas.POST_LINKS, []), Warehouse(spark, str(tmp_path / "warehouse"))
+    ScheduledIngest(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), sheet, warehouse).catch_up()
+    assert scanned == {(f"export-{day}", target): {str(day)} for day in dates for target in KEYS}

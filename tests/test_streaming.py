@@ -20,6 +20,7 @@ from tests.support import (
     entry,
     frame,
     hour,
+    in_order,
     page,
     pages,
     pinned_folders,
@@ -168,6 +169,21 @@ def test_replaying_an_export_adds_nothing_and_its_stragglers_are_kept(spark, pla
     assert warehouse.read("posts").count() == 1
 
 
+def test_exports_may_share_files_under_any_name_and_be_empty_or_odd(spark, places, feed, tmp_path):
+    job = ScheduledIngest(*places, frame(spark, schemas.POST_LINKS, []), Warehouse(spark, str(tmp_path / "warehouse")))
+    feed(job, reactions(spark, []))
+    assert job.loaded == {}
+    first = [touch("a", "p"), touch(None, None), touch("", "")]
+    mixed = reactions(spark, [*({**row, "export_date": week(1)} for row in first), *first])
+    mixed.union(mixed).coalesce(1).write.parquet(f"{job.inbox}/både [1] {{a,b}} 50%20+*/name=folder")
+    feed(job, reactions(spark, [touch("b", "q", export_date=week(1))], 10))
+    contacts, posts = (job.read().where(f"target = '{target}'") for target in ("contacts", "posts"))
+    unnamed = [(MONDAY, ""), (MONDAY, None), (week(1), None)]
+    assert rows_of(contacts, "export_date", "profile_link") == in_order([*unnamed, (MONDAY, "a"), (week(1), "b")])
+    assert rows_of(posts, "export_date", "post_url") == in_order([*unnamed, (MONDAY, "p"), (week(1), "q")])
+    assert set(values_of(contacts, "name")) == {None}
+
+
 def test_csv_files_are_ingested_once_with_the_sheet_of_the_day(spark, places, tmp_path):
     inbox, sheet, header = tmp_path / "inbox", tmp_path / "sheet.csv", ",".join(schemas.EXPORT_HEADERS)
     inbox.mkdir()
