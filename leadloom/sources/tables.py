stream_engagement_bursts: look up only the sightings of bursts that grow

Symptom: Each batch stored its new sightings and then found them again by joining the whole state, and deduplicated and wrote them a second time before grouping.
Evidence: With 1.2M reactions the query read 20,059,973 rows in 69 stages and shuffled 603 MB, at 1239 CPU seconds a GB.
Fix: New sightings go straight to the grouping. Only the days of neighbouring stored bursts are joined to the state, and copies are dropped in the sort that the grouping needs anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 479 s, shuffle 6.31 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2654 -> 1904 s, shuffle 37.79 -> 21.74 GB, spill 0.00 -> 0.00 GB, read 28.99 -> 20.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1443 -> 1510 MB; with hot keys, at 1 GB of input CPU 695 -> 494 s, shuffle 6.23 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.11 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -138,7 +138,7 @@ class KeyedTable:
         return self._resolve(self._changes.read()).drop("_upsert")
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`, which should hold each key once. Only their zones are read."""
+        """The current rows of the keys in `wanted`, which should hold no key often. Only their zones are read."""
         changes = self._changes.read_zones(wanted) if self._changes.zone else self._changes.read()
         keys = shuffled_unless_tiny(wanted.select(self.keys))
         return self._resolve(changes.join(keys, self.keys, "left_semi")).select(self.schema.names)

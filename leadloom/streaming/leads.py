@@ -114,29 +114,43 @@ class EngagementBursts(StreamJob):
         self._sightings = Table(spark, f"{folder}/sightings", self._SIGHTINGS, zone="day")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        day, keys = F.col("day"), self._PERSON_DAY
         arrived = having(person_rows(batch), *TOUCH, "scraped_at").select(*TOUCH, "scraped_at").distinct()
         self._sightings.append_once(arrived.withColumn("day", F.col("scraped_at").cast("date")), label)
-        new_days = self._sightings.read_label(label).select(keys)
-
-        around = pin(new_days.withColumn("day", each_day(day - 1, day + 1)).distinct())
-        burst_days = each_day(F.col("started_at"), F.col("ended_at"))
-        old_days = self._bursts.read_keys(around).withColumn("day", burst_days).select(keys)
-        due = pin(new_days.union(old_days).distinct())
-        affected = spread_join(self._sightings.read_zones(due), due, keys, "left_semi").drop("day")
-        self._bursts.upsert_once(bursts(affected.distinct()).withColumn("day", burst_days), label)
+        affected = self._sightings.read_label(label)
+        if self._bursts.labels():
+            affected = affected.unionByName(self._in_bursts_near(affected))
+        self._bursts.upsert_once(_under_each_day(bursts(affected.drop("day"))), label)
 
     def read(self) -> DataFrame:
         return self._bursts.read().where(F.col("day") == F.col("started_at").cast("date")).drop("day")
 
+    def _in_bursts_near(self, new: DataFrame) -> DataFrame:
+        """The distinct sightings on the days of those stored bursts that the `new` ones may extend."""
+        day, keys = F.col("day"), self._PERSON_DAY
+        around = pin(new.select(keys).distinct()).withColumn("day", each_day(day - 1, day + 1))
+        due = pin(_under_each_day(self._bursts.read_keys(around)).select(keys).distinct())
+        return pin(spread_join(self._sightings.read_zones(due), due, keys, "left_semi").distinct())
+
 
 def bursts(sightings: DataFrame) -> DataFrame:
-    """Group distinct sightings into bursts: a gap of more than 24 hours starts a person's next one."""
-    person, order, time = ["profile_link"], ["scraped_at", "post_url"], F.col("scraped_at")
-    ranged = ordered.in_ranges(sightings, person, order)
-    compared = ordered.with_running(ranged, person, order, before=ordered.previous(time))
+    """Group sightings into bursts: a gap of more than 24 hours starts a person's next one. Copies count once.
+
+    The sightings are scanned for hot keys first, so they should be stored or pinned.
+    """
+    person, order, time, post = ["profile_link"], ["scraped_at", "post_url"], F.col("scraped_at"), F.col("post_url")
+    ranged = ordered.in_ranges(sightings, person, order, drawn_from=sightings)
+    compared = ordered.with_running(
+        ranged, person, order, before=ordered.previous(time), post_before=ordered.previous(post)
+    )
+    # Copies sort next to each other, so dropping them here saves a shuffle.
+    distinct = compared.where(~(time.eqNullSafe(F.col("before")) & post.eqNullSafe(F.col("post_before"))))
     start = F.when(F.col("before").isNull() | (time > F.col("before") + days(1)), time)
-    placed = ordered.with_running(compared, person, order, started_at=ordered.latest(start))
+    placed = ordered.with_running(distinct, person, order, started_at=ordered.latest(start))
     return placed.groupBy("profile_link", "started_at").agg(
         F.max(time).alias("ended_at"), F.count("*").alias("sightings"), F.count_distinct("post_url").alias("posts")
     )
+
+
+def _under_each_day(found: DataFrame) -> DataFrame:
+    """Each burst once for every `day` that it spans."""
+    return found.withColumn("day", each_day(F.col("started_at"), F.col("ended_at")))

@@ -16,6 +16,7 @@ from leadloom.streaming.exports import CsvIngest, LateReactions, ScheduledIngest
 from leadloom.streaming.leads import EngagementBursts, NewLeadOutbox, WarmLeadAlerts
 from leadloom.streaming.posts import PostDailyCounts, TrendingPosts
 from tests.support import (
+    LARGE_DATA_PLANS,
     MONDAY,
     entry,
     frame,
@@ -117,6 +118,36 @@ def test_a_late_reaction_joins_two_bursts(spark, places, feed):
     ]
 
 
+@pytest.mark.parametrize("plans", [{}, LARGE_DATA_PLANS], ids=["small", "large"])
+def test_bursts_count_copies_once_and_skip_incomplete_rows(spark, places, feed, plans):
+    job = EngagementBursts(*places)
+    seen = [touch("a", post, scraped_at=hour(at)) for at in (*range(20), 100) for post in "pq"]
+    seen += [touch(*names, scraped_at=hour(50)) for names in [("", ""), (None, "p"), ("a", None)]] + [touch("a", "p")]
+    with settings(spark, plans):
+        feed(job, reactions(spark, seen * 2))
+        feed(job, reactions(spark, []))
+        feed(job, reactions(spark, [*seen, touch("a", "r", scraped_at=hour(-24))]))
+    assert rows_of(job.read()) == [
+        ("", hour(50), hour(50), 1, 1),
+        ("a", hour(-24), hour(19), 41, 3),
+        ("a", hour(100), hour(100), 2, 2),
+    ]
+
+
+def test_sightings_that_extend_no_burst_are_not_looked_up_again(spark, places, feed, monkeypatch):
+    job, looked_up = EngagementBursts(*places), []
+
+    def counted(touching):
+        rows = Table.read_zones(job._sightings, touching)
+        looked_up.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(job._sightings, "read_zones", counted)
+    feed(job, reactions(spark, [touch("a", "p", scraped_at=hour(0))]))
+    feed(job, reactions(spark, [touch("a", "p", scraped_at=hour(100)), touch("b", "p", scraped_at=hour(0))], 10))
+    assert job.read().count() == 3 and sum(looked_up) == 0
+
+
 def test_a_warm_lead_raises_one_alert_in_the_batch_of_the_third_post(spark, places, feed):
     job = WarmLeadAlerts(*places)
     feed(job, reactions(spark, [touch("a", post) for post in "zyz"]))
