erase_people: stop rescanning rows to check them against the block list

Symptom: With a long block list, the contacts and the log were read and hashed four times each, and the export and the final counts three times each.
Evidence: The hot-key probe, the count and both sides of the Bloom filter each recomputed their input. With 1.2M reactions the query read 14,033,331 rows in 103 stages and shuffled 283 MB, at 575 CPU seconds a GB.
Fix: The rows that may be blocked are set aside once and reused. The export and the counts are split in the one write that they needed anyway, and the contacts and the log share one filter and one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1715 -> 1969 s, shuffle 2.76 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.67 GB, longest task 38 -> 53 s, peak JVM execution memory of a task 473 -> 473 MB; at 6 GB of input CPU 5220 -> 3936 s, shuffle 16.84 -> 15.57 GB, spill 0.01 -> 0.01 GB, read 25.68 -> 22.14 GB, longest task 72 -> 33 s, peak JVM execution memory of a task 916 -> 916 MB; with hot keys, at 1 GB of input CPU 1594 -> 1578 s, shuffle 2.70 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.64 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 673 -> 673 MB.

@@ -9,7 +9,6 @@ from leadloom.crm import pages as crm
 from leadloom.jobs import erasure, maintenance
 from leadloom.jobs.ingest import ingest
 from leadloom.plans.rehearsal import copy_of_warehouse
-from leadloom.scratch import pin
 from leadloom.sources.datasets import load, load_all
 from leadloom.sources.warehouse import SCHEMAS, run_sql
 
@@ -63,6 +62,6 @@ def erase_people(spark: SparkSession, data_dir: str) -> DataFrame:
     uses = reduce(DataFrame.union, (rows.select("profile_link", F.lit(name).alias("figure")) for name, rows in tables))
     figures = list(dict(tables))
     counts = uses.groupBy("profile_link").agg(*(F.count_if(F.col("figure") == name).alias(name) for name in figures))
-    judged = erasure.with_blocked(pin(counts), warehouse).withColumnRenamed("blocked", "erased")
+    judged = erasure.with_blocked(counts, warehouse, in_one_pass=True).withColumnRenamed("blocked", "erased")
     if_erased = {name: F.when(F.col("erased"), F.col(name)).otherwise(0) for name in ("deleted_rows", "blocked_rows")}
     return judged.withColumns(if_erased).select("profile_link", "erased", *figures)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from leadloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MEETS = "_meets"
 
-# Only a folder that `pin` has made and noted here is ever released.
+# Only a folder that `pin` or `pin_apart` has made and noted here is ever released.
 _PINNED_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _TEMPORARY_PINS: ContextVar[list[DataFrame]] = ContextVar("temporary_pins")
 
@@ -53,6 +55,28 @@ def pin(rows: DataFrame) -> DataFrame:
     return pinned
 
 
+def pin_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Pin, in one pass, the `rows` that meet `condition` and all others. Reading one part does not scan the other.
+
+    The first part may be released early. Releasing the second releases both.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "pinned")
+    # A task sorts its remaining rows by part once it has this many files open, which two parts never reach.
+    with _default_within(spark, OPEN_FILES_SETTING, "3"):
+        rows.withColumn(_MEETS, condition.eqNullSafe(True)).write.partitionBy(_MEETS).parquet(folder)
+    meeting, others = f"{folder}/{_MEETS}=true", f"{folder}/{_MEETS}=false"
+    return _pinned_part(rows, meeting, releases=meeting), _pinned_part(rows, others, releases=folder)
+
+
+def add_to_others(others: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pin `rows` into the second part of `pin_apart`, and return both, in the columns of `rows`, as one scan."""
+    folder = _PINNED_FOLDERS[others]
+    part = f"{folder}/{_MEETS}=false"
+    rows.write.parquet(part, "append")
+    return _pinned_part(rows, part, releases=folder)
+
+
 def release(*pinned: DataFrame) -> None:
     """Free the disk behind results of `pin`, which must not be read again. Any other frame is left alone."""
     for rows in pinned:
@@ -85,3 +109,26 @@ def pin_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[Dat
     """Pin `rows` and count those that meet `condition`, by default all."""
     pinned, (count,) = pin_and_measure(rows, F.count("*") if condition is None else F.count_if(condition))
     return pinned, count
+
+
+def _pinned_part(like: DataFrame, part: str, releases: str) -> DataFrame:
+    """A subfolder of a pin, which Spark has not made if no row went there."""
+    spark = like.sparkSession
+    files.make_folder(spark, part)
+    pinned = spark.read.schema(like.schema).parquet(part)
+    _PINNED_FOLDERS[pinned] = releases
+    _TEMPORARY_PINS.get([]).append(pinned)
+    return pinned
+
+
+@contextmanager
+def _default_within(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give the session a setting for the length of a block, unless it has a value of its own."""
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(key)
